@@ -22,7 +22,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load, report and archive the waiting logs")
     load.add_argument("properties", help="file that names the eight folders")
-    load.add_argument("--files-per-batch", type=int, help="work through a backlog in batches")
+    load.add_argument("--bytes-per-batch", type=int, help="work through a backlog in batches")
     load.set_defaults(run=_load)
 
     snapshot = commands.add_parser("snapshot", help="copy a source folder into landing tables")
@@ -42,8 +42,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(options: argparse.Namespace) -> None:
     settings = LoadSettings.from_properties(options.properties)
-    if options.files_per_batch:
-        _show_outcomes(load_arrivals(build_session(), settings, options.files_per_batch))
+    if options.bytes_per_batch:
+        _show_outcomes(load_arrivals(build_session(), settings, options.bytes_per_batch))
     else:
         _show_outcomes(load_tree(build_session(), settings))
 

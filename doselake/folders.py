@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The qualified path, percent-encoded as Spark's file metadata has it."""
+    _, location = _locate(spark, qualified(spark, path))
+    return location.toUri().toString()
+
+
 def literal(path: str) -> str:
     """``path`` escaped so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -83,22 +83,23 @@ class LogSet:
 
     def where(self, condition: Column) -> "LogSet":
         """The logs whose description meets ``condition``."""
-        return self._narrowed(self.logs.where(condition))
+        return self.described_by(self.logs.where(condition))
 
     def only(self, files: DataFrame) -> "LogSet":
         """The logs whose ``file_path`` is in ``files``."""
-        return self._narrowed(self.logs.join(files, "file_path", "left_semi"))
+        return self.described_by(self.logs.join(files, "file_path", "left_semi"))
 
     def without(self, files: DataFrame) -> "LogSet":
         """The logs whose ``file_path`` is not in ``files``."""
-        return self._narrowed(self.logs.join(files, "file_path", "left_anti"))
+        return self.described_by(self.logs.join(files, "file_path", "left_anti"))
 
     def sound(self) -> "LogSet":
         """The logs without a defect. This reads their lines once."""
         passed = self.checked().where(F.size("defects") == 0)
-        return self._narrowed(materialize(passed.select(*self.logs.columns)))
+        return self.described_by(materialize(passed.select(*self.logs.columns)))
 
-    def _narrowed(self, logs: DataFrame) -> "LogSet":
+    def described_by(self, logs: DataFrame) -> "LogSet":
+        """The set for some of these logs' descriptions, to which a few counts may be added."""
         return replace(self, lookup=self.lookup.holding(logs))
 
     def data_lines(self, kinds: Sequence[LogKind] = KINDS) -> DataFrame:

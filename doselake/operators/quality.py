@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doselake.formats import EMPTY_SEAMS_WORDING, PRODUCTION
+from doselake.formats import EMPTY_SEAMS_WORDING, PRODUCTION, LogKind
 from doselake.functions import layout, paths
 from doselake.operators import blocks
 from doselake.operators.logs import LogSet, defects
 from doselake.workspace import materialize, materialize_with
 
+COUNTS = ("n_rows", "n_empty", "n_empty_seams")
+
 
 def slot_tally(logs: LogSet) -> DataFrame:
     """Per log: ``n_filled``, ``n_empty`` and ``n_misfits`` of its record slots.
@@ -46,14 +48,12 @@ class Inspection:
     """What one pass over a set of logs found.
 
     Attributes:
-        outcomes: One row per log: ``file_path``, ``kind``, ``defects``, ``is_sound``, the
-            ``n_rows`` that it yields, its ``n_empty`` slots, the ``n_empty_seams`` among those,
-            and whether it ``has_report``. A faulty log counts nothing.
+        inspected: The logs, with their outcome added to their description.
         tally: The slot tally of all the logs.
         n_faulty: How many logs have a defect.
     """
 
-    outcomes: DataFrame
+    inspected: LogSet
     tally: DataFrame
     n_faulty: int
 
@@ -65,42 +65,55 @@ class Inspection:
             F.sum("n_filled").alias("n_rows"),
             F.sum("n_empty").alias("n_empty"),
             F.sum(F.when(F.isnotnull("program_cells"), F.col("n_empty"))).alias("n_empty_seams"),
+            F.count("program_cells").alias("n_details"),
             F.sum("n_misfits").alias("n_misfits"),
         )
-        counts = ["n_rows", "n_empty", "n_empty_seams"]
         is_sound = F.col("is_sound")
         reports = (F.col("kind") == PRODUCTION.name) | (F.col("n_empty") > 0)
-        outcomes = (
+        described = (
             logs.logs.join(totals, "file_path", "left")
             .withColumn("defects", defects(F.col("n_misfits")))
             .withColumn("is_sound", F.size("defects") == 0)
-            .withColumns({n: F.zeroifnull(F.when(is_sound, F.col(n))) for n in counts})
-            .select("file_path", "kind", "defects", "is_sound", *counts)
+            .withColumns({name: F.zeroifnull(F.when(is_sound, F.col(name))) for name in COUNTS})
             .withColumn("has_report", is_sound & reports)
         )
-        outcomes, found = materialize_with(outcomes, n_faulty=F.count_if(~is_sound))
-        return cls(outcomes, tally, found["n_faulty"])
+        described, found = materialize_with(described, n_faulty=F.count_if(~is_sound))
+        return cls(logs.described_by(described), tally, found["n_faulty"])
+
+    def outcomes(self) -> DataFrame:
+        """One row per log: its defects, the rows that it yields, its empty slots, and its report.
+
+        A faulty log counts nothing.
+        """
+        verdict = ["file_path", "kind", "defects", "is_sound"]
+        return self.inspected.logs.select(*verdict, *COUNTS, "has_report")
+
+    def sound_logs(self) -> LogSet:
+        """The logs without a defect."""
+        return self.inspected.where(F.col("is_sound"))
 
-    def report_lines(self) -> DataFrame:
-        """The quality reports: ``file_path``, ``kind``, ``report_name`` and one row per line.
+    def report_lines(self, kind: LogKind) -> DataFrame:
+        """The quality reports of one kind: ``file_path``, ``report_name`` and one row per line.
 
         A line has its ``message``, the count ``n_blank`` that it states, and ``is_total``.
+        ``n_report_lines`` is the length of its report.
         """
-        reporting = self.outcomes.where("has_report")
-        totals = reporting.select(
-            "file_path", (F.col("n_empty") - F.col("n_empty_seams")).alias("n_blank")
-        )
-        details = (
-            self.tally.dropna(subset=["program_cells"])
-            .join(reporting, "file_path", "left_semi")
-            .select("file_path", "program_cells", F.col("n_empty").alias("n_blank"))
-        )
-        total = paths.by_kind(F.col("kind"), lambda k: F.format_string(k.total_wording, "n_blank"))
-        detail = F.format_string(EMPTY_SEAMS_WORDING, "program_cells", "n_blank")
-        return (
-            totals.unionByName(details, allowMissingColumns=True)
-            .withColumns({"kind": paths.kind(), "report_name": paths.report_name()})
-            .withColumn("is_total", F.isnull("program_cells"))
-            .withColumn("message", F.when(F.col("is_total"), total).otherwise(detail))
-            .drop("program_cells")
-        )
+        reporting = self.inspected.where(F.col("has_report") & (F.col("kind") == kind.name))
+
+        def lines(rows: DataFrame, count: Column, wording: str, *about: str) -> DataFrame:
+            return rows.select(
+                "file_path",
+                paths.report_name().alias("report_name"),
+                F.format_string(wording, *about, count).alias("message"),
+                count.alias("n_blank"),
+                F.lit(wording == kind.total_wording).alias("is_total"),
+                (F.zeroifnull("n_details") + 1).alias("n_report_lines"),
+            )
+
+        n_whole_slots = F.col("n_empty") - F.col("n_empty_seams")
+        totals = lines(reporting.logs, n_whole_slots, kind.total_wording)
+        if kind != PRODUCTION:
+            return totals
+        gaps = self.tally.select("file_path", "program_cells", F.col("n_empty").alias("n_gaps"))
+        details = reporting.lookup.attach(gaps.dropna())
+        return totals.union(lines(details, F.col("n_gaps"), EMPTY_SEAMS_WORDING, "program_cells"))

@@ -6,7 +6,8 @@ losing or doubling a row or a report. The number of Spark jobs does not grow wit
 """
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from doselake.operators.logs import LogSet, log_lines
 from doselake.operators.quality import Inspection
 from doselake.plans.journal import DONE, OPEN, WRITTEN, Journal
 from doselake.plans.settings import LoadSettings
+from doselake.session import side_by_side
 from doselake.sinks.archive import archive_date_folders
 from doselake.sinks.delimited import append_delimited
 from doselake.sinks.reports import write_reports
@@ -24,30 +26,29 @@ from doselake.sources.tree import scan_tree, with_place
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Batch:
     """Validated logs that have a number in the journal. Each step can safely be repeated."""
 
-    def __init__(self, load: "Load", number: int, logs: LogSet, inspection: Inspection):
-        self.load = load
-        self.number = number
-        self.inspection = inspection
-        self.sound_logs = logs.only(inspection.outcomes.where("is_sound"))
+    load: "Load"
+    number: int
+    inspection: Inspection
 
     def append_rows(self, kind: LogKind) -> None:
         """Append the rows of the sound logs of one kind to its table."""
-        append_delimited(self.sound_logs.rows(kind), self.load.settings.table(kind), self.number)
+        rows = self.inspection.sound_logs().rows(kind)
+        append_delimited(rows, self.load.settings.table(kind), self.number)
 
     def write_reports(self, kind: LogKind) -> None:
         """Write the quality reports of the sound logs of one kind."""
         folder = self.load.settings.reports(kind)
-        write_reports(self.inspection.report_lines(), kind, folder, self.number)
+        write_reports(self.inspection.report_lines(kind), kind, folder, self.number)
 
     def complete(self) -> None:
         """Write all tables and reports, and record that in the journal."""
-        for kind in KINDS:
-            self.append_rows(kind)
-        for kind in KINDS:
-            self.write_reports(kind)
+        steps = (self.append_rows, self.write_reports)
+        writes = (partial(step, kind) for step in steps for kind in self.inspection.inspected.kinds)
+        side_by_side(self.load.spark, *writes)
         self.load.journal.advance(self.number, OPEN, WRITTEN)
 
 
@@ -71,7 +72,7 @@ class Load:
         Faulty logs are named in the journal with their defects. They add no row and no report.
         """
         inspection = Inspection.of(logs)
-        number = self.journal.begin(inspection.outcomes)
+        number = self.journal.begin(inspection.outcomes())
         if inspection.n_faulty:
             log.warning(
                 "Batch %d refuses %d faulty logs; its journal entry in %s names them.",
@@ -79,7 +80,7 @@ class Load:
                 inspection.n_faulty,
                 self.journal.folder,
             )
-        return Batch(self, number, logs, inspection)
+        return Batch(self, number, inspection)
 
     def write(self, logs: LogSet) -> None:
         """Load as one batch those of ``logs`` that no batch has written, if there are any."""
@@ -95,10 +96,10 @@ class Load:
             planned = self.journal.outcomes(OPEN, [number])
             logs = self.waiting_logs().only(planned)
             inspection = Inspection.of(logs)
-            changed = planned.drop("batch").subtract(inspection.outcomes).first()
+            changed = planned.drop("batch").subtract(inspection.outcomes()).first()
             if changed:
                 raise RuntimeError(f"{changed.file_path} has changed since batch {number} began.")
-            Batch(self, number, logs, inspection).complete()
+            Batch(self, number, inspection).complete()
 
     def archive(self) -> DataFrame:
         """Archive the input of all written batches, and return the outcomes of their logs."""

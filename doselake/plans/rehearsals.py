@@ -4,7 +4,7 @@ Each lays the snapshot in ``data_dir`` out as files in a new shared folder, runs
 them and returns what it produced. Use them to try a delivery, or a restart, away from live tables.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from doselake.operators.logs import LogSet
 from doselake.operators.quality import Inspection
 from doselake.plans.load import Batch, Load, load_tree
 from doselake.plans.settings import LoadSettings
+from doselake.session import side_by_side
 from doselake.sinks.delimited import append_delimited, read_delimited
 from doselake.sinks.reports import read_reports, write_reports
 from doselake.sources.tables import read_landing_lines, read_table
@@ -90,9 +91,8 @@ def load_production_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_details_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return, for each sound flat log with blank record slots, how many there are."""
     batch = _open_batch(spark, data_dir, FLAT_KINDS)
-    for kind in FLAT_KINDS:
-        batch.write_reports(kind)
-    lines = batch.inspection.report_lines()
+    side_by_side(spark, *(partial(batch.write_reports, kind) for kind in FLAT_KINDS))
+    lines = reduce(DataFrame.union, map(batch.inspection.report_lines, FLAT_KINDS))
     return lines.select("file_path", "report_name", F.col("n_blank").alias("n_missing"), "message")
 
 
@@ -100,7 +100,8 @@ def seam_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each sound production log's programs with blank seams, and its total."""
     batch = _open_batch(spark, data_dir, (PRODUCTION,))
     batch.write_reports(PRODUCTION)
-    return batch.inspection.report_lines().select("file_path", "report_name", "message", "is_total")
+    lines = batch.inspection.report_lines(PRODUCTION)
+    return lines.select("file_path", "report_name", "message", "is_total")
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +129,9 @@ def sink_delimited_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports of all waiting logs under the stamp 0, and read every line back."""
     root = new_folder(spark, "reports")
-    lines = Inspection.of(LogSet.read(read_landing_lines(spark, data_dir))).report_lines()
+    inspection = Inspection.of(LogSet.read(read_landing_lines(spark, data_dir)))
     for kind in KINDS:
-        write_reports(lines, kind, f"{root}/{kind.name}", stamp=0)
+        write_reports(inspection.report_lines(kind), kind, f"{root}/{kind.name}", stamp=0)
     return read_reports(spark, root)
 
 
@@ -144,6 +145,5 @@ def _open_batch(spark: SparkSession, data_dir: str, kinds: tuple[LogKind, ...])
 def _load_kind(spark: SparkSession, data_dir: str, kind: LogKind) -> DataFrame:
     """The rows are returned as the logs hold them, before the table trims their cells."""
     batch = _open_batch(spark, data_dir, (kind,))
-    batch.append_rows(kind)
-    batch.write_reports(kind)
-    return batch.sound_logs.rows(kind)
+    batch.complete()
+    return batch.inspection.sound_logs().rows(kind)

@@ -29,7 +29,12 @@ class AppendedTable:
         """Add the rows of a batch."""
         fields = StructType.fromDDL(self.schema).fields
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        folders.publish(self.spark, f"{self.folder}/batch={batch}", typed.write.parquet)
+        target = f"{self.folder}/batch={batch}"
+        if folders.exists(self.spark, target):
+            # A replayed batch must still be read, or the stream's state would not advance.
+            typed.write.format("noop").mode("append").save()
+        else:
+            folders.publish(self.spark, target, typed.write.parquet)
 
     def batches(self) -> list[int]:
         """The ascending numbers of the batches that have been written."""
@@ -59,16 +64,18 @@ class KeyedTable:
         last_full = max((batch for batch in batches if batch % FULL_EVERY == 0), default=0)
         needed = [batch for batch in batches if batch >= last_full]
         versions = self.changes.read_batches(needed)
-        if len(needed) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.drop("_age", "batch")
+        return self._newest(versions) if len(needed) > 1 else versions.drop("batch")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace these rows, one per key."""
         if batch > 0 and batch % FULL_EVERY == 0:
-            others = self.read(before=batch).join(rows, self.keys, "left_anti")
-            rows = others.unionByName(rows.select(*others.columns))
+            stored = self.read(before=batch)
+            changed = rows.select(*stored.columns, F.lit(batch).alias("batch"))
+            rows = self._newest(changed.unionByName(stored, allowMissingColumns=True))
         self.changes.append(rows, batch)
 
     def accumulate(self, rows: DataFrame, batch: int, **folds: Fold) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from doselake import folders
 from doselake.files import write_text_files
 from doselake.formats import PRODUCTION, LogKind
-from doselake.operators.joins import with_group_totals
 from doselake.sources.tree import scan_tree, with_line_numbers
 
 LINES_PER_PART = 1_000_000
@@ -24,18 +23,13 @@ def write_reports(
     A flat log's report is its total and two blank lines. A production log's report ends with its
     total; a long one is spread over several parts, so that no single task has to write it.
     """
-    lines = report_lines.where(F.col("kind") == kind.name)
-    if kind == PRODUCTION:
-        n_parts = F.ceil(F.count("*") / lines_per_part)
-        lines = with_group_totals(lines, ["report_name"], n_parts=n_parts)
-        position = F.when(F.col("is_total"), -1).otherwise(F.xxhash64("message"))
-        part, text = F.pmod(position, "n_parts"), F.col("message")
-    else:
-        part, text = F.lit(0), F.concat("message", F.lit("\n\n"))
-    parts = lines.select(
+    n_parts = F.ceil(F.col("n_report_lines") / lines_per_part)
+    part = F.pmod(F.when(F.col("is_total"), -1).otherwise(F.xxhash64("message")), n_parts)
+    ending = "" if kind == PRODUCTION else "\n\n"
+    parts = report_lines.select(
         F.format_string(f"%s{stamp}/part-%05d", "report_name", part).alias("file_path"),
         "is_total",
-        text.alias("line_text"),
+        F.concat("message", F.lit(ending)).alias("line_text"),
     )
     folders.create(report_lines.sparkSession, folder)
     write_text_files(parts, folder, ["is_total", "line_text"])

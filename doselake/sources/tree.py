@@ -1,6 +1,5 @@
 """Reading a tree of text files as one DataFrame of lines, and laying such a tree out again."""
 
-import re
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,11 +23,10 @@ def coarse_listing(spark: SparkSession) -> AbstractContextManager[None]:
 
 def _path_below(spark: SparkSession, root: str) -> Column:
     """The scanned file's path below ``root``, with Spark's percent-encoding undone."""
-    scheme_and_host = "[^:]+:(?://[^/]*)?"
-    root_path = re.sub(f"^{scheme_and_host}", "", folders.qualified(spark, root))
-    depth = root_path.rstrip("/").count("/")
-    below = F.regexp_replace("_metadata.file_path", f"^{scheme_and_host}/(?:[^/]+/){{{depth}}}", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    prefix = folders.uri(spark, root).rstrip("/") + "/"
+    below = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+    decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.when(below.contains("%"), decoded).otherwise(below)
 
 
 def _named_lines(text: DataFrame, root: str) -> DataFrame:
@@ -50,9 +48,9 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame:
     return _named_lines(text, root)
 
 
-def stream_tree(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+def stream_tree(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
     """The same lines as ``scan_tree``, as a stream in which each batch holds whole files."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     return _named_lines(reader.text(folders.literal(root), recursiveFileLookup=True), root)
 
 

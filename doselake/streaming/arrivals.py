@@ -1,9 +1,11 @@
 """Streams over the log files themselves, as they land in the source folder."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doselake.formats import PRODUCTION
+from doselake.formats import KINDS, PRODUCTION, LogKind
 from doselake.functions.cells import TOTAL
 from doselake.operators.logs import LogSet, log_lines
 from doselake.operators.records import DOSER, SEAMS
@@ -18,7 +20,8 @@ from doselake.sources.waves import WAVES, wave_of
 from doselake.streaming.runner import run_batches
 from doselake.workspace import new_folder
 
-FILES_PER_BATCH = 100_000
+# A batch is cached while it is worked on, so this much must fit on the executors' disks.
+BYTES_PER_BATCH = 2**38
 
 TOTALS_SCHEMA = (
     "line_number string, doser string, program string, n_seams bigint, n_rejected bigint, "
@@ -26,8 +29,22 @@ TOTALS_SCHEMA = (
 )
 
 
+def _for_each_batch_of_logs(
+    lines: DataFrame, kinds: Sequence[LogKind], folder: str, handle: Callable[[LogSet, int], None]
+) -> None:
+    def read_logs(batch_lines: DataFrame, batch: int) -> None:
+        # Inside a batch Spark can no longer prune files, so every pass would open all of them.
+        cached = with_place(batch_lines).persist()
+        try:
+            handle(LogSet.read(cached, kinds), batch)
+        finally:
+            cached.unpersist()
+
+    run_batches(log_lines(lines, kinds), folder, read_logs)
+
+
 def load_arrivals(
-    spark: SparkSession, settings: LoadSettings, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, settings: LoadSettings, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Load what has arrived in batches of bounded size, archive it, and return the outcomes.
 
@@ -38,22 +55,20 @@ def load_arrivals(
     # A file stream remembers every path for ever. Archived files need no remembering, so each
     # archiving starts a new checkpoint; that also lets a path be delivered a second time.
     since = max(load.journal.batches(DONE), default=0)
-    run_batches(
-        log_lines(stream_tree(spark, settings.source, files_per_batch)),
-        f"{settings.journal}/streams/{since}",
-        lambda lines, _: load.write(LogSet.read(with_place(lines))),
-    )
+    lines = stream_tree(spark, settings.source, bytes_per_batch)
+    folder = f"{settings.journal}/streams/{since}"
+    _for_each_batch_of_logs(lines, KINDS, folder, lambda logs, _: load.write(logs))
     return load.archive()
 
 
 def total_production(
-    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Add the new sound production logs in ``source`` to the totals per doser and program."""
     totals = KeyedTable(spark, f"{folder}/totals", TOTALS_SCHEMA, [*DOSER, "program"])
 
-    def add(lines: DataFrame, batch: int) -> None:
-        rows = LogSet.read(with_place(lines), [PRODUCTION]).sound().rows(PRODUCTION)
+    def add(logs: LogSet, batch: int) -> None:
+        rows = logs.sound().rows(PRODUCTION)
         seams = SEAMS.rows(rows, keep=["doser", "program", "rejected", "actual_volume", "run_time"])
         amounts = seams.withColumns(
             {
@@ -66,7 +81,7 @@ def total_production(
             amounts, batch, n_seams=F.sum, n_rejected=F.sum, actual_volume=F.sum, last_run_at=F.max
         )
 
-    run_batches(log_lines(stream_tree(spark, source, files_per_batch), [PRODUCTION]), folder, add)
+    _for_each_batch_of_logs(stream_tree(spark, source, bytes_per_batch), [PRODUCTION], folder, add)
     return totals.read()
 
 

@@ -101,7 +101,7 @@ def flag_faults(messages: DataFrame, changes: DataFrame, folder: str) -> DataFra
 
     def recount(new: DataFrame, batch: int) -> None:
         events.append(new, batch)
-        flags.upsert(_suspect_faults(events.read(), new), batch)
+        flags.upsert(_suspect_faults(events.read(), events.read_batches([batch])), batch)
 
     run_updates(first_arrivals(both, both.columns), folder, recount)
     return flags.read()

@@ -9,7 +9,7 @@ from doselake import session
 from doselake.sources.tables import read_table
 from doselake.sources.tree import coarse_listing
 from doselake.sources.waves import replay_table
-from doselake.workspace import materialize, new_folder
+from doselake.workspace import new_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -37,17 +37,16 @@ def run_batches(stream: DataFrame, folder: str, handle: BatchHandler, mode: str
 def run_updates(aggregated: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Like ``run_batches`` for an aggregation: each batch holds the groups that it changed.
 
-    The batch is materialized first. State must advance exactly once, whether ``handle`` reads the
-    rows several times or, on a replay, not at all.
+    Reading the batch is what advances the state, so ``handle`` must read it once and in full.
     """
-    run_batches(aggregated, folder, lambda rows, batch: handle(materialize(rows), batch), "update")
+    run_batches(aggregated, folder, handle, "update")
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
-    """Each distinct value of ``columns``, in the batch in which it first arrives; for ``run_updates``.
+    """An aggregation that gives each distinct value of ``columns`` only in its first batch.
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
-    row does not land on one task, and it can add totals over the copies in that first batch.
+    Unlike ``dropDuplicates`` it merges copies before the shuffle, so a flood of one row does not
+    land on one task, and it can add totals over the copies in that first batch.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

@@ -47,15 +47,15 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     found, wanted = rows_of(actual), in_order(expected)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} is not {right}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[0]}"
+    unmatched = found[len(wanted) :] + wanted[len(found) :]
+    assert not unmatched, f"{len(found)} rows instead of {len(wanted)}, such as {unmatched[0]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> int:
-    """The same columns, types and rows as ``sql`` gives. Returns the number of rows."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str | Path) -> None:
+    """The same columns, types and rows as ``sql`` gives."""
+    wanted = run_sql(sql, data_dir)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} is not {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))
-    return found.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple]:
