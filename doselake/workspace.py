@@ -15,19 +15,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's own folder on storage that every executor can reach.
-
-    Only a single-machine session may go without the setting. It gets a temporary folder, which
-    is removed when the process ends.
-    """
+    """The application's own folder on storage that every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        context.setCheckpointDir(folder or _single_machine_folder(context.master))
+        context.setCheckpointDir(folder or single_machine_folder(context.master))
     return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
+def single_machine_folder(master: str) -> str:
+    """A stand-in for the setting on one machine: a new folder that lasts as long as the process."""
     if not master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="doselake-")
