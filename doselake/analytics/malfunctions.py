@@ -8,13 +8,7 @@ from doselake.formats import DELIMITER
 from doselake.functions.times import HOUR, MINUTE, millis_between, seconds_between, slot_of
 from doselake.operators.graphs import page_rank
 from doselake.operators.joins import Lookup, with_group_totals
-from doselake.operators.ordered import (
-    Scan,
-    time_bucket,
-    with_previous,
-    with_range_bucket,
-    with_running,
-)
+from doselake.operators.ordered import Scan, time_bucket, with_previous, with_running
 from doselake.operators.records import (
     DOSER,
     FAULT,
@@ -34,29 +28,28 @@ QUIET_SECONDS = 10 * MINUTE
 
 def pareto(message_rows: DataFrame) -> DataFrame:
     """Each line's warnings and faults from the most frequent down, with their running share."""
-    counts = materialize(
+    counts = (
         MESSAGES.records(alarms_only(message_rows), need=["message"])
         .groupBy("line_number", "message")
-        .agg(F.count("*").alias("n_records"))
+        .agg(F.count("*").alias("n_records"), (-F.count("*")).alias("rarity"))
     )
-    totalled = with_group_totals(counts, ["line_number"], line_total=F.sum("n_records"))
-    order = ["rarity", "message"]
-    rare_last = totalled.withColumn("rarity", -F.col("n_records"))
     ranked = with_running(
-        with_range_bucket(rare_last, ["line_number", *order], "part"),
+        counts,
         ["line_number"],
-        order,
-        F.col("part"),
+        ["rarity", "message"],
+        F.col("rarity"),
         place=Scan(F.sum, F.lit(1)),
         so_far=Scan(F.sum, F.col("n_records")),
+        to_come=Scan(F.sum, F.col("n_records"), backward=True, inclusive=False),
     )
+    line_total = F.col("so_far") + F.zeroifnull("to_come")
     return ranked.select(
         "line_number",
         "message",
         "n_records",
         "place",
-        (F.col("n_records") / F.col("line_total")).alias("share"),
-        (F.col("so_far") / F.col("line_total")).alias("cumulative_share"),
+        (F.col("n_records") / line_total).alias("share"),
+        (F.col("so_far") / line_total).alias("cumulative_share"),
     )
 
 

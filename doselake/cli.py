@@ -55,8 +55,8 @@ def _show_outcomes(outcomes: DataFrame) -> None:
         F.sum("n_rows").alias("rows"),
         F.sum("n_empty").alias("empty_slots"),
     ).orderBy("kind").show()
-    refused = outcomes.where(~F.col("is_sound")).select("file_path", "defects")
-    refused.orderBy("file_path").show(truncate=False)
+    for log in outcomes.where(~F.col("is_sound")).toLocalIterator():
+        print(f"refused {log.file_path}: {', '.join(log.defects)}")
 
 
 def _snapshot(options: argparse.Namespace) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 FIGURE = "decimal(12,3)"
 TOTAL = "decimal(22,3)"
 
-_YEAR = "(?:19[7-9][0-9]|20[0-9]{2})"
-_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_DOTTED_DATE = r"[0-9]{2}\.[0-9]{2}\." + _YEAR
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{3})?"
+_YEAR = r"(?:19[7-9]|20\d)\d"
+_ISO_DATE = _YEAR + r"-\d\d-\d\d"
+_DOTTED_DATE = r"\d\d\.\d\d\." + _YEAR
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d\d\d)?"
 
 
 def _holds_only(cell: Column | str, pattern: str) -> Column:
@@ -32,7 +32,10 @@ def as_counter(cell: Column | str) -> Column:
 def as_time(cell: Column | str) -> Column:
     """A UTC time in 1970 to 2099: ``yyyy-MM-dd`` or ``dd.MM.yyyy``, then ``HH:mm:ss[.SSS]``."""
     fits = _holds_only(cell, f"(?:{_ISO_DATE}|{_DOTTED_DATE}) {_CLOCK}")
-    year_first = F.regexp_replace(F.trim(cell), r"\A(..)\.(..)\.(....)", "$3-$2-$1")
+    text = F.trim(cell)
+    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    turned = F.overlay(text, F.concat_ws("-", year, month, day), 1)
+    year_first = F.when(text.contains("-"), text).otherwise(turned)
     return F.when(fits, F.concat(year_first, F.lit("Z")).try_cast("timestamp"))
 
 
@@ -60,7 +63,7 @@ def same_value(left: Column | str, right: Column | str) -> Column:
 
 def thousandths(number: str) -> Column:
     """A number column as a whole count of thousandths, for exact integer arithmetic."""
-    return (F.col(number) * 1000).cast("bigint")
+    return F.rint(F.col(number).cast("double") * 1000).cast("bigint")
 
 
 def ratio(numerator: str, denominator: str) -> Column:

@@ -4,6 +4,9 @@ A window partitioned by doser would sort all rows of the busiest doser in one ta
 of a key are cut into buckets that follow the order. Each bucket is summed up in one row, the
 summaries are scanned to find what lies before and after each bucket, and that result joins the
 bucket as a seed row. Only single buckets, and the one-row summaries of a key, meet in a task.
+
+The caller names natural buckets, such as half hours. If one of them turns out to be too full, say
+because a clock was stuck, they are replaced by ranges of even size.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselake.functions.times import MINUTE, slot_of
-from doselake.workspace import materialize
+from doselake.workspace import materialize, materialize_with
 
 Fold = Callable[[Column | str], Column]
 
 TIME_BUCKET_SECONDS = 30 * MINUTE
 
+BUCKET_LIMIT_SETTING = "spark.doselake.maxRowsPerBucket"
+DEFAULT_BUCKET_LIMIT = 1_000_000
+
+# A sketch of this size notices every bucket that holds over half a percent of the rows.
+TRACKED_BUCKETS = 750
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -42,12 +51,21 @@ def time_bucket(time: Column | str) -> Column:
     return slot_of(time, TIME_BUCKET_SECONDS)
 
 
-def with_range_bucket(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add buckets of even size, one per shuffle partition, for an order that has no natural ones.
-
-    Spark draws the bounds from a sample, so the result is materialized to fix them.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+def _in_buckets(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column
+) -> DataFrame:
+    """The rows, materialized, with a ``_bucket`` that is nowhere too full."""
+    identity = F.xxhash64(*keys, "_bucket")
+    top = F.call_function("approx_top_k", identity, F.lit(1), F.lit(TRACKED_BUCKETS))
+    rows, found = materialize_with(rows.withColumn("_bucket", bucket), most=F.get(top, 0)["count"])
+    limit = rows.sparkSession.conf.get(BUCKET_LIMIT_SETTING, str(DEFAULT_BUCKET_LIMIT))
+    if (found["most"] or 0) <= int(limit):
+        return rows
+    # Numbering the rows lets a range end among ties. Spark draws the ranges from a sample, so
+    # they are materialized to stay the same for the summaries and for the rows.
+    numbered = rows.withColumn("_bucket", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(*keys, *order, "_bucket")
+    return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def with_running(
@@ -58,7 +76,7 @@ def with_running(
     ``bucket`` must never decrease along ``order``.
     """
     values = {name: scan.value for name, scan in scans.items()}
-    bucketed = rows.withColumns({**values, "_bucket": bucket, "_is_row": F.lit(True)})
+    bucketed = _in_buckets(rows, keys, order, bucket).withColumns(values | {"_is_row": F.lit(True)})
 
     def across_buckets(name: str, scan: Scan) -> Column:
         direction = F.desc if scan.backward else F.asc

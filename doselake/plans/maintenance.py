@@ -169,7 +169,7 @@ def append_delimited_table(
     """Export the config history as delimited text, oldest loads first, and read it all back."""
     out_dir = out_dir or new_folder(spark, "config-table")
     history = read_table(spark, data_dir, "config_history")
-    wave = wave_of(history, "loaded_at", appends)
+    wave = wave_of(history, F.unix_micros("loaded_at"), appends)
     for number in range(appends):
         append_delimited(history.where(wave == number).select(*CONFIG.columns), out_dir, number)
     return read_delimited(spark, out_dir, CONFIG.columns)

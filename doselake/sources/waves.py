@@ -6,15 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake import folders
+from doselake.sources.tree import restore_tree
 
 WAVES = 3
 
 
-def wave_of(rows: DataFrame, time: str, waves: int) -> Column:
-    """Numbers ``rows`` from 0 into waves of similar size by ``time``. Equal times stay together."""
+def wave_of(rows: DataFrame, order: Column, waves: int) -> Column:
+    """Numbers ``rows`` from 0 into waves of similar size, along a numeric ``order``.
+
+    Rows that are equal in it stay together.
+    """
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] or []
-    return sum(((F.unix_micros(time) > end).cast("int") for end in ends[:-1]), F.lit(0))
+    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
+def replay_tree(
+    files: DataFrame, lines: DataFrame, root: str, order: Column, waves: int = WAVES
+) -> Iterator[int]:
+    """Deliver a snapshot's files below ``root`` along ``order``, and yield after each wave."""
+    wave = wave_of(files, order, waves)
+    for number in range(waves):
+        arriving = files.where(wave == number)
+        restore_tree(lines.join(arriving, "file_path", "left_semi"), root, arriving)
+        yield number
 
 
 def replay_table(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[DataFrame]:
@@ -24,7 +39,7 @@ def replay_table(rows: DataFrame, folder: str, waves: int = WAVES) -> Iterator[D
     """
     spark = rows.sparkSession
     held, inbox = f"{folder}/held", f"{folder}/inbox"
-    numbered = rows.withColumn("wave", wave_of(rows, "loaded_at", waves))
+    numbered = rows.withColumn("wave", wave_of(rows, F.unix_micros("loaded_at"), waves))
     numbered.write.partitionBy("wave").parquet(held)
     folders.create(spark, inbox)
     reader = spark.readStream.schema(rows.schema)

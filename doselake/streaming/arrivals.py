@@ -15,10 +15,10 @@ from doselake.plans.rehearsals import stored_rows
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.batches import KeyedTable
 from doselake.sources.tables import read_table, read_tables
-from doselake.sources.tree import restore_tree, stream_tree, with_place
-from doselake.sources.waves import WAVES, wave_of
+from doselake.sources.tree import stream_tree, with_place
+from doselake.sources.waves import replay_tree
 from doselake.streaming.runner import run_batches
-from doselake.workspace import new_folder
+from doselake.workspace import materialize, new_folder
 
 # A batch is cached while it is worked on, so this much must fit on the executors' disks.
 BYTES_PER_BATCH = 2**38
@@ -92,10 +92,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files, lines = read_tables(spark, data_dir, "landing_files", "landing_lines")
     settings = LoadSettings.below(new_folder(spark, "load"))
-    wave = wave_of(files, "arrived_at", WAVES)
-    for number in range(WAVES):
-        arriving = files.where(wave == number)
-        restore_tree(lines.join(arriving, "file_path", "left_semi"), settings.source, arriving)
+    for _ in replay_tree(files, lines, settings.source, F.unix_micros("arrived_at")):
         load_arrivals(spark, settings)
     load_arrivals(spark, settings)
     rows = stored_rows(spark, settings)
@@ -106,8 +103,7 @@ def stream_production_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the snapshot in scattered waves, keeping seam counts and volumes up to date."""
     lines = read_table(spark, data_dir, "landing_lines")
     folder = new_folder(spark, "production-totals")
-    wave = F.pmod(F.xxhash64("file_path"), WAVES)
-    for number in range(WAVES):
-        restore_tree(lines.where(wave == number), f"{folder}/source")
+    files = materialize(lines.select("file_path").distinct())
+    for _ in replay_tree(files, lines, f"{folder}/source", F.xxhash64("file_path")):
         totals = total_production(spark, f"{folder}/source", folder)
     return totals

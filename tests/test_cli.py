@@ -24,7 +24,7 @@ def test_load_reads_its_folders_from_properties_and_names_refused_logs(tmp_path,
     write_tree(tmp_path, {"load.properties": ["# folders", *lines]})
     write_tree(settings.source, TREE)
     cli.main(["load", str(tmp_path / "load.properties")])
-    assert "d/L1/BALogFile.txt|[short_folder]" in capsys.readouterr().out
+    assert "refused d/L1/BALogFile.txt: short_folder" in capsys.readouterr().out
     assert sum(read_tree(settings.malfunction_table).values(), []) == ["0001;1;t;1;Info;Start;op"]
 
 

@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from doselake.operators.fingerprints import fingerprints
 from doselake.operators.graphs import connected_components, page_rank
 from doselake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from doselake.operators.medians import exact_median
-from doselake.operators.ordered import Scan, with_running
+from doselake.operators.ordered import BUCKET_LIMIT_SETTING, Scan, with_running
 from doselake.operators.overlaps import overlap_groups
 from doselake.operators.timelines import (
     sessions,
@@ -55,6 +55,16 @@ def test_scans_carry_across_buckets_in_both_directions(spark):
     assert_rows(scanned, itertools.starmap(expected, rows))
 
 
+def test_overfull_bucket_of_identical_rows_is_spread_over_tasks(spark):
+    stuck_clock = spark.range(0, 3000, 1, 3).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
+    with session.defaults(spark, {BUCKET_LIMIT_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
+        count = Scan(F.sum, F.lit(1))
+        numbered = with_running(stuck_clock, ["key"], ["time"], F.col("time"), number=count)
+        found = rows_of(numbered.select("number", F.spark_partition_id()))
+    assert [number for number, _ in found] == list(range(1, 3001))
+    assert max(Counter(task for _, task in found).values()) < 1500
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_nearest_event_includes_the_same_instant_only_looking_back(spark, forward):
     rows, events = timed_rows(2, 200), timed_rows(3, 90)

@@ -7,15 +7,17 @@ import pytest
 
 from doselake import catalog, session
 from doselake.operators.joins import BROADCAST_LIMIT_SETTING
+from doselake.operators.ordered import BUCKET_LIMIT_SETTING
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, sample_dir
 from tests.odd_plant import OddPlant
 
 QUERIES = catalog.queries()
 
-# Makes small tables take the paths of large ones: nothing is broadcast and files are split.
+# Makes small tables take the paths of large ones: no broadcasts, full buckets, split files.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "0",
+    BUCKET_LIMIT_SETTING: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "2048",
     "spark.sql.files.maxPartitionNum": "8",
