@@ -82,7 +82,9 @@ def _baselines(seams: DataFrame, days: int) -> DataFrame:
     """
     amount = F.col("amount").cast("decimal(13,0)")
     daily = seams.groupBy(*POSITION, "run_date").agg(
-        F.count("*").alias("n"), F.sum(amount).alias("total"), F.sum(amount * amount).alias("squares")
+        F.count("*").alias("n"),
+        F.sum(amount).alias("total"),
+        F.sum(amount * amount).alias("squares"),
     )
     earlier = F.col("age") > 0
     n, centre, rest = F.col("n").cast("decimal(15,0)"), F.col("centre"), F.col("rest")

@@ -27,6 +27,7 @@ WITH RECURSIVE edges AS (
 )
 SELECT
     message, score,
-    (SELECT coalesce(sum(weight), 0) FROM edges WHERE earlier = ranks.message)::BIGINT AS n_followers
+    (SELECT coalesce(sum(weight), 0) FROM edges WHERE earlier = ranks.message)::BIGINT
+        AS n_followers
 FROM ranks
 WHERE iteration = 20

@@ -94,13 +94,14 @@ def _newton_step(rows: DataFrame, state: list[str]) -> DataFrame:
     slope = 1 + shape * (F.col("second") - F.col("first") ** 2) / lead
     miss, low, high = F.col("miss"), F.col("low"), F.col("high")
     newton = log_shape - miss / slope
+    safeguarded = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
     # The slope is never below 1, so the solution is at most ``miss`` away.
     return (
         moments.withColumn("miss", F.log(shape * lead))
         .withColumn("scale", F.exp(F.col("top") + F.log("mean_weight") / shape))
         .withColumn("low", F.greatest(low, F.least(log_shape, log_shape - miss)))
         .withColumn("high", F.least(high, F.greatest(log_shape, log_shape - miss)))
-        .withColumn("log_shape", F.when(newton.between(low, high), newton).otherwise((low + high) / 2))
+        .withColumn("log_shape", safeguarded)
     )
 
 

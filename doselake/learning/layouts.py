@@ -57,12 +57,8 @@ def _traits(cell: str) -> Column:
     return F.array(*(F.pmod(hashed, TRAIT_BUCKETS) for hashed in hashes))
 
 
-def _with_traits(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("cell") != "").withColumn("trait", F.explode(_traits("cell")))
-
-
 def learn_fields(sound_logs: LogSet) -> DataFrame:
-    """Per ``trait``: for each of ``FIELDS``, the log of how much likelier it is there than at all."""
+    """Per ``trait``: the log of how much likelier it is in each of ``FIELDS`` than on average."""
 
     def cells(kind: LogKind) -> DataFrame:
         columns = logged_columns(kind)
@@ -70,7 +66,14 @@ def learn_fields(sound_logs: LogSet) -> DataFrame:
         numbered = sound_logs.records(kind).select(F.posexplode(logged).alias("field", "cell"))
         return numbered.withColumn("field", F.col("field") + FIELDS.index((kind.name, columns[0])))
 
-    counts = _with_traits(reduce(DataFrame.union, map(cells, KINDS))).groupBy("field", "trait").count()
+    filled = reduce(DataFrame.union, map(cells, KINDS)).where(F.col("cell") != "")
+    counts = (
+        filled.groupBy("field", "cell")
+        .count()
+        .withColumn("trait", F.explode(_traits("cell")))
+        .groupBy("field", "trait")
+        .agg(F.sum("count").alias("count"))
+    )
     share = F.col("count") / F.sum("count").over(Window.partitionBy("field"))
 
     def weight(field: Column) -> Column:
@@ -127,7 +130,8 @@ def map_cells(logs: LogSet, model: DataFrame) -> DataFrame:
     """
     cells = logs.data_lines().select("file_path", F.posexplode("cells").alias("position", "cell"))
     is_filled = F.col("cell") != ""
-    means = (F.avg(F.when(is_filled, F.zeroifnull(F.get("weights", i)))) for i in range(len(FIELDS)))
+    weights = (F.zeroifnull(F.get("weights", field)) for field in range(len(FIELDS)))
+    means = (F.avg(F.when(is_filled, weight)) for weight in weights)
     if_blank = (F.lit(BLANK_SPACER * (field in SPACERS)) for field in FIELDS)
     positions = (
         cells.select("*", F.posexplode(_traits("cell")).alias("trait_no", "trait"))

@@ -1,4 +1,4 @@
-"""Supervised models. Each is trained on the days before a cutoff, stored, and applied from then on."""
+"""Supervised models: trained on the days before a cutoff, stored, and applied from then on."""
 
 from datetime import date
 
@@ -203,7 +203,7 @@ def classify_message_type(
     out_dir: str | None = None,
     cutoff: date = date(2024, 3, 30),
 ) -> DataFrame:
-    """Tell the severity of the messages from ``cutoff`` on by their text, to fill in blank types."""
+    """Tell the severity of the messages from ``cutoff`` on by their text, to fill blank types."""
     out_dir = out_dir or new_folder(spark, "type-classifier")
     examples = materialize(message_examples(read_table(spark, data_dir, "malfunction_history")))
     is_past = date_of("logged_at") < cutoff

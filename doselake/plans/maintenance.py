@@ -101,7 +101,7 @@ def without_reruns(history: DataFrame, kind: LogKind, loads: DataFrame) -> DataF
 
 
 def typed_seams(history: DataFrame) -> DataFrame:
-    """The seam records with typed fields. Those with unreadable cells keep their text as ``raw``."""
+    """The seam records, typed. Those with unreadable cells also keep their text as ``raw``."""
     parsed = SEAMS.records(history, keep=[*TYPED_FIELDS, *SEAMS.cells])
     lost = (F.isnull(name) & F.isnotnull(SEAMS.cell_of(name)) for name in PARSED_FIELDS)
     return parsed.withColumn("n_unreadable", sum(cell.cast("int") for cell in lost)).select(

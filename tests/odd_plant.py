@@ -88,15 +88,16 @@ class OddPlant:
                 "program_actual": self.figure("20", "20,0"),
                 "program_status": self.pick(STATUSES),
             }
-            rows += [seam(**run, **self.readings(number)) for number in ("1", self.pick(["2", None]))]
+            rows += [seam(**run, **self.readings(n)) for n in ("1", self.pick(["2", None]))]
         return rows
 
     def readings(self, number: str | None) -> dict:
+        steady, varying = self.mostly("10", ["9"]), self.figure("10", "9,9", "10.1")
         return {
             "seam": number,
             "status": self.pick(STATUSES),
             "set": self.figure("10"),
-            "actual": self.figure("10", "9,9", "10.1") if number != "2" else self.mostly("10", ["9"]),
+            "actual": steady if number == "2" else varying,
             "upper": self.figure("200"),
             "peak": self.figure("170", "200", "200.001"),
             "lower": self.figure("20"),
@@ -141,7 +142,8 @@ class OddPlant:
 
     def flat_log(self, header: str, record) -> list[str]:
         def line() -> str:
-            groups = ((self.mostly("", ["*"]), *record()[1:-1]) for _ in range(self.pick([1, 2, 3])))
+            slots = range(self.pick([1, 2, 3]))
+            groups = ((self.mostly("", ["*"]), *record()[1:-1]) for _ in slots)
             return "".join(map(self.block, groups)) + self.mostly("", ["tail", ";x;", ";;"], 0.3)
 
         return [header * 2, *(self.mostly(line(), ["", " ", header * 2], 0.2) for _ in range(12))]

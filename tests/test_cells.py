@@ -22,12 +22,15 @@ READINGS = {
         " 29.02.2024 23:59:59.999 ": datetime(2024, 2, 29, 23, 59, 59, 999000),
         "1970-01-01 00:00:00": datetime(1970, 1, 1),
         **dict.fromkeys(["29.02.2023 10:00:00", "2024-03-04 24:00:00", "2100-01-01 00:00:00"]),
-        **dict.fromkeys(["2024-03-04", "2024-03-04 10:00:00.5", "2024-03-04 10:00:00 "]),
+        **dict.fromkeys(["2024-03-04", "2024-03-04 10:00:00.5", "2024-03-04 10:00:00\u2028"]),
     },
     cells.as_code: {" nok ": "NOK", "Düse ß": "DüSE ß", "\tok": "\tOK", "  ": None, None: None},
     cells.as_verdict: {"ok ": False, "Nok": True, "WAIT": None, None: None},
     layout.cells_of: {"": [], "a": [], ";": [""], '"a;b";tail': ['"a', 'b"'], " ;;": [" ", ""]},
-    layout.group_width: {";a;b;;a;b;": 3, ";a;b;": 3, "a;b": 2, "": 1, ";;a": 1, ";": None, ";;": None},
+    layout.group_width: {
+        **{";a;b;;a;b;": 3, ";a;b;": 3, "a;b": 2, "": 1, ";;a": 1},
+        **dict.fromkeys([";", ";;"]),
+    },
     paths.kind: {
         "d/Line0001_BALogFile/MasterPrgLog1.txt": "malfunction",
         "d/Line0001/MasterPrgLog_DosKonfigLog": "config",

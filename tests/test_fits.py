@@ -68,7 +68,10 @@ def test_anomaly_scores_are_mahalanobis_distances(spark):
     readings = np.vstack([normal, [10.6, 160, 28], [0, 170, 28], [10, 9999.9, 28]])
 
     def doser(name, values):
-        return [seam(doser=name, seam=n, actual=a, peak=p, lowest=w) for n, (a, p, w) in enumerate(values)]
+        return [
+            seam(doser=name, seam=n, actual=actual, peak=peak, lowest=lowest)
+            for n, (actual, peak, lowest) in enumerate(values)
+        ]
 
     constant = np.column_stack([readings[:, :2], np.full(len(readings), 28.1)])
     collinear = np.column_stack([readings[:, :2], readings[:, 0] * 2])
@@ -87,7 +90,7 @@ def test_volume_exactly_on_a_control_limit_is_not_flagged(spark):
     rows = [seam(time=cell_time(n), actual=volume) for n, volume in enumerate(baseline)]
     rows += [seam(time=cell_time(days=7), actual=v) for v in (9.699, 9.7, 10.3, 10.301)]
     found = out_of_control(frame(spark, rows, "seam_history"))
-    flagged = found.selectExpr("double(actual_volume)", "n_baseline", "baseline_mean", "baseline_sd")
+    flagged = found.selectExpr("double(actual_volume)", *found.columns[-3:])
     assert_rows(flagged, [(9.699, 21, 10.0, 0.1), (10.301, 21, 10.0, 0.1)])
 
 
@@ -99,7 +102,9 @@ def test_segmentation_equals_trying_every_cut_exactly(values):
     def lengths(part):
         cuts = range(2, len(part) - 1)
         rest, cut = min(((squares(part[:c]) + squares(part[c:]), c) for c in cuts), default=(99, 0))
-        return lengths(part[:cut]) + lengths(part[cut:]) if squares(part) - rest > 0.0107 else [len(part)]
+        if squares(part) - rest > 0.0107:
+            return lengths(part[:cut]) + lengths(part[cut:])
+        return [len(part)]
 
     bounds = change_points.segment_bounds(np.array(values, dtype=float), 0.0107)
     assert bounds == [0, *itertools.accumulate(lengths(values))]
@@ -107,10 +112,13 @@ def test_segmentation_equals_trying_every_cut_exactly(values):
 
 def test_steady_periods_follow_the_daily_medians(spark):
     levels = {0: 10.0, 1: 10.0, 3: 10.0, 4: 10.5, 8: 10.5}
-    rows = [seam(time=cell_time(days=d), actual=v) for d in levels for v in (0.0, levels[d], 9999.9)]
+    rows = [seam(time=cell_time(days=d), actual=v) for d in levels for v in (0, levels[d], 9999)]
     found = change_points.steady_periods(frame(spark, [*rows, seam(doser=2)], "seam_history"))
     periods = [("1", 0, 3, 3, 1.0), ("1", 4, 8, 2, 1.05), ("2", 0, 0, 1, 1.0)]
-    expected = [("0001", d, at(days=a).date(), at(days=b).date(), *rest) for d, a, b, *rest in periods]
+    expected = [
+        ("0001", doser, at(days=first).date(), at(days=last).date(), *figures)
+        for doser, first, last, *figures in periods
+    ]
     assert_rows(found, expected)
 
 

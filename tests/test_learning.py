@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION
 from doselake.learning import forecast, layouts, predictions, recommendations, states, templates
@@ -52,7 +51,8 @@ def test_fault_scores_depend_on_neither_later_rows_nor_repeats(spark, tmp_path):
         known = [row for row in faults if row[2] < cell_time(days=n_days)]
         tables = {"seam_history": seams * copies, "malfunction_history": known * copies}
         data_dir = write_tables(tmp_path / str(n_days), **tables)
-        return rows_of(predictions.predict_next_day_fault(spark, data_dir, days=1).drop("fault_next_day"))
+        scored = predictions.predict_next_day_fault(spark, data_dir, days=1)
+        return rows_of(scored.drop("fault_next_day"))
 
     up_to_the_day = scores(25, copies=1)
     assert len({row[-1] for row in up_to_the_day}) > 1
@@ -125,11 +125,11 @@ def test_layouts_are_recovered_from_content_alone(spark):
         lines = (cells.format(n=824150 + n, t=cell_time(n * 977)) * repeats for n in range(5))
         return ["?", *lines]
 
-    seam_cells = "OK;15.50;15.98;190.0;162.2;20.0;25.7;"
+    two_seams = "".join(f"{n};OK;15.50;15.98;190.0;162.2;20.0;25.7;" for n in (1, 2))
     tree = {
         "d/Line0900/BALogFile.extra": log(";{n};{t};1;Info;Purge finished;system;#x#;"),
         "d/Line0900/DosKonfigLog.short": log(";{n};{t};1;Pump;Feed pressure;90.0;94.0;op0100a;"),
-        "d/Line0900/BALogFile.misnamed": log(f"45;55.80;55.71;OK;{{t}};1;{seam_cells}2;{seam_cells}"),
+        "d/Line0900/BALogFile.misnamed": log("45;55.80;55.71;OK;{t};" + two_seams),
     }
     lines = read_landing_lines(spark, sample_dir("sf0.01")).union(lines_frame(spark, tree))
     found = layouts.recovered_layouts(LogSet.read(lines)).orderBy("position").collect()
@@ -142,8 +142,9 @@ def test_layouts_are_recovered_from_content_alone(spark):
 def test_value_with_fewer_rejects_is_advised_and_junk_is_not(spark):
     values = ["10,0", "12", "10.00", "12.0"] * 6 + ["9999.9", "12"]
     changes = [change(time=cell_time(days=day), new=value) for day, value in enumerate(values)]
+    rejects = {"10": 1, "12": 6, "99": 0}
     seams = [
-        seam(time=cell_time(n, day), status="NOK" if n < {"10": 1, "12": 6}.get(value[:2], 0) else "OK")
+        seam(time=cell_time(n, day), status="NOK" if n < rejects[value[:2]] else "OK")
         for day, value in enumerate(values)
         for n in range(60)
     ]

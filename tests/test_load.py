@@ -74,7 +74,10 @@ ROWS = {
 }
 
 REPORTS = [
-    ("2016-09-01_Line0012_BALogFile.txt_BALog", ["Number of Malfunction details missing:\t2", "", ""]),
+    (
+        "2016-09-01_Line0012_BALogFile.txt_BALog",
+        ["Number of Malfunction details missing:\t2", "", ""],
+    ),
     (
         "2016-09-01_Line0012_DosKonfigLog.txt_DosLog",
         ["Number of Doser configuration details missing:\t1", "", ""],

@@ -7,7 +7,7 @@ from doselake.sinks.versioned import latest_version, read_latest
 from tests.building import CONFIG_HEADER, START, at, change, numbered_lines, seam, write_tables
 from tests.comparing import assert_rows, rows_of
 
-# Made-up logs: a correction of change 1 that arrived after its original, and a change without a key.
+# Made-up logs: a change, its correction that arrived later, and a change without a key.
 TREE = {
     "2024-04-02/Line0001/DosKonfigLog.txt": [CONFIG_HEADER, ";1;t;1;Pump;Speed;1;2;op;first;"],
     "2024-04-01/Line0001/DosKonfigLog.txt": [

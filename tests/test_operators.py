@@ -50,14 +50,16 @@ def test_scans_carry_across_buckets_in_both_directions(spark):
 
     def expected(key, n, value):
         total = sum(v or 0 for k, m, v in rows if k == key and m <= n) or None
-        return key, n, value, total, min((m for k, m, _ in rows if k == key and m > n), default=None)
+        following = min((m for k, m, _ in rows if k == key and m > n), default=None)
+        return key, n, value, total, following
 
     assert_rows(scanned, itertools.starmap(expected, rows))
 
 
 def test_overfull_bucket_of_identical_rows_is_spread_over_tasks(spark):
-    stuck_clock = spark.range(0, 3000, 1, 3).select(F.lit("hot").alias("key"), F.lit(0).alias("time"))
-    with session.defaults(spark, {BUCKET_LIMIT_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
+    stuck_clock = spark.range(0, 3000, 1, 3).selectExpr("'hot' AS key", "0 AS time")
+    small_buckets = {BUCKET_LIMIT_SETTING: "100", "spark.sql.adaptive.enabled": "false"}
+    with session.defaults(spark, small_buckets):
         count = Scan(F.sum, F.lit(1))
         numbered = with_running(stuck_clock, ["key"], ["time"], F.col("time"), number=count)
         found = rows_of(numbered.select("number", F.spark_partition_id()))
@@ -69,7 +71,8 @@ def test_overfull_bucket_of_identical_rows_is_spread_over_tasks(spark):
 def test_nearest_event_includes_the_same_instant_only_looking_back(spark, forward):
     rows, events = timed_rows(2, 200), timed_rows(3, 90)
     nearest = with_next_event if forward else with_last_event
-    found = nearest(frame(spark, rows, TIMED), frame(spark, events, TIMED), ["key"], "time", ["time"])
+    sides = frame(spark, rows, TIMED), frame(spark, events, TIMED)
+    found = nearest(*sides, ["key"], "time", ["time"])
 
     def expected(key, second, *_):
         side = [s for k, s, *_ in events if k == key and (s > second) == forward]
@@ -127,7 +130,7 @@ def test_medians_are_exact_however_the_values_lie(spark):
 
 def test_fingerprints_ignore_order_but_not_repeats(spark):
     groups = {"a": "xyy", "b": "yxy", "c": "xxy", "d": "xzz"}
-    rows = frame(spark, [(k, c) for k, text in groups.items() for c in text], "key string, c string")
+    rows = frame(spark, [(k, c) for k in groups for c in groups[k]], "key string, c string")
     found = {row.key: row.fingerprint for row in fingerprints(rows, ["key"], F.col("c")).collect()}
     assert found["a"] == found["b"] and len(set(found.values())) == 3
 
@@ -153,7 +156,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     parts = [range(300), range(1000, 1200), range(2000, 2002)]
     edges = [*itertools.pairwise(parts[0]), *((1100, n) for n in parts[1]), (2001, 2000)]
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(frame(spark, edges, "node bigint, other bigint"))):
+    labels = connected_components(frame(spark, edges, "node bigint, other bigint"))
+    for node, label in rows_of(labels):
         members[label].append(node)
     assert sorted(members.values()) == list(map(list, parts))
 

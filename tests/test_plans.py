@@ -26,7 +26,8 @@ def plan_of(capsys):
 
 def test_lines_become_rows_without_a_shuffle_python_or_other_files(spark, tmp_path, plan_of):
     other = "d/Line0001/BALogFile.txt"
-    write_tree(tmp_path / "source", {"d/Line0001/MasterPrgLog1.txt": LOG, other: [MALFUNCTION_HEADER]})
+    tree = {"d/Line0001/MasterPrgLog1.txt": LOG, other: [MALFUNCTION_HEADER]}
+    write_tree(tmp_path / "source", tree)
     logs = LogSet.read(with_place(scan_tree(spark, str(tmp_path / "source"))))
     rows = Inspection.of(logs).sound_logs().rows(PRODUCTION)
     plan = plan_of(rows)

@@ -39,8 +39,12 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """The selected queries, started together: on small tables each keeps just one core busy."""
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

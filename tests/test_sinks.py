@@ -45,7 +45,7 @@ def test_appends_add_up_and_a_replay_adds_nothing(spark, tmp_path):
 def test_tree_reads_back_with_its_line_numbers_across_splits(spark, tmp_path):
     tree = {
         "a b/[x]+%41/long.txt": [f"line {number}" * (number % 3) for number in range(200)],
-        "a b/c=d/marked.txt": ["﻿marked", "", " "],
+        "a b/c=d/marked.txt": ["\ufeffmarked", "", "\u2028"],
         "packed.txt.gz": ["one", "two"],
     }
     restore_tree(frame(spark, numbered_lines(tree)[::-1], "landing_lines"), str(tmp_path))

@@ -34,7 +34,8 @@ def test_run_estimates_are_close_and_ignore_a_second_load(spark):
     rows = many(spark, seam(), "seam_history", prod_seam_dt=time, prod_seam_progm_num="id div 2")
 
     def estimates(table):
-        return {row[:3]: row for row in sketches.distinct_runs(sketches.run_summaries(table)).collect()}
+        found = sketches.distinct_runs(sketches.run_summaries(table))
+        return {row[:3]: row for row in found.collect()}
 
     once, twice = estimates(rows.coalesce(1)), estimates(rows.union(rows).repartition(5))
     assert len(once) == 8
