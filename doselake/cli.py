@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from doselake import catalog
 from doselake.plans.load import load_tree
 from doselake.plans.settings import LoadSettings
+from doselake.plans.snapshots import take_snapshot
 from doselake.session import build_session
-from doselake.sources.tree import snapshot_tree
 from doselake.streaming.arrivals import load_arrivals
 
 
@@ -25,9 +25,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--bytes-per-batch", type=int, help="work through a backlog in batches")
     load.set_defaults(run=_load)
 
-    snapshot = commands.add_parser("snapshot", help="copy a source folder into landing tables")
-    snapshot.add_argument("source", help="folder in which the logs wait")
-    snapshot.add_argument("data_dir", help="folder for landing_files and landing_lines")
+    snapshot = commands.add_parser("snapshot", help="make the tables that the queries read")
+    snapshot.add_argument("properties", help="file that names the eight folders")
+    snapshot.add_argument("data_dir", help="new folder for the tables")
     snapshot.set_defaults(run=_snapshot)
 
     query = commands.add_parser("query", help="run a query on a folder of tables")
@@ -60,7 +60,8 @@ def _show_outcomes(outcomes: DataFrame) -> None:
 
 
 def _snapshot(options: argparse.Namespace) -> None:
-    snapshot_tree(build_session(), options.source, options.data_dir)
+    settings = LoadSettings.from_properties(options.properties)
+    take_snapshot(build_session(), settings, options.data_dir)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -51,17 +51,18 @@ def _for_each_partition(frame: DataFrame, action: Callable[[Iterator[tuple]], No
     frame.mapInArrow(run, "nothing int").collect()
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = None) -> DataFrame:
     """Every file below ``root``, hidden and empty ones included, with its size and time.
 
-    The subfolders are walked in parallel, each time that the result is used.
+    ``within`` limits the listing to these subfolders. They are walked in parallel, each time that
+    the result is used.
     """
     top = folders.qualified(spark, root)
-    starts = ["", *folders.subfolders(spark, root)]
+    starts = ["", *folders.subfolders(spark, root)] if within is None else within
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _connect(top)
-        for (start,) in _tuples(batches):
+        for start in (starts[index] for (index,) in _tuples(batches)):
             selector = fs.FileSelector(
                 posixpath.join(base, start), allow_not_found=True, recursive=bool(start)
             )
@@ -75,9 +76,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                     }
                 )
 
-    tasks = min(len(starts), spark.sparkContext.defaultParallelism)
-    names = spark.createDataFrame(pa.table({"start": starts}))
-    return names.repartition(tasks).mapInArrow(walk, LISTING_SCHEMA)
+    tasks = max(1, min(len(starts), spark.sparkContext.defaultParallelism))
+    return spark.range(0, len(starts), 1, tasks).mapInArrow(walk, LISTING_SCHEMA)
 
 
 def write_text_files(lines: DataFrame, root: str, order: Sequence[str]) -> None:

@@ -3,7 +3,9 @@
 Every function takes the name of a column that holds such paths.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,9 +47,19 @@ def kind(path: str = "file_path") -> Column:
     return F.coalesce(*(F.when(F.contains(path, F.lit(k.path_token)), k.name) for k in KINDS))
 
 
+def has_token(kinds: Sequence[LogKind], path: str = "file_path") -> Column:
+    """Whether the path holds the token of any of these kinds, as that of such a log must."""
+    return reduce(or_, (F.contains(path, F.lit(k.path_token)) for k in kinds), F.lit(False))
+
+
+def is_in_line_folder(path: str = "file_path") -> Column:
+    """Whether the path has exactly three names, none of them hidden."""
+    return F.rlike(path, F.lit(r"\A(?:[^_./][^/]*+/){2}[^_./][^/]*+\z"))
+
+
 def is_log(path: str = "file_path") -> Column:
     """Whether a file at this path is a log, provided that it has a line."""
-    return kind(path).isNotNull() & has_log_depth(path) & ~is_hidden(path)
+    return has_token(KINDS, path) & is_in_line_folder(path)
 
 
 def line_number_in(name: Column) -> Column:

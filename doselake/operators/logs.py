@@ -20,7 +20,7 @@ def of_kinds(kind_name: Column, kinds: Sequence[LogKind]) -> Column:
 
 def log_lines(lines: DataFrame, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
     """The lines of the logs of these kinds. On a file scan, no other file is opened."""
-    return lines.where(of_kinds(paths.kind(), kinds) & paths.is_log())
+    return lines.where(of_kinds(paths.kind(), kinds) & paths.is_in_line_folder())
 
 
 def misfit_defect() -> Column:
@@ -105,8 +105,9 @@ class LogSet:
     def data_lines(self, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
         """The lines that differ from their header, with ``cells`` and their log's description."""
         wanted = [kind for kind in kinds if kind in self.kinds]
-        described = self.lookup.attach(self.lines.where(of_kinds(paths.kind(), wanted)))
-        return blocks.with_cells(described.where(~blocks.is_header()))
+        described = self.lookup.attach(self.lines.where(paths.has_token(wanted)))
+        is_data = of_kinds(F.col("kind"), wanted) & ~blocks.is_header()
+        return blocks.with_cells(described.where(is_data))
 
     def groups(self, kinds: Sequence[LogKind] = FLAT_KINDS) -> DataFrame:
         """The groups of the flat logs, filled or empty."""

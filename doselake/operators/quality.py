@@ -20,27 +20,28 @@ def slot_tally(logs: LogSet) -> DataFrame:
     Empty seams are counted apart for each distinct program content, given in ``program_cells``.
     The row without one holds the rest: its empty slots are groups or whole programs.
     """
-    groups = logs.groups().select(
-        "file_path",
-        F.lit(None).cast("string").alias("program_cells"),
-        "is_filled",
-        (F.col("is_filled") & blocks.has_wrong_width()).alias("is_misfit"),
-    )
-    seams = blocks.seams_of(logs.programs(), keep_bare=True).select(
-        "file_path",
-        F.when(~F.col("is_filled"), layout.as_text("program")).alias("program_cells"),
-        (F.col("program_filled") & F.col("is_filled")).alias("is_filled"),
-        blocks.is_cut_seam().alias("is_misfit"),
-    )
-    return (
-        groups.unionByName(seams)
-        .groupBy("file_path", "program_cells")
-        .agg(
-            F.count_if("is_filled").alias("n_filled"),
-            F.count_if(~F.col("is_filled")).alias("n_empty"),
-            F.count_if("is_misfit").alias("n_misfits"),
+    is_filled = F.col("is_filled")
+
+    def counted(slots: DataFrame, content: Column, filled: Column, misfit: Column) -> DataFrame:
+        return slots.groupBy("file_path", content.alias("program_cells")).agg(
+            F.count_if(filled).alias("n_filled"),
+            F.count_if(~filled).alias("n_empty"),
+            F.count_if(misfit).alias("n_misfits"),
         )
+
+    groups = counted(
+        logs.groups(),
+        content=F.lit(None).cast("string"),
+        filled=is_filled,
+        misfit=is_filled & blocks.has_wrong_width(),
+    )
+    seams = counted(
+        blocks.seams_of(logs.programs(), keep_bare=True),
+        content=F.when(~is_filled, layout.as_text("program")),
+        filled=F.col("program_filled") & is_filled,
+        misfit=blocks.is_cut_seam(),
     )
+    return groups.unionByName(seams)
 
 
 @dataclass(frozen=True)

@@ -130,8 +130,11 @@ def sink_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reports of all waiting logs under the stamp 0, and read every line back."""
     root = new_folder(spark, "reports")
     inspection = Inspection.of(LogSet.read(read_landing_lines(spark, data_dir)))
-    for kind in KINDS:
+
+    def write(kind: LogKind) -> None:
         write_reports(inspection.report_lines(kind), kind, f"{root}/{kind.name}", stamp=0)
+
+    side_by_side(spark, *(partial(write, kind) for kind in KINDS))
     return read_reports(spark, root)
 
 

@@ -23,8 +23,7 @@ def scan_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the tree out, and read back the numbered lines of the files two folders deep."""
     root = new_folder(spark, "source")
     restore_tree(read_table(spark, data_dir, "landing_lines"), root)
-    visible = scan_tree(spark, root).where(paths.has_log_depth() & ~paths.is_hidden())
-    return with_line_numbers(visible)
+    return with_line_numbers(scan_tree(spark, root).where(paths.is_in_line_folder()))
 
 
 def route_log_kind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Retiring handled input from the source folder to the archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake import folders
@@ -18,20 +18,25 @@ def archive_date_folders(handled: DataFrame, source: str, archive: str) -> None:
     """
     spark = handled.sparkSession
     date_dirs = folders.subfolders(spark, source)
-    present = (
-        list_files(spark, source)
-        .join(handled.select("file_path", F.lit(True).alias("handled")), "file_path", "left")
-        .withColumn("waits", paths.is_log() & (F.col("n_bytes") > 0) & F.isnull("handled"))
-    )
-    # At most one name per date folder comes back here.
-    present, seen = materialize_with(
-        present, busy=F.collect_set(F.when(F.col("waits"), paths.date_dir()))
+
+    def with_waits(root: str, names: list[str]) -> DataFrame:
+        known = handled.select("file_path", F.lit(True).alias("handled"))
+        present = list_files(spark, root, names).join(known, "file_path", "left")
+        is_new_log = paths.is_log() & (F.col("n_bytes") > 0) & F.isnull("handled")
+        return present.withColumn("waits", is_new_log)
+
+    def date_dirs_with(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, paths.date_dir()))
+
+    waits = F.col("waits")
+    present, found = materialize_with(
+        with_waits(source, date_dirs), staying=date_dirs_with(waits), going=date_dirs_with(~waits)
     )
-    merged = []
-    for name in date_dirs:
-        if name in seen["busy"] or folders.exists(spark, f"{archive}/{name}"):
-            merged.append(name)
-        else:
+    piecemeal = {*found["staying"], *folders.subfolders(spark, archive)}
+    if whole := [name for name in date_dirs if name not in piecemeal]:
+        for name in whole:
             folders.move(spark, f"{source}/{name}", f"{archive}/{name}")
-    if merged:
-        move_files(present.where(paths.date_dir().isin(merged) & ~F.col("waits")), source, archive)
+        # A log that slipped in between the listing and the rename goes back to wait.
+        move_files(with_waits(archive, whole).where(waits), archive, source)
+    if merged := sorted(piecemeal.intersection(found["going"])):
+        move_files(present.where(paths.date_dir().isin(merged) & ~waits), source, archive)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doselake import folders
 from doselake.formats import DELIMITER
@@ -24,7 +25,11 @@ def append_delimited(rows: DataFrame, table: str, batch: int) -> None:
 
 def read_delimited(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """All appends as one table of text columns, bound by position. A blank cell is null."""
-    schema = text_schema(columns)
-    if not folders.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.csv(folders.literal(table), schema, sep=DELIMITER, recursiveFileLookup=True)
+    roots = [folders.literal(table)] if folders.exists(spark, table) else []
+    return spark.read.csv(roots, text_schema(columns), sep=DELIMITER, recursiveFileLookup=True)
+
+
+def read_history(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """The table with ``loaded_at``: the name of each row's subfolder as epoch milliseconds."""
+    batch = F.try_element_at(F.split("_metadata.file_path", "/"), F.lit(-2)).cast("bigint")
+    return read_delimited(spark, table, columns).withColumn("loaded_at", F.timestamp_millis(batch))

@@ -30,8 +30,10 @@ def run_batches(stream: DataFrame, folder: str, handle: BatchHandler, mode: str
     """
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(availableNow=True)
-    with session.defaults(spark, STATE_SETTINGS), coarse_listing(spark):
-        writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
+    with coarse_listing(spark):
+        with session.defaults(spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query.awaitTermination()
 
 
 def run_updates(aggregated: DataFrame, folder: str, handle: BatchHandler) -> None:

@@ -3,12 +3,14 @@
 import pytest
 
 from doselake import cli
+from doselake.plans.completeness import read_quality_reports
 from doselake.plans.settings import PROPERTY_KEYS, LoadSettings
-from tests.building import MALFUNCTION_HEADER, read_tree, write_tree
-from tests.comparing import assert_rows
+from doselake.sources.tables import read_table
+from tests.building import MALFUNCTION_HEADER, write_tree
+from tests.comparing import assert_rows, rows_of
 
 TREE = {
-    "d/Line0001/BALogFile.txt": [MALFUNCTION_HEADER, ";1;t;1;Info;Start;op;"],
+    "d/Line0001/BALogFile.txt": [MALFUNCTION_HEADER, ";1;t;1;Info;Start;;", ";;;;;;;"],
     "d/L1/BALogFile.txt": [MALFUNCTION_HEADER],
 }
 
@@ -18,14 +20,24 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_load_reads_its_folders_from_properties_and_names_refused_logs(tmp_path, capsys):
+@pytest.fixture
+def properties(tmp_path) -> str:
     settings = LoadSettings.below(str(tmp_path))
     lines = (f"{key} = file\\:{getattr(settings, name)}" for name, key in PROPERTY_KEYS.items())
     write_tree(tmp_path, {"load.properties": ["# folders", *lines]})
     write_tree(settings.source, TREE)
-    cli.main(["load", str(tmp_path / "load.properties")])
+    return str(tmp_path / "load.properties")
+
+
+def test_loaded_rows_and_reports_reach_the_history_tables(spark, tmp_path, properties, capsys):
+    cli.main(["load", properties])
     assert "refused d/L1/BALogFile.txt: short_folder" in capsys.readouterr().out
-    assert sum(read_tree(settings.malfunction_table).values(), []) == ["0001;1;t;1;Info;Start;op"]
+    data_dir = str(tmp_path / "data")
+    cli.main(["snapshot", properties, data_dir])
+    ((*cells, loaded_at),) = rows_of(read_table(spark, data_dir, "malfunction_history"))
+    assert cells == ["0001", "1", "t", "1", "Info", "Start", None]
+    reports = read_quality_reports(spark, data_dir).select("line_number", "written_at", "n_missing")
+    assert_rows(reports, [("0001", loaded_at, 1)])
 
 
 def test_missing_settings_are_named(tmp_path):
@@ -34,10 +46,10 @@ def test_missing_settings_are_named(tmp_path):
         LoadSettings.from_properties(tmp_path / "load.properties")
 
 
-def test_snapshot_of_a_source_folder_can_be_audited(spark, tmp_path):
+def test_waiting_files_can_be_audited_before_any_load(spark, tmp_path, properties):
     source, data_dir, result = (str(tmp_path / name) for name in ("source", "data", "result"))
-    write_tree(source, TREE | {"d/Line0001/_BALogFile.txt": ["x"], "d/Line0001/BALogFile.0": []})
-    cli.main(["snapshot", source, data_dir])
+    write_tree(source, {"d/Line0001/_BALogFile.txt": ["x"], "d/Line0001/BALogFile.0": []})
+    cli.main(["snapshot", properties, data_dir])
     cli.main(["query", "landing_inventory", data_dir, "--save", result])
     statuses = spark.read.parquet(result).select("status")
     assert_rows(statuses, [("hidden",), ("log",), ("log",), ("zero_bytes",)])

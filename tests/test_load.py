@@ -9,12 +9,14 @@ from doselake import folders, session
 from doselake.formats import KINDS, MALFUNCTION, PRODUCTION
 from doselake.plans.load import Load, load_tree
 from doselake.plans.settings import LoadSettings
+from doselake.sinks.archive import archive_date_folders
 from doselake.streaming.arrivals import load_arrivals
 from tests.building import (
     CONFIG_HEADER,
     MALFUNCTION_HEADER,
     PROGRAM_HEADER,
     SEAM_HEADER,
+    frame,
     read_tree,
     write_tree,
 )
@@ -173,6 +175,20 @@ def test_log_that_arrives_during_a_load_waits_for_the_next(spark, settings):
     assert read_tree(settings.archive) == TREE | LATE_LOG
 
 
+def test_log_that_slips_in_just_before_the_rename_is_put_back(spark, tmp_path, monkeypatch):
+    source, archive, move = tmp_path / "source", tmp_path / "archive", folders.move
+
+    def overtaken_move(*arguments):
+        write_tree(source, LATE_LOG)
+        move(*arguments)
+
+    monkeypatch.setattr(folders, "move", overtaken_move)
+    write_tree(source, TREE)
+    handled = frame(spark, [(path,) for path in TREE], "file_path string")
+    archive_date_folders(handled, str(source), str(archive))
+    assert (read_tree(source), read_tree(archive)) == (LATE_LOG, TREE)
+
+
 def test_restart_keeps_a_newcomer_out_of_the_interrupted_batch(spark, settings):
     stopped = Load(spark, settings)
     stopped.begin(stopped.waiting_logs()).append_rows(MALFUNCTION)
