@@ -22,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="load, report and archive the waiting logs")
     load.add_argument("properties", help="file that names the eight folders")
+    load.add_argument("--strict", action="store_true", help="stop instead of refusing faulty logs")
     load.add_argument("--bytes-per-batch", type=int, help="work through a backlog in batches")
     load.set_defaults(run=_load)
 
@@ -43,9 +44,10 @@ def _parser() -> argparse.ArgumentParser:
 def _load(options: argparse.Namespace) -> None:
     settings = LoadSettings.from_properties(options.properties)
     if options.bytes_per_batch:
-        _show_outcomes(load_arrivals(build_session(), settings, options.bytes_per_batch))
+        outcomes = load_arrivals(build_session(), settings, options.strict, options.bytes_per_batch)
     else:
-        _show_outcomes(load_tree(build_session(), settings))
+        outcomes = load_tree(build_session(), settings, options.strict)
+    _show_outcomes(outcomes)
 
 
 def _show_outcomes(outcomes: DataFrame) -> None:

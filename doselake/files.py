@@ -27,6 +27,9 @@ LINES_PER_WRITE = 1024
 FILES_PER_BATCH = 10_000
 BYTE_ORDER_MARK = "\ufeff"
 
+# Spark's readers take a file with one of these extensions to be compressed.
+COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 
 def _connect(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a folder given in Hadoop's qualified form."""
@@ -100,10 +103,10 @@ def write_text_files(lines: DataFrame, root: str, order: Sequence[str]) -> None:
 
 def _write_lines(file_system: fs.FileSystem, path: str, texts: Iterator[str]) -> None:
     folder = posixpath.dirname(path)
-    # The draft keeps the extension, so that a name such as x.gz is compressed as readers expect.
-    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}{posixpath.splitext(path)[1]}")
+    draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
+    compression = COMPRESSIONS.get(posixpath.splitext(path)[1])
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as stream:
+    with file_system.open_output_stream(draft, compression) as stream:
         for index, chunk in enumerate(itertools.batched(texts, LINES_PER_WRITE)):
             if index == 0 and chunk[0].startswith(BYTE_ORDER_MARK):
                 # Readers drop one mark at the start of a file; this one is part of the text.

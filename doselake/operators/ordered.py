@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselake.functions.times import MINUTE, slot_of
+from doselake.session import shuffle_partitions
 from doselake.workspace import materialize, materialize_with
 
 Fold = Callable[[Column | str], Column]
@@ -28,6 +29,9 @@ DEFAULT_BUCKET_LIMIT = 1_000_000
 # A sketch of this size notices every bucket that holds over half a percent of the rows.
 TRACKED_BUCKETS = 750
 
+# Ranges are hashed to tasks like any bucket; having several per task evens that out.
+RANGES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -64,7 +68,8 @@ def _in_buckets(
     # Numbering the rows lets a range end among ties. Spark draws the ranges from a sample, so
     # they are materialized to stay the same for the summaries and for the rows.
     numbered = rows.withColumn("_bucket", F.monotonically_increasing_id())
-    ranged = numbered.repartitionByRange(*keys, *order, "_bucket")
+    n_ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = numbered.repartitionByRange(n_ranges, *keys, *order, "_bucket")
     return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 

@@ -26,6 +26,15 @@ from doselake.sources.tree import scan_tree, with_place
 log = logging.getLogger(__name__)
 
 
+class FaultyLogsError(ValueError):
+    """A strict load met faulty logs. ``refused`` has the ``file_path`` and ``defects`` of each."""
+
+    def __init__(self, refused: DataFrame, count: int):
+        first = refused.orderBy("file_path").first()
+        super().__init__(f"Faulty logs: {count}, first {first.file_path} with {first.defects}")
+        self.refused = refused
+
+
 @dataclass(frozen=True)
 class Batch:
     """Validated logs that have a number in the journal. Each step can safely be repeated."""
@@ -53,12 +62,16 @@ class Batch:
 
 
 class Load:
-    """The steps of a load between the folders in ``settings``."""
+    """The steps of a load between the folders in ``settings``.
+
+    A ``strict`` load stops at faulty logs, before their batch has written anything.
+    """
 
-    def __init__(self, spark: SparkSession, settings: LoadSettings):
+    def __init__(self, spark: SparkSession, settings: LoadSettings, strict: bool = False):
         _refuse_outputs_in_source(spark, settings)
         self.spark = spark
         self.settings = settings
+        self.strict = strict
         self.journal = Journal(spark, settings.journal)
 
     def waiting_logs(self, kinds: tuple[LogKind, ...] = KINDS) -> LogSet:
@@ -72,6 +85,9 @@ class Load:
         Faulty logs are named in the journal with their defects. They add no row and no report.
         """
         inspection = Inspection.of(logs)
+        if self.strict and inspection.n_faulty:
+            refused = inspection.outcomes().where("NOT is_sound").select("file_path", "defects")
+            raise FaultyLogsError(refused, inspection.n_faulty)
         number = self.journal.begin(inspection.outcomes())
         if inspection.n_faulty:
             log.warning(
@@ -111,9 +127,9 @@ class Load:
         return self.journal.outcomes(DONE, written)
 
 
-def load_tree(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+def load_tree(spark: SparkSession, settings: LoadSettings, strict: bool = False) -> DataFrame:
     """Load everything that waits in the source folder, and return one outcome per log."""
-    load = Load(spark, settings)
+    load = Load(spark, settings, strict)
     load.resume()
     load.write(load.waiting_logs())
     return load.archive()

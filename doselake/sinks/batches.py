@@ -78,12 +78,20 @@ class KeyedTable:
             rows = self._newest(changed.unionByName(stored, allowMissingColumns=True))
         self.changes.append(rows, batch)
 
-    def accumulate(self, rows: DataFrame, batch: int, **folds: Fold) -> None:
-        """Fold rows, any number per key, into the stored ones: column by column, as named."""
-        stored = self.read(before=batch).withColumn("_changed", F.lit(False))
-        both = stored.unionByName(rows.select(*self.keys, *folds, F.lit(True).alias("_changed")))
-        totals = both.groupBy(*self.keys).agg(
-            F.bool_or("_changed").alias("_changed"),
-            *(fold(name).alias(name) for name, fold in folds.items()),
+    def folded_in(self, rows: DataFrame, batch: int, **folds: Fold) -> DataFrame:
+        """For the keys of ``rows``, any number per key: their columns folded with the stored."""
+        columns = [*self.keys, *folds]
+        stored = self.read(before=batch).select(*columns, F.lit(False).alias("_changed"))
+        totals = (
+            stored.union(rows.select(*columns, F.lit(True)))
+            .groupBy(*self.keys)
+            .agg(
+                F.bool_or("_changed").alias("_changed"),
+                *(fold(name).alias(name) for name, fold in folds.items()),
+            )
         )
-        self.upsert(totals.where("_changed"), batch)
+        return totals.where("_changed").drop("_changed")
+
+    def accumulate(self, rows: DataFrame, batch: int, **folds: Fold) -> None:
+        """Fold ``rows`` into the stored ones and store the result."""
+        self.upsert(self.folded_in(rows, batch, **folds), batch)

@@ -1,6 +1,6 @@
 """Quality reports as text: one folder of part files per log, ``<report name><stamp>``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselake import folders
@@ -10,6 +10,18 @@ from doselake.sources.tree import scan_tree, with_line_numbers
 
 LINES_PER_PART = 1_000_000
 
+# File systems allow 255 bytes per name, and the stamp needs some of them.
+MAX_NAME_BYTES = 240
+KEPT_CHARACTERS = 40
+
+
+def _storable_name(kind: LogKind) -> Column:
+    """The report's name. It joins three names, so it can be too long; a digest then ends it."""
+    start = F.substring("report_name", 1, KEPT_CHARACTERS)
+    shortened = F.concat_ws("_", start, F.sha1("report_name"), F.lit(kind.report_suffix))
+    too_long = F.octet_length("report_name") > MAX_NAME_BYTES
+    return F.when(too_long, shortened).otherwise(F.col("report_name"))
+
 
 def write_reports(
     report_lines: DataFrame,
@@ -27,7 +39,7 @@ def write_reports(
     part = F.pmod(F.when(F.col("is_total"), -1).otherwise(F.xxhash64("message")), n_parts)
     ending = "" if kind == PRODUCTION else "\n\n"
     parts = report_lines.select(
-        F.format_string(f"%s{stamp}/part-%05d", "report_name", part).alias("file_path"),
+        F.format_string(f"%s{stamp}/part-%05d", _storable_name(kind), part).alias("file_path"),
         "is_total",
         F.concat("message", F.lit(ending)).alias("line_text"),
     )

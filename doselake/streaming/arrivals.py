@@ -44,13 +44,16 @@ def _for_each_batch_of_logs(
 
 
 def load_arrivals(
-    spark: SparkSession, settings: LoadSettings, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    settings: LoadSettings,
+    strict: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Load what has arrived in batches of bounded size, archive it, and return the outcomes.
 
     This shares its journal with ``load_tree``, so the two can take turns on the same folders.
     """
-    load = Load(spark, settings)
+    load = Load(spark, settings, strict)
     load.resume()
     # A file stream remembers every path for ever. Archived files need no remembering, so each
     # archiving starts a new checkpoint; that also lets a path be delivered a second time.

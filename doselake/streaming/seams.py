@@ -21,7 +21,8 @@ ALERT_SHARE = 0.05
 SESSION_GAP_SECONDS = 2 * HOUR
 
 PERIODS_SCHEMA = (
-    "line_number string, doser string, period_start timestamp, n_judged bigint, n_rejected bigint"
+    "line_number string, doser string, period_start timestamp, n_judged bigint, "
+    "n_rejected bigint, reject_share double, is_alert boolean"
 )
 PIECES_SCHEMA = (
     "line_number string, doser string, slot bigint, started_at timestamp, ended_at timestamp, "
@@ -32,8 +33,8 @@ PIECES_SCHEMA = (
 def watch_rejects(seams: DataFrame, folder: str) -> DataFrame:
     """Keep the sliding periods in which too many of a doser's seams are rejected.
 
-    The counts of all periods are stored and the alerts are a filter on them, so later rows can
-    raise an alert or withdraw it. A repeated row counts once.
+    Every period is stored with its counts and ``is_alert``, so later rows can raise an alert or
+    withdraw it. A repeated row counts once.
     """
     period = [*DOSER, "period_start"]
     periods = KeyedTable(seams.sparkSession, f"{folder}/periods", PERIODS_SCHEMA, period)
@@ -45,14 +46,13 @@ def watch_rejects(seams: DataFrame, folder: str) -> DataFrame:
             F.lit(1).alias("n_judged"),
             F.col("rejected").cast("int").alias("n_rejected"),
         )
-        periods.accumulate(judged, batch, n_judged=F.sum, n_rejected=F.sum)
+        counts = periods.folded_in(judged, batch, n_judged=F.sum, n_rejected=F.sum)
+        share = F.col("n_rejected") / F.col("n_judged")
+        is_alert = (F.col("n_judged") >= ALERT_MIN_JUDGED) & (share > ALERT_SHARE)
+        periods.upsert(counts.withColumns({"reject_share": share, "is_alert": is_alert}), batch)
 
     run_updates(first_arrivals(seams, SEAMS.cells), folder, count)
-    return (
-        periods.read()
-        .withColumn("reject_share", F.col("n_rejected") / F.col("n_judged"))
-        .where((F.col("n_judged") >= ALERT_MIN_JUDGED) & (F.col("reject_share") > ALERT_SHARE))
-    )
+    return periods.read().where("is_alert").drop("is_alert")
 
 
 def track_sessions(seams: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from doselake import folders, session
 from doselake.formats import KINDS, MALFUNCTION, PRODUCTION
-from doselake.plans.load import Load, load_tree
+from doselake.plans.load import FaultyLogsError, Load, load_tree
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.archive import archive_date_folders
 from doselake.streaming.arrivals import load_arrivals
@@ -221,6 +221,22 @@ def test_backlog_is_loaded_in_bounded_batches(spark, settings):
     assert_loaded_once(settings)
 
 
+def test_strict_load_names_a_faulty_log_and_touches_nothing(spark, settings):
+    with pytest.raises(FaultyLogsError, match="MasterPrgLog4.txt.*cut_seam"):
+        load_tree(spark, settings, strict=True)
+    assert [path.name for path in Path(settings.source).parent.iterdir()] == ["source"]
+    assert read_tree(settings.source) == TREE
+
+
+def test_longest_file_name_still_gets_its_report(spark, tmp_path):
+    settings = LoadSettings.below(str(tmp_path))
+    write_tree(settings.source, {f"{HOME}/MasterPrgLog1.{'x' * 240}": [PROGRAM_HEADER]})
+    load_tree(spark, settings)
+    ((name, lines),) = reports(settings)
+    assert name.startswith("2016-09-01_Line0012_MasterPrgLog1.") and name.endswith("_seamLog")
+    assert lines == ["Number of Empty Programs:\t0"]
+
+
 def test_outputs_inside_the_source_are_refused(spark, settings):
     with pytest.raises(ValueError, match="archive"):
         load_tree(spark, LoadSettings(**vars(settings) | {"archive": f"{settings.source}/old"}))

@@ -28,6 +28,7 @@ from tests.comparing import assert_rows, rows_of
 def test_every_short_mix_of_awkward_characters_survives_a_delimited_table(spark, tmp_path):
     mixes = (itertools.product('"\\a \t#ü', repeat=length) for length in range(6))
     texts = ["".join(mix) for mix in itertools.chain(*mixes)]
+    texts += ["a\0b", '"\0"', "\x85\u2028", "\\N", "NULL", "\U0001f525", '\\"' * 50_000]
     rows = frame(spark, [(text, text, text) for text in texts], "a string, b string, c string")
     append_delimited(rows, str(tmp_path), batch=1)
     expected = [(text.strip(" \t") or None,) * 3 for text in texts]
@@ -46,7 +47,7 @@ def test_tree_reads_back_with_its_line_numbers_across_splits(spark, tmp_path):
     tree = {
         "a b/[x]+%41/long.txt": [f"line {number}" * (number % 3) for number in range(200)],
         "a b/c=d/marked.txt": ["\ufeffmarked", "", "\u2028"],
-        "packed.txt.gz": ["one", "two"],
+        **{f"packed.{extension}": ["one", "two"] for extension in ("gz", "bz2", "zst")},
     }
     restore_tree(frame(spark, numbered_lines(tree)[::-1], "landing_lines"), str(tmp_path))
     with session.defaults(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
