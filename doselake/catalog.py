@@ -20,6 +20,7 @@ from doselake.learning import (
     layouts,
     predictions,
     recommendations,
+    salvage,
     states,
     templates,
 )
@@ -32,7 +33,8 @@ QUERY_MODULES = (
     *(rehearsals, stages, audits, deliveries, maintenance, completeness),
     *(arrivals, messages, seams),
     *(output, quality, malfunctions, parameters, sketches),
-    *(fits, change_points, states, forecast, predictions, templates, layouts, recommendations),
+    *(fits, change_points, states, forecast, predictions),
+    *(templates, layouts, salvage, recommendations),
 )
 
 

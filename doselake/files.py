@@ -51,7 +51,7 @@ def _for_each_partition(frame: DataFrame, action: Callable[[Iterator[tuple]], No
         action(_tuples(batches))
         yield from ()
 
-    frame.mapInArrow(run, "nothing int").collect()
+    frame.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = None) -> DataFrame:

@@ -73,14 +73,18 @@ def line_number(path: str = "file_path") -> Column:
     return line_number_in(folder(path))
 
 
-def doser(path: str = "file_path") -> Column:
-    """The doser of a production log: its file name after the token's length, up to the first dot.
+def doser_in(name: Column) -> Column:
+    """The doser in a production file's name: what follows the token's length, up to the first dot.
 
-    It may be blank or no number. Null for other kinds, and for a name without a dot after that.
+    It may be blank or no number. Null for a name whose first dot comes earlier or not at all.
     """
     pattern = rf"\A[^.]{{{len(PRODUCTION.path_token)}}}([^.]*)\."
-    found = F.get(F.regexp_extract_all(file_name(path), F.lit(pattern)), 0)
-    return F.when(kind(path) == PRODUCTION.name, found)
+    return F.get(F.regexp_extract_all(name, F.lit(pattern)), 0)
+
+
+def doser(path: str = "file_path") -> Column:
+    """The doser that a production log's file name gives; null for other kinds."""
+    return F.when(kind(path) == PRODUCTION.name, doser_in(file_name(path)))
 
 
 def by_kind(kind_name: Column, value: Callable[[LogKind], Column | str | int]) -> Column:

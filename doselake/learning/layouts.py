@@ -91,8 +91,8 @@ def learn_fields(sound_logs: LogSet) -> DataFrame:
     )
 
 
-def _grammar() -> tuple[np.ndarray, np.ndarray]:
-    """The log weights of starting in a state, and of stepping from one state to another.
+def _grammar() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log weights of starting in a state, of stepping from one to another, and of ending.
 
     State ``i`` is the field ``i``. State ``len(FIELDS) + i`` is an extra cell after that field.
     """
@@ -101,22 +101,27 @@ def _grammar() -> tuple[np.ndarray, np.ndarray]:
     for kind in KINDS:
         own = [index for index, (name, _) in enumerate(FIELDS) if name == kind.name]
         follows[own, np.roll(own, -1)] = True
-        follows[own[-1], own[PROGRAM_CELLS]] = kind == PRODUCTION
+        if kind == PRODUCTION:
+            follows[own[-1], own[PROGRAM_CELLS]] = True
         opens[own[0]] = True
     onward = np.where(follows, 0.0, np.where(follows @ follows, IRREGULARITY, -np.inf))
     aside = np.where(np.eye(size, dtype=bool), IRREGULARITY, -np.inf)
     start = np.concatenate([np.where(opens, 0.0, IRREGULARITY), np.full(size, IRREGULARITY)])
-    return start, np.block([[onward, aside], [onward, aside]])
+    # A line should end where a record could start.
+    end = np.maximum(onward[:, opens].max(axis=1), 2 * IRREGULARITY)
+    return start, np.block([[onward, aside], [onward, aside]]), np.tile(end, 2)
 
 
-def likeliest_states(evidence: np.ndarray, start: np.ndarray, steps: np.ndarray) -> list[int]:
+def likeliest_states(
+    evidence: np.ndarray, start: np.ndarray, steps: np.ndarray, end: np.ndarray
+) -> list[int]:
     """The sequence of states, one per row of ``evidence``, with the highest total log weight."""
     best, came_from = start + evidence[0], []
     for row in evidence[1:]:
         options = best[:, None] + steps
         came_from.append(options.argmax(axis=0))
         best = options.max(axis=0) + row
-    path = [int(best.argmax())]
+    path = [int((best + end).argmax())]
     for origins in reversed(came_from):
         path.append(int(origins[path[-1]]))
     return path[::-1]
@@ -142,7 +147,7 @@ def map_cells(logs: LogSet, model: DataFrame) -> DataFrame:
             F.array(*map(F.coalesce, means, if_blank)).alias("evidence"),
         )
     )
-    start, steps = _grammar()
+    grammar = _grammar()
     kinds = np.array([kind for kind, _ in FIELDS] * 2)
     columns = np.array([column for _, column in FIELDS] + [None] * len(FIELDS))
 
@@ -150,7 +155,7 @@ def map_cells(logs: LogSet, model: DataFrame) -> DataFrame:
         log = log.sort_values("position")
         known = np.stack(log["evidence"].to_numpy())
         evidence = np.hstack([known, np.zeros_like(known)])
-        states = likeliest_states(evidence, start, steps)
+        states = likeliest_states(evidence, *grammar)
         chosen = evidence[np.arange(len(states)), states]
         mapped = log.assign(kind=kinds[states], column_name=columns[states], evidence=chosen)
         return mapped if log["n_filled"].any() else mapped.head(0)

@@ -2,6 +2,7 @@
 
 Spark's ``median`` gathers every value of a group in the memory of one task. Here a histogram of
 narrow bands first shows where the middle lies, and only the values in that band are ranked.
+Equal values are counted beforehand, and readings of three decimals leave few others in a band.
 """
 
 from collections.abc import Sequence

@@ -24,7 +24,7 @@ Fold = Callable[[Column | str], Column]
 TIME_BUCKET_SECONDS = 30 * MINUTE
 
 BUCKET_LIMIT_SETTING = "spark.doselake.maxRowsPerBucket"
-DEFAULT_BUCKET_LIMIT = 1_000_000
+DEFAULT_BUCKET_LIMIT = 250_000
 
 # A sketch of this size notices every bucket that holds over half a percent of the rows.
 TRACKED_BUCKETS = 750

@@ -68,7 +68,7 @@ class Load:
     """
 
     def __init__(self, spark: SparkSession, settings: LoadSettings, strict: bool = False):
-        _refuse_outputs_in_source(spark, settings)
+        _check_folders(spark, settings)
         self.spark = spark
         self.settings = settings
         self.strict = strict
@@ -135,10 +135,16 @@ def load_tree(spark: SparkSession, settings: LoadSettings, strict: bool = False)
     return load.archive()
 
 
-def _refuse_outputs_in_source(spark: SparkSession, settings: LoadSettings) -> None:
-    """An output inside the source would be taken for a date folder and archived."""
+def _check_folders(spark: SparkSession, settings: LoadSettings) -> None:
+    """Refuse the arrangements that would lose rows without an error.
+
+    An output inside the source would be archived like a date folder, and of two tables in one
+    folder the second would take the first one's batch for its own.
+    """
     places = {name: folders.qualified(spark, path) + "/" for name, path in asdict(settings).items()}
     source = places.pop("source")
     inside = [name for name, place in places.items() if place.startswith(source)]
     if inside:
         raise ValueError(f"These folders must lie outside the source: {', '.join(inside)}")
+    if len({folders.qualified(spark, settings.table(kind)) for kind in KINDS}) < len(KINDS):
+        raise ValueError("Each table needs a folder of its own.")

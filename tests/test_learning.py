@@ -8,12 +8,33 @@ import pandas as pd
 import pytest
 
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION
-from doselake.learning import forecast, layouts, predictions, recommendations, states, templates
+from doselake.learning import (
+    forecast,
+    layouts,
+    predictions,
+    recommendations,
+    salvage,
+    states,
+    templates,
+)
 from doselake.operators.logs import LogSet
 from doselake.sources.tables import read_landing_lines
-from tests.building import cell_time, change, frame, lines_frame, message, seam, write_tables
+from tests.building import (
+    MALFUNCTION_HEADER,
+    PROGRAM_HEADER,
+    SEAM_HEADER,
+    cell_time,
+    change,
+    frame,
+    lines_frame,
+    message,
+    seam,
+    write_tables,
+)
 from tests.comparing import assert_rows, rows_of, sample_dir
 
+SEAM_READINGS = "OK;15.50;15.98;190.0;162.2;20.0;25.7"
+
 
 def area_under_curve(scored: pd.DataFrame, label: str) -> float:
     known = scored.dropna(subset=[label])
@@ -120,23 +141,46 @@ def test_templates_merge_figures_spelling_and_variables_but_not_meanings(spark):
     assert_rows(found.select("text", "template"), expected)
 
 
-def test_layouts_are_recovered_from_content_alone(spark):
-    def log(cells: str, repeats: int = 2) -> list[str]:
-        lines = (cells.format(n=824150 + n, t=cell_time(n * 977)) * repeats for n in range(5))
-        return ["?", *lines]
+@pytest.fixture(scope="module")
+def damaged_logs(spark) -> LogSet:
+    """The sample's logs, and made-up ones of line 0900 with a useless header or a cut line."""
+
+    def log(cells: str) -> list[str]:
+        return ["?", *(cells.format(n=824150 + n, t=cell_time(n * 977)) * 2 for n in range(5))]
 
-    two_seams = "".join(f"{n};OK;15.50;15.98;190.0;162.2;20.0;25.7;" for n in (1, 2))
+    program = "45;55.80;55.71;OK;{t};" + "".join(f"{n};{SEAM_READINGS};" for n in (1, 2))
+    extra = log(";{n};{t};1;Info;Purge finished;system;#x#;")
     tree = {
-        "d/Line0900/BALogFile.extra": log(";{n};{t};1;Info;Purge finished;system;#x#;"),
-        "d/Line0900/DosKonfigLog.short": log(";{n};{t};1;Pump;Feed pressure;90.0;94.0;op0100a;"),
-        "d/Line0900/BALogFile.misnamed": log("45;55.80;55.71;OK;{t};" + two_seams),
+        "BALogFile.extra": [*extra, MALFUNCTION_HEADER, ";" * 16, ";824199;"],
+        "DosKonfigLog.short": log(";{n};{t};1;Pump;Feed pressure;90.0;94.0;op0100a;"),
+        "MasterPrgLog3.BALogFile": log(program),
+        "MasterPrgLog4.cut": [PROGRAM_HEADER + SEAM_HEADER * 2, program.format(t="t")[:-9]],
     }
-    lines = read_landing_lines(spark, sample_dir("sf0.01")).union(lines_frame(spark, tree))
-    found = layouts.recovered_layouts(LogSet.read(lines)).orderBy("position").collect()
-    extra, short, misnamed = ([r.column_name for r in found if r.file_path == p] for p in tree)
-    assert extra[:-1] == [*MALFUNCTION.columns, None, *MALFUNCTION.columns]
-    assert short == [*CONFIG.columns[:-1]] * 2
-    assert misnamed == [*PRODUCTION.columns[2:], *PRODUCTION.columns[7:]] * 2
+    lines = lines_frame(spark, {f"d/Line0900/{name}": lines for name, lines in tree.items()})
+    return LogSet.read(read_landing_lines(spark, sample_dir("sf0.01")).union(lines))
+
+
+def test_layouts_are_recovered_from_content_alone(damaged_logs):
+    found = layouts.recovered_layouts(damaged_logs).orderBy("position").collect()
+
+    def columns_of(ending: str) -> list[str]:
+        return [row.column_name for row in found if row.file_path.endswith(ending)]
+
+    assert columns_of(".extra") == [*MALFUNCTION.columns, None] * 2
+    assert columns_of(".short") == [*CONFIG.columns[:-1]] * 2
+    assert columns_of(".BALogFile") == [*PRODUCTION.columns[2:], *PRODUCTION.columns[7:]] * 2
+
+
+def test_exactly_the_whole_records_of_refused_logs_are_salvaged(damaged_logs):
+    rows = [
+        "0900;{n};{t};1;Info;Purge finished;system",
+        "0900;{n};{t};1;Pump;Feed pressure;90.0;94.0;op0100a;",
+        *(f"0900;3;45;55.80;55.71;OK;{{t}};{number};{SEAM_READINGS}" for number in (1, 2)),
+    ]
+    learned = (row.format(n=824150 + n, t=cell_time(n * 977)) for row in rows * 2 for n in range(5))
+    certain = ("header", f"0900;4;45;55.80;55.71;OK;t;1;{SEAM_READINGS}")
+    found = salvage.salvaged_rows(damaged_logs).where("file_path LIKE 'd/Line0900/%'")
+    assert_rows(found.select("read_by", "row_text"), [certain, *(("content", r) for r in learned)])
 
 
 def test_value_with_fewer_rejects_is_advised_and_junk_is_not(spark):

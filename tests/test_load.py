@@ -1,6 +1,7 @@
 """The load on real folders: what it writes, and that no stop loses or doubles anything."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -237,6 +238,8 @@ def test_longest_file_name_still_gets_its_report(spark, tmp_path):
     assert lines == ["Number of Empty Programs:\t0"]
 
 
-def test_outputs_inside_the_source_are_refused(spark, settings):
-    with pytest.raises(ValueError, match="archive"):
-        load_tree(spark, LoadSettings(**vars(settings) | {"archive": f"{settings.source}/old"}))
+def test_arrangements_that_would_lose_rows_are_refused(spark, settings):
+    with pytest.raises(ValueError, match="outside the source: archive"):
+        load_tree(spark, replace(settings, archive=f"{settings.source}/old"))
+    with pytest.raises(ValueError, match="folder of its own"):
+        load_tree(spark, replace(settings, config_table=f"{settings.production_table}/"))
