@@ -134,7 +134,7 @@ def _pauses(seam_rows: DataFrame, message_rows: DataFrame) -> DataFrame:
 def long_stops(seam_rows: DataFrame, message_rows: DataFrame, factor: float = 3) -> DataFrame:
     """The pauses that last over ``factor`` times a doser's median pause, and the faults in them."""
     pauses = materialize(_pauses(seam_rows, message_rows))
-    usual = Lookup.of(exact_median(pauses, DOSER, F.col("millis")), DOSER, "n_values")
+    usual = Lookup.of(exact_median(pauses, DOSER, "millis"), DOSER, "n_values")
     return (
         usual.attach(pauses)
         .where(F.col("millis") > factor * F.col("median"))
@@ -156,10 +156,9 @@ def daily_health(
     day = [*DOSER, "log_date"]
     seam_counts = ["n_seams", "n_rejected_seams"]
     per_run = (
-        SEAMS.distinct(seam_rows, need=["doser", "run_date"])
+        SEAMS.records(seam_rows, keep=[*RUNS.cells, "rejected"])
         .groupBy(*RUNS.cells)
-        .agg(F.count("*"), F.count_if(SEAMS.field("rejected")))
-        .toDF(*RUNS.cells, *seam_counts)
+        .agg(F.count("*").alias("n_seams"), F.count_if("rejected").alias("n_rejected_seams"))
     )
     output = (
         RUNS.rows(per_run, need=["doser", "run_date"], keep=["run_rejected", *seam_counts])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doselake.functions.cells import TOTAL, thousandths
 from doselake.functions.times import date_of
 from doselake.operators.joins import Lookup
-from doselake.operators.medians import frequencies, median_of_frequencies
+from doselake.operators.medians import exact_median, frequencies
 from doselake.operators.records import POSITION, PRESSURES, SEAMS, volume_ratios
 from doselake.sources.tables import read_table
 from doselake.workspace import materialize
@@ -35,9 +35,8 @@ def limit_breaches(seam_rows: DataFrame) -> DataFrame:
 
 def volume_spread(seam_rows: DataFrame) -> DataFrame:
     """Per position: mean, standard deviation and exact median of actual over set volume."""
-    counted = frequencies(volume_ratios(seam_rows, POSITION), POSITION, F.col("ratio"))
-    counted = materialize(counted)
-    medians = Lookup.of(median_of_frequencies(counted, POSITION), POSITION, "n_values")
+    counted = frequencies(volume_ratios(seam_rows, POSITION), POSITION, "ratio")
+    medians = Lookup.of(exact_median(counted, POSITION, "value", "frequency"), POSITION, "n_values")
     # Deviations from the median are small, so their sums lose no digits to cancellation.
     deviation = F.col("value") - F.col("median")
     first, second = (F.sum(F.col("frequency") * deviation**power) for power in (1, 2))

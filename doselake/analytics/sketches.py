@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doselake.formats import DELIMITER
+from doselake.functions.cells import packed
 from doselake.operators.records import DOSER, MESSAGES, RUNS, SEAMS
 from doselake.sinks.versioned import replace_table
 from doselake.sources.tables import read_table
@@ -42,8 +42,7 @@ def pressure_quantiles(seam_rows: DataFrame) -> DataFrame:
 
 def run_summaries(seam_rows: DataFrame) -> DataFrame:
     """Per line and day: ``n_rows`` and a HyperLogLog ``sketch`` of its runs."""
-    # No cell holds a delimiter or a line break, so the latter can stand for a null.
-    runs = seam_rows.withColumn("run", F.array_join(F.array(*RUNS.cells), DELIMITER, "\n"))
+    runs = seam_rows.withColumn("run", packed(RUNS.cells))
     return (
         RUNS.rows(runs, need=["run_date"], keep=["run"])
         .groupBy("line_number", "run_date")

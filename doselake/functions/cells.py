@@ -1,10 +1,13 @@
 """How a text cell reads as a number, a time or a code. What does not fit becomes null."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doselake.formats import DELIMITER
+
 FIGURE = "decimal(12,3)"
 TOTAL = "decimal(22,3)"
 
@@ -61,6 +64,14 @@ def same_value(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(as_number(left) == as_number(right), as_code(left) == as_code(right))
 
 
+def packed(cells: Sequence[str]) -> Column:
+    """The cells as one text, which is equal exactly where all of them are.
+
+    No cell holds a delimiter or a line break, so the latter can stand for a null.
+    """
+    return F.array_join(F.array(*cells), DELIMITER, "\n")
+
+
 def thousandths(number: str) -> Column:
     """A number column as a whole count of thousandths, for exact integer arithmetic."""
     return F.rint(F.col(number).cast("double") * 1000).cast("bigint")

@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doselake.operators.medians import exact_median
 from doselake.operators.records import DOSER, volume_ratios
 from doselake.sources.tables import read_table
+from doselake.workspace import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,8 +53,9 @@ def steady_periods(seam_rows: DataFrame, min_gain: float = MIN_GAIN) -> DataFram
 
     The seams are reduced to one value per day first, so the calendar bounds a doser's series.
     """
-    seams = volume_ratios(seam_rows, need=[*DOSER, "run_date"])
-    series = exact_median(seams, [*DOSER, "run_date"], F.col("ratio"))
+    day = [*DOSER, "run_date"]
+    ratios = materialize(volume_ratios(seam_rows, need=day).select(*day, "ratio"))
+    series = exact_median(ratios, day, "ratio")
 
     def segments(doser: tuple, days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("run_date")

@@ -14,7 +14,7 @@ from doselake.analytics.malfunctions import breakdowns
 from doselake.functions.cells import ratio
 from doselake.functions.times import HOUR, seconds_between
 from doselake.operators.joins import Lookup
-from doselake.operators.medians import frequencies, median_of_frequencies
+from doselake.operators.medians import exact_median, frequencies
 from doselake.operators.records import DOSER, PRESSURES, volume_ratios
 from doselake.sources.tables import read_table
 from doselake.workspace import materialize, materialize_with
@@ -34,9 +34,9 @@ def huber_gains(seam_rows: DataFrame, reach: float = 0.02, iterations: int = 10)
     It starts at the median. A ratio further than ``reach`` from the estimate pulls on it no
     harder than one at that distance.
     """
-    counted = materialize(frequencies(volume_ratios(seam_rows, DOSER), DOSER, F.col("ratio")))
-    medians = median_of_frequencies(counted, DOSER).withColumnRenamed("median", "gain")
-    gains = Lookup.of(medians, DOSER, "n_values")
+    counted = frequencies(volume_ratios(seam_rows, DOSER), DOSER, "ratio")
+    medians = exact_median(counted, DOSER, "value", "frequency")
+    gains = Lookup.of(medians.withColumnRenamed("median", "gain"), DOSER, "n_values")
     value, frequency = F.col("value"), F.col("frequency")
     weight = frequency * reach / F.greatest(F.abs(value - F.col("gain")), F.lit(reach))
     estimates = (

@@ -23,7 +23,7 @@ def day_profiles(seam_rows: DataFrame, min_seams: int = 10) -> DataFrame:
     seams = materialize(usable.select(*DOSER_DAY, ratios, "rejected"))
     readings = seams.select(*DOSER_DAY, F.posexplode("ratios").alias("measure", "reading"))
     medians = (
-        exact_median(readings, [*DOSER_DAY, "measure"], F.col("reading"))
+        exact_median(readings, [*DOSER_DAY, "measure"], "reading")
         .groupBy(*DOSER_DAY)
         .agg(
             F.min_by("median", "measure").alias("volume_ratio"),

@@ -7,49 +7,59 @@ Equal values are counted beforehand, and readings of three decimals leave few ot
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Bands are even in log(1 + |value|). Values up to 1e12 in size fall in under a million of them.
-BANDS_PER_LOG_UNIT = 16384
+from doselake.operators.joins import Lookup
+from doselake.workspace import materialize
 
+# Bands are even in log(1 + |value|). Values up to 1e12 in size fall in under 250,000 of them.
+BANDS_PER_LOG_UNIT = 4096
 
-def frequencies(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """One row per key and distinct non-null ``value``, with its ``frequency``."""
-    values = rows.select(*keys, value.cast("double").alias("value")).dropna(subset=["value"])
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
 
+def frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A materialized table of one row per key and distinct ``value``, with its ``frequency``."""
+    counted = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("frequency"))
+    return materialize(counted)
 
-def median_of_frequencies(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key of a frequency table: ``n_values`` and their ``median``. Keys must not be null."""
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, frequency: str | None = None
+) -> DataFrame:
+    """Per key: ``n_values`` and their ``median``, the mean of the middle two for an even count.
+
+    Null values are skipped, and no key may be null. A row counts ``frequency`` times if that is
+    given. ``rows`` is read twice, so pass it materialized if it is costly to compute.
+    """
+    weight = F.col(frequency) if frequency else F.lit(1)
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
-    banded = counted.withColumn("band", band)
+    banded = (
+        rows.select(*keys, F.col(value).cast("double").alias("value"), weight.alias("weight"))
+        .dropna(subset=["value"])
+        .withColumn("band", band)
+    )
     per_key = Window.partitionBy(*keys)
     middle_bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("frequency").alias("in_band"))
+        .agg(F.sum("weight").alias("in_band"))
         .withColumn("n_values", F.sum("in_band").over(per_key))
         .withColumn("below_band", _sum_before("in_band", per_key.orderBy("band")))
         .where(_holds_middle(F.col("below_band"), F.col("in_band")))
     )
     ascending = per_key.orderBy("value")
     return (
-        banded.join(middle_bands, [*keys, "band"])
-        .withColumn(
-            "below", F.min("below_band").over(ascending) + _sum_before("frequency", ascending)
-        )
-        .where(_holds_middle(F.col("below"), F.col("frequency")))
+        Lookup.of(middle_bands, [*keys, "band"], "in_band")
+        .attach(banded)
+        .groupBy(*keys, "n_values", "below_band", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("below", F.min("below_band").over(ascending) + _sum_before("weight", ascending))
+        .where(_holds_middle(F.col("below"), F.col("weight")))
         .groupBy(*keys)
         .agg(F.max("n_values").alias("n_values"), F.avg("value").alias("median"))
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per key: ``n_values`` and their ``median``, the mean of the middle two for an even count."""
-    return median_of_frequencies(frequencies(rows, keys, value), keys)
-
-
-def _sum_before(count: str, window) -> Column:
+def _sum_before(count: str, window: WindowSpec) -> Column:
     return F.sum(count).over(window) - F.col(count)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, PROGRAM_CELLS
-from doselake.functions.cells import as_code, as_number, as_time, as_verdict, ratio
+from doselake.functions.cells import as_code, as_number, as_time, as_verdict, packed, ratio
 from doselake.functions.times import date_of
 
 DOSER = ("line_number", "doser")
@@ -26,7 +26,7 @@ INFO = "INFO"
 WARNING = "WARNING"
 FAULT = "FAULT"
 
-Reader = Callable[[str], Column]
+Reader = Callable[..., Column]
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,11 @@ class TypedView:
 
     Attributes:
         cells: The text columns that tell records apart.
-        fields: For each field, how it is read and from which column.
+        fields: For each field, how it is read and from which columns.
     """
 
     cells: tuple[str, ...]
-    fields: Mapping[str, tuple[Reader, str]]
+    fields: Mapping[str, tuple[Reader, *tuple[str, ...]]]
 
     def cell_of(self, name: str) -> str:
         """The column that a field is read from."""
@@ -47,8 +47,11 @@ class TypedView:
 
     def field(self, name: str) -> Column:
         """The field of that name. Any other name stands for a column of the table itself."""
-        read, column = self.fields.get(name, (F.col, name))
-        return read(column).alias(name)
+        read, *columns = self._definition(name)
+        return read(*columns).alias(name)
+
+    def _definition(self, name: str) -> tuple:
+        return self.fields.get(name, (F.col, name))
 
     def rows(
         self, table: DataFrame, need: Sequence[str] = (), keep: Sequence[str] = ()
@@ -60,26 +63,34 @@ class TypedView:
         typed = table.select(F.inline(F.array(F.struct(*fields))))
         return typed.dropna(subset=list(need)) if need else typed
 
-    def distinct(self, table: DataFrame, need: Sequence[str] = ()) -> DataFrame:
-        """The records as text. Those with a null cell for a needed field are left in the scan."""
+    def narrowed(
+        self, table: DataFrame, need: Sequence[str] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The text of the named fields, and all other cells packed into one column.
+
+        That tells records apart just as well, with far fewer bytes to hash and shuffle. Rows with
+        a null cell for a needed field are left behind in the scan.
+        """
         for name in need:
             table = table.where(F.isnotnull(self.cell_of(name)))
-        return table.select(*self.cells).distinct()
+        used = {c for name in ["line_number", *need, *keep] for c in self._definition(name)[1:]}
+        others = packed([cell for cell in self.cells if cell not in used]).alias("other_cells")
+        return table.select(*(cell for cell in self.cells if cell in used), others)
 
     def records(
         self, table: DataFrame, need: Sequence[str] = (), keep: Sequence[str] = ()
     ) -> DataFrame:
         """Like ``rows``, but repeated rows count once."""
-        return self.rows(self.distinct(table, need), need, keep)
+        return self.rows(self.narrowed(table, need, keep).distinct(), need, keep)
 
 
 def _as_day(cell: str) -> Column:
     return date_of(as_time(cell))
 
 
-def _number_then(cells: Sequence[str]) -> Reader:
+def _tiebreak(message_number: str, *later_cells: str) -> Column:
     """Orders records of equal time: by message number, then by the cells as text."""
-    return lambda number: F.struct(as_number(number).alias("number"), *cells[1:])
+    return F.struct(as_number(message_number).alias("number"), message_number, *later_cells)
 
 
 _RUN_CELLS = PRODUCTION.columns[: len(DOSER) + PROGRAM_CELLS]
@@ -127,7 +138,7 @@ MESSAGES = TypedView(
     fields={
         "line_number": (F.col, "prod_doser_line_number"),
         "message_number": (F.col, "prod_doser_malf_mesg_num"),
-        "tiebreak": (_number_then(MALFUNCTION.columns), "prod_doser_malf_mesg_num"),
+        "tiebreak": (_tiebreak, *MALFUNCTION.columns[1:]),
         "logged_at": (as_time, "prod_doser_malf_dt"),
         "doser": (F.col, "prod_doser_number"),
         "type": (as_code, "prod_doser_malf_mesg_typ"),
@@ -142,7 +153,7 @@ CHANGES = TypedView(
     fields={
         "line_number": (F.col, "prod_doser_line_number"),
         "message_number": (F.col, "prod_doser_mesg_num"),
-        "tiebreak": (_number_then(CONFIG.columns), "prod_doser_mesg_num"),
+        "tiebreak": (_tiebreak, *CONFIG.columns[1:]),
         "changed_at": (as_time, "prod_doser_config_dt"),
         "doser": (F.col, "prod_doser_number"),
         "component": (F.col, "prod_doser_part"),

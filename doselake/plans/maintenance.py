@@ -11,7 +11,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doselake.formats import CONFIG, DELIMITER, MALFUNCTION, PRODUCTION, LogKind
+from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, LogKind
+from doselake.functions.cells import packed
 from doselake.functions.times import date_of
 from doselake.operators.fingerprints import fingerprints
 from doselake.operators.joins import Lookup, with_group_totals
@@ -78,10 +79,8 @@ def upsert_logs(
 
 def rerun_loads(history: DataFrame, kind: LogKind) -> DataFrame:
     """One row per line and ``loaded_at``, with whether an earlier load had exactly its rows."""
-    # No cell holds a delimiter or a line break, so the latter can stand for a null.
-    content = F.array_join(F.array(*kind.columns), DELIMITER, "\n")
     rows = history.withColumn("line_number", F.col(kind.columns[0]))
-    loads = materialize(fingerprints(rows, ["line_number", "loaded_at"], content))
+    loads = materialize(fingerprints(rows, ["line_number", "loaded_at"], packed(kind.columns)))
     same = ["line_number", "n_rows", "fingerprint"]
     return with_group_totals(loads, same, first_loaded_at=F.min("loaded_at")).select(
         "line_number",

@@ -38,9 +38,11 @@ def watch_rejects(seams: DataFrame, folder: str) -> DataFrame:
     """
     period = [*DOSER, "period_start"]
     periods = KeyedTable(seams.sparkSession, f"{folder}/periods", PERIODS_SCHEMA, period)
+    needed = ["doser", "run_time", "rejected"]
+    rows = SEAMS.narrowed(seams, needed)
 
     def count(new: DataFrame, batch: int) -> None:
-        judged = SEAMS.rows(new, need=["doser", "run_time", "rejected"]).select(
+        judged = SEAMS.rows(new, needed).select(
             *DOSER,
             F.window("run_time", ALERT_PERIOD, ALERT_STEP)["start"].alias("period_start"),
             F.lit(1).alias("n_judged"),
@@ -51,7 +53,7 @@ def watch_rejects(seams: DataFrame, folder: str) -> DataFrame:
         is_alert = (F.col("n_judged") >= ALERT_MIN_JUDGED) & (share > ALERT_SHARE)
         periods.upsert(counts.withColumns({"reject_share": share, "is_alert": is_alert}), batch)
 
-    run_updates(first_arrivals(seams, SEAMS.cells), folder, count)
+    run_updates(first_arrivals(rows, rows.columns), folder, count)
     return periods.read().where("is_alert").drop("is_alert")
 
 

@@ -124,7 +124,7 @@ def test_medians_are_exact_however_the_values_lie(spark):
         **{f"mixed {n}": [float(draw.randint(-3, 3)) for _ in range(n)] for n in range(2, 30)},
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    found = exact_median(frame(spark, rows, "key string, x double"), ["key"], F.col("x"))
+    found = exact_median(frame(spark, rows, "key string, x double"), ["key"], "x")
     assert rows_of(found) == sorted((k, len(v), statistics.median(v)) for k, v in groups.items())
 
 
