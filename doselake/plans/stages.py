@@ -74,9 +74,10 @@ def marker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_seams_to_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seam position that has an owner, with the position of that program."""
+    # An inner generator would make Catalyst work the whole layout out again in a filter.
     return (
         _headers(spark, data_dir, (PRODUCTION,))
-        .select("file_path", F.inline("programs").alias("program_position", "seams"))
+        .select("file_path", F.inline_outer("programs").alias("program_position", "seams"))
         .select("file_path", "program_position", F.explode("seams").alias("seam_position"))
     )
 
