@@ -24,7 +24,9 @@ from doselake.sources.tables import read_table, read_tables
 
 HISTORY_TABLES = ("malfunction_history", "config_history", "seam_history")
 STAMP_DIGITS = 13
-NUMBERS_PER_BUCKET_LOG2 = 20
+
+# Controllers count upwards, so a line's numbers fill few buckets, and none of them too far.
+NUMBERS_PER_BUCKET_LOG2 = 16
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
