@@ -10,10 +10,13 @@ from doselake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its odd time zone shows up any code that forgets that all times are UTC."""
+    """A local session that retries a failed task, as a cluster does.
+
+    Its odd time zone shows up any code that forgets that all times are UTC.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
             "spark.sql.shuffle.partitions": "8",
