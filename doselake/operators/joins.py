@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake.session import shuffle_partitions
-from doselake.workspace import materialize, materialize_with
+from doselake.workspace import materialize, materialize_with, store
 
 BROADCAST_LIMIT_SETTING = "spark.doselake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -42,11 +42,15 @@ class Lookup:
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + ROW_OVERHEAD_BYTES
         table, size = materialize_with(table, n_keys=F.count("*"), n_bytes=F.sum(row_bytes))
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        busiest = None
-        if (size["n_bytes"] or 0) > int(limit):
-            busiest = materialize(table.orderBy(F.desc(weight)).limit(SALTED_KEYS).select(*keys))
+        busiest = _busiest(table, keys, weight) if (size["n_bytes"] or 0) > int(limit) else None
         return cls(table, list(keys), size["n_keys"], busiest)
 
+    @classmethod
+    def large(cls, table: DataFrame, keys: Sequence[str], weight: Column | str) -> "Lookup":
+        """Like ``of``, for a table that grows with the rows and so is never broadcast."""
+        table = store(table)
+        return cls(table, list(keys), table.count(), _busiest(table, keys, weight))
+
     def holding(self, table: DataFrame) -> "Lookup":
         """The same lookup for a table that has no more keys and no wider rows than this one."""
         return replace(self, table=table)
@@ -68,6 +72,10 @@ class Lookup:
         return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def _busiest(table: DataFrame, keys: Sequence[str], weight: Column | str) -> DataFrame:
+    return materialize(table.orderBy(F.desc(weight)).limit(SALTED_KEYS).select(*keys))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group to the row, without gathering the group in one task.
 

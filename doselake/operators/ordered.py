@@ -5,8 +5,9 @@ of a key are cut into buckets that follow the order. Each bucket is summed up in
 summaries are scanned to find what lies before and after each bucket, and that result joins the
 bucket as a seed row. Only single buckets, and the one-row summaries of a key, meet in a task.
 
-The caller names natural buckets, such as half hours. If one of them turns out to be too full, say
-because a clock was stuck, they are replaced by ranges of even size.
+The caller names natural buckets, such as half hours, and the summaries count their rows. A bucket
+that is too full, say because a clock was stuck, is cut into ranges of even size. If there are too
+many summaries, they are scanned in buckets themselves.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselake.functions.times import MINUTE, slot_of
+from doselake.operators.joins import Lookup
 from doselake.session import shuffle_partitions
-from doselake.workspace import materialize, materialize_with
+from doselake.workspace import materialize_with, store
 
 Fold = Callable[[Column | str], Column]
 
@@ -26,9 +28,6 @@ TIME_BUCKET_SECONDS = 30 * MINUTE
 BUCKET_LIMIT_SETTING = "spark.doselake.maxRowsPerBucket"
 DEFAULT_BUCKET_LIMIT = 250_000
 
-# A sketch of this size notices every bucket that holds over half a percent of the rows.
-TRACKED_BUCKETS = 750
-
 # Ranges are hashed to tasks like any bucket; having several per task evens that out.
 RANGES_PER_TASK = 4
 
@@ -55,33 +54,50 @@ def time_bucket(time: Column | str) -> Column:
     return slot_of(time, TIME_BUCKET_SECONDS)
 
 
-def _in_buckets(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column
+def _summaries(rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    folded = (scan.fold(scan.value).alias(name) for name, scan in scans.items())
+    return rows.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n_rows"), *folded)
+
+
+def _split(
+    rows: DataFrame, overfull: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The rows, materialized, with a ``_bucket`` that is nowhere too full."""
-    identity = F.xxhash64(*keys, "_bucket")
-    top = F.call_function("approx_top_k", identity, F.lit(1), F.lit(TRACKED_BUCKETS))
-    rows, found = materialize_with(rows.withColumn("_bucket", bucket), most=F.get(top, 0)["count"])
-    limit = rows.sparkSession.conf.get(BUCKET_LIMIT_SETTING, str(DEFAULT_BUCKET_LIMIT))
-    if (found["most"] or 0) <= int(limit):
-        return rows
+    """The rows, with the ``overfull`` buckets cut into even ranges and the others left whole."""
+    # Unlike its fields, a struct matches where keys are null.
+    identity = F.struct(*keys, "_bucket").alias("_identity")
+    crowded = Lookup.of(overfull.select(identity, "_n_rows"), ["_identity"], "_n_rows")
+    marked = rows.select("*", identity)
+    whole = crowded.attach(marked, "left_anti").withColumn("_range", F.lit(0))
     # Numbering the rows lets a range end among ties. Spark draws the ranges from a sample, so
-    # they are materialized to stay the same for the summaries and for the rows.
-    numbered = rows.withColumn("_bucket", F.monotonically_increasing_id())
+    # they are stored to stay the same for the summaries and for the rows.
+    numbered = crowded.attach(marked, "left_semi").withColumn(
+        "_range", F.monotonically_increasing_id()
+    )
     n_ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    ranged = numbered.repartitionByRange(n_ranges, *keys, *order, "_bucket")
-    return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
+    ranged = numbered.repartitionByRange(n_ranges, *keys, *order, "_range")
+    cut = store(ranged.withColumn("_range", F.spark_partition_id()))
+    return (
+        whole.unionByName(cut)
+        .withColumn("_bucket", F.struct("_bucket", "_range"))
+        .select(*rows.columns)
+    )
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **scans: Scan
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: dict[str, Scan],
+    may_nest: bool = True,
 ) -> DataFrame:
-    """Add one column per scan, folded along ``order`` within each key.
-
-    ``bucket`` must never decrease along ``order``.
-    """
-    values = {name: scan.value for name, scan in scans.items()}
-    bucketed = _in_buckets(rows, keys, order, bucket).withColumns(values | {"_is_row": F.lit(True)})
+    """Run the scans over materialized rows that have a ``_bucket``."""
+    limit = int(rows.sparkSession.conf.get(BUCKET_LIMIT_SETTING, str(DEFAULT_BUCKET_LIMIT)))
+    summaries, found = materialize_with(
+        _summaries(rows, keys, scans), fullest=F.max("_n_rows"), n_buckets=F.count("*")
+    )
+    if (found["fullest"] or 0) > limit:
+        rows = _split(rows, summaries.where(F.col("_n_rows") > limit), keys, order)
+        summaries = _summaries(rows, keys, scans)
 
     def across_buckets(name: str, scan: Scan) -> Column:
         direction = F.desc if scan.backward else F.asc
@@ -94,20 +110,36 @@ def with_running(
         last = Window.currentRow if scan.inclusive else -1
         return scan.fold(name).over(own.rowsBetween(Window.unboundedPreceding, last))
 
-    seeds = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(*(scan.fold(name).alias(name) for name, scan in scans.items()))
-        .withColumns({name: across_buckets(name, scan) for name, scan in scans.items()})
-        .withColumn("_is_row", F.lit(False))
-    )
+    if may_nest and found["n_buckets"] > limit:
+        as_rows = summaries.withColumns({"_place": F.col("_bucket"), "_bucket": F.lit(0)})
+        others = {
+            name: Scan(scan.fold, F.col(name), scan.backward, inclusive=False)
+            for name, scan in scans.items()
+        }
+        scanned = _scan(as_rows, keys, ["_place"], others, may_nest=False)
+        seeds = scanned.withColumnRenamed("_place", "_bucket")
+    else:
+        seeds = summaries.withColumns({name: across_buckets(name, scans[name]) for name in scans})
+    values = {name: scan.value for name, scan in scans.items()}
     return (
-        bucketed.unionByName(seeds, allowMissingColumns=True)
+        rows.withColumns(values | {"_is_row": F.lit(True)})
+        .unionByName(seeds.drop("_n_rows").withColumn("_is_row", F.lit(False)), True)
         .withColumns({name: within_bucket(name, scan) for name, scan in scans.items()})
         .where("_is_row")
         .drop("_bucket", "_is_row")
     )
 
 
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **scans: Scan
+) -> DataFrame:
+    """Add one column per scan, folded along ``order`` within each key.
+
+    ``bucket`` must never decrease along ``order``.
+    """
+    return _scan(store(rows.withColumn("_bucket", bucket)), keys, order, scans)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from doselake import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,3 +50,11 @@ def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     observation = Observation()
     observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return materialize(observed), observation.get
+
+
+def store(frame: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Materialize a large ``frame`` as Parquet, so that its readers can skip columns and rows."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "table")
+    frame.write.parquet(folder, compression=compression)
+    return spark.read.schema(frame.schema).parquet(folders.literal(folder))
