@@ -5,10 +5,13 @@ names. Archives and named reports need both, so these tasks use Arrow's file sys
 Every task can be run again after a failure without doing harm.
 """
 
+import hashlib
 import itertools
+import math
 import posixpath
 import sys
 import uuid
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
 
@@ -25,14 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LISTING_SCHEMA = "file_path string, n_bytes bigint, modified_at timestamp"
 LINES_PER_WRITE = 1024
 FILES_PER_BATCH = 10_000
-BYTE_ORDER_MARK = "\ufeff"
+CHUNK_BYTES = 1 << 20
 
-# Spark's readers take a file with one of these extensions to be compressed.
-COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+# Where a file goes if its path is taken, by how many of that path there have been.
+LATER_VERSIONS = "delivery-%d"
 
 
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a folder given in Hadoop's qualified form."""
+def connect(folder: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a folder, given as ``folders.resolved`` returns it."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -41,35 +44,60 @@ def _connect(folder: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(top, path)
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches that a task is given."""
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _for_each_partition(frame: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+def for_each_partition(frame: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """Call ``action`` in a task with the rows of each partition."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        action(_tuples(batches))
+        action(tuples(batches))
         yield from ()
 
     frame.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()
 
 
+def require_reachable(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Fail unless tasks see each of these folders, or the one that it would be made in."""
+    tops = {folders.resolved(spark, folders.nearest_existing(spark, path)) for path in paths}
+
+    def look(_: Iterator[tuple]) -> None:
+        for top in tops:
+            file_system, base = connect(top)
+            if file_system.get_file_info(base).type != fs.FileType.Directory:
+                raise OSError(f"Tasks cannot reach the folder {top}")
+
+    for_each_partition(spark.range(spark.sparkContext.defaultParallelism), look)
+
+
 def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = None) -> DataFrame:
     """Every file below ``root``, hidden and empty ones included, with its size and time.
 
     ``within`` limits the listing to these subfolders. They are walked in parallel, each time that
-    the result is used.
+    the result is used. If they are fewer than the cores, several tasks share each one's entries.
     """
-    top = folders.qualified(spark, root)
+    top = folders.resolved(spark, root)
     starts = ["", *folders.subfolders(spark, root)] if within is None else within
+    cores = spark.sparkContext.defaultParallelism
+    n_shares = math.ceil(cores / max(len(starts), 1))
+
+    def share_of(file_system: fs.FileSystem, base: str, number: int) -> Iterator[fs.FileInfo]:
+        start = starts[number // n_shares]
+        selector = fs.FileSelector(posixpath.join(base, start), allow_not_found=True)
+        for entry in file_system.get_file_info(selector):
+            if zlib.crc32(entry.base_name.encode()) % n_shares == number % n_shares:
+                yield entry
+                if start and not entry.is_file:
+                    below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
+                    yield from file_system.get_file_info(below)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _connect(top)
-        for start in (starts[index] for (index,) in _tuples(batches)):
-            selector = fs.FileSelector(
-                posixpath.join(base, start), allow_not_found=True, recursive=bool(start)
-            )
-            found = (info for info in file_system.get_file_info(selector) if info.is_file)
+        file_system, base = connect(top)
+        for (number,) in tuples(batches):
+            found = (info for info in share_of(file_system, base, number) if info.is_file)
             for infos in itertools.batched(found, FILES_PER_BATCH):
                 yield pa.record_batch(
                     {
@@ -79,8 +107,29 @@ def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = No
                     }
                 )
 
-    tasks = max(1, min(len(starts), spark.sparkContext.defaultParallelism))
-    return spark.range(0, len(starts), 1, tasks).mapInArrow(walk, LISTING_SCHEMA)
+    return spark.range(0, len(starts) * n_shares, 1, cores).mapInArrow(walk, LISTING_SCHEMA)
+
+
+def with_checksums(paths: DataFrame, root: str) -> DataFrame:
+    """Each ``file_path`` below ``root`` with the ``n_bytes`` read from it and their ``sha256``."""
+    spark = paths.sparkSession
+    top = folders.resolved(spark, root)
+
+    def measure(file_system: fs.FileSystem, base: str, file_path: str) -> dict:
+        digest, n_bytes = hashlib.sha256(), 0
+        with file_system.open_input_stream(posixpath.join(base, file_path), None) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                digest.update(chunk)
+                n_bytes += len(chunk)
+        return {"file_path": file_path, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = connect(top)
+        for rows in itertools.batched(tuples(batches), FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([measure(file_system, base, *row) for row in rows])
+
+    spread = paths.select("file_path").repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, "file_path string, n_bytes bigint, sha256 string")
 
 
 def write_text_files(lines: DataFrame, root: str, order: Sequence[str]) -> None:
@@ -89,28 +138,24 @@ def write_text_files(lines: DataFrame, root: str, order: Sequence[str]) -> None:
     Lines are sorted by ``order`` and streamed out, so no file is ever held in memory. A file
     appears under its name only when it is complete. A null text makes a file but no line.
     """
-    top = folders.qualified(lines.sparkSession, root)
+    top = folders.resolved(lines.sparkSession, root)
 
     def write(rows: Iterator[tuple]) -> None:
-        file_system, base = _connect(top)
+        file_system, base = connect(top)
         for file_path, group in itertools.groupby(rows, key=itemgetter(0)):
             texts = (text for _, text in group if text is not None)
             _write_lines(file_system, posixpath.join(base, file_path), texts)
 
     in_order = lines.repartition("file_path").sortWithinPartitions("file_path", *order)
-    _for_each_partition(in_order.select("file_path", "line_text"), write)
+    for_each_partition(in_order.select("file_path", "line_text"), write)
 
 
 def _write_lines(file_system: fs.FileSystem, path: str, texts: Iterator[str]) -> None:
     folder = posixpath.dirname(path)
     draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
-    compression = COMPRESSIONS.get(posixpath.splitext(path)[1])
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression) as stream:
-        for index, chunk in enumerate(itertools.batched(texts, LINES_PER_WRITE)):
-            if index == 0 and chunk[0].startswith(BYTE_ORDER_MARK):
-                # Readers drop one mark at the start of a file; this one is part of the text.
-                stream.write(BYTE_ORDER_MARK.encode())
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        for chunk in itertools.batched(texts, LINES_PER_WRITE):
             stream.write(("\n".join(chunk) + "\n").encode())
     file_system.move(draft, path)
 
@@ -118,24 +163,27 @@ def _write_lines(file_system: fs.FileSystem, path: str, texts: Iterator[str]) ->
 def move_files(paths: DataFrame, source: str, target: str) -> None:
     """Move each ``file_path`` from below ``source`` to the same place below ``target``.
 
-    A file that is already there is kept, and the newcomer is named ``<name>.1``, ``.2`` and so on.
+    A file that is already there is kept. The newcomer then goes to the same place below the first
+    of the subfolders ``delivery-2``, ``delivery-3`` and so on in which that is free.
     """
-    origin = folders.qualified(paths.sparkSession, source)
-    destination = folders.qualified(paths.sparkSession, target)
+    origin = folders.resolved(paths.sparkSession, source)
+    destination = folders.resolved(paths.sparkSession, target)
 
     def move(rows: Iterator[tuple]) -> None:
-        file_system, old_base = _connect(origin)
-        _, new_base = _connect(destination)
+        file_system, old_base = connect(origin)
+        _, new_base = connect(destination)
         for (file_path,) in rows:
-            old, new = posixpath.join(old_base, file_path), posixpath.join(new_base, file_path)
+            old = posixpath.join(old_base, file_path)
             if file_system.get_file_info(old).is_file:
+                new = _free_name(file_system, new_base, file_path)
                 file_system.create_dir(posixpath.dirname(new))
-                file_system.move(old, _free_name(file_system, new))
+                file_system.move(old, new)
 
     tasks = paths.sparkSession.sparkContext.defaultParallelism
-    _for_each_partition(paths.select("file_path").repartition(tasks, "file_path"), move)
+    for_each_partition(paths.select("file_path").repartition(tasks, "file_path"), move)
 
 
-def _free_name(file_system: fs.FileSystem, path: str) -> str:
-    names = itertools.chain([path], (f"{path}.{copy}" for copy in itertools.count(1)))
+def _free_name(file_system: fs.FileSystem, base: str, file_path: str) -> str:
+    places = itertools.chain([""], (LATER_VERSIONS % number for number in itertools.count(2)))
+    names = (posixpath.join(base, place, file_path) for place in places)
     return next(n for n in names if file_system.get_file_info(n).type == fs.FileType.NotFound)

@@ -3,6 +3,7 @@
 Jobs call these a few times per batch. Work on single files runs in tasks; see ``files``.
 """
 
+import posixpath
 import re
 import uuid
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -21,6 +22,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where ``path`` really lies, once the mounts that only the session knows are followed."""
+    file_system, location = _locate(spark, qualified(spark, path))
+    if file_system.exists(location):
+        return file_system.resolvePath(location).toString()
+    return posixpath.join(resolved(spark, location.getParent().toString()), location.getName())
+
+
+def nearest_existing(spark: SparkSession, path: str) -> str:
+    """``path`` if it exists, or else the closest folder above it that does."""
+    file_system, location = _locate(spark, qualified(spark, path))
+    while not file_system.exists(location):
+        location = location.getParent()
+    return location.toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The qualified path, percent-encoded as Spark's file metadata has it."""
     _, location = _locate(spark, qualified(spark, path))
@@ -71,6 +88,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def staging_in(folder: str) -> str:
+    """A new path in ``folder`` that readers pass over."""
+    return f"{folder}/_staging-{uuid.uuid4().hex}"
+
+
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Have ``write`` fill a hidden folder, then rename that to ``target``.
 
@@ -79,6 +101,6 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> N
     """
     if exists(spark, target):
         return
-    staging = f"{target.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    staging = staging_in(target.rpartition("/")[0])
     write(staging)
     move(spark, staging, target)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doselake.formats import DELIMITER
+from doselake.formats import DELIMITER, PROGRAM_CELLS, SEAM_CELLS
 
 
 def cells_of(line: Column | str) -> Column:
@@ -63,3 +63,17 @@ def program_layout(programs: Column | str, seams: Column | str, n_labels: Column
         return F.struct(start.alias("position"), within.alias("seams"))
 
     return F.transform(programs, owned)
+
+
+def count_stray_labels(labels: str, programs: str) -> Column:
+    """How many labels, blanks aside, stand above cells that no program or owned seam takes."""
+
+    def covered(starts: Column, size: int) -> Column:
+        return F.flatten(F.transform(starts, lambda start: F.sequence(start, start + size - 1)))
+
+    labelled = F.array_compact(F.transform(labels, lambda text, at: F.when(text != "", at)))
+    taken = F.concat(
+        covered(F.col(programs)["position"], PROGRAM_CELLS),
+        covered(F.flatten(F.col(programs)["seams"]), SEAM_CELLS),
+    )
+    return F.array_size(F.array_except(labelled, taken))

@@ -16,6 +16,9 @@ from doselake.formats import KINDS, PRODUCTION, LogKind
 LINE_NUMBER_START = 5
 LINE_NUMBER_LENGTH = 4
 
+# What file systems allow for one name.
+MAX_NAME_BYTES = 255
+
 
 def date_dir(path: str = "file_path") -> Column:
     """The first name of the path."""

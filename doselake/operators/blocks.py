@@ -23,10 +23,8 @@ from doselake.functions import layout, paths
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``header``, the first line even if blank, and ``n_lines``."""
-    return lines.groupBy("file_path").agg(
-        F.min_by("line_text", "place").alias("header"), F.count("*").alias("n_lines")
-    )
+    """Each file's ``header``, its first line even if blank, where places are line numbers."""
+    return lines.where(F.col("place") == 1).select("file_path", F.col("line_text").alias("header"))
 
 
 def with_source(files: DataFrame) -> DataFrame:
@@ -40,7 +38,8 @@ def with_layout(headers: DataFrame) -> DataFrame:
     """Add the layout that each ``header`` gives to a log of its ``kind``.
 
     A flat log gets a ``width``. A production log gets ``program_positions``, ``seam_positions``
-    and ``programs``, which says which seams each program owns.
+    and ``programs``, which says which seams each program owns; ``n_stray_labels`` of its labels
+    lie in none of those blocks.
     """
     nested = F.col("kind") == PRODUCTION.name
     owned = layout.program_layout("program_positions", "seam_positions", F.size("labels"))
@@ -50,6 +49,7 @@ def with_layout(headers: DataFrame) -> DataFrame:
         .withColumn("program_positions", layout.positions_of("labels", PROGRAM_LABEL))
         .withColumn("seam_positions", layout.positions_of("labels", SEAM_LABEL))
         .withColumn("programs", owned)
+        .withColumn("n_stray_labels", layout.count_stray_labels("labels", "programs"))
         .drop("labels")
     )
 

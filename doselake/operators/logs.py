@@ -1,26 +1,41 @@
 """A set of logs, each read by its own header, all in one plan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselake.formats import FLAT_KINDS, KINDS, PRODUCTION, LogKind
 from doselake.functions import paths
 from doselake.operators import blocks
 from doselake.operators.joins import Lookup
+from doselake.sources.tree import open_tree
 from doselake.workspace import materialize
 
+Plan = Callable[[], DataFrame]
+
+UNREADABLE = "unreadable"
+
 
 def of_kinds(kind_name: Column, kinds: Sequence[LogKind]) -> Column:
     """Whether ``kind_name`` names one of the kinds."""
     return kind_name.isin([kind.name for kind in kinds])
 
 
+def is_log_of(kinds: Sequence[LogKind]) -> Column:
+    """Whether ``file_path`` is that of a log of one of the kinds."""
+    return of_kinds(paths.kind(), kinds) & paths.is_in_line_folder()
+
+
 def log_lines(lines: DataFrame, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
-    """The lines of the logs of these kinds. On a file scan, no other file is opened."""
-    return lines.where(of_kinds(paths.kind(), kinds) & paths.is_in_line_folder())
+    """The lines of the logs of these kinds."""
+    return lines.where(is_log_of(kinds))
+
+
+def _described(headers: DataFrame) -> DataFrame:
+    laid_out = blocks.with_layout(blocks.with_source(headers))
+    return blocks.with_header_digest(laid_out).drop("program_positions")
 
 
 def misfit_defect() -> Column:
@@ -35,14 +50,13 @@ def has_bad_name() -> Column:
 
 def defects(n_misfits: Column) -> Column:
     """The names of a log's defects, given how many of its blocks do not fit the table."""
-    return F.array_compact(
-        F.array(
-            F.when(F.isnull("line_number"), "short_folder"),
-            F.when(has_bad_name(), "bad_name"),
-            F.when(of_kinds(F.col("kind"), FLAT_KINDS) & F.isnull("width"), "bad_header"),
-            F.when(n_misfits > 0, misfit_defect()),
-        )
+    found = F.array(
+        F.when(F.isnull("line_number"), "short_folder"),
+        F.when(has_bad_name(), "bad_name"),
+        F.when(of_kinds(F.col("kind"), FLAT_KINDS) & F.isnull("width"), "bad_header"),
+        F.when(n_misfits > 0, misfit_defect()),
     )
+    return F.when(F.isnull("header_bytes"), F.lit([UNREADABLE])).otherwise(F.array_compact(found))
 
 
 @dataclass(frozen=True)
@@ -66,16 +80,25 @@ class LogSet:
     def read(
         cls, lines: DataFrame, kinds: Sequence[LogKind] = KINDS, details: DataFrame | None = None
     ) -> "LogSet":
-        """Find the logs of these kinds among ``lines`` and read their headers.
+        """Find the logs of these kinds among ``lines`` whose places are their line numbers.
 
-        ``details`` has further columns per ``file_path``, which every line of the file then gets.
+        Each is described with its ``n_lines``. ``details`` has further columns per ``file_path``,
+        which every line of the file then gets.
         """
-        headers = blocks.with_source(blocks.headers_of(log_lines(lines, kinds)))
-        logs = blocks.with_header_digest(blocks.with_layout(headers)).drop("program_positions")
+        own = log_lines(lines, kinds)
+        sizes = own.groupBy("file_path").agg(F.count("*").alias("n_lines"))
+        logs = _described(blocks.headers_of(own)).join(sizes, "file_path")
         if details is not None:
             logs = logs.join(details, "file_path", "left")
         return cls(lines, tuple(kinds), Lookup.of(logs, ["file_path"], "n_lines"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, kinds: Sequence[LogKind] = KINDS) -> "LogSet":
+        """Find the logs of these kinds in the files below ``root``. Only their headers are read."""
+        tree = open_tree(spark, root, is_log_of(kinds))
+        logs = Lookup.of(_described(tree.files), ["file_path"], "n_bytes")
+        return cls(tree.lines, tuple(kinds), logs)
+
     @property
     def logs(self) -> DataFrame:
         """One row per log: its path, ``kind``, ``line_number``, ``doser`` and layout."""
@@ -134,11 +157,22 @@ class LogSet:
     def misfits(self) -> DataFrame:
         """The filled blocks that do not fit their table: where they stand, and their ``block``."""
         where = ["file_path", "kind", "place", "position"]
-        groups = self.where(blocks.has_wrong_width()).groups().where("is_filled")
-        seams = self.seams().where(blocks.is_cut_seam())
-        return groups.select(*where, F.col("group").alias("block")).unionByName(
-            seams.select(*where, F.col("seam").alias("block"))
-        )
+
+        def groups() -> DataFrame:
+            filled = self.where(blocks.has_wrong_width()).groups().where("is_filled")
+            return filled.select(*where, F.col("group").alias("block"))
+
+        def seams() -> DataFrame:
+            cut = self.seams().where(blocks.is_cut_seam())
+            return cut.select(*where, F.col("seam").alias("block"))
+
+        return self.either_way(groups, seams)
+
+    def either_way(self, flat: Plan, nested: Plan) -> DataFrame:
+        """The union of a plan for flat logs and one for production logs, less one that is idle."""
+        if PRODUCTION not in self.kinds:
+            return flat()
+        return nested() if self.kinds == (PRODUCTION,) else flat().unionByName(nested())
 
     def checked(self) -> DataFrame:
         """The logs with their ``defects``, their ``n_misfits`` and the ``first_place`` of one."""

@@ -29,19 +29,23 @@ def slot_tally(logs: LogSet) -> DataFrame:
             F.count_if(misfit).alias("n_misfits"),
         )
 
-    groups = counted(
-        logs.groups(),
-        content=F.lit(None).cast("string"),
-        filled=is_filled,
-        misfit=is_filled & blocks.has_wrong_width(),
-    )
-    seams = counted(
-        blocks.seams_of(logs.programs(), keep_bare=True),
-        content=F.when(~is_filled, layout.as_text("program")),
-        filled=F.col("program_filled") & is_filled,
-        misfit=blocks.is_cut_seam(),
-    )
-    return groups.unionByName(seams)
+    def groups() -> DataFrame:
+        return counted(
+            logs.groups(),
+            content=F.lit(None).cast("string"),
+            filled=is_filled,
+            misfit=is_filled & blocks.has_wrong_width(),
+        )
+
+    def seams() -> DataFrame:
+        return counted(
+            blocks.seams_of(logs.programs(), keep_bare=True),
+            content=F.when(~is_filled, layout.as_text("program")),
+            filled=F.col("program_filled") & is_filled,
+            misfit=blocks.is_cut_seam(),
+        )
+
+    return logs.either_way(groups, seams)
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,10 @@ class Inspection:
     @classmethod
     def of(cls, logs: LogSet) -> "Inspection":
         """Read the logs once and keep the counts."""
-        tally = materialize(slot_tally(logs))
+        tally = slot_tally(logs)
+        if PRODUCTION in logs.kinds:
+            # Only the reports of production logs come back to it.
+            tally = materialize(tally)
         totals = tally.groupBy("file_path").agg(
             F.sum("n_filled").alias("n_rows"),
             F.sum("n_empty").alias("n_empty"),

@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from doselake import folders
+from doselake.files import require_reachable
 from doselake.formats import KINDS, LogKind
-from doselake.operators.logs import LogSet, log_lines
+from doselake.operators.logs import LogSet
 from doselake.operators.quality import Inspection
 from doselake.plans.journal import DONE, OPEN, WRITTEN, Journal
 from doselake.plans.settings import LoadSettings
@@ -21,7 +22,6 @@ from doselake.session import side_by_side
 from doselake.sinks.archive import archive_date_folders
 from doselake.sinks.delimited import append_delimited
 from doselake.sinks.reports import write_reports
-from doselake.sources.tree import scan_tree, with_place
 
 log = logging.getLogger(__name__)
 
@@ -76,15 +76,17 @@ class Load:
 
     def waiting_logs(self, kinds: tuple[LogKind, ...] = KINDS) -> LogSet:
         """The logs that lie in the source folder now."""
-        lines = log_lines(scan_tree(self.spark, self.settings.source), kinds)
-        return LogSet.read(with_place(lines), kinds)
+        return LogSet.open(self.spark, self.settings.source, kinds)
 
     def begin(self, logs: LogSet) -> Batch:
         """Validate ``logs`` and open a batch for them.
 
         Faulty logs are named in the journal with their defects. They add no row and no report.
         """
-        inspection = Inspection.of(logs)
+        # Spark could write the tables even where tasks cannot write reports or move files.
+        by_tasks = [*map(self.settings.reports, logs.kinds), self.settings.archive]
+        check_folders = partial(require_reachable, self.spark, by_tasks)
+        inspection, _ = side_by_side(self.spark, partial(Inspection.of, logs), check_folders)
         if self.strict and inspection.n_faulty:
             refused = inspection.outcomes().where("NOT is_sound").select("file_path", "defects")
             raise FaultyLogsError(refused, inspection.n_faulty)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from doselake.files import list_files
 from doselake.formats import CONFIG, DELIMITER, FLAT_KINDS, KINDS, MALFUNCTION, PRODUCTION, LogKind
-from doselake.functions import paths
-from doselake.operators.logs import LogSet
+from doselake.operators.logs import LogSet, log_lines
 from doselake.operators.quality import Inspection
+from doselake.plans.accounts import outcome, with_report_found
 from doselake.plans.load import Batch, Load, load_tree
 from doselake.plans.settings import LoadSettings
 from doselake.session import side_by_side
@@ -44,30 +44,24 @@ def ingest_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     report and was archived is read off the folders afterwards.
     """
     files = read_table(spark, data_dir, "landing_files")
-    root = new_folder(spark, "load")
-    settings = LoadSettings.below(root)
+    settings = LoadSettings.below(new_folder(spark, "load"))
     restore_tree(read_table(spark, data_dir, "landing_lines"), settings.source, files)
     outcomes = load_tree(spark, settings)
 
     def found_in(folder: str, flag: str) -> DataFrame:
         return list_files(spark, folder).select("file_path", F.lit(True).alias(flag))
 
-    reports = found_in(f"{root}/reports", "reported").withColumn("report", paths.folder())
-    is_sound = F.col("is_sound")
-    outcome = F.when(is_sound, "loaded").when(~is_sound, "refused").otherwise("ignored")
     return (
-        files.join(outcomes, "file_path", "left")
+        with_report_found(files.join(outcomes, "file_path", "left"), settings)
         .join(found_in(settings.archive, "in_archive"), "file_path", "left")
         .join(found_in(settings.source, "in_source"), "file_path", "left")
-        .withColumn("report", F.concat_ws("", paths.report_name(), "batch"))
-        .join(reports.drop("file_path").distinct(), "report", "left")
         .select(
             "file_path",
             "kind",
-            outcome.alias("outcome"),
+            F.coalesce(outcome(), F.lit("ignored")).alias("outcome"),
             F.zeroifnull("n_rows").alias("n_rows"),
             F.zeroifnull("n_empty").alias("n_empty"),
-            F.isnotnull("reported").alias("has_report"),
+            "has_report",
             (F.isnotnull("in_archive") & F.isnull("in_source")).alias("archived"),
         )
     )
@@ -140,7 +134,8 @@ def sink_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _open_batch(spark: SparkSession, data_dir: str, kinds: tuple[LogKind, ...]) -> Batch:
     settings = LoadSettings.below(new_folder(spark, "load"))
-    restore_tree(read_table(spark, data_dir, "landing_lines"), settings.source)
+    # The load would not open any other file, so none is laid out.
+    restore_tree(log_lines(read_table(spark, data_dir, "landing_lines"), kinds), settings.source)
     load = Load(spark, settings)
     return load.begin(load.waiting_logs(kinds))
 

@@ -12,13 +12,13 @@ from doselake.plans.settings import LoadSettings
 from doselake.sinks.delimited import read_history
 from doselake.sinks.reports import read_reports
 from doselake.sources.tables import SCHEMAS
-from doselake.sources.tree import scan_tree, with_line_numbers
+from doselake.sources.tree import open_tree, with_line_numbers
 
 
 def take_snapshot(spark: SparkSession, settings: LoadSettings, data_dir: str) -> None:
     """Write what waits, what is loaded and what was reported as new tables in ``data_dir``.
 
-    Hidden files are listed, but their lines are not read.
+    Hidden and damaged files are listed, but have no lines.
     """
 
     def history(kind: LogKind) -> DataFrame:
@@ -29,7 +29,7 @@ def take_snapshot(spark: SparkSession, settings: LoadSettings, data_dir: str) ->
     no_reports = spark.createDataFrame([], SCHEMAS["report_history"])
     files = list_files(spark, settings.source)
     tables = {
-        "landing_lines": with_line_numbers(scan_tree(spark, settings.source)),
+        "landing_lines": with_line_numbers(open_tree(spark, settings.source).lines.dropna()),
         "landing_files": files.select("file_path", F.col("modified_at").alias("arrived_at")),
         "malfunction_history": history(MALFUNCTION),
         "config_history": history(CONFIG),

@@ -1,15 +1,43 @@
-WITH table_columns AS (
-    SELECT 'malfunction' AS kind, list(column_name) AS names FROM (DESCRIBE malfunction_history)
-    UNION ALL SELECT 'config', list(column_name) FROM (DESCRIBE config_history)
-    UNION ALL SELECT 'production', list(column_name) FROM (DESCRIBE seam_history)
-), bound AS (
-    SELECT kind, unnest(names[:len(cells)]) AS column_name, unnest(cells) AS cell
-    FROM yielded_rows JOIN table_columns USING (kind)
-)
 SELECT
-    kind, column_name,
-    count(*) AS n_rows,
-    count(*) FILTER (cell = '') AS n_blank,
-    max(length(cell))::INTEGER AS max_length
-FROM bound
-GROUP BY ALL
+    file_path, line_no, position, kind,
+    cells[1] AS prod_doser_line_number,
+    cells[2] AS prod_doser_malf_mesg_num,
+    cells[3] AS prod_doser_malf_dt,
+    cells[4] AS prod_doser_number,
+    cells[5] AS prod_doser_malf_mesg_typ,
+    cells[6] AS prod_doser_malf_mesg_txt,
+    cells[7] AS prod_doser_malf_usr
+FROM yielded_rows WHERE kind = 'malfunction'
+UNION ALL BY NAME
+SELECT
+    file_path, line_no, position, kind,
+    cells[1] AS prod_doser_line_number,
+    cells[2] AS prod_doser_mesg_num,
+    cells[3] AS prod_doser_config_dt,
+    cells[4] AS prod_doser_number,
+    cells[5] AS prod_doser_part,
+    cells[6] AS prod_doser_paramt_type,
+    cells[7] AS prod_doser_org_val,
+    cells[8] AS prod_doser_mod_val,
+    cells[9] AS prod_doser_user,
+    cells[10] AS prod_doser_commt
+FROM yielded_rows WHERE kind = 'config'
+UNION ALL BY NAME
+SELECT
+    file_path, line_no, position, kind,
+    cells[1] AS prod_line_number,
+    cells[2] AS prod_doser_id,
+    cells[3] AS prod_seam_progm_num,
+    cells[4] AS prod_seam_progm_sp_vol,
+    cells[5] AS prod_seam_progm_act_vol,
+    cells[6] AS prod_seam_progm_stat,
+    cells[7] AS prod_seam_dt,
+    cells[8] AS prod_seam_num,
+    cells[9] AS prod_seam_stat,
+    cells[10] AS prod_seam_sp_vol,
+    cells[11] AS prod_seam_act_vol,
+    cells[12] AS prod_seam_presu_max_sp,
+    cells[13] AS prod_seam_presu_max_act,
+    cells[14] AS prod_seam_presu_min_sp,
+    cells[15] AS prod_seam_presu_min_act
+FROM yielded_rows WHERE kind = 'production'

@@ -1,6 +1,2 @@
-SELECT
-    file_path, line_no,
-    len(cells)::INTEGER AS n_cells,
-    len(list_filter(cells, lambda c: c = ''))::INTEGER AS n_blank,
-    string_split(line_text, ';')[-1] AS tail
+SELECT file_path, line_no, unnest(range(len(cells)))::INTEGER AS position, unnest(cells) AS cell
 FROM data_lines

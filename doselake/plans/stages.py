@@ -15,7 +15,7 @@ from doselake.operators import blocks
 from doselake.operators.logs import LogSet, log_lines
 from doselake.operators.quality import slot_tally
 from doselake.sources.tables import read_landing_lines, read_table
-from doselake.sources.tree import restore_tree, scan_tree, with_line_numbers
+from doselake.sources.tree import open_tree, restore_tree, with_line_numbers
 from doselake.workspace import new_folder
 
 
@@ -23,7 +23,7 @@ def scan_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the tree out, and read back the numbered lines of the files two folders deep."""
     root = new_folder(spark, "source")
     restore_tree(read_table(spark, data_dir, "landing_lines"), root)
-    return with_line_numbers(scan_tree(spark, root).where(paths.is_in_line_folder()))
+    return with_line_numbers(open_tree(spark, root, paths.is_in_line_folder()).lines)
 
 
 def route_log_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +88,9 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per data line: how many cells it has, how many are blank, and the tail that is no cell."""
-    return _numbered(
-        _logs(spark, data_dir, KINDS).data_lines(),
-        F.size("cells").alias("n_cells"),
-        (F.size("cells") - F.size(F.array_remove("cells", ""))).alias("n_blank"),
-        layout.tail_of("line_text").alias("tail"),
-    )
+    """One row per cell of every data line, blank or not, with its position from 0."""
+    lines = _logs(spark, data_dir, KINDS).data_lines()
+    return _numbered(lines, F.posexplode("cells").alias("position", "cell"))
 
 
 def unpivot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,22 +144,17 @@ def tag_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bind_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table column, how the waiting records fill it: a shifted cell shows at a glance."""
+    """Every record of the sound logs under its table's column names, with its origin.
+
+    The columns of the other tables are null.
+    """
     logs = _logs(spark, data_dir, KINDS).sound()
 
-    def cells(kind: LogKind) -> DataFrame:
-        rows = logs.rows(kind, keep=["kind"])
-        return rows.unpivot("kind", list(kind.columns), "column_name", "cell")
+    def bound(kind: LogKind) -> DataFrame:
+        rows = logs.rows(kind, keep=["file_path", "place", "position", "kind"])
+        return _numbered(rows, "position", "kind", *kind.columns)
 
-    return (
-        reduce(DataFrame.unionByName, map(cells, KINDS))
-        .groupBy("kind", "column_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("cell") == "").alias("n_blank"),
-            F.max(F.length("cell")).alias("max_length"),
-        )
-    )
+    return reduce(lambda one, other: one.unionByName(other, True), map(bound, KINDS))
 
 
 def _headers(spark: SparkSession, data_dir: str, kinds: tuple[LogKind, ...]) -> DataFrame:

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake import folders
-from doselake.files import list_files, move_files
+from doselake.files import LATER_VERSIONS, list_files, move_files
 from doselake.functions import paths
 from doselake.workspace import materialize_with
 
 
+def archive_path(delivery: Column) -> Column:
+    """Where the archive keeps that delivery of ``file_path``, counted from 1."""
+    later = F.when(delivery > 1, F.format_string(LATER_VERSIONS, delivery))
+    return F.concat_ws("/", later, "file_path")
+
+
 def archive_date_folders(handled: DataFrame, source: str, archive: str) -> None:
     """Move the date folders to the archive, except logs whose ``file_path`` is not in ``handled``.
 
@@ -17,6 +23,7 @@ def archive_date_folders(handled: DataFrame, source: str, archive: str) -> None:
     one, in parallel, and its emptied folders stay behind.
     """
     spark = handled.sparkSession
+    folders.create(spark, archive)
     date_dirs = folders.subfolders(spark, source)
 
     def with_waits(root: str, names: list[str]) -> DataFrame:

@@ -4,23 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselake import folders
-from doselake.files import write_text_files
+from doselake.files import list_files, write_text_files
 from doselake.formats import PRODUCTION, LogKind
-from doselake.sources.tree import scan_tree, with_line_numbers
+from doselake.functions import paths
+from doselake.sources.tree import scan_plain, with_line_numbers, with_place
 
 LINES_PER_PART = 1_000_000
 
-# File systems allow 255 bytes per name, and the stamp needs some of them.
-MAX_NAME_BYTES = 240
-KEPT_CHARACTERS = 40
+# A report's name joins three names, and may be too long for one folder. It is then spread over
+# nested folders of so many characters, with a mark on both sides of each break.
+CHARACTERS_PER_FOLDER = 60
+BREAK = "+/+"
 
 
-def _storable_name(kind: LogKind) -> Column:
-    """The report's name. It joins three names, so it can be too long; a digest then ends it."""
-    start = F.substring("report_name", 1, KEPT_CHARACTERS)
-    shortened = F.concat_ws("_", start, F.sha1("report_name"), F.lit(kind.report_suffix))
-    too_long = F.octet_length("report_name") > MAX_NAME_BYTES
-    return F.when(too_long, shortened).otherwise(F.col("report_name"))
+def _folder_for(name: Column) -> Column:
+    broken = F.regexp_replace(name, f"(?s).{{{CHARACTERS_PER_FOLDER}}}(?=.)", f"$0{BREAK}")
+    return F.when(F.octet_length(name) > paths.MAX_NAME_BYTES, broken).otherwise(name)
+
+
+def _name_in(part_path: str) -> Column:
+    """The name of the report that a part file belongs to; null for a file in no folder."""
+    mended = F.replace(part_path, F.lit(BREAK), F.lit(""))
+    return F.try_element_at(F.split(mended, "/"), F.lit(-2))
 
 
 def write_reports(
@@ -38,8 +43,9 @@ def write_reports(
     n_parts = F.ceil(F.col("n_report_lines") / lines_per_part)
     part = F.pmod(F.when(F.col("is_total"), -1).otherwise(F.xxhash64("message")), n_parts)
     ending = "" if kind == PRODUCTION else "\n\n"
+    own_folder = _folder_for(F.concat("report_name", F.lit(str(stamp))))
     parts = report_lines.select(
-        F.format_string(f"%s{stamp}/part-%05d", _storable_name(kind), part).alias("file_path"),
+        F.format_string("%s/part-%05d", own_folder, part).alias("file_path"),
         "is_total",
         F.concat("message", F.lit(ending)).alias("line_text"),
     )
@@ -49,11 +55,16 @@ def write_reports(
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports anywhere below ``folder``: ``report_name``, ``line_no`` and ``line_text``."""
-    names = F.split("file_path", "/")
-    parts = scan_tree(spark, folder).select(
-        F.try_element_at(names, F.lit(-2)).alias("file_path"),
+    parts = scan_plain(spark, folder).select(
+        _name_in("file_path").alias("file_path"),
         F.struct(F.col("file_path").alias("part"), "split").alias("split"),
         "line_text",
     )
-    numbered = with_line_numbers(parts.dropna(subset=["file_path"]))
+    numbered = with_line_numbers(with_place(parts.dropna(subset=["file_path"])))
     return numbered.withColumnRenamed("file_path", "report_name")
+
+
+def list_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``report_name``, with its stamp, of each complete part anywhere below ``folder``."""
+    parts = list_files(spark, folder).where(paths.file_name().startswith("part-"))
+    return parts.select(_name_in("file_path").alias("report_name"))

@@ -25,6 +25,12 @@ SCHEMAS = {
     "seam_history": f"{text_schema(PRODUCTION.columns)}, loaded_at timestamp",
     "report_history": "report_name string, line_no bigint, line_text string",
 }
+# Messages that people keyed in, and the changes and seams of lines on trial, are kept apart.
+SCHEMAS |= {
+    "manual_malfunctions": SCHEMAS["malfunction_history"],
+    "trial_changes": SCHEMAS["config_history"],
+    "trial_seams": SCHEMAS["seam_history"],
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

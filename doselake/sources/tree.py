@@ -1,14 +1,24 @@
 """Reading a tree of text files as one DataFrame of lines, and laying such a tree out again."""
 
+import uuid
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doselake import folders, session
-from doselake.files import write_text_files
+from doselake.files import list_files, write_text_files
+from doselake.functions import paths
 from doselake.operators.joins import Lookup
-from doselake.workspace import materialize
+from doselake.sources.contents import (
+    BYTE_ORDER_MARK,
+    UNPACKED_SCHEMA,
+    first_lines,
+    has_special_ending,
+    unpack,
+)
+from doselake.workspace import materialize, materialize_with, store
 
 # A file stream passes over files much older than the newest it has seen, unless told otherwise.
 ANY_FILE_AGE = "36500d"
@@ -34,24 +44,97 @@ def _named_lines(text: DataFrame, root: str) -> DataFrame:
         _path_below(text.sparkSession, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
-    )
+    ).where(~has_special_ending())
 
 
-def scan_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files now below ``root``: ``file_path``, ``split`` and ``line_text``.
+def scan_plain(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that Spark's own reader finds: ``file_path``, ``split`` and ``line_text``.
 
     Large files are read in parallel splits. Filters on ``file_path`` prune files before they
-    are opened. Hidden files are left out.
+    are opened. Hidden files, and those with a special ending, are left out.
     """
     with coarse_listing(spark):
         text = spark.read.text(folders.literal(root), recursiveFileLookup=True)
     return _named_lines(text, root)
 
 
-def stream_tree(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
-    """The same lines as ``scan_tree``, as a stream in which each batch holds whole files."""
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _named_lines(reader.text(folders.literal(root), recursiveFileLookup=True), root)
+@dataclass(frozen=True)
+class Tree:
+    """The text files below a folder, whatever their names and whether or not they are compressed.
+
+    Attributes:
+        files: ``file_path``, ``n_bytes`` and ``header``, which is null for a damaged file.
+        lines: ``file_path``, ``place`` and ``line_text``. A damaged file has one null line. Files
+            that arrived while the tree was opened may have lines without being in ``files``.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+
+def _visible(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    return list_files(spark, root).where(wanted & ~paths.is_hidden() & (F.col("n_bytes") > 0))
+
+
+def _unpacked_lines(unpacked: DataFrame) -> DataFrame:
+    lines = unpacked.select("file_path", "split", F.explode("lines").alias("line_text"))
+    return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _names_of(packed: DataFrame) -> Lookup:
+    return Lookup.of(packed.groupBy("file_path").count(), ["file_path"], "count")
+
+
+def open_tree(spark: SparkSession, root: str, wanted: Column | bool = True) -> Tree:
+    """The files now below ``root`` whose ``file_path`` is ``wanted``, less hidden and empty ones.
+
+    Packed files are unpacked once into the shared folder, where they can be read in splits.
+    """
+    seen = first_lines(_visible(spark, root, F.lit(wanted)), root)
+    seen, totals = materialize_with(seen, n_packed=F.count_if("is_packed"))
+    lines = with_place(scan_plain(spark, root).where(F.lit(wanted)))
+    if totals["n_packed"]:
+        packed = seen.where("is_packed")
+        unpacked = with_place(_unpacked_lines(store(unpack(packed, root))))
+        lines = _names_of(packed).attach(lines, "left_anti").unionByName(unpacked)
+    return Tree(seen.drop("is_packed"), lines)
+
+
+class TreeStream:
+    """The ``wanted`` files below ``root`` as a stream of ``lines``; each batch holds whole files.
+
+    Packed files that are new are unpacked into ``folder`` at once, and streamed from there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, wanted: Column, folder: str, bytes_per_batch: int
+    ):
+        def inbox(reader) -> DataFrame:
+            below = reader.schema(UNPACKED_SCHEMA).option("recursiveFileLookup", True)
+            return below.parquet(folders.literal(folder))
+
+        folders.create(spark, folder)
+        unseen = _visible(spark, root, wanted).join(inbox(spark.read), "file_path", "left_anti")
+        new = first_lines(unseen, root).where("is_packed")
+        new, totals = materialize_with(new, n_packed=F.count("*"))
+        if totals["n_packed"]:
+            folders.publish(spark, f"{folder}/{uuid.uuid4().hex}", unpack(new, root).write.parquet)
+        self.packed = _names_of(inbox(spark.read)) if folders.subfolders(spark, folder) else None
+
+        reader = spark.readStream.options(
+            maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
+        )
+        plain = _named_lines(reader.text(folders.literal(root)), root).where(wanted)
+        unpacked = _unpacked_lines(inbox(spark.readStream)).withColumn("unpacked", F.lit(True))
+        self.lines = plain.withColumn("unpacked", F.lit(False)).unionByName(unpacked)
+
+    def numbered(self, batch: DataFrame) -> DataFrame:
+        """The lines of one batch as ``with_line_numbers`` gives them."""
+        lines = materialize(with_place(batch))
+        if self.packed:
+            plain = self.packed.attach(lines.where("NOT unpacked"), "left_anti")
+            lines = plain.unionByName(lines.where("unpacked"))
+        return _numbered(lines)
 
 
 def with_place(scanned: DataFrame) -> DataFrame:
@@ -64,12 +147,16 @@ def with_place(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("place", F.struct("split", row)).drop("split")
 
 
-def with_line_numbers(scanned: DataFrame) -> DataFrame:
+def with_line_numbers(placed: DataFrame) -> DataFrame:
     """Number the lines of each file from 1: ``file_path``, ``line_no`` and ``line_text``.
 
     Only one count per split is shuffled, so a huge file is still numbered in parallel.
     """
-    lines = materialize(with_place(scanned).select("file_path", "place.*", "line_text"))
+    return _numbered(materialize(placed))
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    lines = placed.select("file_path", "place.*", "line_text")
     in_file_order = Window.partitionBy("file_path").orderBy("split")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     splits = (
@@ -83,7 +170,12 @@ def with_line_numbers(scanned: DataFrame) -> DataFrame:
 
 
 def restore_tree(lines: DataFrame, root: str, files: DataFrame | None = None) -> None:
-    """Write a snapshot's numbered lines back as files. ``files`` adds those that have no line."""
+    """Write a snapshot's numbered lines as plain files. ``files`` adds those without a line."""
+    # Readers drop one mark at the start of a file, so a mark that is part of the text needs
+    # another.
+    is_marked = (F.col("line_no") == 1) & F.col("line_text").startswith(BYTE_ORDER_MARK)
+    guard = F.when(is_marked, BYTE_ORDER_MARK).otherwise("")
+    lines = lines.withColumn("line_text", F.concat(guard, "line_text"))
     if files is not None:
         lines = lines.unionByName(files.select("file_path"), allowMissingColumns=True)
     folders.create(lines.sparkSession, root)

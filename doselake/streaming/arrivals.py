@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doselake.formats import KINDS, PRODUCTION, LogKind
 from doselake.functions.cells import TOTAL
-from doselake.operators.logs import LogSet, log_lines
+from doselake.operators.logs import LogSet, is_log_of
 from doselake.operators.records import DOSER, SEAMS
 from doselake.plans.journal import DONE
 from doselake.plans.load import Load
@@ -15,12 +15,12 @@ from doselake.plans.rehearsals import stored_rows
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.batches import KeyedTable
 from doselake.sources.tables import read_table, read_tables
-from doselake.sources.tree import stream_tree, with_place
+from doselake.sources.tree import TreeStream
 from doselake.sources.waves import replay_tree
 from doselake.streaming.runner import run_batches
 from doselake.workspace import materialize, new_folder
 
-# A batch is cached while it is worked on, so this much must fit on the executors' disks.
+# A batch is copied to the shared folder to be worked on, since inside one no file can be pruned.
 BYTES_PER_BATCH = 2**38
 
 TOTALS_SCHEMA = (
@@ -30,17 +30,20 @@ TOTALS_SCHEMA = (
 
 
 def _for_each_batch_of_logs(
-    lines: DataFrame, kinds: Sequence[LogKind], folder: str, handle: Callable[[LogSet, int], None]
+    spark: SparkSession,
+    source: str,
+    kinds: Sequence[LogKind],
+    folder: str,
+    bytes_per_batch: int,
+    handle: Callable[[LogSet, int], None],
 ) -> None:
+    stream = TreeStream(spark, source, is_log_of(kinds), f"{folder}/unpacked", bytes_per_batch)
+
     def read_logs(batch_lines: DataFrame, batch: int) -> None:
-        # Inside a batch Spark can no longer prune files, so every pass would open all of them.
-        cached = with_place(batch_lines).persist()
-        try:
-            handle(LogSet.read(cached, kinds), batch)
-        finally:
-            cached.unpersist()
+        lines = stream.numbered(batch_lines).withColumnRenamed("line_no", "place")
+        handle(LogSet.read(lines, kinds), batch)
 
-    run_batches(log_lines(lines, kinds), folder, read_logs)
+    run_batches(stream.lines, folder, read_logs)
 
 
 def load_arrivals(
@@ -58,9 +61,10 @@ def load_arrivals(
     # A file stream remembers every path for ever. Archived files need no remembering, so each
     # archiving starts a new checkpoint; that also lets a path be delivered a second time.
     since = max(load.journal.batches(DONE), default=0)
-    lines = stream_tree(spark, settings.source, bytes_per_batch)
-    folder = f"{settings.journal}/streams/{since}"
-    _for_each_batch_of_logs(lines, KINDS, folder, lambda logs, _: load.write(logs))
+    folder = f"{settings.journal}/arrivals/{since}"
+    _for_each_batch_of_logs(
+        spark, settings.source, KINDS, folder, bytes_per_batch, lambda logs, _: load.write(logs)
+    )
     return load.archive()
 
 
@@ -84,7 +88,7 @@ def total_production(
             amounts, batch, n_seams=F.sum, n_rejected=F.sum, actual_volume=F.sum, last_run_at=F.max
         )
 
-    _for_each_batch_of_logs(stream_tree(spark, source, bytes_per_batch), [PRODUCTION], folder, add)
+    _for_each_batch_of_logs(spark, source, [PRODUCTION], folder, bytes_per_batch, add)
     return totals.read()
 
 

@@ -7,13 +7,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from doselake.sources.tables import SCHEMAS
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    """The folder of the sample tables at one scale, such as ``sf0.01``. Without them, skips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,14 +1,19 @@
 """The load on real folders: what it writes, and that no stop loses or doubles anything."""
 
+import bz2
+import gzip
+import zlib
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from doselake import folders, session
+from doselake import files, folders, session
 from doselake.formats import KINDS, MALFUNCTION, PRODUCTION
 from doselake.plans.load import FaultyLogsError, Load, load_tree
+from doselake.plans.rehearsals import ingest_log_tree, sink_quality_report
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.archive import archive_date_folders
 from doselake.streaming.arrivals import load_arrivals
@@ -17,10 +22,14 @@ from tests.building import (
     MALFUNCTION_HEADER,
     PROGRAM_HEADER,
     SEAM_HEADER,
+    START,
     frame,
+    numbered_lines,
     read_tree,
+    write_tables,
     write_tree,
 )
+from tests.comparing import assert_rows
 
 HOME = "2016-09-01/Line0012"
 
@@ -213,7 +222,7 @@ def test_path_delivered_again_is_loaded_and_archived_beside_the_first(spark, tmp
         write_tree(settings.source, LATE_LOG)
         load_arrivals(spark, settings)
     assert table_rows(settings)["malfunction"] == [LATE_ROW] * 2
-    assert list(read_tree(settings.archive)) == [*LATE_LOG, f"{HOME}/BALogFile.late.txt.1"]
+    assert list(read_tree(settings.archive)) == [*LATE_LOG, f"delivery-2/{HOME}/BALogFile.late.txt"]
 
 
 def test_backlog_is_loaded_in_bounded_batches(spark, settings):
@@ -229,13 +238,72 @@ def test_strict_load_names_a_faulty_log_and_touches_nothing(spark, settings):
     assert read_tree(settings.source) == TREE
 
 
-def test_longest_file_name_still_gets_its_report(spark, tmp_path):
+def test_report_names_of_any_length_read_back_whole(spark, tmp_path):
+    endings = ["x" * 199, "x" * 200, "x" * 201, "x" * 238, "._" * 120, "😀" * 60]
+    tree = {f"{HOME}/MasterPrgLog1.{ending}": [PROGRAM_HEADER] for ending in endings}
+    listed = [(path, START) for path in tree]
+    data_dir = write_tables(tmp_path, landing_files=listed, landing_lines=numbered_lines(tree))
+    names = [f"{path.replace('/', '_')}_seamLog" for path in tree]
+    assert {241, 280} < {len(name.encode()) for name in names}
+    expected = [(f"{name}0", 1, "Number of Empty Programs:\t0") for name in names]
+    assert_rows(sink_quality_report(spark, data_dir), expected)
+    assert_rows(ingest_log_tree(spark, data_dir).select("has_report"), [(True,)] * len(tree))
+
+
+def in_hadoop_block(text: bytes, codec: str) -> bytes:
+    block = pa.compress(text, codec, asbytes=True)
+    return len(text).to_bytes(4) + len(block).to_bytes(4) + block
+
+
+@both_loads
+def test_logs_are_read_by_their_bytes_and_damaged_ones_are_named(spark, tmp_path, load):
+    # Made-up files, some deliberately damaged. Their header is not UTF-8 and comes again.
+    header = MALFUNCTION_HEADER.replace("Doser", "Düse").encode("latin-1")
+    lines = [header, *(b";%d;09:00;1;Info;Fine;op1;" % number for number in range(3000)), header]
+    text = b"\xef\xbb\xbf" + b"\r\n".join(lines)
+    plain_endings = ["txt", "_COPYING_", "gz", "gzip", "deflate", "lz4", "snappy", "ZSTD"]
+    sound = {f"plain.{ending}": text for ending in plain_endings} | {
+        "real.gz": gzip.compress(text[:999]) + gzip.compress(text[999:]),
+        "real.bz2": bz2.compress(text),
+        "real.deflate": zlib.compress(text),
+        "real.zst": pa.compress(text, "zstd", asbytes=True),
+        "real.lz4": in_hadoop_block(text, "lz4_raw"),
+        "real.snappy": in_hadoop_block(text, "snappy"),
+        "disguised.txt": gzip.compress(text),
+    }
+    compressed = {name: data for name, data in sound.items() if data != text}
+    damaged = {f"cut.{name}": data[: len(data) // 2] for name, data in compressed.items()}
+    damaged["stump.gz"] = gzip.compress(text)[:10]
     settings = LoadSettings.below(str(tmp_path))
-    write_tree(settings.source, {f"{HOME}/MasterPrgLog1.{'x' * 240}": [PROGRAM_HEADER]})
-    load_tree(spark, settings)
-    ((name, lines),) = reports(settings)
-    assert name.startswith("2016-09-01_Line0012_MasterPrgLog1.") and name.endswith("_seamLog")
-    assert lines == ["Number of Empty Programs:\t0"]
+    Path(settings.source, HOME).mkdir(parents=True)
+    for name, data in (sound | damaged).items():
+        Path(settings.source, HOME, f"BALogFile.{name}").write_bytes(data)
+
+    expected = [(name, [], 3000) for name in sound]
+    expected += [(name, ["unreadable"], 0) for name in damaged]
+    outcomes = load(spark, settings).select("file_path", "defects", "n_rows")
+    assert_rows(outcomes, [(f"{HOME}/BALogFile.{name}", *rest) for name, *rest in expected])
+    rows = Counter(table_rows(settings)["malfunction"])
+    assert rows == {f"0012;{number};09:00;1;Info;Fine;op1": len(sound) for number in range(3000)}
+    archived = {path.name: path.read_bytes() for path in Path(settings.archive, HOME).iterdir()}
+    assert archived == {f"BALogFile.{name}": data for name, data in (sound | damaged).items()}
+
+
+def test_load_through_a_mount_that_only_the_session_knows(spark, tmp_path):
+    real = LoadSettings.below(str(tmp_path))
+    write_tree(real.source, TREE)
+    with session.defaults(spark, {"fs.viewfs.mounttable.plant.link./logs": tmp_path.as_uri()}):
+        load_tree(spark, LoadSettings.below("viewfs://plant/logs"))
+    assert_loaded_once(real)
+
+
+def test_nothing_is_written_if_tasks_cannot_reach_the_reports(spark, settings, monkeypatch):
+    load = Load(spark, settings)
+    logs, connect = load.waiting_logs(), files.connect
+    monkeypatch.setattr(files, "connect", lambda folder: connect(f"{folder}/not mounted"))
+    with pytest.raises(Exception, match="Tasks cannot reach"):
+        load.write(logs)
+    assert [path.name for path in Path(settings.source).parent.iterdir()] == ["source"]
 
 
 def test_arrangements_that_would_lose_rows_are_refused(spark, settings):

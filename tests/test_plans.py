@@ -8,7 +8,8 @@ from doselake.analytics.quality import worst_seams_per_line
 from doselake.formats import PRODUCTION
 from doselake.operators.logs import LogSet
 from doselake.operators.quality import Inspection
-from doselake.sources.tree import scan_tree, with_place
+from doselake.plans.rehearsals import load_config_log
+from doselake.plans.stages import file_header
 from tests.building import MALFUNCTION_HEADER, PROGRAM_HEADER, SEAM_HEADER, write_tree
 from tests.comparing import sample_dir
 
@@ -28,7 +29,7 @@ def test_lines_become_rows_without_a_shuffle_python_or_other_files(spark, tmp_pa
     other = "d/Line0001/BALogFile.txt"
     tree = {"d/Line0001/MasterPrgLog1.txt": LOG, other: [MALFUNCTION_HEADER]}
     write_tree(tmp_path / "source", tree)
-    logs = LogSet.read(with_place(scan_tree(spark, str(tmp_path / "source"))))
+    logs = LogSet.open(spark, str(tmp_path / "source"))
     rows = Inspection.of(logs).sound_logs().rows(PRODUCTION)
     plan = plan_of(rows)
     assert "BroadcastHashJoin" in plan
@@ -43,12 +44,23 @@ def test_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
         root = tmp_path / str(n_files)
         write_tree(root, {f"d/Line0001/MasterPrgLog{n}.txt": LOG for n in range(n_files)})
         spark.sparkContext.setJobGroup(str(root), "inspection")
-        Inspection.of(LogSet.read(with_place(scan_tree(spark, str(root)))))
+        Inspection.of(LogSet.open(spark, str(root)))
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(root)))
 
     assert jobs_for(200) <= jobs_for(2) + 1
 
 
+def test_headers_come_from_a_pushed_filter_without_sort_or_shuffle(spark, plan_of):
+    plan = plan_of(file_header(spark, sample_dir("sf0.001")))
+    assert "EqualTo(line_no,1)" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_a_load_of_one_flat_kind_takes_few_jobs(spark):
+    spark.sparkContext.setJobGroup("config load", "config load")
+    load_config_log(spark, sample_dir("sf0.001")).collect()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("config load")) <= 19
+
+
 def test_reports_read_only_their_columns_and_parse_each_cell_once(spark, plan_of):
     plan = plan_of(daily_program_yield(spark, sample_dir("sf0.001")))
     assert "prod_seam_presu" not in plan and "loaded_at" not in plan
