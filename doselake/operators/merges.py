@@ -40,7 +40,9 @@ def upsert(
     )
     return (
         stored.unionByName(arriving, allowMissingColumns=True)
-        .groupBy(*key)
+        # Spark sorts to take the maxima. A leading hash settles nearly every comparison at once,
+        # where keys that all start with the same line and doser would be compared cell by cell.
+        .groupBy(F.xxhash64(*key), *key)
         .agg(F.max(old)["cells"].alias("old"), F.max(new)["cells"].alias("new"))
         .select(*key, F.coalesce(new, old).alias("winner"), action.alias("action"))
         .select(*(name if name in key else f"winner.{name}" for name in columns), "action")

@@ -5,13 +5,13 @@ the shared workspace.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, LogKind
+from doselake.formats import CONFIG, KINDS, MALFUNCTION, PRODUCTION, LogKind
 from doselake.functions.cells import packed
 from doselake.functions.times import date_of
 from doselake.operators.fingerprints import fingerprints
@@ -19,7 +19,9 @@ from doselake.operators.joins import Lookup, with_group_totals
 from doselake.operators.logs import LogSet
 from doselake.operators.merges import insert_missing, upsert
 from doselake.operators.records import PRESSURES, SEAMS, VOLUMES
-from doselake.sinks.delimited import append_delimited, read_delimited
+from doselake.session import side_by_side
+from doselake.sinks.delimited import append_delimited, append_each, read_delimited
+from doselake.sinks.named import TABLE_NAMES, register_delimited
 from doselake.sinks.versioned import replace_table
 from doselake.sources.tables import read_landing_lines, read_table, read_tables
 from doselake.sources.waves import wave_of
@@ -66,7 +68,6 @@ def upsert_logs(
     source = materialize(blanks_as_nulls(logs.rows(kind, keep=arrival), kind))
     incomplete = reduce(or_, map(F.isnull, key))
     both = history.unionByName(source, allowMissingColumns=True)
-    replace_table(both.where(incomplete), f"{out_dir}/incomplete_keys")
     merged = upsert(
         history.where(~incomplete),
         source.where(~incomplete),
@@ -74,7 +75,12 @@ def upsert_logs(
         target_order=["loaded_at"],
         source_order=arrival,
     )
-    return replace_table(merged, f"{out_dir}/merged")
+    stored, _ = side_by_side(
+        history.sparkSession,
+        partial(replace_table, merged, f"{out_dir}/merged"),
+        partial(replace_table, both.where(incomplete), f"{out_dir}/incomplete_keys"),
+    )
+    return stored
 
 
 def rerun_loads(history: DataFrame, kind: LogKind) -> DataFrame:
@@ -154,12 +160,14 @@ def remove_rerun_loads(spark: SparkSession, data_dir: str, out_dir: str | None =
 def typed_seam_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the seam history into a ``typed`` table without repeats, partitioned by date.
 
-    The raw text of the records with cells that could not be read is stored as ``unreadable``.
+    The table is written once, with the mostly null ``raw`` text of records that have cells which
+    could not be read. Those are then picked from it and stored as ``unreadable``.
     """
     out_dir = out_dir or new_folder(spark, "seams")
-    typed = materialize(typed_seams(read_table(spark, data_dir, "seam_history")))
-    replace_table(typed.where(F.isnotnull("raw")).select("raw.*"), f"{out_dir}/unreadable")
-    return replace_table(typed.drop("raw"), f"{out_dir}/typed", partition_by=["run_date"])
+    rows = typed_seams(read_table(spark, data_dir, "seam_history"))
+    typed = replace_table(rows, f"{out_dir}/typed", partition_by=["run_date"])
+    replace_table(typed.where(F.col("n_unreadable") > 0).select("raw.*"), f"{out_dir}/unreadable")
+    return typed.drop("raw")
 
 
 def append_delimited_table(
@@ -172,3 +180,43 @@ def append_delimited_table(
     for number in range(appends):
         append_delimited(history.where(wave == number).select(*CONFIG.columns), out_dir, number)
     return read_delimited(spark, out_dir, CONFIG.columns)
+
+
+def publish_catalog_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the histories by load date, name them in the catalog, and profile them by name.
+
+    Each table's last date is added after it was named, as a later load would be.
+    """
+    out_dir = out_dir or new_folder(spark, "published")
+
+    def publish(kind: LogKind, history: str) -> DataFrame:
+        name = TABLE_NAMES[kind]
+        rows = read_table(spark, data_dir, history).select(
+            *kind.columns, date_of("loaded_at").alias("load_date")
+        )
+        is_last = F.col("load_date") == F.lit(rows.agg(F.max("load_date")).first()[0])
+        for load in (rows.where(~is_last), rows.where(is_last)):
+            append_each(load, f"{out_dir}/{name}", "load_date")
+            register_delimited(spark, name, f"{out_dir}/{name}", kind.columns, "load_date date")
+        cells = spark.table(name).unpivot("load_date", list(kind.columns), "column_name", "cell")
+        return cells.withColumn("table_name", F.lit(name))
+
+    histories = ("malfunction_history", "config_history", "seam_history")
+    tables = side_by_side(spark, *(partial(publish, *pair) for pair in zip(KINDS, histories)))
+    column = ["table_name", "load_date", "column_name"]
+    # Counting equal cells first leaves little for the sort that the extremes of texts need.
+    return (
+        reduce(DataFrame.union, tables)
+        .groupBy(*column, "cell")
+        .count()
+        .groupBy(*column)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.nvl2("cell", "count", F.lit(0))).alias("n_filled"),
+            F.sum(F.zeroifnull(F.length("cell")) * F.col("count")).alias("total_length"),
+            F.min("cell").alias("min_value"),
+            F.max("cell").alias("max_value"),
+        )
+    )

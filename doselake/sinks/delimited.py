@@ -23,6 +23,21 @@ def append_delimited(rows: DataFrame, table: str, batch: int) -> None:
     folders.publish(rows.sparkSession, f"{table}/{batch}", write)
 
 
+def append_each(rows: DataFrame, table: str, column: str) -> None:
+    """Append the rows of each value of ``column``, a date or number, as a subfolder of that name.
+
+    All are written in one pass. A value that has been appended before adds nothing.
+    """
+    spark = rows.sparkSession
+    staging = folders.staging_in(table)
+    arranged = rows.hint("rebalance", column)
+    arranged.write.partitionBy(column).csv(staging, sep=DELIMITER, emptyValue="")
+    for name in folders.subfolders(spark, staging):
+        target = f"{table}/{name.removeprefix(f'{column}=')}"
+        if not folders.exists(spark, target):
+            folders.move(spark, f"{staging}/{name}", target)
+
+
 def read_delimited(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """All appends as one table of text columns, bound by position. A blank cell is null."""
     roots = [folders.literal(table)] if folders.exists(spark, table) else []

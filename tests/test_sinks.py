@@ -11,9 +11,10 @@ from doselake.operators.logs import LogSet
 from doselake.operators.quality import Inspection
 from doselake.sinks import batches
 from doselake.sinks.delimited import append_delimited, read_delimited
+from doselake.sinks.named import register_delimited
 from doselake.sinks.reports import read_reports, write_reports
 from doselake.sinks.versioned import read_latest, replace_table
-from doselake.sources.tree import restore_tree, scan_tree, with_line_numbers
+from doselake.sources.tree import open_tree, restore_tree, with_line_numbers
 from tests.building import (
     PROGRAM_HEADER,
     SEAM_HEADER,
@@ -43,6 +44,23 @@ def test_appends_add_up_and_a_replay_adds_nothing(spark, tmp_path):
     assert_rows(read_delimited(spark, table, ["a", "b"]), [("01", None), ("02", None)])
 
 
+def test_named_table_shows_later_appends_and_leaves_its_files(spark, tmp_path):
+    table = str(tmp_path / "the plant's 100%")
+    for batch in (1, 2, 2):
+        append_delimited(frame(spark, [(f'0{batch}"\\',)], "a string"), table, batch)
+        register_delimited(spark, "appends", table, ["a"], "batch bigint")
+    assert_rows(spark.sql("SELECT * FROM appends"), [('01"\\', 1), ('02"\\', 2)])
+    assert register_delimited(spark, "appends", f"{table}2", ["a"], "batch bigint").isEmpty()
+    spark.sql("DROP TABLE appends")
+    assert read_delimited(spark, table, ["a"]).count() == 2
+
+
+def test_a_table_of_someone_else_is_never_replaced(spark, tmp_path):
+    spark.range(1).write.saveAsTable("theirs", path=str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="another table"):
+        register_delimited(spark, "theirs", str(tmp_path / "ours"), ["a"], "batch bigint")
+
+
 def test_tree_reads_back_with_its_line_numbers_across_splits(spark, tmp_path):
     tree = {
         "a b/[x]+%41/long.txt": [f"line {number}" * (number % 3) for number in range(200)],
@@ -51,7 +69,8 @@ def test_tree_reads_back_with_its_line_numbers_across_splits(spark, tmp_path):
     }
     restore_tree(frame(spark, numbered_lines(tree)[::-1], "landing_lines"), str(tmp_path))
     with session.defaults(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert_rows(with_line_numbers(scan_tree(spark, str(tmp_path))), numbered_lines(tree))
+        assert_rows(with_line_numbers(open_tree(spark, str(tmp_path)).lines), numbered_lines(tree))
+    assert (tmp_path / "packed.gz").read_text() == "one\ntwo\n"
 
 
 def test_long_report_is_spread_over_parts_and_ends_with_its_total(spark, tmp_path):
