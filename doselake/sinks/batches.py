@@ -3,15 +3,18 @@
 A folder that exists is not written again, so a batch that Spark replays takes effect once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doselake import folders
+from doselake.functions.times import date_of
 from doselake.operators.ordered import Fold
+from doselake.workspace import materialize_with
 
 # Every so many batches a keyed table is written in full, and reads start from there.
 FULL_EVERY = 16
@@ -24,6 +27,7 @@ class AppendedTable:
     spark: SparkSession
     folder: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch."""
@@ -34,7 +38,9 @@ class AppendedTable:
             # A replayed batch must still be read, or the stream's state would not advance.
             typed.write.format("noop").mode("append").save()
         else:
-            folders.publish(self.spark, target, typed.write.parquet)
+            arranged = typed.hint("rebalance", *self.partition_by) if self.partition_by else typed
+            writer = arranged.write.partitionBy(*self.partition_by)
+            folders.publish(self.spark, target, writer.parquet)
 
     def batches(self) -> list[int]:
         """The ascending numbers of the batches that have been written."""
@@ -95,3 +101,38 @@ class KeyedTable:
     def accumulate(self, rows: DataFrame, batch: int, **folds: Fold) -> None:
         """Fold ``rows`` into the stored ones and store the result."""
         self.upsert(self.folded_in(rows, batch, **folds), batch)
+
+
+class DailyTable:
+    """A table in one folder per date of its ``time`` column. A batch replaces whole dates.
+
+    So a batch reads and writes the dates that it touches, however long the stream has run. It is
+    first written as one, and then moved date by date; a replay finishes what is left of that.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str):
+        self.spark, self.folder, self.schema, self.time = spark, folder, schema, time
+        self.staged = AppendedTable(spark, f"{folder}/_staged", f"{schema}, day date", ["day"])
+
+    def with_dates(self, rows: DataFrame) -> tuple[DataFrame, list[date]]:
+        """The rows, materialized, and their dates, which the calendar bounds."""
+        rows, found = materialize_with(rows, dates=F.collect_set(date_of(self.time)))
+        return rows, found["dates"]
+
+    def read(self, dates: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of these dates, by default all: as they are, or were before the given batch."""
+        names = folders.subfolders(self.spark, self.folder) if dates is None else dates
+        parts = []
+        for day in (f"{self.folder}/{name}" for name in map(str, names) if name[0] != "_"):
+            batches = folders.numbered(self.spark, day)
+            if earlier := [batch for batch in batches if before is None or batch < before]:
+                parts.append(folders.literal(f"{day}/{earlier[-1]}"))
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
+    def replace_dates(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the content of the dates that they fall on."""
+        self.staged.append(rows.withColumn("day", date_of(self.time)), batch)
+        written = f"{self.staged.folder}/batch={batch}"
+        for name in folders.subfolders(self.spark, written):
+            target = f"{self.folder}/{name.removeprefix('day=')}/{batch}"
+            folders.move(self.spark, f"{written}/{name}", target)

@@ -4,6 +4,8 @@ Each job takes streams of table rows and a folder for its checkpoint and tables.
 has arrived and returns its stored result. No row is ever dropped for being late.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from doselake.operators.joins import Lookup
 from doselake.operators.ordered import Scan, time_bucket, with_running
 from doselake.operators.records import CHANGES, DOSER, FAULT, MESSAGES, SETTING, WARNING
 from doselake.operators.timelines import with_trailing_totals
-from doselake.sinks.batches import AppendedTable, KeyedTable
+from doselake.sinks.batches import AppendedTable, DailyTable, KeyedTable
 from doselake.sources.tables import SCHEMAS, text_schema
 from doselake.streaming.runner import backfill, first_arrivals, run_batches, run_updates
 from doselake.workspace import materialize
@@ -89,21 +91,23 @@ def flag_faults(messages: DataFrame, changes: DataFrame, folder: str) -> DataFra
     """Keep the faults that came within an hour of a change on their doser, in any arrival order.
 
     A stream-stream join would emit every pair of fault and change. Instead, their distinct times
-    are stored, and each batch recounts the hours that its new times touch.
+    are stored by date, and each batch recounts the hours that its new times touch.
     """
     spark = messages.sparkSession
-    events = AppendedTable(spark, f"{folder}/events", EVENTS_SCHEMA)
+    events = DailyTable(spark, f"{folder}/events", EVENTS_SCHEMA, "at")
     flags = KeyedTable(spark, f"{folder}/flags", FLAGS_SCHEMA, [*DOSER, "fault_at"])
     typed = MESSAGES.rows(messages, need=["doser", "logged_at", "type"])
     faults = typed.where(F.col("type") == FAULT).select(*DOSER, "logged_at", F.lit(True))
     changed = CHANGES.rows(changes, need=["doser", "changed_at"]).select("*", F.lit(False))
     both = faults.union(changed).toDF(*DOSER, "at", "is_fault")
 
-    def recount(new: DataFrame, batch: int) -> None:
-        events.append(new, batch)
-        flags.upsert(_suspect_faults(events.read(), events.read_batches([batch])), batch)
+    def recount(arrived: DataFrame, batch: int) -> None:
+        new, dates = events.with_dates(arrived.distinct())
+        events.replace_dates(events.read(dates, before=batch).union(new).distinct(), batch)
+        nearby = {day + timedelta(days=step) for day in dates for step in (-1, 0, 1)}
+        flags.upsert(_suspect_faults(events.read(nearby), new), batch)
 
-    run_updates(first_arrivals(both, both.columns), folder, recount)
+    run_batches(both, folder, recount)
     return flags.read()
 
 

@@ -7,10 +7,11 @@ has arrived and returns its stored result. No row is ever dropped for being late
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doselake.functions.cells import packed
 from doselake.functions.times import HOUR
 from doselake.operators.records import DOSER, SEAMS
 from doselake.operators.timelines import join_pieces, session_pieces
-from doselake.sinks.batches import KeyedTable
+from doselake.sinks.batches import DailyTable, KeyedTable
 from doselake.streaming.runner import backfill, first_arrivals, run_updates
 
 ALERT_PERIOD = "6 hours"
@@ -34,26 +35,34 @@ def watch_rejects(seams: DataFrame, folder: str) -> DataFrame:
     """Keep the sliding periods in which too many of a doser's seams are rejected.
 
     Every period is stored with its counts and ``is_alert``, so later rows can raise an alert or
-    withdraw it. A repeated row counts once.
+    withdraw it. A repeated row counts once: the stream remembers a 128-bit digest of each judged
+    one.
     """
     period = [*DOSER, "period_start"]
-    periods = KeyedTable(seams.sparkSession, f"{folder}/periods", PERIODS_SCHEMA, period)
-    needed = ["doser", "run_time", "rejected"]
-    rows = SEAMS.narrowed(seams, needed)
+    periods = DailyTable(seams.sparkSession, f"{folder}/periods", PERIODS_SCHEMA, "period_start")
+    digested = seams.withColumn("digest", F.unhex(F.md5(packed(SEAMS.cells))))
+    judged = SEAMS.rows(digested, need=["doser", "run_time", "rejected"], keep=["digest"])
 
     def count(new: DataFrame, batch: int) -> None:
-        judged = SEAMS.rows(new, needed).select(
-            *DOSER,
-            F.window("run_time", ALERT_PERIOD, ALERT_STEP)["start"].alias("period_start"),
-            F.lit(1).alias("n_judged"),
-            F.col("rejected").cast("int").alias("n_rejected"),
+        start = F.window("run_time", ALERT_PERIOD, ALERT_STEP)["start"]
+        by_period = new.withColumn("period_start", start).groupBy(*period)
+        added, dates = periods.with_dates(
+            by_period.agg(
+                F.count("*").alias("n_judged"), F.count_if("rejected").alias("n_rejected")
+            )
+        )
+        counts = (
+            periods.read(dates, before=batch)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*period)
+            .agg(*(F.sum(name).alias(name) for name in ("n_judged", "n_rejected")))
         )
-        counts = periods.folded_in(judged, batch, n_judged=F.sum, n_rejected=F.sum)
         share = F.col("n_rejected") / F.col("n_judged")
         is_alert = (F.col("n_judged") >= ALERT_MIN_JUDGED) & (share > ALERT_SHARE)
-        periods.upsert(counts.withColumns({"reject_share": share, "is_alert": is_alert}), batch)
+        verdicts = counts.withColumns({"reject_share": share, "is_alert": is_alert})
+        periods.replace_dates(verdicts, batch)
 
-    run_updates(first_arrivals(rows, rows.columns), folder, count)
+    run_updates(first_arrivals(judged, judged.columns), folder, count)
     return periods.read().where("is_alert").drop("is_alert")
 
 

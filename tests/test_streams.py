@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doselake.sinks.batches import AppendedTable
+from doselake.sinks.batches import AppendedTable, DailyTable
 from doselake.sources.tables import SCHEMAS
 from doselake.streaming import arrivals, messages, seams
 from tests.building import (
@@ -142,3 +142,28 @@ def test_production_totals_count_each_sound_log_once(spark, tmp_path, run):
         write_tree(source, {f"{folder}/MasterPrgLog1.a": log, f"{folder}/MasterPrgLog1.b": cut})
         totals = run(arrivals.total_production, spark, source)
     assert_rows(totals, [("0001", "1", "7", 2, 2, Decimal(3), utc())])
+
+
+@pytest.mark.parametrize("stored", ["periods", "events"])
+def test_a_batch_opens_only_the_dates_near_its_rows(spark, tmp_path, monkeypatch, stored):
+    makers = {"seam_history": seam, "malfunction_history": message, "config_history": change}
+    job, tables = seams.watch_rejects, list(makers)[:1]
+    if stored == "events":
+        job, tables = messages.flag_faults, list(makers)[1:]
+    inboxes = [Inbox(spark, tmp_path, table) for table in tables]
+
+    def deliver(*days: float) -> None:
+        rows = ([makers[box.table](time=cell_time(days=day)) for day in days] for box in inboxes)
+        job(*(box.after(*own) for box, own in zip(inboxes, rows)), str(tmp_path / "job"))
+
+    def recording(table, dates=None, **options):
+        rows = read(table, dates, **options)
+        if dates is not None:
+            opened.update(Path(file).parts[-3] for file in rows.inputFiles())
+        return rows
+
+    deliver(*(day + 0.5 for day in range(20)))
+    read, opened = DailyTable.read, set()
+    monkeypatch.setattr(DailyTable, "read", recording)
+    deliver(9.6)
+    assert {"2024-03-13"} <= opened <= {"2024-03-12", "2024-03-13", "2024-03-14"}
