@@ -1,28 +1,31 @@
 """Which sets overlap, given as rows (``member``, ``item``): a member holds items.
 
-Joining the members of each item with one another would be quadratic in an item that a third of
-them hold. Groups need only a star per item, and the partners through crowded items are counted
-for whole classes of members at once. All results are exact.
+Joining the members of each item with one another would be quadratic in an item that many of them
+hold. Groups need only a star per item. For the partners, members that hold much the same are given
+neighbouring numbers, so that the holders of an item are a few runs of numbers however many they
+are. A member's partners are then the union of its items' runs. All results are exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doselake.operators.fingerprints import fingerprints
 from doselake.operators.graphs import connected_components
 from doselake.operators.joins import Lookup, with_group_totals
-from doselake.workspace import materialize, materialize_with
+from doselake.operators.ordered import Scan, with_running
+from doselake.workspace import materialize
 
-CROWD = 32
+# Members are ordered by this many of their most widely held items. It affects only the work.
+SIGNATURE_ITEMS = 128
 
 
-def overlap_groups(holdings: DataFrame, crowd: int = CROWD) -> DataFrame:
+def overlap_groups(holdings: DataFrame) -> DataFrame:
     """For each member that shares an item: ``first_member``, ``n_members`` and ``n_partners``.
 
     The first two describe its group, all members connected through shared items. Partners are the
-    others that it shares an item with directly. ``crowd`` only decides how they are counted.
+    others that it shares an item with directly.
     """
-    shared, found = materialize_with(_shared_items(holdings), most=F.max("n_holders"))
+    shared = materialize(_shared_items(holdings))
     stars = shared.select(F.col("member").alias("node"), F.col("first_holder").alias("other"))
     groups = with_group_totals(
         materialize(connected_components(stars)).withColumnRenamed("node", "member"),
@@ -30,12 +33,17 @@ def overlap_groups(holdings: DataFrame, crowd: int = CROWD) -> DataFrame:
         first_member=F.min("member"),
         n_members=F.count("*"),
     )
-    pairs = _partner_pairs(shared.where(F.col("n_holders") <= crowd))
-    if (found["most"] or 0) > crowd:
-        counts = _with_crowds(pairs, shared.where(F.col("n_holders") > crowd))
-    else:
-        counts = pairs.select("member", F.lit(1).alias("n_partners"))
-    partners = counts.groupBy("member").agg(F.sum("n_partners").alias("n_partners"))
+    # A member has a row here for each number at which one of its runs starts or ends, no more.
+    along = Window.partitionBy("member").orderBy("number")
+    stretch = F.when(F.sum("step").over(along) > 0, F.lead("number").over(along) - F.col("number"))
+    partners = (
+        run_ends(shared)
+        .groupBy("member", "number")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("covered", stretch)
+        .groupBy("member")
+        .agg((F.sum("covered") - 1).alias("n_partners"))
+    )
     return groups.join(partners, "member").drop("component")
 
 
@@ -52,58 +60,31 @@ def _shared_items(holdings: DataFrame) -> DataFrame:
     return Lookup.of(items, ["item"], "n_holders").attach(distinct)
 
 
-def _partner_pairs(small: DataFrame) -> DataFrame:
-    """Partners through items with few holders, which bounds the pairs made from each holding."""
-    others = small.select("item", F.col("member").alias("other"))
-    pairs = small.join(others, "item").where(F.col("member") != F.col("other"))
-    return pairs.select("member", "other").distinct()
-
-
-def _with_crowds(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Rows (``member``, ``n_partners``) to be summed: crowds, and the pairs that they miss."""
-    profiles = materialize(
-        crowded.groupBy("member").agg(
-            F.sort_array(F.collect_list("item")).alias("items"),
-            F.max(F.struct("n_holders", "item")).alias("largest"),
-        )
-    )
-    own = profiles.select("member", "items")
-    missed = (
-        pairs.join(own, "member", "left")
-        .join(own.toDF("other", "other_items"), "other", "left")
-        .where(~F.coalesce(F.arrays_overlap("items", "other_items"), F.lit(False)))
-        .select("member", F.lit(1).alias("n_partners"))
-    )
-    classed = profiles.withColumn("class", F.sha2(F.to_json("items"), 256))
-    classes = classed.groupBy("class", "items", "largest").agg(F.count("*").alias("size"))
-    reach = Lookup.of(_class_partners(materialize(classes)), ["class"], "size")
-    return reach.attach(classed).select("member", "n_partners").unionByName(missed)
-
-
-def _class_partners(classes: DataFrame) -> DataFrame:
-    """``n_partners`` for each class of members that hold the same crowded items.
-
-    The holders of a class's largest item are counted without being listed. Only the classes that
-    its other items reach beyond those have to be found, once per combination of two items.
-    """
-    holds = classes.select(
-        "class", "size", F.col("largest.item").alias("anchor"), F.explode("items").alias("item")
-    )
-    further = holds.where(F.col("item") != F.col("anchor")).drop("size")
-    holders = holds.select("item", F.col("class").alias("other"), "size")
-    outside = (
-        further.select("anchor", "item")
-        .distinct()
-        .join(holders, "item")
-        .join(holders.withColumnRenamed("item", "anchor"), ["anchor", "other"], "left_anti")
+def run_ends(shared: DataFrame) -> DataFrame:
+    """Per holding, a ``step`` up at each ``number`` that starts a run of holders, and one down."""
+    numbered = _numbers(shared).attach(shared)
+    both_ends = F.create_map("number", F.lit(1), F.col("number") + 1, F.lit(-1))
+    ends = (
+        numbered.select("item", F.explode(both_ends).alias("number", "step"))
+        .groupBy("item", "number")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
     )
-    beyond = (
-        further.join(outside, ["anchor", "item"])
-        .select("class", "other", "size")
-        .distinct()
-        .groupBy("class")
-        .agg(F.sum("size").alias("n_beyond"))
+    return shared.join(materialize(ends), "item").select("member", "number", "step")
+
+
+def _numbers(shared: DataFrame) -> Lookup:
+    """Each member's ``number``, in the order of its items, the most widely held first."""
+    mark = F.xxhash64("item")
+    rank = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("n_holders"), mark))
+    signatures = (
+        shared.select("member", rank.alias("rank"), mark.alias("mark"))
+        .where(F.col("rank") <= SIGNATURE_ITEMS)
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "mark")))["mark"].alias("signature"))
+        .join(shared.groupBy("member").agg(F.count("*").alias("n_items")), "member")
     )
-    n_partners = F.col("largest.n_holders") - 1 + F.zeroifnull("n_beyond")
-    reached = classes.join(beyond, "class", "left")
-    return reached.select("class", "size", n_partners.alias("n_partners"))
+    order = ["signature", "n_items", "member"]
+    bucket = F.shiftright(F.get("signature", 0), 52)
+    numbered = with_running(signatures, [], order, bucket, number=Scan(F.sum, F.lit(1)))
+    return Lookup.of(numbered.drop("signature"), ["member"], "n_items")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doselake import session
+from doselake.operators import ordered, overlaps
 from doselake.operators.fingerprints import fingerprints
 from doselake.operators.graphs import connected_components, page_rank
 from doselake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
@@ -36,7 +37,9 @@ def timed_rows(seed: int, count: int) -> list[tuple]:
     return [(draw.choice(KEYS), s, at(s), draw.choice([None, -2, 1, 5, 9])) for s in seconds]
 
 
-def test_scans_carry_across_buckets_in_both_directions(spark):
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_scans_carry_across_buckets_in_both_directions(spark, monkeypatch, limit):
+    monkeypatch.setattr(ordered, "DEFAULT_BUCKET_LIMIT", limit)
     draw = random.Random(1)
     rows = [(draw.choice([*KEYS, None]), n, draw.choice([None, 1, 7])) for n in range(300)]
     scanned = with_running(
@@ -67,6 +70,35 @@ def test_overfull_bucket_of_identical_rows_is_spread_over_tasks(spark):
     assert max(Counter(task for _, task in found).values()) < 1500
 
 
+@pytest.fixture
+def split_sizes(monkeypatch) -> list[int]:
+    """The rows of each bucket that an ordered scan splits, under a limit of 10."""
+    split, sizes = ordered._split, []
+
+    def recording(rows, overfull, *others):
+        sizes.extend(size for (size,) in overfull.select("_n_rows").collect())
+        return split(rows, overfull, *others)
+
+    monkeypatch.setattr(ordered, "_split", recording)
+    monkeypatch.setattr(ordered, "DEFAULT_BUCKET_LIMIT", 10)
+    return sizes
+
+
+def test_only_the_overfull_bucket_is_split_however_small_its_share(spark, split_sizes):
+    rows = spark.range(200_000).selectExpr("if(id < 200, 0, id div 5) AS key", "id")
+    numbered = with_running(rows, ["key"], ["id"], F.lit(0), number=Scan(F.sum, F.lit(1)))
+    assert numbered.where("number = if(key = 0, id, id % 5) + 1").count() == 200_000
+    # The summaries of its 32 ranges are over this small limit in their turn.
+    assert split_sizes == [200, 32]
+
+
+def test_the_summaries_of_very_many_buckets_are_split_too(spark, split_sizes):
+    rows = spark.range(3000).selectExpr("'sparse' AS key", "id")
+    numbered = with_running(rows, ["key"], ["id"], F.col("id"), number=Scan(F.sum, F.lit(1)))
+    assert numbered.where("number = id + 1").count() == 3000
+    assert split_sizes == [3000]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_nearest_event_includes_the_same_instant_only_looking_back(spark, forward):
     rows, events = timed_rows(2, 200), timed_rows(3, 90)
@@ -175,8 +207,27 @@ def test_page_rank_equals_the_power_iteration(spark):
     assert_rows(found, zip(range(5), scores, map(int, weights.sum(axis=0))))
 
 
-@pytest.mark.parametrize("crowd", [3, 1000])
-def test_partners_are_exact_with_crowded_nested_and_rare_items(spark, crowd):
+def test_partners_in_rolling_dumps_cost_about_as_much_as_the_dumps(spark, monkeypatch):
+    run_ends, n_rows = overlaps.run_ends, []
+
+    def counting(shared):
+        n_rows.append(run_ends(shared).count())
+        return run_ends(shared)
+
+    monkeypatch.setattr(overlaps, "run_ends", counting)
+    # The names tell nothing of the order of the dumps.
+    names = [f"dump{number}" for number in random.Random(0).sample(range(600), 600)]
+    for window in (100, 200):
+        held = [(name, str(n + line)) for n, name in enumerate(names) for line in range(window)]
+        found = overlap_groups(frame(spark, held, "member string, item string"))
+        reach = [min(n, window - 1) + min(599 - n, window - 1) for n in range(600)]
+        assert_rows(found.select("member", "n_partners"), zip(names, reach))
+    assert n_rows[1] < 2.5 * n_rows[0] < 2.5 * 20 * 600 * 100
+
+
+@pytest.mark.parametrize("n_ordering", [1, 1000])
+def test_partners_are_exact_with_crowded_nested_and_rare_items(spark, monkeypatch, n_ordering):
+    monkeypatch.setattr(overlaps, "SIGNATURE_ITEMS", n_ordering)
     draw = random.Random(8)
     held = {f"m{n:02}": {f"rare{draw.randrange(70)}", f"own{n}"} for n in range(60)}
     for n, items in enumerate(held.values()):
@@ -190,4 +241,4 @@ def test_partners_are_exact_with_crowded_nested_and_rare_items(spark, crowd):
 
     rows = frame(spark, [(m, i) for m in held for i in held[m]] * 2, "member string, item string")
     expected = [(m, min(g := group_of({m})), len(g), len(p)) for m, p in partners.items() if p]
-    assert_rows(overlap_groups(rows, crowd), expected)
+    assert_rows(overlap_groups(rows), expected)
