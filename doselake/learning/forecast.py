@@ -1,5 +1,6 @@
 """How much material each line will use: its usual level times a factor for the weekday."""
 
+import sys
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,8 @@ from doselake.operators.records import SEAMS, VOLUMES
 from doselake.sources.tables import read_table
 from doselake.workspace import materialize
 
-LOOKBACK_DAYS = 56
+# A day counts half as much as one that is this much younger.
+HALF_LIFE_DAYS = 28
 
 
 def daily_use(seam_rows: DataFrame) -> DataFrame:
@@ -22,36 +24,44 @@ def daily_use(seam_rows: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key, the ``value`` with half of the ``weight`` on either side."""
+    group = Window.partitionBy(*keys)
+    weight = F.sum("weight")
+    placed = rows.withColumn("share", weight.over(group.orderBy(value)) / weight.over(group))
+    middle = F.min(F.when(F.col("share") >= 0.5, F.col(value)))
+    return placed.groupBy(*keys).agg(middle.alias(value))
+
+
 def forecast_use(use: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """Each line's ``forecast`` for the ``days`` from ``cutoff``, from its use before that date.
+    """Each line's ``forecast`` for the ``days`` from ``cutoff``, from all its use before that date.
 
-    Level and factors are medians, so that half-loaded days and reset clocks do not move them. The
-    plant's factor for the weekday counts as one more observation, and stands in where a line has
-    none. A line has one row per date here, so the calendar bounds its windows.
+    Level and factors are medians weighted by age, so that half-loaded days and reset clocks do not
+    move them. The plant's factor for the weekday counts as one more, fresh observation, and stands
+    in where a line has none. A line has one row per date here, so the calendar bounds its windows.
     """
-    of_line = Window.partitionBy("line_number")
-    recent = (
-        use.where(F.col("run_date") < cutoff)
-        .withColumn("age", F.datediff(F.max("run_date").over(of_line), "run_date"))
-        .where(F.col("age") < LOOKBACK_DAYS)
-        .withColumn("level", F.median("actual_volume").over(of_line))
-        .withColumn("factor", F.try_divide(F.col("actual_volume").cast("double"), "level"))
-        .withColumn("weekday", F.weekday("run_date"))
+    age = F.datediff(F.max("run_date").over(Window.partitionBy("line_number")), "run_date")
+    past = use.where(F.col("run_date") < cutoff).select(
+        "line_number",
+        F.weekday("run_date").alias("weekday"),
+        F.col("actual_volume").cast("double").alias("volume"),
+        F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(sys.float_info.min)).alias("weight"),
     )
-    seven_factors = recent.groupBy("weekday").agg(F.percentile_approx("factor", 0.5).alias("plant"))
-    own = recent.groupBy("line_number", "weekday").agg(F.collect_list("factor").alias("own"))
+    levels = _weighted_median(past, ["line_number"], "volume").withColumnRenamed("volume", "level")
+    factors = past.join(levels, "line_number").withColumn("factor", F.try_divide("volume", "level"))
+    own = materialize(factors.select("line_number", "weekday", "factor", "weight").dropna())
+    # Rounding bounds the rows of a weekday, however many lines there are.
+    pooled = own.groupBy("weekday", F.round("factor", 3).alias("factor"))
+    plant = _weighted_median(pooled.agg(F.sum("weight").alias("weight")), ["weekday"], "factor")
+
     dates = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))
-    observed = F.array_append(F.coalesce("own", F.array()), F.coalesce("plant", F.lit(1.0)))
-    lower, upper = (F.get("factors", F.shiftright(F.size("factors") - i, 1)) for i in (1, 0))
-    return (
-        recent.select("line_number", "level")
-        .distinct()
-        .withColumn("run_date", F.explode(dates))
-        .withColumn("weekday", F.weekday("run_date"))
-        .join(own, ["line_number", "weekday"], "left")
-        .join(F.broadcast(seven_factors), "weekday", "left")
-        .withColumn("factors", F.sort_array(observed))
-        .select("line_number", "run_date", (F.col("level") * (lower + upper) / 2).alias("forecast"))
+    wanted = levels.withColumn("run_date", F.explode(dates))
+    wanted = wanted.withColumn("weekday", F.weekday("run_date"))
+    day = ["line_number", "weekday"]
+    priors = wanted.select(*day).distinct().join(F.broadcast(plant), "weekday", "left")
+    observed = own.unionByName(priors.fillna({"factor": 1.0}).withColumn("weight", F.lit(1.0)))
+    return wanted.join(_weighted_median(observed, day, "factor"), day).select(
+        "line_number", "run_date", (F.col("level") * F.col("factor")).alias("forecast")
     )
 
 

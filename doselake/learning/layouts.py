@@ -165,16 +165,16 @@ def map_cells(logs: LogSet, model: DataFrame) -> DataFrame:
 
 
 def has_unknown_layout() -> Column:
-    """Whether a header gives no width that fits, no seam, or seams that belong to no program."""
-    n_owned = F.size(F.flatten("programs.seams"))
-    unlabelled = (n_owned == 0) | (n_owned < F.size("seam_positions"))
+    """Whether a header gives no width that fits, no seam, or has labels that no block takes."""
+    unlabelled = (F.size(F.flatten("programs.seams")) == 0) | (F.col("n_stray_labels") > 0)
     unfit = F.isnull("width") | blocks.has_wrong_width()
     return F.when(F.col("kind") == PRODUCTION.name, unlabelled).otherwise(unfit)
 
 
 def recovered_layouts(logs: LogSet) -> DataFrame:
-    """Learn from the sound logs, and map the cells of those with an unknown layout."""
-    return map_cells(logs.where(has_unknown_layout()), learn_fields(logs.sound()))
+    """Map the cells of the logs with an unknown layout, by what the other sound logs teach."""
+    understood = logs.where(~has_unknown_layout()).sound()
+    return map_cells(logs.where(has_unknown_layout()), learn_fields(understood))
 
 
 def recover_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

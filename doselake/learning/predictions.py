@@ -32,9 +32,8 @@ from doselake.operators.records import (
 from doselake.sources.tables import read_table, read_tables
 from doselake.workspace import materialize, new_folder
 
-# Margins are measured in steps of a quarter percent, up to 20 percent either way.
-MARGIN_STEPS = 400
-MARGIN_LIMIT = 80
+# The tree tries limits at this many quantiles of each margin, finely enough for rare rejects.
+MARGIN_BINS = 1024
 
 WEAR_LOOKBACK_DAYS = 14
 
@@ -51,8 +50,7 @@ def _margins() -> list[Column]:
 
     volume = beyond("actual_volume", "set_volume")
     over, under = beyond("peak_pressure", "upper_limit"), -beyond("lowest_pressure", "lower_limit")
-    steps = (F.ceil(margin * MARGIN_STEPS) for margin in (F.abs(volume), volume, over, under))
-    return [F.least(F.greatest(step, F.lit(-MARGIN_LIMIT)), F.lit(MARGIN_LIMIT)) for step in steps]
+    return [F.abs(volume), volume, over, under]
 
 
 def seam_examples(seam_rows: DataFrame) -> DataFrame:
@@ -63,15 +61,10 @@ def seam_examples(seam_rows: DataFrame) -> DataFrame:
 
 
 def train_seam_judge(examples: DataFrame) -> DecisionTreeClassificationModel:
-    """Learn the controllers' verdict. They judge by limits, which a small tree finds again.
-
-    Seams with equal margins are counted first, so the tree trains on a table of bounded size.
-    """
+    """Learn the controllers' verdict. They judge by limits, which a small tree finds again."""
     judged = examples.dropna(subset=["rejected"]).withColumnRenamed("rejected", "label")
     counted = judged.groupBy("inputs", "label").agg(F.count("*").alias("weight"))
-    tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=5, maxBins=2 * MARGIN_LIMIT + 1, seed=SEED
-    )
+    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=5, maxBins=MARGIN_BINS, seed=SEED)
     return fit_binary(tree, counted, len(_margins()))
 
 

@@ -13,7 +13,7 @@ from doselake.analytics.parameters import setting_versions
 from doselake.functions.cells import as_code, as_number
 from doselake.operators.joins import Lookup, with_group_totals
 from doselake.operators.ordered import Scan, time_bucket, with_running
-from doselake.operators.records import DOSER, SEAMS, SETTING
+from doselake.operators.records import CHANGES, DOSER, SEAMS, SETTING
 from doselake.sources.tables import read_tables
 from doselake.workspace import materialize
 
@@ -23,27 +23,17 @@ COUNTS = ("n_judged", "n_rejected")
 # A prior weighs as much as this many expected rejects.
 PRIOR_REJECTS = 5.0
 
-# A word, or an order of magnitude, that a parameter takes less often than this is a faulty entry.
-MIN_PLAUSIBLE_SHARE = 0.05
+# A value that held for fewer judged seams may be a faulty entry, or may have been lucky.
+MIN_JUDGED = 100
 
 # The lead, in standard deviations, from which a change is advised.
 ADVISABLE_LEAD = 2.0
 
 
-def _plausible_versions(change_rows: DataFrame) -> DataFrame:
-    """The periods of each setting with a plausible ``value``, in one spelling."""
-    number = F.col("number")
-    versions = materialize(
-        setting_versions(change_rows)
-        .withColumn("number", as_number("new_value").cast("double"))
-        .withColumn("value", F.coalesce(number.cast("string"), as_code("new_value")))
-        .withColumn("magnitude", F.when(number > 0, F.round(F.log10(number))))
-        .withColumn("sort", F.coalesce(F.concat(F.lit("e"), "magnitude"), "value"))
-        .dropna(subset=["value"])
-    )
-    counted = with_group_totals(versions, [*PARAMETER, "sort"], n_of_sort=F.count("*"))
-    counted = with_group_totals(counted, PARAMETER, n_of_parameter=F.count("*"))
-    return counted.where(F.col("n_of_sort") >= MIN_PLAUSIBLE_SHARE * F.col("n_of_parameter"))
+def _valued_versions(change_rows: DataFrame) -> DataFrame:
+    """The periods of each setting that have a ``value``, in one spelling."""
+    value = F.coalesce(as_number("new_value").cast("double").cast("string"), as_code("new_value"))
+    return setting_versions(change_rows).withColumn("value", value).dropna(subset=["value"])
 
 
 def value_outcomes(change_rows: DataFrame, seam_rows: DataFrame) -> DataFrame:
@@ -59,7 +49,7 @@ def value_outcomes(change_rows: DataFrame, seam_rows: DataFrame) -> DataFrame:
     totals = verdicts.groupBy(*DOSER).agg(*(F.sum(n).alias(f"all_{n}") for n in COUNTS))
     ends = F.explode(F.create_map(F.lit(-1), "valid_from", F.lit(1), "valid_to"))
     bounds = (
-        _plausible_versions(change_rows)
+        _valued_versions(change_rows)
         .select(*SETTING, "value", "is_current", ends.alias("sign", "at"))
         .dropna(subset=["at"])
     )
@@ -78,44 +68,50 @@ def value_outcomes(change_rows: DataFrame, seam_rows: DataFrame) -> DataFrame:
     still_open = F.col("is_current").cast("int")
     return (
         Lookup.of(totals, DOSER, "all_n_judged")
-        .attach(periods)
+        .attach(periods, "left")
         .select(
             *SETTING,
             "value",
             "is_current",
-            *((F.col(n) + still_open * F.col(f"all_{n}")).alias(n) for n in COUNTS),
+            *((F.col(n) + still_open * F.zeroifnull(f"all_{n}")).alias(n) for n in COUNTS),
             (F.col("all_n_rejected") / F.col("all_n_judged")).alias("doser_share"),
         )
     )
 
 
-def best_values(outcomes: DataFrame, min_judged: int = 50) -> DataFrame:
-    """Per setting: the value with the lowest expected reject share, among those tried enough.
+def best_values(outcomes: DataFrame, min_judged: int = MIN_JUDGED) -> DataFrame:
+    """Per setting: the value with the lowest reject share, among all that it has had.
 
-    ``lead`` is its advantage over the current value in standard deviations of the estimates.
+    A value is ranked by its risk plus what chance alone could have taken off it, so that a lucky
+    few seams do not win. ``lead`` is its advantage over the current value in standard deviations.
+    It ``is_doubtful`` if it held for fewer than ``min_judged`` seams; no change is advised then.
     """
-    expected = F.col("n_judged") * F.col("doser_share")
+    expected = F.col("n_judged") * F.zeroifnull("doser_share")
     plant_risk = (F.sum("n_rejected") + PRIOR_REJECTS) / (F.sum(expected) + PRIOR_REJECTS)
     pooled = with_group_totals(materialize(outcomes), [*PARAMETER, "value"], plant_risk=plant_risk)
     rejects = F.col("n_rejected") + PRIOR_REJECTS * F.col("plant_risk")
-    per_reject = F.col("doser_share") / (expected + PRIOR_REJECTS)
+    exposure = expected + PRIOR_REJECTS
     estimate = F.struct(
-        (rejects * per_reject).alias("share"),
+        (rejects / exposure + ADVISABLE_LEAD / F.sqrt(exposure)).alias("at_worst"),
+        (rejects / exposure).alias("risk"),
         (-F.col("n_judged")).alias("inexperience"),
+        (~F.col("is_current")).alias("is_a_change"),
         "value",
         "n_judged",
-        (F.sqrt(rejects) * per_reject).alias("deviation"),
+        (rejects / exposure * F.col("doser_share")).alias("share"),
+        (F.sqrt(rejects) / exposure).alias("deviation"),
     )
-    lead = F.try_divide(
-        F.col("current.share") - F.col("best.share"), F.hypot("current.deviation", "best.deviation")
+    lead = (F.col("current.risk") - F.col("best.risk")) / F.hypot(
+        "current.deviation", "best.deviation"
     )
+    is_clear = F.coalesce(lead >= ADVISABLE_LEAD, F.lit(False))
+    is_doubtful = F.col("best.n_judged") < min_judged
     return (
         pooled.groupBy(*SETTING)
         .agg(
-            F.min(F.when(F.col("n_judged") >= min_judged, estimate)).alias("best"),
+            F.min(estimate).alias("best"),
             F.min(F.when(F.col("is_current"), estimate)).alias("current"),
         )
-        .where(F.isnotnull("best"))
         .select(
             *SETTING,
             F.col("best.value").alias("recommended_value"),
@@ -124,12 +120,24 @@ def best_values(outcomes: DataFrame, min_judged: int = 50) -> DataFrame:
             F.col("current.value").alias("current_value"),
             F.col("current.share").alias("current_reject_share"),
             lead.alias("lead"),
-            F.coalesce(lead >= ADVISABLE_LEAD, F.lit(False)).alias("change_advised"),
+            is_doubtful.alias("is_doubtful"),
+            (is_clear & ~is_doubtful).alias("change_advised"),
         )
     )
 
 
+def advice(change_rows: DataFrame, seam_rows: DataFrame) -> DataFrame:
+    """``best_values`` for every setting. One that never had a timed value has no recommendation."""
+    settings = CHANGES.rows(change_rows, need=SETTING).distinct()
+    best = settings.join(best_values(value_outcomes(change_rows, seam_rows)), list(SETTING), "left")
+    return best.fillna({"n_judged": 0, "is_doubtful": True, "change_advised": False})
+
+
 def recommend_parameter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend for each doser the parameter values expected to give the fewest rejects."""
-    tables = read_tables(spark, data_dir, "config_history", "seam_history")
-    return best_values(value_outcomes(*tables))
+    return advice(*read_tables(spark, data_dir, "config_history", "seam_history"))
+
+
+def recommend_trial_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of the values tried on the lines on trial gave each doser the fewest rejects."""
+    return advice(*read_tables(spark, data_dir, "trial_changes", "trial_seams"))

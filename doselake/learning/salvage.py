@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doselake.formats import PRODUCTION, PROGRAM_CELLS, SEAM_CELLS, LogKind
 from doselake.functions import layout, paths
-from doselake.learning.layouts import learn_fields, logged_columns, map_cells
+from doselake.learning.layouts import has_unknown_layout, learn_fields, logged_columns, map_cells
 from doselake.operators import blocks
 from doselake.operators.joins import Lookup
 from doselake.operators.logs import LogSet
@@ -64,8 +64,6 @@ def mapped_records(logs: LogSet, mapping: DataFrame) -> DataFrame:
     has_seam = layout.is_filled("program") & layout.is_filled("seam") & F.isnotnull("doser")
     return (
         layouts.attach(logs.data_lines())
-        # Every record has figures. A line without any is a header that did not come first.
-        .where(F.col("line_text").rlike("[0-9]"))
         .withColumn("positions", F.explode("slots"))
         .where(F.array_max("positions") < F.size("cells"))
         .withColumn("group", picked)
@@ -87,7 +85,8 @@ def salvaged_rows(logs: LogSet) -> DataFrame:
     """The usable rows of the faulty logs, each as ``row_text``, and what it was ``read_by``.
 
     The whole seams of a log with a cut one are read by its header, and are certain. A log with an
-    unusable header is read by its content, with a layout learned from the sound logs.
+    unusable header is read by its content, with a layout learned from the sound logs. A row from a
+    line without any figure ``may_be_header``: one that did not come first.
     """
     checked = logs.described_by(materialize(logs.checked()))
 
@@ -101,11 +100,13 @@ def salvaged_rows(logs: LogSet) -> DataFrame:
             "kind",
             F.lit(method).alias("read_by"),
             layout.as_text("record").alias("row_text"),
+            (~F.col("line_text").rlike("[0-9]")).alias("may_be_header"),
         )
 
     whole_seams = with_sole_defect("cut_seam").records(PRODUCTION).where(~blocks.is_cut_seam())
     unknown = with_sole_defect("bad_header", "bad_width")
-    mapping = map_cells(unknown, learn_fields(checked.where(F.size("defects") == 0)))
+    understood = checked.where((F.size("defects") == 0) & ~has_unknown_layout())
+    mapping = map_cells(unknown, learn_fields(understood))
     recovered = mapped_records(unknown, mapping)
     return offered(whole_seams, "header").union(offered(recovered, "content"))
 

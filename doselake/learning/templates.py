@@ -1,8 +1,12 @@
 """The templates behind free-text messages, such as ``zone <*> is <*> °c off target``.
 
-Case and spacing are evened out, and words with a digit are masked. The rest is learned from the
-data, by comparing the words that stand in the same place of otherwise equal texts: a rare word
-close to the usual one is a misspelling, and a place with many different words is a variable.
+Case, spacing and closing punctuation are evened out, and figures and codes are masked. The rest is
+learned from the data, always by grouping on keys and never by comparing all texts:
+
+1. A pattern gives way to a clearly commoner one that is the same once rare words are respelt as
+   common ones, or that has the same letters apart from spacing, word order or one slip.
+2. Where otherwise equal patterns of one message type have many different rare words in the same
+   place, that place is a variable.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,79 +19,122 @@ from doselake.sources.tables import read_table
 from doselake.workspace import materialize, new_folder
 
 WILDCARD = "<*>"
+COUNTS = ("n_records", "n_warnings", "n_faults")
+
+# A misspelling is this many times rarer than what was meant. In a text of fewer letters one slip
+# may well change the meaning, and slips in one of more letters are found word by word.
+MISSPELLING_RARITY = 3
+SLIP_LETTERS = (4, 80)
 
-# A place is a variable if this many words stand in it, and this many fixed words around it.
+# A place is a variable if its records are spread as evenly as over this many words, and this many
+# fixed words stand around it. Unless those words are very many, most must be rare in all messages:
+# a few frequent ones are the states of a signal, or the parts of a machine.
 MIN_VARIANTS = 5
+MANY_VARIANTS = 25
+RARE_RECORDS = 5
 MIN_FIXED_WORDS = 2
 
-# A misspelling is this many times rarer than the usual word, and has one slip per so many letters.
-MISSPELLING_RARITY = 5
-LETTERS_PER_SLIP = 4
-MAX_SLIPS = 2
-
 
 def masked(text: Column | str) -> Column:
-    """The text in lower case with single spaces, and each run of words with digits as ``<*>``."""
+    """The text in lower case with single spaces, and each run of figures and codes as ``<*>``.
+
+    A label that punctuation joins to a figure, as in ``pressure=5bar``, stays.
+    """
     spaced = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    figures = F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", WILDCARD)
+    figure = r"(?<![\p{L}\p{N}])[+-]?[a-z]*+[0-9][^ )\]]*|[0-9][0-9.,]*"
+    figures = F.regexp_replace(spaced, figure, WILDCARD)
     return F.regexp_replace(figures, rf"(?<=\Q{WILDCARD}\E) \Q{WILDCARD}\E", "")
 
 
-def _word_places(patterns: DataFrame) -> DataFrame:
-    """One row per word, with a ``context`` that is equal where all the other words are."""
-    marks = F.transform("words", lambda word, at: F.xxhash64(at, word))
-    whole = F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total.bitwiseXOR(mark))
-    is_fixed = (F.col("word") != WILDCARD).cast("int")
-    return (
-        patterns.withColumn("whole", whole)
-        .withColumn("n_fixed", F.size(F.array_remove("words", WILDCARD)))
-        .select("*", F.posexplode("words").alias("at", "word"))
-        .select(
-            "pattern_id",
-            "weight",
-            "at",
-            "word",
-            F.xxhash64("at", F.col("whole").bitwiseXOR(F.xxhash64("at", "word"))).alias("context"),
-            (F.col("n_fixed") - is_fixed).alias("n_fixed_around"),
-        )
-    )
+def _slip_keys(text: Column) -> Column:
+    """The text, and the text less any one letter. Two texts that are one slip apart share one."""
+    places = F.when(F.length(text).between(*SLIP_LETTERS), F.sequence(F.lit(1), F.length(text)))
+    shorter = F.transform(places, lambda at: F.overlay(text, F.lit(""), at, F.lit(1)))
+    return F.array_union(F.array(text), F.coalesce(shorter, F.array()))
 
 
-def _word_edits(patterns: DataFrame) -> DataFrame:
-    """Per pattern that needs any: ``edits``, a map from a word's place to what replaces it."""
-    places = with_group_totals(
-        _word_places(patterns), ["context"], usual=F.max(F.struct("weight", "word"))
+def _commoner(rows: DataFrame, value: str, keys: Column) -> Lookup:
+    """For each ``value`` that shares a key with a clearly commoner one, that as ``meant``."""
+    keyed = materialize(rows.select(value, "n_records", F.explode(keys).alias("key")))
+    usual = F.max(F.struct("n_records", value))
+    rare = with_group_totals(keyed, ["key"], usual=usual).where(
+        F.col("n_records") * MISSPELLING_RARITY <= F.col("usual.n_records")
     )
-    slips = F.levenshtein("word", "usual.word", MAX_SLIPS)
-    is_close = slips.between(1, (F.length("usual.word") + 1) / LETTERS_PER_SLIP)
-    is_rare = F.col("weight") * MISSPELLING_RARITY <= F.col("usual.weight")
-    places = materialize(places.withColumn("misspelt", is_rare & is_close))
-    places = with_group_totals(places, ["context"], n_variants=F.count_if(~F.col("misspelt")))
-    varies = (F.col("n_variants") >= MIN_VARIANTS) & (F.col("n_fixed_around") >= MIN_FIXED_WORDS)
-    replacement = F.when(varies, WILDCARD).when(F.col("misspelt"), F.col("usual.word"))
-    return (
-        places.withColumn("replacement", replacement)
-        .dropna(subset=["replacement"])
-        .groupBy("pattern_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "replacement"))).alias("edits"))
+    meant = rare.groupBy(value).agg(
+        F.max("usual")[value].alias("meant"), F.max("n_records").alias("weight")
     )
+    return Lookup.of(meant, [value], "weight")
 
 
-def with_template(texts: DataFrame) -> DataFrame:
-    """Add the ``template`` of each distinct ``text``, which occurs ``n_records`` times."""
-    patterned = texts.withColumn("pattern", masked("text"))
-    patterned = materialize(patterned.withColumn("pattern_id", F.sha2("pattern", 256)))
-    patterns = (
-        patterned.groupBy("pattern_id", "pattern")
-        .agg(F.sum("n_records").alias("weight"))
-        .withColumn("words", F.split("pattern", " "))
-    )
+def _patterns(texts: DataFrame) -> DataFrame:
+    counted = texts.groupBy("pattern").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    known_by = {"pattern_id": F.sha2("pattern", 256), "words": F.split("pattern", " ")}
+    return materialize(counted.withColumns(known_by))
+
+
+def _with_words_replaced(patterns: DataFrame, edits: DataFrame) -> DataFrame:
+    """The patterns with their ``words`` edited by rows of ``pattern_id``, ``at`` and ``meant``."""
+    entries = F.map_from_entries(F.collect_list(F.struct("at", "meant")))
+    by_pattern = edits.groupBy("pattern_id").agg(entries.alias("edits"))
     edited = F.transform("words", lambda word, at: F.coalesce(F.col("edits")[at], word))
-    templates = patterns.join(_word_edits(patterns), "pattern_id", "left").select(
-        "pattern_id", "weight", masked(F.array_join(edited, " ")).alias("template")
+    return patterns.join(by_pattern, "pattern_id", "left").withColumn("words", edited)
+
+
+def _places(patterns: DataFrame) -> DataFrame:
+    return patterns.select("*", F.posexplode("words").alias("at", "word")).drop("pattern", "words")
+
+
+def _with_guessed_words(patterns: DataFrame) -> DataFrame:
+    """The patterns, with each of their ``words`` that is a slip away from a commoner one mended."""
+    words = _places(patterns).groupBy("word").agg(F.sum("n_records").alias("n_records"))
+    guesses = _commoner(words, "word", _slip_keys(F.col("word")))
+    return _with_words_replaced(patterns, guesses.attach(_places(patterns))).drop("edits")
+
+
+def _respelt(texts: DataFrame) -> DataFrame:
+    """The texts, with each ``pattern`` replaced by the one that was meant."""
+    # The guessed words only make a key. A pattern changes if another one confirms the guess.
+    letters = F.replace("pattern", F.lit(" "), F.lit(""))
+    keys = F.array_append(_slip_keys(letters), F.array_join(F.sort_array("words"), " "))
+    meant = _commoner(_with_guessed_words(_patterns(texts)), "pattern", keys)
+    mended = meant.attach(texts, "left").withColumn("pattern", F.coalesce("meant", "pattern"))
+    return materialize(mended.select(texts.columns))
+
+
+def _variable_places(patterns: DataFrame) -> DataFrame:
+    """The ``pattern_id`` and place, ``at``, of every word that stands for a variable."""
+    marks = F.transform("words", lambda word, at: F.xxhash64(at, word))
+    whole = F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total.bitwiseXOR(mark))
+    n_fixed = F.size(F.array_remove("words", WILDCARD))
+    places = materialize(_places(patterns.withColumns({"whole": whole, "n_fixed": n_fixed})))
+    usual_type = [2 * F.col(name) > F.col("n_records") for name in ("n_warnings", "n_faults")]
+    # The context is equal where all the other words, and the usual type, are.
+    context = F.xxhash64("at", F.col("whole").bitwiseXOR(F.xxhash64("at", "word")), *usual_type)
+    candidates = (
+        with_group_totals(places, ["word"], n_anywhere=F.sum("n_records"))
+        .where(F.col("n_fixed") - (F.col("word") != WILDCARD).cast("int") >= MIN_FIXED_WORDS)
+        .withColumn("context", context)
     )
-    labelled = Lookup.of(templates, ["pattern_id"], "weight").attach(patterned)
-    return labelled.select(*texts.columns, "template")
+    spread = F.pow(F.sum("n_records"), 2) / F.sum(F.pow("n_records", 2))
+    mostly_rare = F.avg((F.col("n_anywhere") <= RARE_RECORDS).cast("int")) > 0.5
+    varies = (spread >= MANY_VARIANTS) | ((spread >= MIN_VARIANTS) & mostly_rare)
+    return with_group_totals(candidates, ["context"], varies=varies).where("varies")
+
+
+def with_template(texts: DataFrame) -> DataFrame:
+    """Add the ``template`` of each distinct ``text``, given its records, warnings and faults."""
+    pattern = F.regexp_replace(masked("text"), "(?<=[^.!? ])[.!? ]++$", "")
+    patterned = _respelt(materialize(texts.withColumn("pattern", pattern)))
+    # With a variable in it, a misspelt pattern has no equal to confirm it, so the guess must do.
+    patterns = materialize(_with_guessed_words(_patterns(patterned)))
+    variables = _variable_places(patterns).withColumn("meant", F.lit(WILDCARD))
+    general = _with_words_replaced(patterns, variables).where("edits IS NOT NULL")
+    templates = general.select("pattern", "n_records", masked(F.array_join("words", " ")))
+    lookup = Lookup.of(templates.toDF("pattern", "weight", "general"), ["pattern"], "weight")
+    pattern = F.coalesce("general", "pattern").alias("pattern")
+    # A second pass follows a misspelling of a misspelling.
+    settled = _respelt(lookup.attach(patterned, "left").select(*texts.columns, pattern))
+    return settled.withColumnRenamed("pattern", "template")
 
 
 def text_templates(message_rows: DataFrame) -> DataFrame:
@@ -104,15 +151,28 @@ def text_templates(message_rows: DataFrame) -> DataFrame:
     return with_template(texts)
 
 
-def message_templates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def template_counts(message_rows: DataFrame, out_dir: str) -> DataFrame:
     """Count the messages per template. The template of every text is stored in ``out_dir``."""
-    texts = text_templates(read_table(spark, data_dir, "malfunction_history"))
     return (
-        replace_table(texts, out_dir or new_folder(spark, "templates"))
+        replace_table(text_templates(message_rows), out_dir)
         .groupBy("template")
         .agg(
             F.count("*").alias("n_texts"),
-            *(F.sum(name).alias(name) for name in ("n_records", "n_warnings", "n_faults")),
+            *(F.sum(name).alias(name) for name in COUNTS),
             F.max(F.struct("n_records", "text"))["text"].alias("commonest_text"),
         )
     )
+
+
+def message_templates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the controllers' messages per template, and store each text's in ``out_dir``."""
+    messages = read_table(spark, data_dir, "malfunction_history")
+    return template_counts(messages, out_dir or new_folder(spark, "templates"))
+
+
+def manual_message_templates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Count the messages that people keyed in per template, however they were spelt."""
+    messages = read_table(spark, data_dir, "manual_malfunctions")
+    return template_counts(messages, out_dir or new_folder(spark, "templates"))

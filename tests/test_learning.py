@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION
 from doselake.learning import (
@@ -56,9 +57,20 @@ def test_seam_judge_scores_alike_if_it_never_saw_a_reject(spark, tmp_path):
     assert_rows(scored.select("rejected", "score"), [(True, 0.5), (None, 0.5)])
 
 
-def test_fault_warning_ranks_held_out_days(spark):
-    data_dir, cutoff = sample_dir("sf0.01"), date(2024, 3, 23)
-    scored = predictions.predict_next_day_fault(spark, data_dir, cutoff=cutoff, days=8).toPandas()
+def test_seam_judge_finds_a_limit_far_from_the_target(spark, tmp_path):
+    draw = random.Random(2)
+    volumes = [(day, draw.uniform(12.1, 15)) for day in (0, 26) for _ in range(300)]
+    rows = [
+        seam(time=cell_time(n, day), actual=volume, status="NOK" if volume > 13.5 else "OK")
+        for n, (day, volume) in enumerate(volumes)
+    ]
+    scored = predictions.predict_seam_reject(spark, write_tables(tmp_path, seam_history=rows))
+    assert area_under_curve(scored.toPandas(), "rejected") >= 0.98
+
+
+@pytest.mark.parametrize("period", [{}, {"cutoff": date(2024, 3, 23), "days": 8}])
+def test_fault_warning_ranks_held_out_days(spark, period):
+    scored = predictions.predict_next_day_fault(spark, sample_dir("sf0.01"), **period).toPandas()
     assert area_under_curve(scored, "fault_next_day") >= 0.7
 
 
@@ -122,6 +134,34 @@ def test_forecast_follows_the_weekday_and_ignores_strays_and_the_future(spark, t
     assert_rows(found.drop("run_date"), expected + [("idle", None, 0.0)] * 2)
 
 
+def test_forecast_remembers_a_weekday_that_was_last_worked_months_ago(spark, tmp_path):
+    weekdays = [day for day in range(-140, 26) if day % 7 < 5]
+    rows = [seam(line=line, time=cell_time(days=day)) for line in "ab" for day in weekdays]
+    rows += [seam(line="a", time=cell_time(days=day), actual=3) for day in range(-135, -60, 7)]
+    found = forecast.forecast_material_use(spark, write_tables(tmp_path, seam_history=rows), days=1)
+    assert_rows(found.select("line_number", "forecast"), [("a", 3.0), ("b", 3.0)])
+
+
+def test_templates_keep_labels_and_states_and_mend_several_slips(spark):
+    states_ = ("high", "low", "missing", "unstable", "normal")
+    planted = {
+        "error:<*>": ["Error:E12", "Error:E7"],
+        "pressure=<*>": ["Pressure=5bar", "Pressure=-0,5bar"],
+        "temp=<*>": ["Temp=80C"],
+        **{f"drive current {state}": [f"Drive current {state}"] * 10 for state in states_},
+        "nozzle blocked": ["Nozzle blocked"] * 20 + ["Nozle blokced", "Blocked nozzle!"],
+        "barrel level low": ["Barrel level low"] * 20 + ["Barel level low", "Barrellevel low"] * 5,
+    }
+    texts = [text for variants in planted.values() for text in variants]
+    rows = [message(number=n, text=text) for n, text in enumerate(texts)]
+    for state, type_ in zip(states_, ("Warning", "Warning", "Fault", "Warning", "Info")):
+        planted[f"pump speed {state}"] = [f"Pump speed {state}"]
+        rows.append(message(text=f"Pump speed {state}", type=type_))
+    found = templates.text_templates(frame(spark, rows, "malfunction_history"))
+    expected = {(text, template) for template, variants in planted.items() for text in variants}
+    assert_rows(found.select("text", "template"), expected)
+
+
 def test_templates_merge_figures_spelling_and_variables_but_not_meanings(spark):
     tools = ("brush", "needle", "scraper", "wiper", "gauge")
     planted = {
@@ -151,7 +191,7 @@ def damaged_logs(spark) -> LogSet:
     program = "45;55.80;55.71;OK;{t};" + "".join(f"{n};{SEAM_READINGS};" for n in (1, 2))
     extra = log(";{n};{t};1;Info;Purge finished;system;#x#;")
     tree = {
-        "BALogFile.extra": [*extra, MALFUNCTION_HEADER, ";" * 16, ";824199;"],
+        "BALogFile.extra": [*extra, MALFUNCTION_HEADER, ";" * 16, ";824199;", ";;;;Info;Done;me;"],
         "DosKonfigLog.short": log(";{n};{t};1;Pump;Feed pressure;90.0;94.0;op0100a;"),
         "MasterPrgLog3.BALogFile": log(program),
         "MasterPrgLog4.cut": [PROGRAM_HEADER + SEAM_HEADER * 2, program.format(t="t")[:-9]],
@@ -171,6 +211,30 @@ def test_layouts_are_recovered_from_content_alone(damaged_logs):
     assert columns_of(".BALogFile") == [*PRODUCTION.columns[2:], *PRODUCTION.columns[7:]] * 2
 
 
+@pytest.mark.parametrize(
+    ("labels", "instead"),
+    [(".+", ""), ("^(.+)Seam number", "$1Seam no"), ("^(.+)Program number", "$1Programm Nr")],
+)
+def test_layouts_of_sample_logs_with_spoilt_headers_are_recovered(spark, labels, instead):
+    lines = read_landing_lines(spark, sample_dir("sf0.01"))
+    is_spoilt = (F.col("place") == 1) & (F.crc32("file_path") % 3 == 0)
+    spoilt = F.when(is_spoilt, F.regexp_replace("line_text", labels, instead))
+    changed = lines.where(spoilt != F.col("line_text"))
+    truth = {}
+    for log in LogSet.read(lines, [PRODUCTION]).sound().only(changed).logs.collect():
+        for program in log.programs if log.n_lines > 1 else []:
+            blocks = [(program.position, 2, 7), *((seam_, 7, 15) for seam_ in program.seams)]
+            for start, first, last in blocks:
+                columns = enumerate(PRODUCTION.columns[first:last], start)
+                truth |= {(log.file_path, position): name for position, name in columns}
+
+    logs = LogSet.read(lines.withColumn("line_text", F.coalesce(spoilt, "line_text")))
+    mapped = layouts.recovered_layouts(logs).where("n_filled > 0").collect()
+    found = {(row.file_path, row.position): row.column_name for row in mapped}
+    assert set() < {path for path, _ in truth} <= {path for path, _ in found}
+    assert np.mean([found[cell] == truth[cell] for cell in truth.keys() & found.keys()]) >= 0.95
+
+
 def test_exactly_the_whole_records_of_refused_logs_are_salvaged(damaged_logs):
     rows = [
         "0900;{n};{t};1;Info;Purge finished;system",
@@ -180,7 +244,10 @@ def test_exactly_the_whole_records_of_refused_logs_are_salvaged(damaged_logs):
     learned = (row.format(n=824150 + n, t=cell_time(n * 977)) for row in rows * 2 for n in range(5))
     certain = ("header", f"0900;4;45;55.80;55.71;OK;t;1;{SEAM_READINGS}")
     found = salvage.salvaged_rows(damaged_logs).where("file_path LIKE 'd/Line0900/%'")
-    assert_rows(found.select("read_by", "row_text"), [certain, *(("content", r) for r in learned)])
+    sure = found.where("NOT may_be_header").select("read_by", "row_text")
+    assert_rows(sure, [certain, *(("content", r) for r in learned)])
+    flagged = [("0900;;;;Info;Done;me",), ("0900;No;Time;Doser;Type;Text;User",)]
+    assert_rows(found.where("may_be_header").select("row_text"), flagged)
 
 
 def test_value_with_fewer_rejects_is_advised_and_junk_is_not(spark):
@@ -196,8 +263,30 @@ def test_value_with_fewer_rejects_is_advised_and_junk_is_not(spark):
         frame(spark, changes, "config_history"), frame(spark, seams, "seam_history")
     )
     counts = outcomes.select("value", "n_judged", "n_rejected")
-    assert_rows(counts, [("10.0", 720, 12), ("12.0", 780, 78)])
+    assert_rows(counts, [("10.0", 720, 12), ("12.0", 780, 78), ("9999.9", 60, 0)])
     (advice,) = recommendations.best_values(outcomes).collect()
     assert (advice.recommended_value, advice.current_value) == ("10.0", "12.0")
     assert advice.change_advised
     assert advice.expected_reject_share == pytest.approx(1 / 60, rel=0.2)
+
+
+def test_rare_negative_and_worded_values_all_count_and_every_setting_has_a_row(spark):
+    tried = {
+        "rare": ["28", "30"] * 12 + ["32", "28"],
+        "negative": [f"-{number}" for number in range(26)],
+        "worded": [f"mode {letter}" for letter in "abcdefghijklmnopqrstuvwxyz"],
+    }
+    changes = [change(doser="idle"), change(doser="blank", new=None)]
+    changes.append(change(doser="untimed", time=""))
+    seams = []
+    for doser, values in tried.items():
+        for day, value in enumerate(values):
+            changes.append(change(doser=doser, time=cell_time(days=day), new=value))
+            verdicts = ["OK"] * 200 if day == 24 else ["NOK"] * 30 + ["OK"] * 170
+            for second, status in enumerate(verdicts):
+                seams.append(seam(doser=doser, time=cell_time(second, day), status=status))
+    tables = frame(spark, changes, "config_history"), frame(spark, seams, "seam_history")
+    found = recommendations.advice(*tables).select("doser", "recommended_value", "change_advised")
+    advised = [("rare", "32.0", True), ("negative", "-24.0", True), ("worded", "MODE Y", True)]
+    unknown = [("idle", "11.0", False), ("blank", None, False), ("untimed", None, False)]
+    assert_rows(found, advised + unknown)
