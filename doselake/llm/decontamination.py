@@ -47,15 +47,16 @@ def find_benchmark_items(
     Words are runs of letters and digits, or single ideographs, whatever their case. A passage
     matches an item if it takes at most ``max_edit_share`` of the item's words in insertions,
     deletions and replacements. Every reported match is true, and an unchanged item is always found.
-    One with as many edits as allowed is found with a chance of ``recall``, one with fewer more often.
+    One with as many edits as allowed is found with a chance of ``recall``, one with fewer more
+    often.
 
     About ``index_bytes`` of items are indexed and broadcast at a time; a larger benchmark takes
     several passes over the documents.
 
     Returns one row per document row and item row found in it: ``doc_id``, ``item_id``, and the
-    ``distance``, ``start`` and ``end`` (code points, the end excluded) of the first closest passage.
-    A null or wordless text matches nothing. Null and repeated ids pass through, other columns are
-    ignored, and if either table is empty there are no rows.
+    ``distance``, ``start`` and ``end`` (code points, the end excluded) of the first closest
+    passage. A null or wordless text matches nothing. Null and repeated ids pass through, other
+    columns are ignored, and if either table is empty there are no rows.
     """
     if not 0 <= max_edit_share < 0.5 or not 0 < recall < 1:
         raise ValueError("The share of edits must be under a half, and the recall between 0 and 1.")
@@ -82,7 +83,7 @@ def _search(texts: DataFrame, index: "Index") -> DataFrame:
 
 
 def _normalized(texts: pa.Array) -> tuple[pa.Array, Words]:
-    """The texts lowered and with foreign punctuation blanked, character for character; their words."""
+    """The texts, lowered and with non-ASCII punctuation blanked in place, and their words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
     return plain, split_words(plain, AT_PUNCTUATION, ideographs=True)
 
@@ -135,7 +136,7 @@ class Table:
         return cls(walks, walks.size - 1 - 2 * n_edits, has_pair, keys.ravel()[order], by_key)
 
     def hits(self, words: Words, pairs: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of a text, an item and the word at which the item would start, for keys that meet."""
+        """For keys that meet: rows of a text, an item and the word at which that would start."""
         size = self.walks.size
         known = np.zeros(len(words.hashes) + size, np.int32)
         known[1 : len(pairs) + 1] = self.has_pair[pairs & (len(self.has_pair) - 1)]

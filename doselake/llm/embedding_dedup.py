@@ -202,7 +202,7 @@ def _screen(dealt: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verify(suspects: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked vector (``node``), its ``n_links`` there and its lowest kin (``other``)."""
+    """Per tile and linked vector (``node``): ``n_links`` there and its lowest kin (``other``)."""
 
     def run(tile: pa.Table) -> pa.Table:
         ids, firsts = np.unique(tile["vec_id"].to_numpy(), return_index=True)

@@ -61,7 +61,7 @@ class Code:
 
     @cached_property
     def table(self) -> np.ndarray:
-        """For every value of the next ``width`` bits, the id that they start with and its length."""
+        """For every value of the next ``width`` bits, the id that they start and its length."""
         entries = self.in_order << 5 | self.lengths[self.in_order]
         return np.repeat(entries.astype(np.uint32), self.shares)
 

@@ -110,7 +110,7 @@ def similar_documents(docs: DataFrame, n_words: int = 5, threshold: float = 0.8)
 
 
 def _shingled(texts: DataFrame, n_words: int, share: float = 1.0) -> DataFrame:
-    """The size and digest of each set, and its ``shingles`` in the lowest ``share`` of all hashes."""
+    """Each set's size and digest, and its ``shingles`` in the lowest ``share`` of all hashes."""
     highest = min(int(share * 2**64), 2**64 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +153,10 @@ def _screen(profiles: DataFrame, classes: DataFrame, limit: Threshold) -> DataFr
 
 
 def _by_rarity(suspects: DataFrame, limit: Threshold) -> DataFrame:
-    """Each set's ``size``, the shingles it has ``shared`` with others, rarest first, and ``anchor``.
+    """Each set's ``size``, its ``anchor``, and the shingles ``shared`` with others, rarest first.
 
-    The anchor is its lowest shingle among those about as frequent as its median one, which rules out
-    both its own edits and the boilerplate that unrelated documents have too.
+    The anchor is its lowest shingle among those about as frequent as its median one, which rules
+    out both its own edits and the boilerplate that unrelated documents have too.
     """
     whole = store(suspects.groupBy("doc_id").agg(F.max("shingles").alias("shingles")))
     postings = whole.select(
@@ -309,7 +309,11 @@ def _link_tile(tile: pa.Table, limit: Threshold) -> pa.Table:
 
 
 def _candidates(
-    shingles: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, cells: np.ndarray, limit: Threshold
+    shingles: np.ndarray,
+    lengths: np.ndarray,
+    sizes: np.ndarray,
+    cells: np.ndarray,
+    limit: Threshold,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Filter the pairs of groups, and expand them to each row's earlier candidates.
 

@@ -68,7 +68,8 @@ def _features(texts: pa.Array) -> dict[str, np.ndarray]:
     is_doubled[starts_of(words.counts)] = False
     n_phrases = np.maximum(words.counts - PHRASE_WORDS + 1, 1)
     n_distinct = np.maximum(shingle_sets(words, PHRASE_WORDS)[1], 1)
-    return {name: shares[:, list(members)].sum(axis=1) for name, members in BYTE_CLASSES.items()} | {
+    return {
+        **{name: shares[:, list(members)].sum(axis=1) for name, members in BYTE_CLASSES.items()},
         "entropy": -(shares * np.log2(np.where(counts, shares, 1))).sum(axis=1) / 8,
         "length": words.counts / (words.counts + 50),
         "word_length": word_length / (word_length + 5),

@@ -69,7 +69,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document one of 40 shards and a slot, and tell where one more shard would put it."""
+    """Give each document one of 40 shards and a slot, and tell its shard if there were 41."""
     sized = texts_of(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
@@ -129,7 +129,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all documents' ids to Huffman-coded files in ``out_dir``, and checksum them from there."""
+    """Write all ids to Huffman-coded files in ``out_dir``, and checksum them from there."""
     folder = out_dir or new_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer_path(), folder, END_ID)
     stored = read_token_files(spark, folder, packed=True)

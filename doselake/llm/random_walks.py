@@ -1,10 +1,11 @@
 """Locality-sensitive hashing for the edit distance of word sequences.
 
-The CGK embedding walks along a sequence. At each step it writes down the word that it stands on, and
-moves on or stays as a random function of that word and the step says. Two walks that an edit has put
-out of step drift until they meet again, and then stay together, so few edits change few places of
-the output (Chakraborty, Goldenberg and Koucky, 2016). A *key* is the hash of a few sampled places,
-and near sequences share some of their many keys (Zhang and Zhang, "EmbedJoin", 2017).
+The CGK embedding walks along a sequence. At each step it writes down the word that it stands on,
+and moves on or stays as a random function of that word and the step says. Two walks that an edit
+has put out of step drift until they meet again, and then stay together, so few edits change few
+places of the output (Chakraborty, Goldenberg and Koucky, 2016). A *key* is the hash of a few
+sampled places, and near sequences share some of their many keys (Zhang and Zhang, "EmbedJoin",
+2017).
 """
 
 from dataclasses import dataclass

@@ -31,8 +31,8 @@ def jump_hash(key: Column, n_shards: int) -> Column:
         """The state on a shard, with the generator advanced once."""
         product = low * MULTIPLIER_LOW + 1
         carried = F.shiftright(product, 32) + low * MULTIPLIER_HIGH + high * MULTIPLIER_LOW
-        halves = carried.bitwiseAND(LOW_HALF).alias("high"), product.bitwiseAND(LOW_HALF).alias("low")
-        return F.struct(*halves, shard.alias("shard"))
+        high, low = carried.bitwiseAND(LOW_HALF), product.bitwiseAND(LOW_HALF)
+        return F.struct(high.alias("high"), low.alias("low"), shard.alias("shard"))
 
     def target(at: Column) -> Column:
         return F.floor((at["shard"] + 1) * (float(2**31) / (F.shiftright(at["high"], 1) + 1)))

@@ -1,8 +1,9 @@
 """Replacing personal data by invented data of the same kind, in Spark's own functions.
 
 Text with surrogates still reads naturally, which masks do not allow. Throughout the corpus one
-entity gets one surrogate, however it is spelled, and no two entities get the same. Surrogates follow
-from a secret key, so a rerun gives the same text while nobody without the key can test a guess.
+entity gets one surrogate, however it is spelled, and no two entities get the same. Surrogates
+follow from a secret key, so a rerun gives the same text while nobody without the key can test a
+guess.
 """
 
 import hashlib
@@ -47,7 +48,8 @@ def replace_personal_data(
     distinct = mentions.groupBy("kind", "value").agg(F.count("*").alias("n_mentions"))
     chosen = choose_surrogates(distinct, key, given_names)
     spelled = _by_kind(lambda kind: kind.spelling.like(F.col("body"), F.col("surrogate")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.concat("lead", spelled).alias("new"))))
+    replacement = F.struct("place", F.concat("lead", spelled).alias("new"))
+    in_order = F.sort_array(F.collect_list(replacement))
     edits = (
         Lookup.large(chosen, ["kind", "value"], "n_mentions")
         .attach(mentions)
@@ -108,14 +110,14 @@ def choose_surrogates(
     """Add a ``surrogate`` to distinct entities (``kind``, ``value``).
 
     Every entity draws one from the key. It is refused if it is a real entity of the corpus or is
-    taken, and if several draw it, the lowest value gets it. Whoever is left draws again. Given names
-    are too few for that, and are swapped among those of their script and gender instead.
+    taken, and if several draw it, the lowest value gets it. Whoever is left draws again. Given
+    names are too few for that, and are swapped among those of their script and gender instead.
     """
     found = store(found)
     secret = hashlib.sha256(key.encode()).hexdigest()
     swaps = entities.swapped_given_names(given_names, key)
     olds, news = (F.lit(list(side)).cast("array<string>") for side in (swaps, swaps.values()))
-    swapped = F.when(F.col("kind") == NAME, F.try_element_at(F.map_from_arrays(olds, news), "value"))
+    swapped = F.when(F.col("kind") == NAME, F.map_from_arrays(olds, news)[F.col("value")])
     settled = found.withColumn("surrogate", swapped).where("surrogate IS NOT NULL")
     waiting = found.where(swapped.isNull())
 

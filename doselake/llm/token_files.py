@@ -121,7 +121,7 @@ def _tokenized(texts: DataFrame, codec: Codec, end_id: int, dtype: str) -> DataF
 
 
 def _count_ids(plain: DataFrame, n_ids: int, dtype: str) -> np.ndarray:
-    """How often each id occurs in the corpus. Tasks count first, so the vocabulary bounds the rest."""
+    """How often each id occurs in the corpus. A task passes on one count per id at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(n_ids, np.int64)

@@ -46,7 +46,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    """The longest ``rule`` that fits, with its ``verdict``; of two as long, the longer host wins."""
+    """The longest ``rule`` that fits, with its ``verdict``. A tie goes to the longer host."""
     if set(rules.values()) - set(VERDICTS):
         raise ValueError(f"A rule's verdict must be one of {VERDICTS}.")
     fits = []

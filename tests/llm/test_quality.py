@@ -24,7 +24,7 @@ def test_planted_strengths_are_recovered_from_noisy_preferences(spark):
     one, other = random_.integers(300, size=(2, 8000))
     wins = random_.logistic(size=8000) < strengths[one] - strengths[other]
     pairs = pa.table({"winner": np.where(wins, one, other), "loser": np.where(wins, other, one)})
-    features = spark.createDataFrame(pa.table({"doc_id": range(300), **dict(zip(FEATURES, values))}))
+    features = spark.createDataFrame(pa.table([range(300), *values], ["doc_id", *FEATURES]))
     strength = learn_strength(features, spark.createDataFrame(pairs), max_pairs=5000)
     learned = [own for _, own in rows_of(features.select("doc_id", strength.alias("strength")))]
     assert np.corrcoef(learned, strengths)[0, 1] > 0.99
@@ -67,7 +67,7 @@ def test_query_is_accurate_on_labels_that_it_never_saw(spark, tmp_path):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= score <= 1 and predicted == (score >= 0.7)
     labels = dict(sample("labels", "doc_id", "quality"))
-    right = [labels[i] == predicted for i, held_out, _, predicted in found if held_out and i in labels]
+    right = [labels[i] == guess for i, held_out, _, guess in found if held_out and i in labels]
     assert np.mean(right) >= 0.93
 
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))

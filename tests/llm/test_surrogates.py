@@ -105,7 +105,8 @@ def test_odd_rows_keep_all_their_columns(spark, new):
     docs = documents(spark, rows)
     found = replace_personal_data(docs, "first key")
     assert found.columns == [*docs.columns, "n_replaced"]
-    expected = [(1, None, 0), (2, "", 0), (None, filler + new["card"], 2), *[(3, new["card"], 2)] * 50]
+    card = new["card"]
+    expected = [(1, None, 0), (2, "", 0), (None, filler + card, 2), *[(3, card, 2)] * 50]
     kept = found.select("doc_id", "text", "n_replaced", "names")
     assert_rows(kept, [(*row, "extra") for row in expected])
 

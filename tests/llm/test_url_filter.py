@@ -27,7 +27,8 @@ def mean_log_likelihood(url: str, taught: list[str], order: int) -> float:
         probability = 1 / 128
         for depth in range(order + 1):
             if seen := followers[gram[order - depth : order]]:
-                probability = (seen[gram[-1]] + len(seen) * probability) / (seen.total() + len(seen))
+                blended = seen[gram[-1]] + len(seen) * probability
+                probability = blended / (seen.total() + len(seen))
         total += math.log(probability)
     return total / len(grams(url))
 
