@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the lowest id in each group of near duplicates. Blank texts are in no group."""
+    """Keep one row of the lowest id in each group of near duplicates. Blank texts are in none."""
     groups = similar_documents(docs, n_words=5, threshold=0.8)
     return one_row_per_id(without(docs, groups.where("doc_id <> component_id")))
 
