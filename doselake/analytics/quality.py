@@ -9,7 +9,7 @@ from doselake.operators.joins import Lookup
 from doselake.operators.medians import exact_median, frequencies
 from doselake.operators.records import POSITION, PRESSURES, SEAMS, volume_ratios
 from doselake.sources.tables import read_table
-from doselake.workspace import materialize
+from doselake.workspace import store
 
 EXACT = "decimal(38,0)"
 
@@ -108,7 +108,7 @@ def out_of_control(
 ) -> DataFrame:
     """The seams more than ``sigmas`` deviations off their position's mean of the days before."""
     typed = SEAMS.records(seam_rows, need=[*POSITION, "run_time", "actual_volume"])
-    seams = materialize(typed).withColumns(
+    seams = store(typed).withColumns(
         {"run_date": date_of("run_time"), "amount": thousandths("actual_volume")}
     )
     baselines = _baselines(seams, days).where(F.col("n") >= min_baseline)

@@ -17,7 +17,7 @@ from doselake.operators.joins import Lookup
 from doselake.operators.medians import exact_median, frequencies
 from doselake.operators.records import DOSER, PRESSURES, volume_ratios
 from doselake.sources.tables import read_table
-from doselake.workspace import materialize, materialize_with
+from doselake.workspace import materialize, materialize_with, store
 
 SHAPE_TOLERANCE = 1e-9
 MAX_NEWTON_STEPS = 100
@@ -148,7 +148,7 @@ def anomalous_seams(seam_rows: DataFrame, threshold: float = ANOMALY_THRESHOLD)
     """
     described = [*DOSER, "program", "seam", "run_time", "seam_status"]
     ratios = ["ratio", "peak_ratio", "lowest_ratio"]
-    seams = materialize(
+    seams = store(
         volume_ratios(seam_rows, need=[*DOSER, *PRESSURES], keep=described)
         .where((F.col("upper_limit") > 0) & (F.col("lower_limit") > 0))
         .withColumn("peak_ratio", ratio("peak_pressure", "upper_limit"))

@@ -30,7 +30,7 @@ from doselake.operators.records import (
     fault_records,
 )
 from doselake.sources.tables import read_table, read_tables
-from doselake.workspace import materialize, new_folder
+from doselake.workspace import materialize, new_folder, store
 
 # The tree tries limits at this many quantiles of each margin, finely enough for rare rejects.
 MARGIN_BINS = 1024
@@ -166,7 +166,7 @@ def predict_seam_reject(
 ) -> DataFrame:
     """Score the seams from ``cutoff`` on, to judge those without a status and question the rest."""
     out_dir = out_dir or new_folder(spark, "seam-judge")
-    examples = materialize(seam_examples(read_table(spark, data_dir, "seam_history")))
+    examples = store(seam_examples(read_table(spark, data_dir, "seam_history")))
     is_past = date_of("run_time") < cutoff
     store_model(spark, train_seam_judge(examples.where(is_past)), out_dir)
     model = load_model(spark, DecisionTreeClassificationModel, out_dir)

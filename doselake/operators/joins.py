@@ -10,7 +10,7 @@ from doselake.session import shuffle_partitions
 from doselake.workspace import materialize, materialize_with, store
 
 BROADCAST_LIMIT_SETTING = "spark.doselake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 48
 
 # Any key outside this many busiest ones holds less than a thousandth of the rows.

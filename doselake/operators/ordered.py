@@ -68,11 +68,10 @@ def _split(
     crowded = Lookup.of(overfull.select(identity, "_n_rows"), ["_identity"], "_n_rows")
     marked = rows.select("*", identity)
     whole = crowded.attach(marked, "left_anti").withColumn("_range", F.lit(0))
-    # Numbering the rows lets a range end among ties. Spark draws the ranges from a sample, so
-    # they are stored to stay the same for the summaries and for the rows.
-    numbered = crowded.attach(marked, "left_semi").withColumn(
-        "_range", F.monotonically_increasing_id()
-    )
+    # Numbering the rows lets a range end among ties, and Spark draws the ranges from a sample.
+    # Both are stored, to stay the same for a retried task, for the summaries and for the rows.
+    row_number = F.monotonically_increasing_id()
+    numbered = store(crowded.attach(marked, "left_semi").withColumn("_range", row_number))
     n_ranges = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     ranged = numbered.repartitionByRange(n_ranges, *keys, *order, "_range")
     cut = store(ranged.withColumn("_range", F.spark_partition_id()))
