@@ -30,6 +30,7 @@ SIZE_STEP = 1.2
 MAX_WINDOW_WORDS = 128
 
 SLOTS_PER_WORD_PAIR = 32
+SLICE_BYTES = 2 * MIB
 
 MATCH_SCHEMA = "doc_id long, item_id long, distance long, start long, end long"
 
@@ -53,27 +54,61 @@ def find_benchmark_items(
     About ``index_bytes`` of items are indexed and broadcast at a time; a larger benchmark takes
     several passes over the documents.
 
-    Returns one row per document row and item row found in it: ``doc_id``, ``item_id``, and the
+    Returns one row per document row and distinct item found in it: ``doc_id``, ``item_id``, and the
     ``distance``, ``start`` and ``end`` (code points, the end excluded) of the first closest
     passage. A null or wordless text matches nothing. Null and repeated ids pass through, other
     columns are ignored, and if either table is empty there are no rows.
     """
+    indexes = _indexes(items, max_edit_share, recall, index_bytes, seed)
+    return functools.reduce(DataFrame.union, (_search(texts_of(docs), index) for index in indexes))
+
+
+def without_benchmark_items(
+    docs: DataFrame,
+    items: DataFrame,
+    max_edit_share: float = 0.2,
+    recall: float = 0.95,
+    index_bytes: int = 8 * MIB,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, in which ``find_benchmark_items`` finds nothing.
+
+    Each row is judged by its own ``text`` as it is read, so this needs neither ids nor a join.
+    """
+
+    def cleaned(rows: DataFrame, index: Index) -> DataFrame:
+        def flags(batch: pa.RecordBatch) -> np.ndarray:
+            return np.isin(range(len(batch)), [match[0] for match in index.matches(batch["text"])])
+
+        @F.arrow_udf("boolean")
+        def holds_item(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})], n_bytes=SLICE_BYTES)
+            return pa.array(np.concatenate([*map(flags, parts)]))
+
+        return rows.where(~holds_item(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+    for number, index in enumerate(_indexes(items, max_edit_share, recall, index_bytes, seed)):
+        docs = cleaned(store(docs) if number else docs, index)
+    return docs
+
+
+def _indexes(
+    items: DataFrame, max_edit_share: float, recall: float, index_bytes: int, seed: int
+) -> Iterator["Index"]:
+    """The benchmark, indexed one measured part after the other; at least one part."""
     if not 0 <= max_edit_share < 0.5 or not 0 < recall < 1:
         raise ValueError("The share of edits must be under a half, and the recall between 0 and 1.")
     rows = items.where("text IS NOT NULL").selectExpr("CAST(item_id AS long) AS item_id", "text")
     rows, size = materialize_with(rows.distinct(), n_bytes=F.sum(F.octet_length("text") + 8))
-    n_passes = math.ceil((size["n_bytes"] or 1) / index_bytes)
-    passes = []
-    for number in range(n_passes):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
-        index = Index.of(own.toArrow(), max_edit_share, recall, seed)
-        passes.append(_search(texts_of(docs), index))
-    return functools.reduce(lambda one, other: one.union(other), passes)
+    n_parts = math.ceil((size["n_bytes"] or 1) / index_bytes)
+    for part in range(n_parts):
+        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
+        yield Index.of(own.toArrow(), max_edit_share, recall, seed)
 
 
 def _search(texts: DataFrame, index: "Index") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, n_bytes=2 * MIB):
+        for batch in slices(batches, n_bytes=SLICE_BYTES):
             matches = np.array([*index.matches(batch["text"])], np.int64).reshape(-1, 5)
             rows, items, distances, starts, ends = matches.T
             ids = {"doc_id": batch["doc_id"].take(rows), "item_id": index.ids.take(items)}

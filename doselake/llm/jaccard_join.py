@@ -44,6 +44,9 @@ CELL_WEIGHT = 1 << 21
 DOCUMENT_WEIGHT = 512
 MIN_CELL_DOCUMENTS = 32
 
+# What the members of a group have in common once the first links are known.
+GROUP_TRAITS = ("size", "prefix", "anchor", "component")
+
 # Every step stores its result, so that its shuffle files need not outlive it.
 SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -83,11 +86,10 @@ def similar_documents(docs: DataFrame, n_words: int = 5, threshold: float = 0.8)
     texts = texts_of(docs)
     with defaults(docs.sparkSession, SHORT_LIVED_SHUFFLES):
         profiles = store(_shingled(texts, n_words, share=SCREEN_FACTOR * (1 - threshold)))
-        classes = store(
-            profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            .groupBy("digest", "n_shingles")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-        )
+        can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+        profiles, loners = profiles.where(can_link), profiles.where(~can_link)
+        by_set = profiles.groupBy("digest", "n_shingles")
+        classes = store(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
         suspects = Lookup.of(_screen(profiles, classes, limit), ["doc_id"], "n_copies")
         sets = _by_rarity(_shingled(suspects.attach(texts, "left_semi"), n_words), limit)
 
@@ -105,8 +107,8 @@ def similar_documents(docs: DataFrame, n_words: int = 5, threshold: float = 0.8)
             .select("digest", "n_copies", F.coalesce("component_id", "doc_id").alias("lowest"))
         )
         members = Lookup.large(shared, ["digest"], "n_copies").attach(profiles, "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-    return members.select("doc_id", "n_shingles", component.alias("component_id"))
+    rows = members.unionByName(loners, allowMissingColumns=True)
+    return rows.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
 def _shingled(texts: DataFrame, n_words: int, share: float = 1.0) -> DataFrame:
@@ -159,9 +161,8 @@ def _by_rarity(suspects: DataFrame, limit: Threshold) -> DataFrame:
     out both its own edits and the boilerplate that unrelated documents have too.
     """
     whole = store(suspects.groupBy("doc_id").agg(F.max("shingles").alias("shingles")))
-    postings = whole.select(
-        "doc_id", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    sized = whole.withColumn("size", F.size("shingles").cast("long"))
+    postings = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     repeated = postings.groupBy("shingle").count().where("count > 1")
     ranked = (
         Lookup.large(repeated, ["shingle"], "count")
@@ -200,13 +201,42 @@ def _join_contested(sets: DataFrame, limit: Threshold) -> DataFrame:
     the outsiders with everyone. The groups of one anchor and role form a block, and only blocks are
     paired here; their groups are paired in the tiles.
     """
-    least = limit.least_overlap(F.col("size"))
-    prefix = F.slice("shared", 1, (F.size("shared") - least + 1).cast("int"))
-    traits = ["size", "prefix", "anchor", "component"]
-    sets = sets.withColumn("prefix", prefix).withColumn("group", F.xxhash64(*traits))
-    groups = store(sets.groupBy("group", *traits).agg(F.count("*").alias("n_members")))
+    n_prefix = F.size("shared") - limit.least_overlap(F.col("size")) + 1
+    sets = sets.withColumn("prefix", F.slice("shared", 1, n_prefix.cast("int")))
+    sets = sets.withColumn("group", F.xxhash64(*GROUP_TRAITS))
+    claims = _contested_prefixes(sets, limit)
+
+    wanted = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
+    n_cells = _n_cells(F.sum("n_members"), F.sum(F.expr("n_members * size")), wanted)
+    seats = materialize(claims.select("group", "block", "size", "n_members").distinct())
+    blocks = Lookup.of(seats.groupBy("block").agg(n_cells.alias("n_cells")), ["block"], "n_cells")
+    by_group = blocks.attach(seats).groupBy("group")
+    seated = by_group.agg(
+        F.collect_set(F.struct("block", "n_cells")).alias("seats"), F.max("n_members").alias("n")
+    )
+    members = (
+        Lookup.of(seated, ["group"], "n")
+        .attach(sets)
+        .select("doc_id", "component", "size", "shared", F.inline("seats"))
+        .withColumn("cell", F.xxhash64("block", F.pmod(F.xxhash64("doc_id"), "n_cells")))
+    )
+
+    def cut_and_turned(meetings: DataFrame) -> DataFrame:
+        """Each cell of ``block`` as ``other``, beside what was ``other`` as ``block``."""
+        numbers = F.explode(F.expr("sequence(0L, n_cells - 1)"))
+        cells = blocks.attach(meetings).withColumn("cell", numbers)
+        return cells.select("other", F.xxhash64("block", "cell")).toDF("block", "other")
+
+    tiles = cut_and_turned(cut_and_turned(_meeting_blocks(claims, limit))).toDF("one", "other")
+    sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("one", "other"))))
+    return _join_tiles(members.join(sides, "cell"), ["one", "other"], limit)
+
+
+def _contested_prefixes(sets: DataFrame, limit: Threshold) -> DataFrame:
+    """A row per group and prefix shingle that several components have, with the group's block."""
+    groups = store(sets.groupBy("group", *GROUP_TRAITS).agg(F.count("*").alias("n_members")))
     postings = (
-        groups.withColumn("n_shared", F.size("prefix") + least - 1)
+        groups.withColumn("n_shared", F.size("prefix") + limit.least_overlap(F.col("size")) - 1)
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
         .drop("prefix")
     )
@@ -220,40 +250,13 @@ def _join_contested(sets: DataFrame, limit: Threshold) -> DataFrame:
         )
         .where("n_holders > main.n_holders")
     )
-    claims = store(
+    return store(
         Lookup.large(contested, ["shingle"], "n_holders")
         .attach(postings)
         .withColumn("is_main", F.expr("component = main.component"))
         .withColumn("block", F.xxhash64("anchor", "is_main"))
     )
 
-    wanted = math.isqrt(2 * shuffle_partitions(sets.sparkSession))
-    n_cells = _n_cells(F.sum("n_members"), F.sum(F.expr("n_members * size")), wanted)
-    seats = materialize(claims.select("group", "block", "size", "n_members").distinct())
-    blocks = Lookup.of(seats.groupBy("block").agg(n_cells.alias("n_cells")), ["block"], "n_cells")
-    by_group = blocks.attach(seats).groupBy("group")
-    seated = by_group.agg(
-        F.collect_set(F.struct("block", "n_cells")).alias("seats"), F.max("n_members").alias("n")
-    )
-    members = (
-        Lookup.of(seated, ["group"], "n")
-        .attach(sets)
-        .select("doc_id", "component", "size", "shared", F.inline("seats"))
-        .withColumn("cell", F.xxhash64("block", F.pmod(F.xxhash64("doc_id"), "n_cells")))
-    )
-
-    meetings = _meeting_blocks(claims, limit)
-    for _ in ("one side", "the other"):
-        numbers = F.sequence(F.lit(0).cast("long"), F.col("n_cells") - 1)
-        cells = blocks.attach(meetings).select("*", F.explode(numbers).alias("number"))
-        meetings = cells.select("other", F.xxhash64("block", "number")).toDF("block", "other")
-    tiles = meetings.select(
-        F.col("block").alias("one"),
-        "other",
-        F.explode(F.array_distinct(F.array("block", "other"))).alias("cell"),
-    )
-    return _join_tiles(members.join(tiles, "cell"), ["one", "other"], limit)
-
 
 def _meeting_blocks(claims: DataFrame, limit: Threshold) -> DataFrame:
     """The pairs (``block``, ``other``) in which some pair of groups may pass the filters."""

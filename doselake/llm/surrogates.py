@@ -24,6 +24,9 @@ GivenNames = Mapping[tuple[str, str], Sequence[str]]
 # After so many collisions an entity's format is taken to be full, and its surrogate grows.
 ATTEMPTS_PER_LENGTH = 6
 
+# A text with this many copies is listed even if it stays as it is, so that the join can spread it.
+MANY_COPIES = 1000
+
 # A mention neither starts nor ends inside a word, nor does it start among a number's decimals.
 BEFORE, AFTER = r"(?<![\p{L}\p{N}])(?<![0-9]\.(?=[0-9]))", r"(?![\p{L}\p{N}])"
 
@@ -41,9 +44,10 @@ def replace_personal_data(
     every other column is kept, except that ``n_replaced`` is overwritten. No id is needed: equal
     texts get equal results. An empty table gives no rows.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    digest = F.unhex(F.sha2("text", 256))
-    mentions = store(find_mentions(rows.select(digest.alias("digest"), "text"), given_names))
+    text = F.col("row.text").cast("string")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.unhex(F.sha2(text, 256)))
+    found = store(find_mentions(rows.select("digest", text.alias("text")), given_names))
+    mentions = found.where("place IS NOT NULL")
 
     distinct = mentions.groupBy("kind", "value").agg(F.count("*").alias("n_mentions"))
     chosen = choose_surrogates(distinct, key, given_names)
@@ -59,25 +63,23 @@ def replace_personal_data(
             F.max("names").alias("names"),
             F.max("n_copies").alias("n_copies"),
         )
+        .unionByName(found.where("place IS NULL").select("digest", "n_copies"), True)
     )
 
-    gaps = F.split("text", _mention_pattern(F.col("names")))
-    rewritten = entities.interleave(gaps, F.col("replacements"))
-    text = F.when(F.col("replacements").isNotNull(), rewritten).otherwise(F.col("text"))
+    gaps = F.split(text, _mention_pattern(F.col("names")))
+    rewritten = F.nvl2("replacements", entities.interleave(gaps, F.col("replacements")), text)
     n_replaced = F.zeroifnull(F.array_size("replacements")).cast("long")
-    row = F.col("row").withField("text", text).withField("n_replaced", n_replaced)
-    edited = Lookup.of(edits, ["digest"], "n_copies").attach(
-        rows.select("row", digest.alias("digest")), "left"
-    )
-    edited = edited.withColumn("text", F.col("row.text").cast("string"))
+    row = F.col("row").withField("text", rewritten).withField("n_replaced", n_replaced)
+    edited = Lookup.of(edits, ["digest"], "n_copies").attach(rows, "left")
     return edited.select(row.alias("row")).select("row.*")
 
 
 def find_mentions(texts: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
-    """One row per mention in each distinct text (``digest``, ``text``), of which there are copies.
+    """One row per mention in each distinct text (``digest``, ``text``), with its ``n_copies``.
 
     A mention has its ``place`` among them, its ``kind``, the ``lead`` that stays, the ``body`` that
-    goes, and the body's ``value``. The first one also carries the text's ``names``.
+    goes, and the body's ``value``. The first one also carries the text's ``names``. A text with
+    many copies and no mention has one row without a place.
     """
     given = "|".join(map(re.escape, itertools.chain(*given_names.values()))) or "(?!)"
     address = rf"(?:{'|'.join(TITLES)})\.? "
@@ -88,10 +90,11 @@ def find_mentions(texts: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> Da
     found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
     mentions = (
         texts.select("digest", "text", F.array_join(words, "|").alias("names"))
-        .select("digest", "names", F.posexplode(found).alias("place", "mention"))
+        .select("digest", "names", F.posexplode_outer(found).alias("place", "mention"))
         .withColumn("names", F.when(F.col("place") == 0, F.col("names")))
         .groupBy("digest", "names", "place", "mention")
         .agg(F.count("*").alias("n_copies"))
+        .where(F.isnotnull("place") | (F.col("n_copies") >= MANY_COPIES))
     )
     mention = F.col("mention")
     kinds = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), name) for name, kind in KINDS.items())

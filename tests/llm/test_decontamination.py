@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doselake.llm.decontamination import Index, closest_passage, find_benchmark_items
+from doselake.llm.decontamination import (
+    Index,
+    closest_passage,
+    find_benchmark_items,
+    without_benchmark_items,
+)
 from doselake.llm.queries import contaminated_documents
 from tests.comparing import assert_rows, rows_of, sample_dir
 from tests.llm.corpus import documents, sample, table, words
@@ -82,6 +87,9 @@ def test_odd_rows_in_several_passes(spark):
             (None, None, 0, 3, 10),
         ],
     )
+    clean = without_benchmark_items(docs, benchmark, index_bytes=2000)
+    assert clean.columns == docs.columns
+    assert_rows(clean.select("doc_id", "text"), [*rows[:5], rows[8]])
 
 
 def test_empty_tables(spark):

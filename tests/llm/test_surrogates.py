@@ -102,11 +102,12 @@ def test_collisions_are_resolved_even_when_a_format_is_full(spark):
 def test_odd_rows_keep_all_their_columns(spark, new):
     filler = "a.b " * 250_000
     rows = [(1, None), (2, ""), (None, filler + TEXTS["card"]), *[(3, TEXTS["card"])] * 50]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows + [(4, "much copied")] * 1000)
     found = replace_personal_data(docs, "first key")
     assert found.columns == [*docs.columns, "n_replaced"]
     card = new["card"]
     expected = [(1, None, 0), (2, "", 0), (None, filler + card, 2), *[(3, card, 2)] * 50]
+    expected += [(4, "much copied", 0)] * 1000
     kept = found.select("doc_id", "text", "n_replaced", "names")
     assert_rows(kept, [(*row, "extra") for row in expected])
 
