@@ -2,20 +2,23 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given, whatever their names. ``doc_id`` identifies a
-document, so rows that repeat it, or lack it, stay or go together. No stage minds an empty table.
+document, so rows that repeat it, or lack it, are rejected together. No stage minds an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselake import folders
 from doselake.llm.bpe import encode_documents
-from doselake.llm.decontamination import find_benchmark_items
+from doselake.llm.decontamination import without_benchmark_items
 from doselake.llm.jaccard_join import similar_documents
 from doselake.llm.quality import score_documents
 from doselake.llm.queries import is_held_out, surrogate_key, tokenizer_path
 from doselake.llm.surrogates import replace_personal_data
 from doselake.llm.tables import one_row_per_id, read_table, without
+from doselake.session import build_session
 from doselake.workspace import new_folder
 
 
@@ -33,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and blank texts hold none."""
-    return without(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             folders.publish(spark, target, stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(folders.literal(target))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir, options.out_dir)
