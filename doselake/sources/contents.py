@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doselake import files, folders
+from doselake import folders
+from doselake.files import connect, tuples
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,8 +61,8 @@ def first_lines(listing: DataFrame, root: str) -> DataFrame:
     schema = pa.schema(types | {"is_compressed": pa.bool_()})
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = files.connect(top)
-        for rows in itertools.batched(files.tuples(batches), HEADERS_PER_BATCH):
+        file_system, base = connect(top)
+        for rows in itertools.batched(tuples(batches), HEADERS_PER_BATCH):
             seen = [(*row, *_look_at(file_system, posixpath.join(base, row[0]))) for row in rows]
             yield pa.record_batch(list(zip(*seen)), schema)
 
@@ -85,8 +86,8 @@ def unpack(packed: DataFrame, root: str) -> DataFrame:
     types = {"file_path": pa.string(), "split": pa.int64(), "lines": pa.list_(pa.binary())}
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        file_system, base = files.connect(top)
-        for file_path, is_damaged in files.tuples(batches):
+        file_system, base = connect(top)
+        for file_path, is_damaged in tuples(batches):
             path = posixpath.join(base, file_path)
             chunks = _chunks(file_system, path, _codec_of(file_system, path))
             for split, lines in enumerate([[None]] if is_damaged else _lines(chunks)):

@@ -1,6 +1,7 @@
 """The Spark session that all tests share."""
 
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,20 +10,22 @@ from doselake.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session that retries a failed task, as a cluster does.
 
-    Its odd time zone shows up any code that forgets that all times are UTC.
+    Its odd time zone shows up any code that forgets that all times are UTC. It starts in an empty
+    folder, so that its workers, like a cluster's, do not find the package lying there.
     """
-    session = build_session(
-        {
-            "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(
+            {
+                "spark.master": "local[*,2]",
+                "spark.driver.memory": "6g",
+                "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+                "spark.sql.shuffle.partitions": "8",
+                "spark.sql.session.timeZone": "America/St_Johns",
+            }
+        )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
