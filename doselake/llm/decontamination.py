@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from doselake.llm.batches import MIB, offsets_of, ranges, slices, starts_of
 from doselake.llm.random_walks import Walks
-from doselake.llm.tables import texts_of
+from doselake.llm.tables import texts_of, whole_text
 from doselake.llm.words import AT_PUNCTUATION, GOLDEN, Words, mix, split_words
 from doselake.workspace import materialize_with, store
 
@@ -85,7 +85,7 @@ def without_benchmark_items(
             parts = slices([pa.record_batch({"text": texts})], n_bytes=SLICE_BYTES)
             return pa.array(np.concatenate([*map(flags, parts)]))
 
-        return rows.where(~holds_item(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+        return rows.where(~holds_item(whole_text()))
 
     for number, index in enumerate(_indexes(items, max_edit_share, recall, index_bytes, seed)):
         docs = cleaned(store(docs) if number else docs, index)

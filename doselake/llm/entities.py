@@ -170,7 +170,7 @@ def _cased_like(mention: Column, surrogate: Column) -> Column:
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     mixed = F.array_join(F.zip_with(characters(mention), characters(surrogate), cased), "")
-    return F.when(mention.rlike(r"^\P{Ll}*$"), F.upper(surrogate)).otherwise(mixed)
+    return F.when(mention.rlike(r"^(?=.*\p{Lu})\P{Ll}*$"), F.upper(surrogate)).otherwise(mixed)
 
 
 EXACT = Spelling(lambda mention: mention, lambda _, surrogate: surrogate)
@@ -199,6 +199,7 @@ class Kind:
 
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+HEXTET = "[0-9A-Fa-f]{1,4}+"
 SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
 NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}++"
 
@@ -210,7 +211,11 @@ KINDS = {
         ANY_CASE,
         _email,
     ),
-    "iban": Kind(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9]{1,3})?", ANY_GROUPING, _iban),
+    "iban": Kind(
+        r"[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?(?![A-Z]{4})[0-9A-Z]{4}){2,6}(?: ?[0-9]{1,3})?",
+        ANY_GROUPING,
+        _iban,
+    ),
     "card": Kind(
         r"[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
         ANY_GROUPING,
@@ -218,6 +223,9 @@ KINDS = {
     ),
     "ssn": Kind(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", ANY_GROUPING, _code),
     "ip_address": Kind(rf"(?:{OCTET}\.){{3}}{OCTET}(?!\.[0-9])", EXACT, _ip_address),
+    "ipv6_address": Kind(
+        rf"(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{2,6}}(?::{HEXTET}){{1,5}}", ANY_CASE, _code
+    ),
     "phone": Kind(
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}",

@@ -5,9 +5,9 @@ document is preferred to another is the logistic function of the difference of t
 weights are learned from preference pairs, so any judgement that says "this one is better" will do.
 """
 
-import math
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doselake.llm.batches import from_binaries, row_sums, slices, starts_of
 from doselake.llm.logistic import fit_logistic
-from doselake.llm.tables import texts_of
+from doselake.llm.tables import texts_of, whole_text
 from doselake.llm.words import shingle_sets, split_words
 from doselake.operators.joins import Lookup
 from doselake.workspace import materialize, store
@@ -35,6 +35,7 @@ FEATURES = (
     *BYTE_CLASSES,
     *("entropy", "length", "word_length", "one_byte_words", "doubled_words", "repeated_phrases"),
 )
+FEATURES_TYPE = f"struct<{', '.join(f'{name}: float' for name in FEATURES)}>"
 PHRASE_WORDS = 3
 
 # The corpus's strengths are counted in bins of a hundredth. Features lie between 0 and 1 and the
@@ -43,18 +44,45 @@ BINS_PER_UNIT = 100
 MIN_SPREAD = 0.01
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """The ``weights`` of the features, and the strength (``cut``) that gets the ``pass_score``."""
+
+    weights: dict[str, float]
+    cut: float
+    pass_score: float
+
+    def score(self, features: Column) -> Column:
+        """The chance of being preferred to a fixed rival, from 0 to 1; 0 without words."""
+        lead = strength_of(features, self.weights) - self.cut
+        odds_against = F.exp(-lead) * (1 - self.pass_score) / self.pass_score
+        return F.when(features["length"] > 0, 1 / (1 + odds_against)).otherwise(0.0)
+
+    def passing(self, docs: DataFrame) -> DataFrame:
+        """The rows, with all columns, whose ``text`` passes. This needs neither ids nor a join."""
+        measure = F.arrow_udf(_measure, FEATURES_TYPE)
+        return docs.where(self.score(measure(whole_text())) >= self.pass_score)
+
+
+def strength_of(features: Column, weights: dict[str, float]) -> Column:
+    """The weighted sum of a document's features."""
+    return sum(weight * features[name] for name, weight in weights.items())
+
+
 def text_features(docs: DataFrame) -> DataFrame:
-    """Each document's ``doc_id``, whether it ``has_words``, and its features, all from 0 to 1."""
+    """Each document's ``doc_id`` and its ``features``, all from 0 to 1, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = _features(batch["text"])
-            values = {name: found[name].astype(np.float32) for name in FEATURES}
-            known = {"doc_id": batch["doc_id"], "has_words": found["length"] > 0}
-            yield pa.record_batch(known | values)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "features": _measure(batch["text"])})
+
+    return store(texts_of(docs).mapInArrow(run, f"doc_id long, features {FEATURES_TYPE}"))
 
-    schema = ", ".join(["doc_id long, has_words boolean", *(f"{f} float" for f in FEATURES)])
-    return texts_of(docs).mapInArrow(run, schema)
+
+def _measure(texts: pa.Array) -> pa.Array:
+    parts = [_features(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
+    values = [np.concatenate([part[name] for part in parts], dtype="f4") for name in FEATURES]
+    return pa.StructArray.from_arrays(values, FEATURES)
 
 
 def _features(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -92,25 +120,25 @@ def preferences_from(labels: DataFrame, n_draws: int = 8) -> DataFrame:
         .withColumn("bucket", F.pmod("lot", F.lit(max(n_rarer // 2, 1))))
     )
     rivals = drawn.groupBy("draw", "bucket", (~F.col("is_good")).alias("is_good")).agg(
-        F.min_by("doc_id", "lot").alias("rival"), (-F.count("*")).alias("scarcity")
+        F.min_by("doc_id", "lot").alias("rival"), F.count("*").alias("n_drawn")
     )
-    pairs = Lookup.of(rivals, ["draw", "bucket", "is_good"], "scarcity").attach(drawn)
+    pairs = Lookup.of(rivals, ["draw", "bucket", "is_good"], "n_drawn").attach(drawn)
     return pairs.selectExpr(
         "if(is_good, doc_id, rival) AS winner", "if(is_good, rival, doc_id) AS loser"
     )
 
 
-def learn_strength(
+def learn_weights(
     features: DataFrame, preferences: DataFrame, max_pairs: int = 200_000, penalty: float = 0.01
-) -> Column:
-    """Fit the model to preferences (``winner``, ``loser``); returns the strength of a feature row.
+) -> dict[str, float]:
+    """Fit the weight of each feature to preferences (``winner``, ``loser``).
 
     The fit takes a sample of about ``max_pairs`` pairs at most, drawn by hash. Pairs with an
     unknown document are passed over, and without any pair all strengths are 0.
     """
     pairs = materialize(preferences.select("winner", "loser").distinct())
     lot = F.pmod(F.xxhash64("winner", "loser"), F.lit(max(pairs.count(), 1)))
-    rows = features.dropDuplicates(["doc_id"])
+    rows = features.dropDuplicates(["doc_id"]).select("doc_id", "features.*")
     differences = (
         pairs.where(lot < max_pairs)
         .join(rows.alias("better"), F.expr("winner = better.doc_id"))
@@ -122,7 +150,7 @@ def learn_strength(
     examples = np.column_stack([differences[name].to_numpy() for name in FEATURES]).astype(float)
     spread = np.sqrt((examples**2).sum(axis=0) / max(len(examples), 1)) + MIN_SPREAD
     weights = fit_logistic(examples / spread, np.ones(len(examples)), penalty) / spread
-    return sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, weights))
+    return dict(zip(FEATURES, weights.tolist()))
 
 
 def strength_at_quantile(
@@ -151,37 +179,43 @@ def strength_at_quantile(
     return float(lows[best] + highs[best]) / 2 / BINS_PER_UNIT
 
 
-def score_documents(
-    docs: DataFrame,
+def fit_model(
+    features: DataFrame,
     labels: DataFrame,
     pass_score: float = 0.7,
     reject_share: float | None = None,
     max_pairs: int = 200_000,
-) -> DataFrame:
-    """Score documents (``doc_id``, ``text``) as labels (``doc_id``, ``quality`` 0 or 1) would.
+) -> QualityModel:
+    """Learn from a corpus's ``text_features`` and its labels (``doc_id``, ``quality`` 0 or 1).
 
     ``max_pairs`` bounds the sample that the weights are fitted on. The quantile, see
-    ``strength_at_quantile``, is taken over all documents with words, and gets the ``pass_score``.
-
-    Returns for every row ``doc_id``, ``score`` from 0 to 1, and ``is_kept``, whether the score
-    passes. Equal texts score alike, and a null or blank text scores 0. Labels that are null, lack
-    an id or contradict each other are ignored; without labels every text with words passes. Null
-    and repeated ids pass through, other columns are ignored, and an empty table gives no rows.
+    ``strength_at_quantile``, is taken over all documents with words. Labels that are null, lack an
+    id or contradict each other are ignored; without labels every text with words passes.
     """
-    features = store(text_features(docs))
+    if not 0 < pass_score < 1:
+        raise ValueError("The pass score must lie between 0 and 1.")
     is_good = F.col("quality").cast("boolean")
     judged = materialize(
-        labels.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
+        labels.groupBy("doc_id")
         .agg(F.bool_and(is_good).alias("is_good"), F.bool_or(is_good).alias("is_ever_good"))
         .where("is_good = is_ever_good")
         .join(features, "doc_id", "left_semi")
         .select("doc_id", "is_good")
     )
-    strength = learn_strength(features, preferences_from(judged), max_pairs)
-    strengths = features.where("has_words").select("doc_id", strength.alias("strength"))
-    cut = strength_at_quantile(strengths, judged, reject_share)
+    weights = learn_weights(features, preferences_from(judged), max_pairs)
+    strength = strength_of(F.col("features"), weights).alias("strength")
+    strengths = features.where("features.length > 0").select("doc_id", strength)
+    return QualityModel(weights, strength_at_quantile(strengths, judged, reject_share), pass_score)
+
 
-    log_odds = strength - cut + math.log(pass_score / (1 - pass_score))
-    score = F.when(F.col("has_words"), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
-    return features.select("doc_id", score.alias("score"), (score >= pass_score).alias("is_kept"))
+def score_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
+    """Score documents (``doc_id``, ``text``) by the model that ``fit_model`` learns from them.
+
+    Returns for every row ``doc_id``, ``score`` from 0 to 1, and ``is_kept``, whether the score
+    passes. Equal texts score alike, and a null or blank text scores 0. Null and repeated ids pass
+    through, other columns are ignored, and an empty table gives no rows.
+    """
+    features = text_features(docs)
+    model = fit_model(features, labels, **settings)
+    scores = features.select("doc_id", model.score(F.col("features")).alias("score"))
+    return scores.withColumn("is_kept", F.col("score") >= model.pass_score)

@@ -79,3 +79,9 @@ def rows_to_move(rows: DataFrame, key: str, n_shards: int, n_after: int) -> Data
     """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``."""
     shards = {"shard": shard_of(key, n_shards), "new_shard": shard_of(key, n_after)}
     return rows.withColumns(shards).where("shard <> new_shard")
+
+
+def write_shards(rows: DataFrame, key: str, n_shards: int, folder: str) -> None:
+    """Write the rows as Parquet, in a subfolder per ``shard``. A large shard gets several files."""
+    sharded = rows.withColumn("shard", shard_of(key, n_shards))
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

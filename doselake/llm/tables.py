@@ -1,6 +1,6 @@
 """The Parquet tables of a corpus folder, and dropping documents from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doselake import folders
@@ -12,10 +12,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(folders.literal(f"{data_dir}/{name}.parquet"))
 
 
+def whole_text() -> Column:
+    """The column ``text`` as tasks can take it: null made empty, and bad UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with a null text made empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    """Just ``doc_id`` and the whole ``text``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

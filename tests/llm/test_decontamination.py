@@ -1,4 +1,4 @@
-"""Benchmark search against the plain edit distance, and its recall on planted passages."""
+"""Benchmark search against the plain edit distance, and its recall on planted, made-up passages."""
 
 import random
 import re

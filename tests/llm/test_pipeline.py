@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end, on a corpus with one planted case for each stage."""
 
+import hashlib
 import random
 
 import pytest
@@ -54,7 +55,10 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, corpus_dir, tmp_pat
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
     ids = {row.doc_id: tokenizer.encode(row.text).ids for row in kept[-1].collect()}
-    expected = [(doc_id, own, len(own)) for doc_id, own in ids.items()]
+    expected = [
+        (doc_id, own, len(own), hashlib.sha256(tokenizer.decode(own).encode()).hexdigest())
+        for doc_id, own in ids.items()
+    ]
     assert_rows(encoded, expected)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert_rows(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)), expected)

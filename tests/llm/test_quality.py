@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from doselake.llm.quality import FEATURES, learn_strength, preferences_from, score_documents
+from doselake.llm.quality import FEATURES, learn_weights, preferences_from, score_documents
 from doselake.llm.queries import is_held_out, quality_scores
 from doselake.llm.tables import read_table
 from tests.comparing import assert_rows, rows_of, sample_dir
@@ -24,9 +24,10 @@ def test_planted_strengths_are_recovered_from_noisy_preferences(spark):
     one, other = random_.integers(300, size=(2, 8000))
     wins = random_.logistic(size=8000) < strengths[one] - strengths[other]
     pairs = pa.table({"winner": np.where(wins, one, other), "loser": np.where(wins, other, one)})
-    features = spark.createDataFrame(pa.table([range(300), *values], ["doc_id", *FEATURES]))
-    strength = learn_strength(features, spark.createDataFrame(pairs), max_pairs=5000)
-    learned = [own for _, own in rows_of(features.select("doc_id", strength.alias("strength")))]
+    rows = spark.createDataFrame(pa.table([range(300), *values], ["doc_id", *FEATURES]))
+    features = rows.select("doc_id", F.struct(*FEATURES).alias("features"))
+    weights = learn_weights(features, spark.createDataFrame(pairs), max_pairs=5000)
+    learned = np.array([weights[name] for name in FEATURES]) @ values
     assert np.corrcoef(learned, strengths)[0, 1] > 0.99
 
 

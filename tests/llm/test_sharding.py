@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doselake import session
 from doselake.llm.queries import document_shards
-from doselake.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of
+from doselake.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of, write_shards
 from doselake.operators.ordered import BUCKET_LIMIT_SETTING
 from tests.comparing import assert_rows, rows_of, sample_dir
 from tests.llm.corpus import documents, sample
@@ -60,6 +60,13 @@ def test_slots_are_gapless_with_null_and_hot_keys(spark):
     assert found.select("doc_id", "shard").distinct().count() == 201
 
 
+def test_written_shards_hold_the_rows_assigned_to_them(spark, tmp_path):
+    rows = spark.range(100)
+    write_shards(rows, "id", 3, f"{tmp_path}/shards")
+    expected = rows_of(assign_shards(rows, "id", 3).drop("slot"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/shards"), expected)
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), "doc_id", 3).isEmpty()
 

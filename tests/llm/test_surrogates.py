@@ -1,6 +1,7 @@
 """Surrogates keep format, coreference and distinctness. All people and numbers are made up."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -16,11 +17,12 @@ TEXTS = {
     "phone": "+1 (974) 555-3436|974.555.3436|+19745553436|+49 30 1234567",
     "card": "4952935900253052|4952 9359 0025 3052",
     "iban": "DE89 3704 0044 0532 0130 00",
+    "ipv6": "2001:db8:85a3::8a2e:7334",
     "others": '078-05-1120|96.153.118.1.|token = "cb1a9fee807a05366fcb"',
     "names": "Anna Schmidt met Dr. Peter McDonald. Later Ms. Schmidt and Anna left Schmidtville.",
     "scripts": "Мария Иванова|Γεώργιος Παπαδόπουλος",
     "elsewhere": "Call Anna Schmidt on 974-555-3436",
-    "clean": "Version 2.0 of 1.2.3.4.5 came on 2024-04-02, at 3.1415926535897932. Anna said so.",
+    "clean": "Version 2.0 of 1.2.3.4.5 came 2024-04-02 12:30:45, at 3.1415926535897932. Anna won.",
 }
 
 
@@ -67,6 +69,7 @@ def test_other_numbers_and_keys(new):
     assert shape(f"{ssn}|{address}") == "999-99-9999|99.999.999.9."
     assert max(map(int, address.split(".")[:4])) <= 255
     assert re.fullmatch('token = "[0-9a-f]{20}"', token)
+    assert IPv6Address(new["ipv6"]) != IPv6Address(TEXTS["ipv6"])
 
 
 def test_names_keep_gender_script_and_coreference(new):

@@ -1,4 +1,4 @@
-"""URL rules by hand, and the character models against a plain implementation."""
+"""URL rules by hand, and the character models against a plain version. All URLs are made up."""
 
 import math
 import random
