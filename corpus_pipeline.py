@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymize and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given, whatever their names. ``doc_id`` identifies a
-document, so rows that repeat it, or lack it, are rejected together. No stage minds an empty table.
+but the last return the columns that they were given, whatever their names. Only the search for near
+duplicates looks at ids; the others treat every row by its text. No stage minds an empty table.
 """
 
 import argparse
@@ -14,7 +14,7 @@ from doselake import folders
 from doselake.llm.bpe import encode_documents
 from doselake.llm.decontamination import without_benchmark_items
 from doselake.llm.jaccard_join import similar_documents
-from doselake.llm.quality import score_documents
+from doselake.llm.quality import fit_model, text_features
 from doselake.llm.queries import is_held_out, surrogate_key, tokenizer_path
 from doselake.llm.surrogates import replace_personal_data
 from doselake.llm.tables import one_row_per_id, read_table, without
@@ -23,13 +23,17 @@ from doselake.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects, null and blank texts among them."""
+    """Drop the documents that a model of the corpus's labels rejects, and null or blank texts."""
+    features = text_features(read_table(spark, sf_dir, "documents"))
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    return without(docs, score_documents(docs, labels).where("NOT is_kept"))
+    return fit_model(features, labels).passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the lowest id in each group of near duplicates. Blank texts are in none."""
+    """Keep one row of the lowest id in each group of near duplicates.
+
+    Rows that repeat an id are copies of one document. Blank texts and rows without an id all stay.
+    """
     groups = similar_documents(docs, n_words=5, threshold=0.8)
     return one_row_per_id(without(docs, groups.where("doc_id <> component_id")))
 
@@ -51,9 +55,13 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``ids`` and ``n_tokens``. A null or blank text has no ids."""
-    encoded = encode_documents(docs, tokenizer_path())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's ``ids``, their number, and a digest of the text that they decode to.
+
+    A null or blank text has no ids.
+    """
+    encoded = encode_documents(docs, tokenizer_path(), with_decoded=True)
+    n_tokens, digest = F.size("ids").cast("long"), F.sha2("decoded", 256)
+    return encoded.withColumns({"n_tokens": n_tokens, "decoded_sha256": digest}).drop("decoded")
 
 
 STAGES = [
