@@ -7,6 +7,8 @@ learned from the data, always by grouping on keys and never by comparing all tex
    common ones, or that has the same letters apart from spacing, word order or one slip.
 2. Where otherwise equal patterns of one message type have many different rare words in the same
    place, that place is a variable.
+3. A few words that are now and then added to many different patterns, without changing their
+   message type, are padding.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,12 @@ MANY_VARIANTS = 25
 RARE_RECORDS = 5
 MIN_FIXED_WORDS = 2
 
+# Padding, such as "please check", has at most so many words and is added to so many patterns. It
+# comes from people, and a pattern of more words than they would type is a controller's dump.
+MAX_PADDING_WORDS = 3
+MIN_PADDED_PATTERNS = 10
+TYPED_WORDS = 40
+
 
 def masked(text: Column | str) -> Column:
     """The text in lower case with single spaces, and each run of figures and codes as ``<*>``.
@@ -69,7 +77,8 @@ def _commoner(rows: DataFrame, value: str, keys: Column) -> Lookup:
 def _patterns(texts: DataFrame) -> DataFrame:
     counted = texts.groupBy("pattern").agg(*(F.sum(name).alias(name) for name in COUNTS))
     known_by = {"pattern_id": F.sha2("pattern", 256), "words": F.split("pattern", " ")}
-    return materialize(counted.withColumns(known_by))
+    majorities = (2 * F.col(name) > F.col("n_records") for name in ("n_warnings", "n_faults"))
+    return materialize(counted.withColumns(known_by | {"usual_type": F.array(*majorities)}))
 
 
 def _with_words_replaced(patterns: DataFrame, edits: DataFrame) -> DataFrame:
@@ -96,7 +105,34 @@ def _respelt(texts: DataFrame) -> DataFrame:
     # The guessed words only make a key. A pattern changes if another one confirms the guess.
     letters = F.replace("pattern", F.lit(" "), F.lit(""))
     keys = F.array_append(_slip_keys(letters), F.array_join(F.sort_array("words"), " "))
-    meant = _commoner(_with_guessed_words(_patterns(texts)), "pattern", keys)
+    return _as_meant(texts, _commoner(_with_guessed_words(_patterns(texts)), "pattern", keys))
+
+
+def _unpadded(texts: DataFrame) -> DataFrame:
+    """The texts, with each ``pattern`` that pads a clearly commoner one replaced by that."""
+    patterns = _patterns(texts)
+    words, at, n_words = F.col("words"), F.col("at"), F.col("n_words")
+    rest = F.concat(F.slice(words, 1, at - 1), F.slice(words, at + n_words, F.size(words)))
+    shortened = (
+        patterns.where(F.size(words) <= TYPED_WORDS)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size(words))))
+        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.lit(MAX_PADDING_WORDS))))
+        .withColumns({"added": F.slice(words, at, n_words), "meant": F.array_join(rest, " ")})
+    )
+    plain = patterns.selectExpr("pattern AS meant", "usual_type", "n_records AS n_meant")
+    additions = materialize(
+        Lookup.of(plain, ["meant", "usual_type"], "n_meant")
+        .attach(shortened)
+        .where(F.col("n_records") * MISSPELLING_RARITY <= F.col("n_meant"))
+    )
+    padded = with_group_totals(additions, ["added"], n_padded=F.count_distinct("meant"))
+    by_pattern = padded.where(F.col("n_padded") >= MIN_PADDED_PATTERNS).groupBy("pattern")
+    commonest = F.max(F.struct("n_meant", "meant"))["meant"]
+    meant = by_pattern.agg(commonest.alias("meant"), F.max("n_records").alias("weight"))
+    return _as_meant(texts, Lookup.of(meant, ["pattern"], "weight"))
+
+
+def _as_meant(texts: DataFrame, meant: Lookup) -> DataFrame:
     mended = meant.attach(texts, "left").withColumn("pattern", F.coalesce("meant", "pattern"))
     return materialize(mended.select(texts.columns))
 
@@ -107,9 +143,8 @@ def _variable_places(patterns: DataFrame) -> DataFrame:
     whole = F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total.bitwiseXOR(mark))
     n_fixed = F.size(F.array_remove("words", WILDCARD))
     places = materialize(_places(patterns.withColumns({"whole": whole, "n_fixed": n_fixed})))
-    usual_type = [2 * F.col(name) > F.col("n_records") for name in ("n_warnings", "n_faults")]
     # The context is equal where all the other words, and the usual type, are.
-    context = F.xxhash64("at", F.col("whole").bitwiseXOR(F.xxhash64("at", "word")), *usual_type)
+    context = F.xxhash64("at", F.col("whole").bitwiseXOR(F.xxhash64("at", "word")), "usual_type")
     candidates = (
         with_group_totals(places, ["word"], n_anywhere=F.sum("n_records"))
         .where(F.col("n_fixed") - (F.col("word") != WILDCARD).cast("int") >= MIN_FIXED_WORDS)
@@ -134,7 +169,7 @@ def with_template(texts: DataFrame) -> DataFrame:
     pattern = F.coalesce("general", "pattern").alias("pattern")
     # A second pass follows a misspelling of a misspelling.
     settled = _respelt(lookup.attach(patterned, "left").select(*texts.columns, pattern))
-    return settled.withColumnRenamed("pattern", "template")
+    return _unpadded(settled).withColumnRenamed("pattern", "template")
 
 
 def text_templates(message_rows: DataFrame) -> DataFrame:

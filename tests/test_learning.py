@@ -162,6 +162,17 @@ def test_templates_keep_labels_and_states_and_mend_several_slips(spark):
     assert_rows(found.select("text", "template"), expected)
 
 
+def test_words_added_to_many_messages_are_padding_unless_they_change_the_type(spark):
+    parts = "mixer nozzle piston gripper camera barrel filter gearbox wiper coupling".split()
+    wordings = [("{} ready", "Info")] * 9 + [("{} ready - please check", "Info")]
+    wordings += [("still {} ready", "Info"), ("{} not ready", "Fault")]
+    typed = [(part, wording.format(part), type_) for part in parts for wording, type_ in wordings]
+    rows = [message(number=n, text=text, type=type_) for n, (_, text, type_) in enumerate(typed)]
+    found = templates.text_templates(frame(spark, rows, "malfunction_history"))
+    expected = {(text, text if " not " in text else f"{part} ready") for part, text, _ in typed}
+    assert_rows(found.select("text", "template"), expected)
+
+
 def test_templates_merge_figures_spelling_and_variables_but_not_meanings(spark):
     tools = ("brush", "needle", "scraper", "wiper", "gauge")
     planted = {
