@@ -2,15 +2,16 @@
 
 A long text is halved again and again, wherever the middle falls, and Spark encodes the leaves side
 by side. They are then concatenated back up the tree. A cut disturbs the tokens near it, so a window
-around each join is encoded anew, and doubled until it agrees exactly with both sides. From a stretch
-of agreeing tokens outwards nothing can differ, since a byte-pair encoding is right if every two
-neighbours in it are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
+around each join is encoded anew, and doubled until it agrees exactly with both sides. From a
+stretch of agreeing tokens outwards nothing can differ, since a byte-pair encoding is right if every
+two neighbours in it are (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023).
 """
 
 import itertools
 import os
+import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from doselake.llm.batches import MIB, from_lists, row_sums, slices, to_lists
 from doselake.llm.tables import texts_of
@@ -27,10 +28,12 @@ from doselake.llm.tables import texts_of
 FIRST_REACH = 128
 AGREEING_TOKENS = 16
 
-# Distinct words are found in slices of this size, and encoded so many in one call, parted by a mark.
+# Distinct words are found in slices of this size, and encoded so many in one call.
 SLICE_BYTES = 32 * MIB
 WORDS_PER_CALL = 256
+# What may be put between words to tell their ids apart, and what may be split off a word's end.
 WORD_MARK = "~"
+CLOSING_SIGNS = "!#$%&)*,.:;?"
 
 IDS = pa.list_(pa.int32())
 
@@ -44,16 +47,25 @@ class Codec:
         self.tokenizer.no_padding()
         self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
         self.tokens = pa.array([self.tokenizer.id_to_token(id_) for id_ in range(self.n_ids)])
-        self.word_mark = self._word_mark()
-
-    def _word_mark(self) -> int | None:
-        """The id of the mark, if white space only ever parts words and yields no token."""
-        probes = ["a", "b", "a \t\n\v\f\r b", WORD_MARK]
-        a, b, both, mark = (self.tokenizer.encode(p, add_special_tokens=False) for p in probes)
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        drops_spaces = both.ids == a.ids + b.ids and len(set(both.word_ids)) == 2
-        is_safe = drops_spaces and all(text.split() == [text] for text in added)
-        return mark.ids[0] if is_safe and len(mark.ids) == 1 else None
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        has_suffix = pc.ends_with(self.tokens, suffix or "").fill_null(False)
+        self.ends_word = has_suffix.to_numpy(zero_copy_only=False) if suffix else None
+        self.mark_ids = self._probe(WORD_MARK).ids
+        self.goes_by_words = self._goes_by_words()
+
+    def _probe(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
+    def _goes_by_words(self) -> bool:
+        """Whether white space yields no token, and parts words as a sign after a letter does."""
+        pairs = [("a", " \t\n\v\f\r ", "b"), *(("a", "", sign) for sign in CLOSING_SIGNS)]
+        for first, gap, second in pairs:
+            whole = self._probe(first + gap + second)
+            apart = self._probe(first).ids + self._probe(second).ids
+            if whole.ids != apart or len(set(whole.word_ids)) != 2:
+                return False
+        added = "".join(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        return len(self.mark_ids) == 1 and set(added).isdisjoint(string.whitespace + CLOSING_SIGNS)
 
     def encode_text(self, text: str) -> np.ndarray:
         """The ids of one text, straight from the tokenizer."""
@@ -64,26 +76,34 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where the tokenizer allows, a word is encoded once for them all."""
-        if self.word_mark is None:
-            return pa.array([self.encode_text(text.as_py()) for text in texts], IDS)
-        words = pc.ascii_split_whitespace(texts)
-        n_words = pc.list_value_length(words).to_numpy()
-        words = words.flatten().dictionary_encode()
-        calls = range(0, len(words.dictionary), WORDS_PER_CALL)
-        known = pa.concat_arrays(
-            [self._encode_words(words.dictionary[at : at + WORDS_PER_CALL]) for at in calls]
-        )
-        spelled = known.take(words.indices)
-        text_offsets = spelled.offsets.take(to_lists(spelled, n_words).offsets)
-        return pa.ListArray.from_arrays(text_offsets, spelled.values)
-
-    def _encode_words(self, column: pa.Array) -> pa.ListArray:
-        words = column.to_pylist()
-        ids = self.encode_text(f" {WORD_MARK} ".join([*words, ""]))
-        marks = np.flatnonzero(ids == self.word_mark)
-        if len(marks) == len(words):
-            return to_lists(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
-        return pa.array([self.encode_text(word) for word in words], IDS)
+        if not self.goes_by_words:
+            return self._encode_each(texts.to_pylist())
+        return _word_by_word(texts, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, many of which differ only in the signs at their end."""
+        parted = pc.replace_substring_regex(words, f"([A-Za-z])([{CLOSING_SIGNS}]+)$", r"\1 \2")
+        return _word_by_word(parted, self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        # Pieces of mere letters need no marks between them, and so are kept together.
+        order = pc.sort_indices(pc.utf8_is_alpha(pieces))
+        calls = itertools.batched(pieces.take(order).to_pylist(), WORDS_PER_CALL)
+        return pa.concat_arrays([*map(self._encode_together, calls)]).take(pc.sort_indices(order))
+
+    def _encode_together(self, pieces: Sequence[str]) -> pa.ListArray:
+        """Encode pieces in one call if just one id can then end each, or else one by one."""
+        if self.ends_word is not None and all(map(str.isalpha, pieces)):
+            ids = self.encode_text(" ".join(pieces))
+            if len(ends := np.flatnonzero(self.ends_word[ids])) == len(pieces):
+                return to_lists(ids, np.diff(ends, prepend=-1))
+        ids = self.encode_text(f" {WORD_MARK} ".join([*pieces, ""]))
+        if len(ends := np.flatnonzero(ids == self.mark_ids[0])) == len(pieces):
+            return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        return self._encode_each(pieces)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array([self.encode_text(text) for text in texts], IDS)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Unknown ids are passed over."""
@@ -98,6 +118,14 @@ class Codec:
         return pa.array(texts, pa.string())
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, from those that ``encode`` gives the distinct words of all."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    spelled = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(spelled.offsets.take(split.offsets), spelled.values)
+
+
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, leaf_chars: int = 32_768, with_decoded: bool = False
 ) -> DataFrame:
@@ -164,7 +192,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Decode ``doc_id`` and ``ids`` into ``doc_id`` and ``text``; null or unknown ids add nothing."""
+    """Decode each row's ``ids`` into ``doc_id`` and ``text``. Null or unknown ids add nothing."""
     codec = Codec(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
