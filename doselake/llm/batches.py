@@ -25,6 +25,10 @@ def slices(
         cuts = np.flatnonzero(np.diff(before // n_bytes, prepend=-1))
         for start, end in itertools.pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and would keep what it has freed from the executor's other
+        # work.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

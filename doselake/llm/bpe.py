@@ -11,7 +11,7 @@ import itertools
 import os
 import string
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,16 +74,25 @@ class Codec:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where the tokenizer allows, a word is encoded once for them all."""
-        if not self.goes_by_words:
-            return self._encode_each(texts.to_pylist())
-        return _word_by_word(texts, self._encode_words)
+    def encode(self, columns: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each column's texts. If the tokenizer allows, a word is encoded only once."""
+        if self.goes_by_words:
+            return _word_by_word(columns, self._encode_words)
+        return (self._encode_each(texts.to_pylist()) for texts in columns)
+
+    def with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches in small slices, with the ``ids`` of their ``text``."""
+        for large in slices(batches, n_bytes=SLICE_BYTES):
+            parts = list(slices([large]))
+            for part, ids in zip(parts, self.encode(part["text"] for part in parts)):
+                yield part.append_column("ids", ids)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, many of which differ only in the signs at their end."""
-        parted = pc.replace_substring_regex(words, f"([A-Za-z])([{CLOSING_SIGNS}]+)$", r"\1 \2")
-        return _word_by_word(parted, self._encode_pieces)
+        signs = f"([A-Za-z])([{CLOSING_SIGNS}]+)$"
+        parts = slices([pa.record_batch({"text": words})], n_bytes=MIB // 4)
+        parted = (pc.replace_substring_regex(part["text"], signs, r"\1 \2") for part in parts)
+        return pa.concat_arrays(_word_by_word(parted, self._encode_pieces))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         # Pieces of mere letters need no marks between them, and so are kept together.
@@ -118,12 +127,21 @@ class Codec:
         return pa.array(texts, pa.string())
 
 
-def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of each text, from those that ``encode`` gives the distinct words of all."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    spelled = encode(words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(spelled.offsets.take(split.offsets), spelled.values)
+def _word_by_word(
+    columns: Iterable[pa.Array], encode: Callable[[pa.Array], pa.ListArray]
+) -> Iterator[pa.ListArray]:
+    """The ids of each column's texts, from those that ``encode`` gives the distinct words of all.
+
+    Only one column at a time is spelled out, in words or in ids.
+    """
+    splits = map(pc.ascii_split_whitespace, columns)
+    numbered = [(split.offsets, split.flatten().dictionary_encode()) for split in splits]
+    offsets = [own for own, _ in numbered]
+    numbered = pa.chunked_array([words for _, words in numbered]).unify_dictionaries()
+    known = encode(numbered.chunk(0).dictionary)
+    for own, words in zip(offsets, numbered.chunks):
+        spelled = known.take(words.indices)
+        yield pa.ListArray.from_arrays(spelled.offsets.take(own), spelled.values)
 
 
 def encode_documents(
@@ -144,12 +162,8 @@ def encode_documents(
         decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
         return pa.record_batch({"doc_id": doc_ids, "ids": ids, **decoded})
 
-    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, n_bytes=SLICE_BYTES):
-            yield batch.append_column("ids", codec.encode(batch["text"]))
-
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(encode_leaves(batches)):
+        for batch in codec.with_ids(batches):
             yield result(batch["doc_id"], batch["ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +196,7 @@ def encode_documents(
         .mapInArrow(cut, leaf)
         .groupBy("doc_id", "digest", "place", "text")
         .count()
-        .mapInArrow(encode_leaves, f"{leaf}, count long, ids array<int>")
+        .mapInArrow(codec.with_ids, f"{leaf}, count long, ids array<int>")
         .groupBy("doc_id", "digest")
         .applyInArrow(join, f"{schema}, count long")
         .withColumn("count", F.explode(F.sequence(F.lit(1), "count")))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from doselake import folders
 from doselake.llm import batches as columns
 from doselake.llm.batches import MIB, slices
-from doselake.llm.bpe import SLICE_BYTES, Codec
+from doselake.llm.bpe import Codec
 from doselake.llm.huffman import Code, code_lengths
 from doselake.llm.tables import texts_of
 from doselake.operators.joins import Lookup
@@ -111,8 +111,8 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def _tokenized(texts: DataFrame, codec: Codec, end_id: int, dtype: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, n_bytes=SLICE_BYTES):
-            ids, lengths = columns.from_lists(codec.encode(batch["text"]))
+        for batch in codec.with_ids(batches):
+            ids, lengths = columns.from_lists(batch["ids"])
             ids = np.insert(ids.astype(dtype), np.cumsum(lengths), end_id)
             packed = columns.to_binaries(ids, lengths + 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})

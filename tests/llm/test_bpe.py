@@ -49,7 +49,7 @@ def whole(name: str, rows: list[tuple]) -> list[tuple]:
 def test_joined_leaves_equal_the_whole_text(name, text, leaf_chars):
     codec = codec_of(name)
     leaves = halves(text, leaf_chars)
-    parts = [ids.values.to_numpy() for ids in codec.encode(pa.array(leaves))]
+    parts = [ids.values.to_numpy() for ids in next(codec.encode([pa.array(leaves)]))]
     expected = codec.tokenizer.encode(text, add_special_tokens=False).ids
     assert concatenate(codec, leaves, parts).tolist() == expected
 
