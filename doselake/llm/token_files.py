@@ -33,6 +33,9 @@ from doselake.workspace import store
 CODED_SCHEMA = "doc_id long, part int, n_tokens long, checkpoints array<long>, bits binary"
 LOWEST_ID = -(2**63)
 
+# Coded ids grow fourfold when they are read, so readers should be able to split a part finely.
+ROW_GROUP_BYTES = 4 * MIB
+
 
 def write_token_files(
     docs: DataFrame,
@@ -64,13 +67,15 @@ def write_token_files(
     quantiles = plain.agg(F.percentile_approx("doc_id", shares, 100 * n_parts)).first()[0]
     last_ids = np.array((quantiles or [])[:-1], np.int64)
 
+    in_part = Window.partitionBy("part").orderBy("doc_id", "bits")
+    before = F.sum("n_tokens").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
     ordered = (
         _coded(plain, code, last_ids, dtype)
         .repartitionById(n_parts, "part")
-        .sortWithinPartitions("doc_id", "bits")
-        .mapInArrow(_with_offsets, f"{CODED_SCHEMA}, offset long")
+        .withColumn("offset", F.zeroifnull(before))
+        .sortWithinPartitions("part", "doc_id", "bits")
     )
-    ordered.write.parquet(f"{folder}/documents")
+    ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/documents")
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = _read(spark, folder, "documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -155,11 +160,3 @@ def _coded(plain: DataFrame, code: Code, last_ids: np.ndarray, dtype: str) -> Da
             )
 
     return plain.mapInArrow(run, CODED_SCHEMA)
-
-
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = 0
-    for batch in batches:
-        offsets = before + columns.offsets_of(batch["n_tokens"].to_numpy())
-        before = offsets[-1]
-        yield batch.append_column("offset", pa.array(offsets[:-1]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doselake.llm import token_files
 from doselake.llm.decontamination import without_benchmark_items
+from doselake.llm.huffman import Code
 from doselake.llm.quality import FEATURES, QualityModel
 from doselake.llm.queries import tokenizer_path
 from doselake.llm.sharding import assign_shards
@@ -52,14 +53,14 @@ def test_bytes_that_are_not_utf8_do_not_stop_a_task(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path)).count() == 1
 
 
-def test_token_files_are_the_same_if_their_writers_die_halfway(spark, tmp_path, monkeypatch):
-    with_offsets, witness = token_files._with_offsets, tmp_path / "a task died"
+def test_token_files_are_the_same_if_the_coding_tasks_die_once(spark, tmp_path, monkeypatch):
+    encode, witness = Code.encode, tmp_path / "a task died"
 
-    def dying(batches):
-        yield from with_offsets(batches)
+    def dying(*arguments):
         if TaskContext.get().attemptNumber() == 0:
             witness.touch()
             raise OSError("executor lost")
+        return encode(*arguments)
 
     def written(name: str) -> pa.Table:
         token_files.write_token_files(docs, tokenizer_path(), f"{tmp_path}/{name}", end_id=2)
@@ -68,5 +69,5 @@ def test_token_files_are_the_same_if_their_writers_die_halfway(spark, tmp_path,
     random_ = random.Random(0)
     docs = documents(spark, [(i, " ".join(words(random_, 20))) for i in range(100)])
     undisturbed = written("first")
-    monkeypatch.setattr(token_files, "_with_offsets", dying)
+    monkeypatch.setattr(Code, "encode", dying)
     assert rows_of(written("second")) == rows_of(undisturbed) and witness.exists()
