@@ -164,18 +164,20 @@ def _by_rarity(suspects: DataFrame, limit: Threshold) -> DataFrame:
     sized = whole.withColumn("size", F.size("shingles").cast("long"))
     postings = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     repeated = postings.groupBy("shingle").count().where("count > 1")
-    ranked = (
-        Lookup.large(repeated, ["shingle"], "count")
-        .attach(postings)
-        .repartition("doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-        .where(F.size("ranked") >= limit.least_overlap(F.col("size")))
-    )
-    median = F.get("ranked", F.shiftright(F.size("ranked"), 1))["count"]
-    typical = F.filter("ranked", lambda entry: entry["count"].between(median / 2, median * 2))
-    shared, anchor = F.col("ranked.shingle"), F.array_min(typical["shingle"])
-    return store(ranked.select("doc_id", "size", shared.alias("shared"), anchor.alias("anchor")))
+    counted = Lookup.large(repeated, ["shingle"], "count").attach(postings)
+    schema = "doc_id long, size long, shared array<long>, anchor long"
+    ranked = counted.groupBy("doc_id").applyInArrow(_rank_set, schema)
+    return store(ranked.where(F.size("shared") >= limit.least_overlap(F.col("size"))))
+
+
+def _rank_set(postings: pa.Table) -> pa.Table:
+    shingles, counts = postings["shingle"].to_numpy(), postings["count"].to_numpy()
+    order = np.lexsort((shingles, counts))
+    median = counts[order[len(order) // 2]]
+    typical = shingles[(2 * counts >= median) & (counts <= 2 * median)]
+    described = {name: postings[name][:1] for name in ("doc_id", "size")}
+    shared = to_lists(shingles[order], [len(order)])
+    return pa.table(described | {"shared": shared, "anchor": typical.min(keepdims=True)})
 
 
 def _n_cells(n_documents: Column, n_shingles: Column, wanted: int) -> Column:
