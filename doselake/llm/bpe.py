@@ -28,9 +28,8 @@ from doselake.llm.tables import texts_of
 FIRST_REACH = 128
 AGREEING_TOKENS = 16
 
-# Distinct words are found in slices of this size, and encoded so many in one call.
-SLICE_BYTES = 32 * MIB
 WORDS_PER_CALL = 256
+
 # What may be put between words to tell their ids apart, and what may be split off a word's end.
 WORD_MARK = "~"
 CLOSING_SIGNS = "!#$%&)*,.:;?"
@@ -80,9 +79,14 @@ class Codec:
             return _word_by_word(columns, self._encode_words)
         return (self._encode_each(texts.to_pylist()) for texts in columns)
 
-    def with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The batches in small slices, with the ``ids`` of their ``text``."""
-        for large in slices(batches, n_bytes=SLICE_BYTES):
+    def with_ids(
+        self, batches: Iterator[pa.RecordBatch], n_bytes: int = 6 * MIB
+    ) -> Iterator[pa.RecordBatch]:
+        """The batches in small slices, with the ``ids`` of their ``text``.
+
+        Words are shared among ``n_bytes`` of text at a time. More is faster, and takes more memory.
+        """
+        for large in slices(batches, n_bytes=n_bytes):
             parts = list(slices([large]))
             for part, ids in zip(parts, self.encode(part["text"] for part in parts)):
                 yield part.append_column("ids", ids)

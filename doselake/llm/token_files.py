@@ -116,7 +116,7 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def _tokenized(texts: DataFrame, codec: Codec, end_id: int, dtype: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in codec.with_ids(batches):
+        for batch in codec.with_ids(batches, n_bytes=32 * MIB):
             ids, lengths = columns.from_lists(batch["ids"])
             ids = np.insert(ids.astype(dtype), np.cumsum(lengths), end_id)
             packed = columns.to_binaries(ids, lengths + 1)
