@@ -138,10 +138,12 @@ def learn_weights(
     """
     pairs = materialize(preferences.select("winner", "loser").distinct())
     lot = F.pmod(F.xxhash64("winner", "loser"), F.lit(max(pairs.count(), 1)))
-    rows = features.dropDuplicates(["doc_id"]).select("doc_id", "features.*")
+    sample = pairs.where(lot < max_pairs)
+    ids = F.broadcast(sample.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
+    named = features.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = named.select("doc_id", "features.*")
     differences = (
-        pairs.where(lot < max_pairs)
-        .join(rows.alias("better"), F.expr("winner = better.doc_id"))
+        sample.join(rows.alias("better"), F.expr("winner = better.doc_id"))
         .join(rows.alias("worse"), F.expr("loser = worse.doc_id"))
         .selectExpr("winner", "loser", *(f"better.{f} - worse.{f} AS {f}" for f in FEATURES))
         .toArrow()

@@ -63,9 +63,10 @@ def write_token_files(
     n_parts = max(
         math.ceil(counts @ code.lengths / 8 / part_bytes), spark.sparkContext.defaultParallelism
     )
-    shares = [part / n_parts for part in range(1, n_parts + 1)]
-    quantiles = plain.agg(F.percentile_approx("doc_id", shares, 100 * n_parts)).first()[0]
-    last_ids = np.array((quantiles or [])[:-1], np.int64)
+    # Ranging the ids alone spares coding everything twice, once for Spark's sample.
+    ranges = plain.select("doc_id").dropna().repartitionByRange(n_parts, "doc_id")
+    ends = ranges.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("last")).toArrow()
+    last_ids = np.sort(ends["last"].to_numpy())[:-1]
 
     in_part = Window.partitionBy("part").orderBy("doc_id", "bits")
     before = F.sum("n_tokens").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
