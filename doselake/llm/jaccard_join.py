@@ -85,12 +85,15 @@ def similar_documents(docs: DataFrame, n_words: int = 5, threshold: float = 0.8)
     limit = Threshold(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     texts = texts_of(docs)
     with defaults(docs.sparkSession, SHORT_LIVED_SHUFFLES):
-        profiles = store(_shingled(texts, n_words, share=SCREEN_FACTOR * (1 - threshold)))
+        # Shingling the texts again costs about as much as storing these shingles, and no room.
+        probes = _shingled(texts, n_words, share=SCREEN_FACTOR * (1 - threshold))
+        profiles = store(probes.drop("shingles").hint("rebalance"))
         can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
         profiles, loners = profiles.where(can_link), profiles.where(~can_link)
         by_set = profiles.groupBy("digest", "n_shingles")
         classes = store(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
-        suspects = Lookup.of(_screen(profiles, classes, limit), ["doc_id"], "n_copies")
+        screened = _screen(probes.where(can_link), classes, limit)
+        suspects = Lookup.of(screened, ["doc_id"], "n_copies")
         sets = _by_rarity(_shingled(suspects.attach(texts, "left_semi"), n_words), limit)
 
         near = _join_by_anchor(sets.withColumn("component", F.col("doc_id")), limit)
@@ -133,10 +136,10 @@ def _shingled(texts: DataFrame, n_words: int, share: float = 1.0) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _screen(profiles: DataFrame, classes: DataFrame, limit: Threshold) -> DataFrame:
+def _screen(probes: DataFrame, classes: DataFrame, limit: Threshold) -> DataFrame:
     """The first document of each class, unless it has too many shingles all to itself."""
     copied = classes.where("n_copies > 1").selectExpr("digest", "n_copies", "doc_id AS first")
-    marked = Lookup.of(copied, ["digest"], "n_copies").attach(profiles, "left")
+    marked = Lookup.of(copied, ["digest"], "n_copies").attach(probes, "left")
     alone = (
         marked.where("doc_id = coalesce(first, doc_id)")
         .select("doc_id", F.explode("shingles").alias("shingle"))
@@ -167,7 +170,10 @@ def _by_rarity(suspects: DataFrame, limit: Threshold) -> DataFrame:
     counted = Lookup.large(repeated, ["shingle"], "count").attach(postings)
     schema = "doc_id long, size long, shared array<long>, anchor long"
     ranked = counted.groupBy("doc_id").applyInArrow(_rank_set, schema)
-    return store(ranked.where(F.size("shared") >= limit.least_overlap(F.col("size"))))
+    hopeful = ranked.where(F.size("shared") >= limit.least_overlap(F.col("size")))
+    # As arrays the sets take a fraction of their postings' room, and would make many small files.
+    n_files = math.ceil(shuffle_partitions(suspects.sparkSession) / 8)
+    return store(hopeful.repartition(n_files, "doc_id"))
 
 
 def _rank_set(postings: pa.Table) -> pa.Table:

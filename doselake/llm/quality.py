@@ -76,7 +76,9 @@ def text_features(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": _measure(batch["text"])})
 
-    return store(texts_of(docs).mapInArrow(run, f"doc_id long, features {FEATURES_TYPE}"))
+    features = texts_of(docs).mapInArrow(run, f"doc_id long, features {FEATURES_TYPE}")
+    # Without this, every split of the texts would leave a tiny file.
+    return store(features.hint("rebalance"))
 
 
 def _measure(texts: pa.Array) -> pa.Array:
