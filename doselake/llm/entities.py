@@ -30,9 +30,28 @@ GIVEN_NAMES = {
 # Forms of address, after which a capitalized word is a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
-# Endings of surnames that tell the gender. A surrogate keeps them.
-GENDERED_ENDINGS = """ova eva ov ev ska ski dóttir son ова ева ина ская ов ев ин ский
-    ος ου ης ας""".split()
+# Phrases after which a capitalized word is a name, whatever their own case.
+INTRODUCTIONS = (
+    *("my name is", "her name is", "his name is", "mein Name ist", "ich heiße"),
+    *("je m'appelle", "me llamo", "меня зовут", "госпожа", "господин"),
+)
+
+# Small words within a name. They stay as they are.
+PARTICLES = (
+    *("bin", "da", "de", "de la", "de los", "del", "di", "dos", "du", "ibn"),
+    *("van", "van den", "van der", "von", "von der"),
+)
+
+# Endings of given names, patronymics and surnames that tell the gender. A surrogate keeps them.
+GENDERED_ENDINGS = """a elle ette ine o us ova eva ov ev ska ski dóttir son
+    а я й овна евна ович евич ова ева ина ская ов ев ин ский α η ος ου ης ας""".split()
+
+# The last word of a street address. A surrogate keeps it.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
+
+# The code points of Thai, kana, ideographs and Hangul, next to which a mention needs no space.
+UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff\uac00-\ud7af"
+IN_WORD = rf"[[^{UNSPACED}]&&[\p{{L}}\p{{N}}]]"
 
 # What a character is replaced by: one from the first pool whose class it belongs to.
 LETTER_POOLS = (
@@ -42,10 +61,13 @@ LETTER_POOLS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфх"),
     ("[αάεέηήιίοόυύωώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկհմնպսվտր"),
     (r"\p{IsArabic}", "ابتجحدرسعفقكلمنهوي"),
     (r"\p{IsHebrew}", "אבגדהוזחטילמנסעפקרשת"),
     (r"\p{IsHan}", "安白春东方高华江金林明平山文小永玉中"),
-    (r"\p{IsHiragana}|\p{IsKatakana}", "あかきこさしたとなのはまみやゆり"),
+    (r"\p{IsHiragana}", "あかきこさしたとなのはまみやゆり"),
+    (r"\p{IsKatakana}", "アカキコサシタトナノハマミヤユリ"),
     (r"\p{IsHangul}", "가도라민서수아영우윤준지하현"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
@@ -137,7 +159,14 @@ def _ip_address(value: Column, seed: Column, extra: Column) -> Column:
     return F.when(extra > 0, roomy).otherwise(alike)
 
 
-def _surname(value: Column, seed: Column, extra: Column) -> Column:
+def _street_address(value: Column, seed: Column, extra: Column) -> Column:
+    """Another house number, which starts with no zero, in an invented street of the same type."""
+    rest, street_type = (F.regexp_extract(value, "^.(.*)( [^ ]+)$", group) for group in (1, 2))
+    first_digit = (F.pmod(F.xxhash64(seed), F.lit(9)) + 1).cast("string")
+    return F.concat(first_digit, _scrambled(rest, seed, extra), street_type)
+
+
+def _name(value: Column, seed: Column, extra: Column) -> Column:
     parts = f"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)$"
     stem, ending = (F.regexp_extract(value, parts, group) for group in (1, 2))
     return F.concat(_scrambled(stem, seed, extra), ending)
@@ -201,13 +230,16 @@ class Kind:
 OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 HEXTET = "[0-9A-Fa-f]{1,4}+"
 SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}++"
+PHONE_LABEL = r"(?iu:fax|mobile?|phone|t[eé]l(?:efon|éfono|[eé]phone)?)\.?:? {0,3}\(?0"
+NAME_WORD = r"\p{Lu}\p{M}*+(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}[\p{Ll}\p{M}]*+"
+CAPITALS_WORD = r"\p{Lu}{2,}+"
 
 # Where two kinds fit the same place, the earlier one wins. Names are looked for text by text.
 NAME = "name"
 KINDS = {
     "email": Kind(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}+",
+        rf"(?:{IN_WORD}[{IN_WORD}._%+-]{{0,255}}+|(?<!\p{{L}})[{UNSPACED}]{{1,64}}+)"
+        rf"@(?:[\p{{L}}\p{{N}}-]++\.){{1,16}}(?:[{IN_WORD}&&\p{{L}}]{{2,}}+|[{UNSPACED}]{{2,}}+)",
         ANY_CASE,
         _email,
     ),
@@ -228,10 +260,16 @@ KINDS = {
     ),
     "phone": Kind(
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}",
+        r"|\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}"
+        rf"|{PHONE_LABEL}[0-9](?:[ ./()-]{{0,2}}[0-9]){{6,12}}",
         ANY_GROUPING,
         _code,
-        lead=r"\+(?:[17]|[0-9]{1,3}(?=[ .(-])|[0-9]{2})",
+        lead=rf"(?:\+(?:[17]|[0-9]{{1,3}}(?=[ .(-])|[0-9]{{2}})|{PHONE_LABEL})",
+    ),
+    "street_address": Kind(
+        rf"[1-9][0-9]{{0,4}}[A-Za-z]?(?: {NAME_WORD}){{1,3}} (?:{'|'.join(STREET_TYPES)})",
+        ANY_CASE,
+        _street_address,
     ),
     "credential": Kind(
         rf"{SECRET_LABEL}[0-9A-Za-z][0-9A-Za-z+/_.=-]{{10,}}[0-9A-Za-z=]",
@@ -239,5 +277,5 @@ KINDS = {
         _code,
         lead=SECRET_LABEL,
     ),
-    NAME: Kind(NAME_WORD, ANY_CASE, _surname),
+    NAME: Kind(r"[\p{L}\p{M}'’]+", ANY_CASE, _name),
 }

@@ -9,13 +9,24 @@ guess.
 import hashlib
 import itertools
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doselake.llm import entities
-from doselake.llm.entities import GIVEN_NAMES, KINDS, NAME, NAME_WORD, TITLES, Kind
+from doselake.llm.entities import (
+    CAPITALS_WORD,
+    GIVEN_NAMES,
+    IN_WORD,
+    INTRODUCTIONS,
+    KINDS,
+    NAME,
+    NAME_WORD,
+    PARTICLES,
+    TITLES,
+    Kind,
+)
 from doselake.operators.joins import Lookup
 from doselake.workspace import store
 
@@ -28,7 +39,7 @@ ATTEMPTS_PER_LENGTH = 6
 MANY_COPIES = 1000
 
 # A mention neither starts nor ends inside a word, nor does it start among a number's decimals.
-BEFORE, AFTER = r"(?<![\p{L}\p{N}])(?<![0-9]\.(?=[0-9]))", r"(?![\p{L}\p{N}])"
+BEFORE, AFTER = rf"(?<!{IN_WORD})(?<![0-9]\.(?=[0-9]))", f"(?!{IN_WORD})"
 
 
 def replace_personal_data(
@@ -37,8 +48,9 @@ def replace_personal_data(
     """Replace the personal data in the ``text`` of documents, and count it in ``n_replaced``.
 
     The kinds are those of ``entities.KINDS``. Card and account numbers are found by their shape,
-    since a mistyped one is still personal. A person is found by a title or by one of the
-    ``given_names`` before a surname; each word of that name is then replaced all over the document.
+    since a mistyped one is still personal. A person is found by a title, an introduction or one of
+    the ``given_names``, followed by up to three more names. Each of them is then replaced all over
+    the document, also where it stands alone or in capitals.
 
     All other text stays as it is, and a null or empty text has nothing to replace. Every row and
     every other column is kept, except that ``n_replaced`` is overwritten. No id is needed: equal
@@ -81,12 +93,9 @@ def find_mentions(texts: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> Da
     goes, and the body's ``value``. The first one also carries the text's ``names``. A text with
     many copies and no mention has one row without a place.
     """
-    given = "|".join(map(re.escape, itertools.chain(*given_names.values()))) or "(?!)"
-    address = rf"(?:{'|'.join(TITLES)})\.? "
-    surname = rf"(?:\p{{Lu}}\. )?{NAME_WORD}(?:-{NAME_WORD})?"
-    person = rf"(?=\p{{Lu}}){BEFORE}(?:{address}|(?:{given}) ){{1,5}}{surname}{AFTER}"
-    people = F.array_join(F.regexp_extract_all("text", F.lit(person), 0), " ")
-    words = F.array_except(F.regexp_extract_all(people, F.lit(NAME_WORD), 0), F.lit(TITLES))
+    people = F.array_join(F.regexp_extract_all("text", F.lit(_person_pattern(given_names)), 0), " ")
+    capitalized = F.regexp_extract_all(people, F.lit(f"{NAME_WORD}|{CAPITALS_WORD}"), 0)
+    words = F.array_except(capitalized, F.lit(TITLES))
     found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
     mentions = (
         texts.select("digest", "text", F.array_join(words, "|").alias("names"))
@@ -141,10 +150,29 @@ def choose_surrogates(
             return settled
 
 
+def _any_of(texts: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, texts)) or '(?!)'})"
+
+
+def _person_pattern(given_names: GivenNames) -> str:
+    """The pattern of a person's whole name, from the titles to the last surname."""
+    given = _any_of(itertools.chain(*given_names.values()))
+    opening = rf"(?:{_any_of(TITLES)}\.?|(?:{NAME_WORD}-)?{given}(?:-{NAME_WORD})?) "
+    introduced = f"(?<=(?iu:{_any_of(INTRODUCTIONS)}) )"
+    small_words = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:{_any_of(PARTICLES)} )?"
+    name = f"{NAME_WORD}(?:-{NAME_WORD})?"
+    # In a list of people, the next one's opening must be left for the next match.
+    further = rf" (?!{opening}\p{{Lu}}){small_words}{name}"
+    return (
+        rf"(?=\p{{Lu}}){BEFORE}(?:(?:{opening}){{1,5}}|(?<=\p{{Ll}} ){introduced})"
+        f"{small_words}(?:{name}|{CAPITALS_WORD})(?:{further}){{0,2}}{AFTER}"
+    )
+
+
 def _mention_pattern(names: Column) -> Column:
     """The pattern of any mention in a text whose ``names`` are these alternatives."""
     shapes = "|".join(kind.pattern for name, kind in KINDS.items() if name != NAME)
-    own = F.when(names != "", F.concat(F.lit(r"|(?=\p{Lu})(?:"), names, F.lit(")")))
+    own = F.when(names != "", F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), names, F.lit(")")))
     return F.concat_ws("", F.lit(f"{BEFORE}(?:{shapes}"), own, F.lit(f"){AFTER}"))
 
 

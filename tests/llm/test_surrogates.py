@@ -21,6 +21,11 @@ TEXTS = {
     "others": '078-05-1120|96.153.118.1.|token = "cb1a9fee807a05366fcb"',
     "names": "Anna Schmidt met Dr. Peter McDonald. Later Ms. Schmidt and Anna left Schmidtville.",
     "scripts": "Мария Иванова|Γεώργιος Παπαδόπουλος",
+    "unlisted": "Mrs. Zelda Quimby|Herr Giacomo Brandt|Меня зовут Светлана Петровна Орлова",
+    "long_names": "John Fitzroy Kendall|Anna van der Berg|Marie-Claire DUPONT|Dr. J. R. Tolland",
+    "shouted": "Dr. Quimby Mr. Mu\u0308ller: QUIMBY, Quimby, quimby.",
+    "street": "221b Old Baker Street|Tel. 030 1234567|phone: (020) 7946 0958",
+    "unspaced": "请联系kim@mail.test或拨打974-555-3436谢谢 用户@例子.测试",
     "elsewhere": "Call Anna Schmidt on 974-555-3436",
     "clean": "Version 2.0 of 1.2.3.4.5 came 2024-04-02 12:30:45, at 3.1415926535897932. Anna won.",
 }
@@ -30,6 +35,10 @@ def shape(text: str) -> str:
     return re.sub("[0-9]", "9", text)
 
 
+def kept_words(new: dict[str, str], case: str) -> set[str]:
+    return set(re.findall(r"\w+", TEXTS[case])) & set(re.findall(r"\w+", new[case]))
+
+
 def replaced(spark, texts: list[str], key: str = "first key") -> list[str]:
     found = replace_personal_data(documents(spark, enumerate(texts)), key)
     return [text for _, text in rows_of(found.select("doc_id", "text"))]
@@ -85,6 +94,39 @@ def test_names_keep_gender_script_and_coreference(new):
     assert not any(name in TEXTS["scripts"] for name in (woman, hers, man, his))
 
 
+def test_unlisted_names_are_replaced_whole_and_keep_their_gendered_endings(new):
+    pattern = (
+        r"Mrs\. [A-Z][a-z]{3}a [A-Z][a-z]{5}\|Herr [A-Z][a-z]{5}o [A-Z][a-z]{5}"
+        r"\|Меня зовут [А-Я][а-я]{6}а [А-Я][а-я]{3}овна [А-Я][а-я]{2}ова"
+    )
+    assert re.fullmatch(pattern, new["unlisted"])
+    assert kept_words(new, "unlisted") == {"Mrs", "Herr", "Меня", "зовут"}
+
+
+def test_of_a_long_name_only_titles_particles_and_initials_stay(new):
+    assert kept_words(new, "long_names") == {"van", "der", "Dr", "J", "R"}
+    assert re.search(r"\|\w+-\w+ [A-Z]{6}\|", new["long_names"])
+
+
+def test_a_name_is_followed_into_capitals_and_into_other_documents(new):
+    name = new["unlisted"].split("|")[0].split()[-1]
+    pattern = rf"Dr\. {name} Mr\. \S+: {name.upper()}, {name}, quimby\."
+    assert re.fullmatch(pattern, new["shouted"]) and "ller" not in new["shouted"]
+
+
+def test_street_addresses_and_national_numbers(new):
+    pattern = r"[1-9]\d\d[a-z] [A-Z]\w\w [A-Z]\w{4} Street\|Tel\. 0(.+)\|phone: \(0\d\d\) [\d ]{9}"
+    assert new["phone"].endswith("+49 " + re.fullmatch(pattern, new["street"])[1])
+    assert kept_words(new, "street") == {"Street", "Tel", "phone"}
+
+
+def test_mentions_are_found_in_text_without_spaces(new):
+    phone = new["elsewhere"].split()[-1]
+    pattern = rf"请联系[a-z]{{3}}@[a-z]{{4}}\.example\.org或拨打{phone}谢谢 ..@..\.example\.org"
+    assert re.fullmatch(pattern, new["unspaced"])
+    assert "kim" not in new["unspaced"] and "用户" not in new["unspaced"]
+
+
 def test_clean_text_stays(new):
     assert new["clean"] == TEXTS["clean"]
 
