@@ -33,6 +33,9 @@ MAX_CODE = 127
 # The most numbers that a task holds in one product or one batch of exact pairs.
 STRIP_VALUES = 1 << 21
 
+# Possible pairs are dense if they fill this share of the table of their rows and columns.
+DENSE_SHARE = 0.25
+
 TILE = ["n_dims", "low", "high"]
 
 
@@ -210,20 +213,32 @@ def _verify(suspects: DataFrame, threshold: float) -> DataFrame:
         matrix, copies = _matrix(tile["embedding"]), tile["n_copies"].to_numpy()
         norms = np.linalg.norm(matrix, axis=1)
         roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for pairs in _pairs_in(tile, Rounded.of(matrix), threshold):
-            n_parts = 1 + len(pairs[0]) * matrix.shape[1] // STRIP_VALUES
-            for ones, others in np.array_split(np.stack(pairs), n_parts, axis=1):
-                products = np.einsum("ij,ij->i", matrix[ones], matrix[others])
-                is_link = products / (norms[ones] * norms[others]) >= threshold
-                ones, others = ones[is_link], others[is_link]
-                np.add.at(n_links, ones, copies[others])
-                np.add.at(n_links, others, copies[ones])
-                merge(roots, ones, others)
+        for ones, others in _pairs_in(tile, Rounded.of(matrix), threshold):
+            cosines = exact_products(matrix, ones, others) / (norms[ones] * norms[others])
+            ones, others = ones[cosines >= threshold], others[cosines >= threshold]
+            np.add.at(n_links, ones, copies[others])
+            np.add.at(n_links, others, copies[ones])
+            merge(roots, ones, others)
         return pa.table({"node": ids, "other": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
     return _by_tile(suspects).applyInArrow(run, "node long, other long, n_links long")
 
 
+def exact_products(matrix: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The products of these pairs of rows, in full precision.
+
+    In a family of near copies the pairs are dense, and one matrix product of their rows is far
+    cheaper than fetching two vectors for each of them.
+    """
+    rows, columns = (np.bincount(side, minlength=len(matrix)) > 0 for side in (ones, others))
+    if len(ones) >= DENSE_SHARE * rows.sum() * columns.sum():
+        products = matrix[rows] @ matrix[columns].T
+        return products[(rows.cumsum() - 1)[ones], (columns.cumsum() - 1)[others]]
+    n_parts = 1 + len(ones) * matrix.shape[1] // STRIP_VALUES
+    parts = np.array_split(np.stack([ones, others]), n_parts, axis=1)
+    return np.concatenate([np.einsum("ij,ij->i", *matrix[pairs]) for pairs in parts])
+
+
 def _pairs_in(
     tile: pa.Table, rounded: Rounded, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

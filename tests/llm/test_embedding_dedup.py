@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from doselake.llm.embedding_dedup import Rounded, similar_vectors
+from doselake.llm.embedding_dedup import Rounded, exact_products, similar_vectors
 from doselake.llm.queries import embedding_duplicates
 from tests.comparing import assert_rows, sample_dir
 from tests.llm.corpus import lowest_reachable, rows_by_sql, table
@@ -48,6 +48,23 @@ def test_links_and_components_equal_brute_force(spark):
     assert_rows(found, [(i, degrees[i], lowest[i], lowest[i] == i) for i in lowest])
 
 
+@pytest.mark.parametrize("n_pairs", [0, 1, 200, 9000])
+def test_sparse_and_dense_pairs_get_their_own_products(n_pairs):
+    vectors = clustered(2, 100, 16)
+    ones, others = np.random.default_rng(0).integers(10, 100, (2, n_pairs))
+    expected = [vectors[one] @ vectors[other] for one, other in zip(ones, others)]
+    assert exact_products(vectors, ones, others) == pytest.approx(expected, abs=1e-14)
+
+
+def test_a_third_of_all_vectors_may_be_near_copies(spark):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(6000, 64))
+    vectors[:2000] = vectors[0] + random.normal(0, 0.05, (2000, 64))
+    found = similar_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA))
+    family = [(i, 1999, 0, i == 0) for i in range(2000)]
+    assert_rows(found, family + [(i, 0, i, True) for i in range(2000, 6000)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
