@@ -6,12 +6,14 @@ learned from the data, always by grouping on keys and never by comparing all tex
 1. A pattern gives way to a clearly commoner one that is the same once rare words are respelt as
    common ones, or that has the same letters apart from spacing, word order or one slip.
 2. Where otherwise equal patterns of one message type have many different rare words in the same
-   place, that place is a variable.
+   place, that place is a variable. So is one after two words that very many rare words follow.
 3. A few words that are now and then added to many different patterns, without changing their
    message type, are padding.
+4. A pattern that still has rare words, because they are shortened or hold several slips, gives way
+   to the nearest one of its type that people are known to misspell.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doselake.operators.joins import Lookup, with_group_totals
@@ -28,6 +30,9 @@ COUNTS = ("n_records", "n_warnings", "n_faults")
 MISSPELLING_RARITY = 3
 SLIP_LETTERS = (4, 80)
 
+# Where no other pattern confirms it, a word in regular use must be this much rarer to be a slip.
+UNCONFIRMED_RARITY = 100
+
 # A place is a variable if its records are spread as evenly as over this many words, and this many
 # fixed words stand around it. Unless those words are very many, most must be rare in all messages:
 # a few frequent ones are the states of a signal, or the parts of a machine.
@@ -42,6 +47,11 @@ MAX_PADDING_WORDS = 3
 MIN_PADDED_PATTERNS = 10
 TYPED_WORDS = 40
 
+# A garbled pattern meets, for each three letters of it, this many of the commonest that have them.
+# Slips change its length by fewer letters than a lost "not" does.
+PATTERNS_PER_TRIGRAM = 16
+MAX_LENGTH_CHANGE = 3
+
 
 def masked(text: Column | str) -> Column:
     """The text in lower case with single spaces, and each run of figures and codes as ``<*>``.
@@ -54,6 +64,10 @@ def masked(text: Column | str) -> Column:
     return F.regexp_replace(figures, rf"(?<=\Q{WILDCARD}\E) \Q{WILDCARD}\E", "")
 
 
+def _first_pattern(text: str) -> Column:
+    return F.regexp_replace(masked(text), "(?<=[^.!? ])[.!? ]++$", "")
+
+
 def _slip_keys(text: Column) -> Column:
     """The text, and the text less any one letter. Two texts that are one slip apart share one."""
     places = F.when(F.length(text).between(*SLIP_LETTERS), F.sequence(F.lit(1), F.length(text)))
@@ -61,12 +75,14 @@ def _slip_keys(text: Column) -> Column:
     return F.array_union(F.array(text), F.coalesce(shorter, F.array()))
 
 
-def _commoner(rows: DataFrame, value: str, keys: Column) -> Lookup:
+def _commoner(
+    rows: DataFrame, value: str, keys: Column, rarity: Column | int = MISSPELLING_RARITY
+) -> Lookup:
     """For each ``value`` that shares a key with a clearly commoner one, that as ``meant``."""
     keyed = materialize(rows.select(value, "n_records", F.explode(keys).alias("key")))
     usual = F.max(F.struct("n_records", value))
     rare = with_group_totals(keyed, ["key"], usual=usual).where(
-        F.col("n_records") * MISSPELLING_RARITY <= F.col("usual.n_records")
+        F.col("n_records") * rarity <= F.col("usual.n_records")
     )
     meant = rare.groupBy(value).agg(
         F.max("usual")[value].alias("meant"), F.max("n_records").alias("weight")
@@ -90,13 +106,18 @@ def _with_words_replaced(patterns: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def _places(patterns: DataFrame) -> DataFrame:
-    return patterns.select("*", F.posexplode("words").alias("at", "word")).drop("pattern", "words")
+    """One row per ``word``, with its place ``at`` and a hash of the two words ``before`` it."""
+    before = F.xxhash64(*(F.get("words", F.col("at") - back) for back in (1, 2)))
+    places = patterns.select("*", F.posexplode("words").alias("at", "word"))
+    return places.withColumn("before", before).drop("pattern", "words")
 
 
-def _with_guessed_words(patterns: DataFrame) -> DataFrame:
+def _with_guessed_words(
+    patterns: DataFrame, rarity: Column | int = MISSPELLING_RARITY
+) -> DataFrame:
     """The patterns, with each of their ``words`` that is a slip away from a commoner one mended."""
     words = _places(patterns).groupBy("word").agg(F.sum("n_records").alias("n_records"))
-    guesses = _commoner(words, "word", _slip_keys(F.col("word")))
+    guesses = _commoner(words, "word", _slip_keys(F.col("word")), rarity)
     return _with_words_replaced(patterns, guesses.attach(_places(patterns))).drop("edits")
 
 
@@ -132,6 +153,70 @@ def _unpadded(texts: DataFrame) -> DataFrame:
     return _as_meant(texts, Lookup.of(meant, ["pattern"], "weight"))
 
 
+def _ungarbled(texts: DataFrame) -> DataFrame:
+    """The texts, with each ``pattern`` that has rare words replaced by a near one that has none."""
+    typed = texts.where(F.length("pattern").between(*SLIP_LETTERS))
+    patterns = _patterns(typed)
+    places = with_group_totals(_places(patterns), ["word"], n_anywhere=F.sum("n_records"))
+    is_odd = (F.col("n_anywhere") <= RARE_RECORDS) | F.col("word").endswith(".")
+    odd = places.where(is_odd).groupBy("pattern_id").agg(F.collect_set("word").alias("odd"))
+    misspelt = typed.where(_first_pattern("text") != F.col("pattern")).select("pattern").distinct()
+    sound = patterns.join(odd, "pattern_id", "left_anti").join(misspelt, "pattern")
+
+    def by_trigram(rows: DataFrame, trigrams: str) -> DataFrame:
+        found = F.array_distinct(F.regexp_extract_all("pattern", F.lit(trigrams)))
+        return rows.withColumn("trigram", F.explode(found))
+
+    key = ["usual_type", "trigram"]
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("n_records"), "pattern"))
+    candidate = F.struct(F.col("pattern").alias("meant"), F.col("n_records").alias("n_meant"))
+    blocks = (
+        by_trigram(sound, "(?=(...)).")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= PATTERNS_PER_TRIGRAM)
+        .groupBy(*key)
+        .agg(F.collect_list(candidate).alias("candidates"), F.sum("n_records").alias("weight"))
+    )
+    nearest = F.min(F.struct("distance", -F.col("n_meant"), "meant"))["meant"]
+    meant = (
+        Lookup.of(blocks, key, "weight")
+        .attach(by_trigram(patterns.join(odd, "pattern_id"), "(...)"))
+        .select("pattern", "odd", "n_records", F.inline("candidates"))
+        .where(F.col("n_records") * MISSPELLING_RARITY <= F.col("n_meant"))
+        .distinct()
+        .withColumn("distance", _garbling(F.split("pattern", " "), F.split("meant", " "), "odd"))
+        .where("distance IS NOT NULL")
+        .groupBy("pattern")
+        .agg(nearest.alias("meant"), F.max("n_records").alias("weight"))
+    )
+    return _as_meant(texts, Lookup.of(meant, ["pattern"], "weight"))
+
+
+def _garbling(words: Column, meant: Column, odd: str) -> Column:
+    """The edit distance of ``words`` to those ``meant``, or null if slips cannot explain it.
+
+    An ``odd`` word may fill a variable, or shorten a word with a full stop. Of the words that still
+    differ most letters must be right, and one that is in use elsewhere may have one slip at most.
+    """
+
+    def restored(word: Column, other: Column) -> Column:
+        shortens = word.rlike(r"\p{L}\.$") & other.startswith(F.rtrim(word, F.lit(".")))
+        stands_for = F.array_contains(odd, word) & (shortens | (other == WILDCARD))
+        return F.when(stands_for, other).otherwise(word)
+
+    def may_be_a_slip(word: Column) -> Column:
+        return F.array_contains(odd, word) | F.exists(lost, lambda w: F.levenshtein(word, w) <= 1)
+
+    aligned = F.when(F.size(words) == F.size(meant), F.zip_with(words, meant, restored))
+    words = F.coalesce(aligned, words)
+    added, lost = F.array_except(words, meant), F.array_except(meant, words)
+    wrong, right = F.array_join(added, " "), F.array_join(lost, " ")
+    distance = F.levenshtein(wrong, right)
+    is_near = 2 * distance < F.greatest(F.length(right), F.lit(1))
+    is_as_long = F.abs(F.length(wrong) - F.length(right)) <= MAX_LENGTH_CHANGE
+    return F.when(is_as_long & is_near & F.forall(added, may_be_a_slip), distance)
+
+
 def _as_meant(texts: DataFrame, meant: Lookup) -> DataFrame:
     mended = meant.attach(texts, "left").withColumn("pattern", F.coalesce("meant", "pattern"))
     return materialize(mended.select(texts.columns))
@@ -151,17 +236,23 @@ def _variable_places(patterns: DataFrame) -> DataFrame:
         .withColumn("context", context)
     )
     spread = F.pow(F.sum("n_records"), 2) / F.sum(F.pow("n_records", 2))
-    mostly_rare = F.avg((F.col("n_anywhere") <= RARE_RECORDS).cast("int")) > 0.5
+    is_rare = F.col("n_anywhere") <= RARE_RECORDS
+    mostly_rare = F.avg(is_rare.cast("int")) > 0.5
     varies = (spread >= MANY_VARIANTS) | ((spread >= MIN_VARIANTS) & mostly_rare)
-    return with_group_totals(candidates, ["context"], varies=varies).where("varies")
+    in_pattern = with_group_totals(candidates, ["context"], varies=varies).where("varies")
+    in_phrase = with_group_totals(
+        candidates.where("at >= 2"), ["before"], varies=(spread >= MANY_VARIANTS) & mostly_rare
+    ).where(F.col("varies") & is_rare)
+    return in_pattern.unionByName(in_phrase).select("pattern_id", "at").distinct()
 
 
 def with_template(texts: DataFrame) -> DataFrame:
     """Add the ``template`` of each distinct ``text``, given its records, warnings and faults."""
-    pattern = F.regexp_replace(masked("text"), "(?<=[^.!? ])[.!? ]++$", "")
-    patterned = _respelt(materialize(texts.withColumn("pattern", pattern)))
+    patterned = _respelt(materialize(texts.withColumn("pattern", _first_pattern("text"))))
     # With a variable in it, a misspelt pattern has no equal to confirm it, so the guess must do.
-    patterns = materialize(_with_guessed_words(_patterns(patterned)))
+    is_rare = F.col("n_records") <= RARE_RECORDS
+    rarity = F.when(is_rare, MISSPELLING_RARITY).otherwise(UNCONFIRMED_RARITY)
+    patterns = materialize(_with_guessed_words(_patterns(patterned), rarity))
     variables = _variable_places(patterns).withColumn("meant", F.lit(WILDCARD))
     general = _with_words_replaced(patterns, variables).where("edits IS NOT NULL")
     templates = general.select("pattern", "n_records", masked(F.array_join("words", " ")))
@@ -169,7 +260,7 @@ def with_template(texts: DataFrame) -> DataFrame:
     pattern = F.coalesce("general", "pattern").alias("pattern")
     # A second pass follows a misspelling of a misspelling.
     settled = _respelt(lookup.attach(patterned, "left").select(*texts.columns, pattern))
-    return _unpadded(settled).withColumnRenamed("pattern", "template")
+    return _ungarbled(_unpadded(settled)).withColumnRenamed("pattern", "template")
 
 
 def text_templates(message_rows: DataFrame) -> DataFrame:

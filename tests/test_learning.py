@@ -162,6 +162,27 @@ def test_templates_keep_labels_and_states_and_mend_several_slips(spark):
     assert_rows(found.select("text", "template"), expected)
 
 
+def test_shortened_and_garbled_words_give_way_but_other_words_do_not(spark):
+    names = [f"{a}{b}{a}{b}n" for a in ("ka", "lo", "mi", "nu", "pe", "ry") for b in "bdfgstvz"]
+    planted = {
+        "drive current low": ["Drive current low"] * 10 + ["Drive curent low", "Drive crrnet lfw"],
+        "drive current high": ["Drive current high"] * 40 + ["Driv current high", "Drive cur. high"],
+        "drive current off": ["Drive current off"],
+        "inlet valve stuck": ["Inlet valve stuck"] * 10 + ["Inlet valve stuk", "Inle tvalvv stuck"],
+        "outlet valve stuck": ["Outlet valve stuck"],
+        "maximum speed": ["Maximum speed"] * 10,
+        "minimum speed": ["Minimum speed"],
+        "seam too thin": ["Seam too thin"] * 200,
+        "seal kit swapped by <*>": [f"Seal kit swapped by {name}" for name in names[1:]],
+        "wiper swapped by <*>": [f"Wiper swapped by {names[0]}"],
+    }
+    texts = [text for variants in planted.values() for text in variants]
+    rows = [message(number=n, text=text) for n, text in enumerate(texts)]
+    found = templates.text_templates(frame(spark, rows, "malfunction_history"))
+    expected = {(text, template) for template, variants in planted.items() for text in variants}
+    assert_rows(found.select("text", "template"), expected)
+
+
 def test_words_added_to_many_messages_are_padding_unless_they_change_the_type(spark):
     parts = "mixer nozzle piston gripper camera barrel filter gearbox wiper coupling".split()
     wordings = [("{} ready", "Info")] * 9 + [("{} ready - please check", "Info")]
