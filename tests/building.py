@@ -30,6 +30,11 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
     return START + timedelta(days=days, seconds=seconds)
 
 
+def utc(seconds: float) -> datetime:
+    """The same instant as results show it, without a time zone."""
+    return at(seconds).replace(tzinfo=None)
+
+
 def cell_time(seconds: float = 0, days: int = 0) -> str:
     """The same instant as a controller writes it."""
     return at(seconds, days).strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]

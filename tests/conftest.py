@@ -1,12 +1,14 @@
-"""The Spark session that all tests share."""
+"""The Spark session that all tests share, and a way to run a query on a few rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import chdir
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from doselake import catalog
 from doselake.session import build_session
+from tests.building import at, numbered_lines, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def run(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query on the given tables, and on a ``tree`` whose files arrive in their order."""
+
+    def run_query(name: str, tree: dict | None = None, **tables) -> DataFrame:
+        files = [(path, at(days=day)) for day, path in enumerate(tree or {})]
+        landing = {"landing_files": files, "landing_lines": numbered_lines(tree or {})}
+        return catalog.queries()[name](spark, write_tables(tmp_path, **landing, **tables))
+
+    return run_query

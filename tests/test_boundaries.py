@@ -1,13 +1,8 @@
 """Reports on a few made-up rows at the edges of their definitions, worked out by hand."""
 
-from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import DataFrame
-
-from doselake import catalog
 from tests.building import (
     MALFUNCTION_HEADER,
     PROGRAM_HEADER,
@@ -16,9 +11,8 @@ from tests.building import (
     cell_time,
     change,
     message,
-    numbered_lines,
     seam,
-    write_tables,
+    utc,
 )
 from tests.comparing import assert_rows
 
@@ -27,22 +21,6 @@ DOSER = ("0001", "1")
 SETTING = (*DOSER, "Pump", "Speed")
 
 
-@pytest.fixture
-def run(spark, tmp_path) -> Callable[..., DataFrame]:
-    """Runs a query on the given tables, and on a ``tree`` whose files arrive in their order."""
-
-    def run_query(name: str, tree: dict | None = None, **tables) -> DataFrame:
-        files = [(path, at(days=day)) for day, path in enumerate(tree or {})]
-        landing = {"landing_files": files, "landing_lines": numbered_lines(tree or {})}
-        return catalog.queries()[name](spark, write_tables(tmp_path, **landing, **tables))
-
-    return run_query
-
-
-def utc(seconds: float) -> datetime:
-    return at(seconds).replace(tzinfo=None)
-
-
 def test_exactly_ten_minutes_continue_an_episode_even_over_midnight(run):
     rows = [
         message(time=cell_time(-300), number=10, text="tenth"),
