@@ -292,7 +292,8 @@ def _join_tiles(dealt: DataFrame, tile: list[str], limit: Threshold) -> DataFram
     rows = dealt.select(*tile, "cell", "component", "size", "shared")
     # A stated number of tasks keeps Spark from merging tiles that are light in bytes only.
     tiles = rows.repartition(shuffle_partitions(dealt.sparkSession), *tile).groupBy(*tile)
-    return materialize(tiles.applyInArrow(run, "node long, other long"))
+    # Tiles find many links twice, and would each leave a tiny file.
+    return materialize(tiles.applyInArrow(run, "node long, other long").distinct())
 
 
 def _link_tile(tile: pa.Table, limit: Threshold) -> pa.Table:
