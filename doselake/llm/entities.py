@@ -51,7 +51,6 @@ STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
 
 # The code points of Thai, kana, ideographs and Hangul, next to which a mention needs no space.
 UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff\uac00-\ud7af"
-IN_WORD = rf"[[^{UNSPACED}]&&[\p{{L}}\p{{N}}]]"
 
 # What a character is replaced by: one from the first pool whose class it belongs to.
 LETTER_POOLS = (
@@ -230,15 +229,21 @@ class Kind:
 OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 HEXTET = "[0-9A-Fa-f]{1,4}+"
 SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-PHONE_LABEL = r"(?iu:fax|mobile?|phone|t[eé]l(?:efon|éfono|[eé]phone)?)\.?:? {0,3}\(?0"
+PHONE_LABEL = r"(?i:fax|mobile?|phone|t[eé]l(?:efon|éfono|[eé]phone)?)\.?:? {0,3}\(?0"
+IN_WORD = rf"[[^{UNSPACED}]&&[\p{{L}}\p{{N}}]]"
 NAME_WORD = r"\p{Lu}\p{M}*+(?:\p{Ll}{0,2}['’]?\p{Lu})?\p{Ll}[\p{Ll}\p{M}]*+"
 CAPITALS_WORD = r"\p{Lu}{2,}+"
 
+# Every mention but a name holds one of these characters.
+SIGNS = "[0-9:=@]"
+
 # Where two kinds fit the same place, the earlier one wins. Names are looked for text by text.
 NAME = "name"
 KINDS = {
     "email": Kind(
-        rf"(?:{IN_WORD}[{IN_WORD}._%+-]{{0,255}}+|(?<!\p{{L}})[{UNSPACED}]{{1,64}}+)"
+        # Combined classes are slow, so a plain one first tells whether the word has an @ at all.
+        rf"(?:[\p{{L}}\p{{N}}](?<![{UNSPACED}])(?=[^ @]{{0,255}}+@)[{IN_WORD}._%+-]{{0,255}}+"
+        rf"|[{UNSPACED}](?<!\p{{L}}.)[{UNSPACED}]{{0,63}}+)"
         rf"@(?:[\p{{L}}\p{{N}}-]++\.){{1,16}}(?:[{IN_WORD}&&\p{{L}}]{{2,}}+|[{UNSPACED}]{{2,}}+)",
         ANY_CASE,
         _email,

@@ -18,13 +18,14 @@ from doselake.llm import entities
 from doselake.llm.entities import (
     CAPITALS_WORD,
     GIVEN_NAMES,
-    IN_WORD,
     INTRODUCTIONS,
     KINDS,
     NAME,
     NAME_WORD,
     PARTICLES,
+    SIGNS,
     TITLES,
+    UNSPACED,
     Kind,
 )
 from doselake.operators.joins import Lookup
@@ -39,7 +40,9 @@ ATTEMPTS_PER_LENGTH = 6
 MANY_COPIES = 1000
 
 # A mention neither starts nor ends inside a word, nor does it start among a number's decimals.
-BEFORE, AFTER = rf"(?<!{IN_WORD})(?<![0-9]\.(?=[0-9]))", f"(?!{IN_WORD})"
+# The first test is implied by the second, and settles most places far more cheaply.
+BEFORE = rf"(?<![a-z])(?<![\p{{L}}\p{{N}}](?<![{UNSPACED}]))(?<![0-9]\.(?=[0-9]))"
+AFTER = rf"(?![\p{{L}}\p{{N}}](?<![{UNSPACED}]))"
 
 
 def replace_personal_data(
@@ -96,7 +99,8 @@ def find_mentions(texts: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> Da
     people = F.array_join(F.regexp_extract_all("text", F.lit(_person_pattern(given_names)), 0), " ")
     capitalized = F.regexp_extract_all(people, F.lit(f"{NAME_WORD}|{CAPITALS_WORD}"), 0)
     words = F.array_except(capitalized, F.lit(TITLES))
-    found = F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0)
+    may_have_any = (F.col("names") != "") | F.col("text").rlike(SIGNS)
+    found = F.when(may_have_any, F.regexp_extract_all("text", _mention_pattern(F.col("names")), 0))
     mentions = (
         texts.select("digest", "text", F.array_join(words, "|").alias("names"))
         .select("digest", "names", F.posexplode_outer(found).alias("place", "mention"))

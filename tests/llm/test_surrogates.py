@@ -26,6 +26,7 @@ TEXTS = {
     "shouted": "Dr. Quimby Mr. Mu\u0308ller: QUIMBY, Quimby, quimby.",
     "street": "221b Old Baker Street|Tel. 030 1234567|phone: (020) 7946 0958",
     "unspaced": "请联系kim@mail.test或拨打974-555-3436谢谢 用户@例子.测试",
+    "no_digits": "password=correcthorsebattery",
     "elsewhere": "Call Anna Schmidt on 974-555-3436",
     "clean": "Version 2.0 of 1.2.3.4.5 came 2024-04-02 12:30:45, at 3.1415926535897932. Anna won.",
 }
@@ -79,6 +80,7 @@ def test_other_numbers_and_keys(new):
     assert max(map(int, address.split(".")[:4])) <= 255
     assert re.fullmatch('token = "[0-9a-f]{20}"', token)
     assert IPv6Address(new["ipv6"]) != IPv6Address(TEXTS["ipv6"])
+    assert kept_words(new, "no_digits") == {"password"}
 
 
 def test_names_keep_gender_script_and_coreference(new):
