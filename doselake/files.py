@@ -78,6 +78,7 @@ def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = No
 
     ``within`` limits the listing to these subfolders. They are walked in parallel, each time that
     the result is used. If they are fewer than the cores, several tasks share each one's entries.
+    The name "" stands for ``root`` itself, whose subfolders only tasks then get to see.
     """
     top = folders.resolved(spark, root)
     starts = ["", *folders.subfolders(spark, root)] if within is None else within
@@ -90,7 +91,7 @@ def list_files(spark: SparkSession, root: str, within: Sequence[str] | None = No
         for entry in file_system.get_file_info(selector):
             if zlib.crc32(entry.base_name.encode()) % n_shares == number % n_shares:
                 yield entry
-                if start and not entry.is_file:
+                if (start or within) and not entry.is_file:
                     below = fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
                     yield from file_system.get_file_info(below)
 

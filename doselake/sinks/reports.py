@@ -66,5 +66,6 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The ``report_name``, with its stamp, of each complete part anywhere below ``folder``."""
-    parts = list_files(spark, folder).where(paths.file_name().startswith("part-"))
+    # There are as many subfolders as reports, too many to name one by one.
+    parts = list_files(spark, folder, within=[""]).where(paths.file_name().startswith("part-"))
     return parts.select(_name_in("file_path").alias("report_name"))

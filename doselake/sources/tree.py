@@ -1,6 +1,7 @@
 """Reading a tree of text files as one DataFrame of lines, and laying such a tree out again."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -23,6 +24,11 @@ from doselake.workspace import materialize, materialize_with, store
 # A file stream passes over files much older than the newest it has seen, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+# Spark's reader holds the status of every file in one process, and opens each again in every pass.
+# Of more files than this it is only given the large ones, which it reads in parallel splits.
+MAX_SCANNED_FILES = 2000
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
 
 def coarse_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List paths with one task per core for a while; Spark's default is one task per path."""
@@ -47,14 +53,16 @@ def _named_lines(text: DataFrame, root: str) -> DataFrame:
     ).where(~has_special_ending())
 
 
-def scan_plain(spark: SparkSession, root: str) -> DataFrame:
+def scan_plain(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines that Spark's own reader finds: ``file_path``, ``split`` and ``line_text``.
 
     Large files are read in parallel splits. Filters on ``file_path`` prune files before they
-    are opened. Hidden files, and those with a special ending, are left out.
+    are opened. Hidden files, and those with a special ending, are left out. If ``only`` some paths
+    below ``root`` are named, no others are listed.
     """
+    places = [root] if only is None else [f"{root}/{path}" for path in only]
     with coarse_listing(spark):
-        text = spark.read.text(folders.literal(root), recursiveFileLookup=True)
+        text = spark.read.text([*map(folders.literal, places)], recursiveFileLookup=True)
     return _named_lines(text, root)
 
 
@@ -85,13 +93,36 @@ def _names_of(packed: DataFrame) -> Lookup:
     return Lookup.of(packed.groupBy("file_path").count(), ["file_path"], "count")
 
 
+def _is_large() -> Column:
+    return (F.col("n_bytes") >= LARGE_FILE_BYTES) & ~F.col("is_packed")
+
+
+def _looked_at(listing: DataFrame, root: str) -> tuple[DataFrame, dict]:
+    return materialize_with(
+        first_lines(listing, root),
+        n_files=F.count("*"),
+        n_packed=F.count_if("is_packed"),
+        large=F.collect_set(F.when(_is_large(), F.col("file_path"))),
+    )
+
+
+def _gathered(seen: DataFrame, root: str, large: Sequence[str]) -> Tree:
+    """Tasks copy the lines of all but the ``large`` plain files into a few Parquet files."""
+    lines = with_place(_unpacked_lines(store(unpack(seen.where(~_is_large()), root))))
+    if large:
+        lines = lines.unionByName(with_place(scan_plain(seen.sparkSession, root, large)))
+    return Tree(seen.drop("is_packed"), lines)
+
+
 def open_tree(spark: SparkSession, root: str, wanted: Column | bool = True) -> Tree:
     """The files now below ``root`` whose ``file_path`` is ``wanted``, less hidden and empty ones.
 
-    Packed files are unpacked once into the shared folder, where they can be read in splits.
+    Packed files are unpacked once into the shared folder, where they can be read in splits. Small
+    files are gathered there too, if there are very many.
     """
-    seen = first_lines(_visible(spark, root, F.lit(wanted)), root)
-    seen, totals = materialize_with(seen, n_packed=F.count_if("is_packed"))
+    seen, totals = _looked_at(_visible(spark, root, F.lit(wanted)), root)
+    if totals["n_files"] > MAX_SCANNED_FILES:
+        return _gathered(seen, root, totals["large"])
     lines = with_place(scan_plain(spark, root).where(F.lit(wanted)))
     if totals["n_packed"]:
         packed = seen.where("is_packed")
