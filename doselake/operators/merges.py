@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doselake.operators.parts import PART, in_parts
+
 
 def insert_missing(target: DataFrame, source: DataFrame) -> DataFrame:
     """All target rows, and once each source row that is not among them, flagged ``is_new``."""
@@ -21,12 +23,16 @@ def upsert(
     *,
     target_order: Sequence[str],
     source_order: Sequence[str],
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the source's latest version if it has one, else the target's.
 
     Each side is ranked by its order columns and then by its cells. The order columns are not in
     the result. ``action`` says whether the key was kept, inserted, unchanged or updated.
+    ``together`` names key columns that neighbouring rows share, which makes the shuffle smaller.
     """
+    if not set(together) <= set(key):
+        raise ValueError("Rows can only be kept together by columns of their key.")
     columns = [name for name in target.columns if name not in target_order]
     cells = F.struct(*(name for name in columns if name not in key)).alias("cells")
     stored = target.select(*key, F.struct(*target_order, cells).alias("old"))
@@ -38,12 +44,15 @@ def upsert(
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    return (
-        stored.unionByName(arriving, allowMissingColumns=True)
+
+    def latest(versions: DataFrame) -> DataFrame:
         # Spark sorts to take the maxima. A leading hash settles nearly every comparison at once,
         # where keys that all start with the same line and doser would be compared cell by cell.
-        .groupBy(F.xxhash64(*key), *key)
-        .agg(F.max(old)["cells"].alias("old"), F.max(new)["cells"].alias("new"))
+        by_key = versions.groupBy(F.xxhash64(*key), PART, *key)
+        return by_key.agg(F.max(old)["cells"].alias("old"), F.max(new)["cells"].alias("new"))
+
+    return (
+        in_parts(stored.unionByName(arriving, allowMissingColumns=True), together or key, latest)
         .select(*key, F.coalesce(new, old).alias("winner"), action.alias("action"))
         .select(*(name if name in key else f"winner.{name}" for name in columns), "action")
     )

@@ -25,17 +25,12 @@ from doselake.sinks.named import TABLE_NAMES, register_delimited
 from doselake.sinks.versioned import replace_table
 from doselake.sources.tables import read_landing_lines, read_table, read_tables
 from doselake.sources.waves import wave_of
-from doselake.workspace import materialize, new_folder
+from doselake.workspace import materialize, new_folder, store
 
 # What identifies a parameter change and a seam, so that a correction replaces the original.
 CHANGE_KEY = ("prod_doser_line_number", "prod_doser_mesg_num")
-SEAM_KEY = (
-    "prod_line_number",
-    "prod_doser_id",
-    "prod_seam_progm_num",
-    "prod_seam_dt",
-    "prod_seam_num",
-)
+RUN_KEY = ("prod_line_number", "prod_doser_id", "prod_seam_progm_num", "prod_seam_dt")
+SEAM_KEY = (*RUN_KEY, "prod_seam_num")
 
 PROGRAM_VOLUMES = ("program_set_volume", "program_actual_volume")
 PARSED_FIELDS = (*PROGRAM_VOLUMES, "run_time", *VOLUMES, *PRESSURES)
@@ -57,15 +52,16 @@ def upsert_logs(
     kind: LogKind,
     key: Sequence[str],
     out_dir: str,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the sound logs of a kind into its history; the version that arrived last wins.
 
     The result is stored as ``merged``. Rows of either side with a null in their key cannot be
-    matched and are stored as ``incomplete_keys``.
+    matched and are stored as ``incomplete_keys``. For ``together``, see ``upsert``.
     """
     arrival = ["arrived_at", "file_path", "place", "position"]
     logs = LogSet.read(lines, [kind], details=files).sound()
-    source = materialize(blanks_as_nulls(logs.rows(kind, keep=arrival), kind))
+    source = store(blanks_as_nulls(logs.rows(kind, keep=arrival), kind))
     incomplete = reduce(or_, map(F.isnull, key))
     both = history.unionByName(source, allowMissingColumns=True)
     merged = upsert(
@@ -74,6 +70,7 @@ def upsert_logs(
         key,
         target_order=["loaded_at"],
         source_order=arrival,
+        together=together,
     )
     stored, _ = side_by_side(
         history.sparkSession,
@@ -145,7 +142,7 @@ def upsert_production_seams(
     history, files = read_tables(spark, data_dir, "seam_history", "landing_files")
     lines = read_landing_lines(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "seams")
-    return upsert_logs(history, files, lines, PRODUCTION, SEAM_KEY, out_dir)
+    return upsert_logs(history, files, lines, PRODUCTION, SEAM_KEY, out_dir, together=RUN_KEY)
 
 
 def remove_rerun_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
