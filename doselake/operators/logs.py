@@ -10,7 +10,7 @@ from doselake.formats import FLAT_KINDS, KINDS, PRODUCTION, LogKind
 from doselake.functions import paths
 from doselake.operators import blocks
 from doselake.operators.joins import Lookup
-from doselake.sources.tree import open_tree
+from doselake.sources.tree import Tree, open_tree
 from doselake.workspace import materialize
 
 Plan = Callable[[], DataFrame]
@@ -94,8 +94,12 @@ class LogSet:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, kinds: Sequence[LogKind] = KINDS) -> "LogSet":
-        """Find the logs of these kinds in the files below ``root``. Only their headers are read."""
-        tree = open_tree(spark, root, is_log_of(kinds))
+        """Find the logs of these kinds in the files below ``root``."""
+        return cls.of(open_tree(spark, root, is_log_of(kinds)), kinds)
+
+    @classmethod
+    def of(cls, tree: Tree, kinds: Sequence[LogKind] = KINDS) -> "LogSet":
+        """The logs of a ``tree`` that holds nothing but logs of these kinds."""
         logs = Lookup.of(_described(tree.files), ["file_path"], "n_bytes")
         return cls(tree.lines, tuple(kinds), logs)
 

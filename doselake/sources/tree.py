@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doselake import folders, session
-from doselake.files import list_files, write_text_files
+from doselake.files import LISTING_SCHEMA, list_files, write_text_files
 from doselake.functions import paths
 from doselake.operators.joins import Lookup
 from doselake.sources.contents import (
@@ -131,41 +131,39 @@ def open_tree(spark: SparkSession, root: str, wanted: Column | bool = True) -> T
     return Tree(seen.drop("is_packed"), lines)
 
 
-class TreeStream:
-    """The ``wanted`` files below ``root`` as a stream of ``lines``; each batch holds whole files.
+def open_files(listing: DataFrame, root: str) -> Tree:
+    """Just the files below ``root`` that ``listing`` names by ``file_path`` and ``n_bytes``."""
+    spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_path")
+    seen, totals = _looked_at(spread, root)
+    return _gathered(seen, root, totals["large"])
 
-    Packed files that are new are unpacked into ``folder`` at once, and streamed from there.
+
+def stream_files(
+    spark: SparkSession, root: str, wanted: Column, folder: str, bytes_per_batch: int
+) -> DataFrame:
+    """The ``wanted`` files below ``root`` as a stream, whose batches ``open_files`` reads.
+
+    Tasks list the tree and enter the files that are new in manifests in ``folder``, oldest first.
+    Each manifest is a batch, and ends with the file that reaches a multiple of ``bytes_per_batch``.
+    So Spark keeps track of a few manifests, however many files there are.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, wanted: Column, folder: str, bytes_per_batch: int
-    ):
-        def inbox(reader) -> DataFrame:
-            below = reader.schema(UNPACKED_SCHEMA).option("recursiveFileLookup", True)
-            return below.parquet(folders.literal(folder))
-
-        folders.create(spark, folder)
-        unseen = _visible(spark, root, wanted).join(inbox(spark.read), "file_path", "left_anti")
-        new = first_lines(unseen, root).where("is_packed")
-        new, totals = materialize_with(new, n_packed=F.count("*"))
-        if totals["n_packed"]:
-            folders.publish(spark, f"{folder}/{uuid.uuid4().hex}", unpack(new, root).write.parquet)
-        self.packed = _names_of(inbox(spark.read)) if folders.subfolders(spark, folder) else None
-
-        reader = spark.readStream.options(
-            maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
-        )
-        plain = _named_lines(reader.text(folders.literal(root)), root).where(wanted)
-        unpacked = _unpacked_lines(inbox(spark.readStream)).withColumn("unpacked", F.lit(True))
-        self.lines = plain.withColumn("unpacked", F.lit(False)).unionByName(unpacked)
-
-    def numbered(self, batch: DataFrame) -> DataFrame:
-        """The lines of one batch as ``with_line_numbers`` gives them."""
-        lines = materialize(with_place(batch))
-        if self.packed:
-            plain = self.packed.attach(lines.where("NOT unpacked"), "left_anti")
-            lines = plain.unionByName(lines.where("unpacked"))
-        return _numbered(lines)
+    def manifests(reader) -> DataFrame:
+        below = reader.schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
+        return below.parquet(folders.literal(folder))
+
+    folders.create(spark, folder)
+    # Paths compress so well that Spark would take any number of them for a small table.
+    known = manifests(spark.read).hint("merge")
+    new = _visible(spark, root, wanted).join(known, "file_path", "left_anti")
+    new, totals = materialize_with(new, n_files=F.count("*"))
+    if totals["n_files"]:
+        oldest_first = Window.orderBy("modified_at", "file_path")
+        bytes_before = F.sum("n_bytes").over(oldest_first) - F.col("n_bytes")
+        parted = new.withColumn("part", F.floor(bytes_before / bytes_per_batch))
+        writer = parted.write.partitionBy("part")
+        folders.publish(spark, f"{folder}/{uuid.uuid4().hex}", writer.parquet)
+    return manifests(spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=ANY_FILE_AGE))
 
 
 def with_place(scanned: DataFrame) -> DataFrame:
@@ -183,11 +181,7 @@ def with_line_numbers(placed: DataFrame) -> DataFrame:
 
     Only one count per split is shuffled, so a huge file is still numbered in parallel.
     """
-    return _numbered(materialize(placed))
-
-
-def _numbered(placed: DataFrame) -> DataFrame:
-    lines = placed.select("file_path", "place.*", "line_text")
+    lines = materialize(placed).select("file_path", "place.*", "line_text")
     in_file_order = Window.partitionBy("file_path").orderBy("split")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     splits = (

@@ -15,12 +15,12 @@ from doselake.plans.rehearsals import stored_rows
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.batches import KeyedTable
 from doselake.sources.tables import read_table, read_tables
-from doselake.sources.tree import TreeStream
+from doselake.sources.tree import open_files, stream_files
 from doselake.sources.waves import replay_tree
 from doselake.streaming.runner import run_batches
 from doselake.workspace import materialize, new_folder
 
-# A batch is copied to the shared folder to be worked on, since inside one no file can be pruned.
+# The small and the packed files of a batch are copied to the shared folder to be worked on.
 BYTES_PER_BATCH = 2**38
 
 TOTALS_SCHEMA = (
@@ -37,13 +37,12 @@ def _for_each_batch_of_logs(
     bytes_per_batch: int,
     handle: Callable[[LogSet, int], None],
 ) -> None:
-    stream = TreeStream(spark, source, is_log_of(kinds), f"{folder}/unpacked", bytes_per_batch)
+    stream = stream_files(spark, source, is_log_of(kinds), f"{folder}/manifests", bytes_per_batch)
 
-    def read_logs(batch_lines: DataFrame, batch: int) -> None:
-        lines = stream.numbered(batch_lines).withColumnRenamed("line_no", "place")
-        handle(LogSet.read(lines, kinds), batch)
+    def read_logs(files: DataFrame, batch: int) -> None:
+        handle(LogSet.of(open_files(files, source), kinds), batch)
 
-    run_batches(stream.lines, folder, read_logs)
+    run_batches(stream, folder, read_logs)
 
 
 def load_arrivals(

@@ -39,3 +39,11 @@ def test_report_folders_are_found_by_tasks_alone(spark, tmp_path, monkeypatch):
     write_tree(tmp_path, {f"{name}/part-00000": ["total"] for name in names})
     monkeypatch.setattr(folders, "subfolders", None)
     assert_rows(list_reports(spark, str(tmp_path)), zip(names))
+
+
+def test_a_stream_keeps_track_of_manifests_and_not_of_logs(spark, settings, tmp_path):
+    for _ in range(2):
+        totals = total_production(spark, settings.source, str(tmp_path / "totals"))
+        assert_rows(totals.select("doser", "program", "n_seams"), [("3", "7", 3), ("3", "8", 1)])
+    progress = (tmp_path / "totals/checkpoint/sources/0/0").read_text()
+    assert "manifests" in progress and "MasterPrgLog" not in progress
