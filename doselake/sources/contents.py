@@ -1,8 +1,8 @@
 """Reading files by what their first bytes say they are, whatever they are called.
 
 Spark's text reader goes by the name: it takes some endings for compressed, passes over another, and
-fails a whole job on one damaged file. These tasks look at every file, and unpack the few that the
-reader must not be given. Lines are handled as bytes, so they equal the reader's even if not UTF-8.
+fails a whole job on one damaged file. These tasks look at every file, and unpack those that the
+reader is not given. Lines are handled as bytes, so they equal the reader's even if not UTF-8.
 """
 
 import itertools
@@ -11,6 +11,7 @@ import re
 import sys
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -54,17 +55,22 @@ def first_lines(listing: DataFrame, root: str) -> DataFrame:
     """Each listed file's ``file_path``, ``n_bytes``, ``header`` and whether it ``is_packed``.
 
     Of a plain file only the start is read. A compressed one is read through, and has a null header
-    if it is damaged. A file is packed if it is compressed or has a special ending.
+    if it is damaged. A file is packed if it is compressed or has a special ending. A file that has
+    been taken away since it was listed is left out.
     """
     top = folders.resolved(listing.sparkSession, root)
     types = {"file_path": pa.string(), "n_bytes": pa.int64(), "header": pa.binary()}
     schema = pa.schema(types | {"is_compressed": pa.bool_()})
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         file_system, base = connect(top)
-        for rows in itertools.batched(tuples(batches), HEADERS_PER_BATCH):
-            seen = [(*row, *_look_at(file_system, posixpath.join(base, row[0]))) for row in rows]
-            yield pa.record_batch(list(zip(*seen)), schema)
+        for file_path, n_bytes in tuples(batches):
+            with suppress(FileNotFoundError):
+                yield file_path, n_bytes, *_look_at(file_system, posixpath.join(base, file_path))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in itertools.batched(seen(batches), HEADERS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema)
 
     returned = "file_path string, n_bytes bigint, header binary, is_compressed boolean"
     return (

@@ -47,3 +47,13 @@ def test_a_stream_keeps_track_of_manifests_and_not_of_logs(spark, settings, tmp_
         assert_rows(totals.select("doser", "program", "n_seams"), [("3", "7", 3), ("3", "8", 1)])
     progress = (tmp_path / "totals/checkpoint/sources/0/0").read_text()
     assert "manifests" in progress and "MasterPrgLog" not in progress
+
+
+def test_a_refused_arrival_can_be_taken_away_before_the_next_run(spark, settings, tmp_path):
+    with pytest.raises(Exception, match=FaultyLogsError.__name__):
+        load_arrivals(spark, settings, strict=True)
+    progress = Path(settings.journal, "arrivals/0/checkpoint/sources/0/0").read_text()
+    assert "manifests" in progress and "MasterPrgLog" not in progress
+    Path(settings.source, HOME, "MasterPrgLog4.txt").rename(tmp_path / "set aside")
+    load_arrivals(spark, settings, strict=True)
+    assert table_rows(settings) == ROWS
