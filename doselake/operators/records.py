@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, PROGRAM_CELLS
 from doselake.functions.cells import as_code, as_number, as_time, as_verdict, packed, ratio
 from doselake.functions.times import date_of
+from doselake.operators.parts import in_parts
 
 DOSER = ("line_number", "doser")
 POSITION = (*DOSER, "program", "seam")
@@ -36,10 +37,13 @@ class TypedView:
     Attributes:
         cells: The text columns that tell records apart.
         fields: For each field, how it is read and from which columns.
+        together: For a large table in which few rows repeat: cells that neighbouring rows share.
+            Rows are dealt out by these to tasks of bounded size before repeats are dropped.
     """
 
     cells: tuple[str, ...]
     fields: Mapping[str, tuple[Reader, *tuple[str, ...]]]
+    together: tuple[str, ...] = ()
 
     def cell_of(self, name: str) -> str:
         """The column that a field is read from."""
@@ -81,7 +85,10 @@ class TypedView:
         self, table: DataFrame, need: Sequence[str] = (), keep: Sequence[str] = ()
     ) -> DataFrame:
         """Like ``rows``, but repeated rows count once."""
-        return self.rows(self.narrowed(table, need, keep).distinct(), need, keep)
+        narrow = self.narrowed(table, need, [*keep, *self.together])
+        if not self.together:
+            return self.rows(narrow.distinct(), need, keep)
+        return self.rows(in_parts(narrow, self.together, lambda part: part.distinct()), need, keep)
 
 
 def _as_day(cell: str) -> Column:
@@ -125,6 +132,7 @@ SEAMS = TypedView(
         "lower_limit": (as_number, "prod_seam_presu_min_sp"),
         "lowest_pressure": (as_number, "prod_seam_presu_min_act"),
     },
+    together=("prod_line_number", "prod_doser_id", "prod_seam_dt"),
 )
 
 # When each doser was at work. One instant can appear once for each way of spelling it.

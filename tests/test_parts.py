@@ -43,3 +43,10 @@ def test_upsert_works_in_small_tasks_beside_a_flood_of_one_key(spark):
     kept = [(key, key, "kept") for key in range(1, 999)]
     assert_rows(merged, [(-1, 7, "inserted"), (0, 7, "updated"), *kept, (999, 1499, "kept")])
     assert largest_task(merged) <= 2 * LIMIT
+
+
+def test_seam_records_are_found_in_small_tasks_beside_a_stuck_clock(spark, history):
+    stuck = [seam(doser=None, time=None, seam=n % 2) for n in range(99)]
+    records = SEAMS.records(history.union(frame(spark, stuck, "seam_history")), need=["seam"])
+    assert_rows(records.groupBy("seam").count(), [("0", 1), ("1", 1201)])
+    assert largest_task(records) <= 2 * LIMIT
