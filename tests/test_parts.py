@@ -50,3 +50,10 @@ def test_seam_records_are_found_in_small_tasks_beside_a_stuck_clock(spark, histo
     records = SEAMS.records(history.union(frame(spark, stuck, "seam_history")), need=["seam"])
     assert_rows(records.groupBy("seam").count(), [("0", 1), ("1", 1201)])
     assert largest_task(records) <= 2 * LIMIT
+
+
+def test_the_seams_of_a_run_are_typed_in_the_same_task(spark):
+    rows = [seam(time=cell_time(n // 5), seam=n % 5) for n in range(500)]
+    typed = typed_seams(frame(spark, rows, "seam_history"))
+    placed = set(rows_of(typed.select("run_time", F.spark_partition_id())))
+    assert len(placed) == 100 and len({task for _, task in placed}) > 8
