@@ -12,6 +12,9 @@ from doselake.workspace import materialize_with
 SEED = 7
 ROWS_PER_TASK = 250_000
 
+# Tells Spark ML the number of classes, which it would otherwise take another pass to count.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Add the vector ``features`` that Spark ML wants, from the array ``inputs``."""
@@ -25,7 +28,11 @@ def in_fixed_order(examples: DataFrame) -> DataFrame:
     could change a model by changing how the others are partitioned.
     """
     examples, size = materialize_with(examples, n_rows=F.count("*"))
-    tasks = size["n_rows"] // ROWS_PER_TASK + 1
+    return _arranged(examples, size["n_rows"])
+
+
+def _arranged(examples: DataFrame, n_rows: int) -> DataFrame:
+    tasks = n_rows // ROWS_PER_TASK + 1
     return examples.repartition(tasks, *examples.columns).sortWithinPartitions(*examples.columns)
 
 
@@ -34,11 +41,18 @@ def fit_binary(estimator: Estimator, examples: DataFrame, n_inputs: int) -> Mode
 
     Nothing can be learned unless both outcomes occur. The model then scores everything alike.
     """
-    examples = in_fixed_order(examples.select("inputs", "label", "weight"))
-    if not examples.agg(F.min("label") != F.max("label")).first()[0]:
+    examples, found = materialize_with(
+        examples.select("inputs", "label", "weight"),
+        n_rows=F.count("*"),
+        has_both=F.min("label") != F.max("label"),
+    )
+    if found["has_both"]:
+        examples = _arranged(examples, found["n_rows"])
+    else:
         undecided = [([0.0] * n_inputs, label, 1) for label in (False, True)]
         examples = examples.sparkSession.createDataFrame(undecided, examples.schema)
-    return estimator.fit(with_features(examples).withColumn("label", F.col("label").cast("double")))
+    labelled = with_features(examples).withColumn("label", F.col("label").cast("double"))
+    return estimator.fit(labelled.withMetadata("label", TWO_CLASSES))
 
 
 def with_score(model: Model, rows: DataFrame) -> DataFrame:
