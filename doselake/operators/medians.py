@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doselake.operators.joins import Lookup
+from doselake.operators.parts import PART, in_parts
 from doselake.workspace import materialize
 
 # Bands are even in log(1 + |value|). Values up to 1e12 in size fall in under 250,000 of them.
@@ -29,7 +30,7 @@ def exact_median(
     """Per key: ``n_values`` and their ``median``, the mean of the middle two for an even count.
 
     Null values are skipped, and no key may be null. A row counts ``frequency`` times if that is
-    given. ``rows`` is read twice, so pass it materialized if it is costly to compute.
+    given. ``rows`` is read three times, so pass it materialized if it is costly to compute.
     """
     weight = F.col(frequency) if frequency else F.lit(1)
     band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
@@ -38,15 +39,19 @@ def exact_median(
         .dropna(subset=["value"])
         .withColumn("band", band)
     )
-    per_key = Window.partitionBy(*keys)
-    middle_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("in_band"))
-        .withColumn("n_values", F.sum("in_band").over(per_key))
-        .withColumn("below_band", _sum_before("in_band", per_key.orderBy("band")))
-        .where(_holds_middle(F.col("below_band"), F.col("in_band")))
-    )
-    ascending = per_key.orderBy("value")
+
+    def middle_of(part: DataFrame) -> DataFrame:
+        per_key = Window.partitionBy(PART, *keys)
+        return (
+            part.groupBy(PART, *keys, "band")
+            .agg(F.sum("weight").alias("in_band"))
+            .withColumn("below_band", _sum_before("in_band", per_key.orderBy("band")))
+            .withColumn("n_values", F.sum("in_band").over(per_key))
+            .where(_holds_middle(F.col("below_band"), F.col("in_band")))
+        )
+
+    middle_bands = in_parts(banded, keys, middle_of)
+    ascending = Window.partitionBy(*keys).orderBy("value")
     return (
         Lookup.of(middle_bands, [*keys, "band"], "in_band")
         .attach(banded)

@@ -57,3 +57,23 @@ def test_the_seams_of_a_run_are_typed_in_the_same_task(spark):
     typed = typed_seams(frame(spark, rows, "seam_history"))
     placed = set(rows_of(typed.select("run_time", F.spark_partition_id())))
     assert len(placed) == 100 and len({task for _, task in placed}) > 8
+
+
+@pytest.fixture
+def dealt(monkeypatch, history) -> list[int]:
+    """The number of tasks of each shuffle by parts."""
+    repartition, counts = type(history).repartition, []
+
+    def recording(rows, *arguments):
+        if isinstance(arguments[-1], str) and arguments[-1] == parts.PART:
+            counts.append(arguments[0])
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(type(history), "repartition", recording)
+    return counts
+
+
+def test_daily_medians_are_taken_in_small_tasks(history, dealt):
+    profiles = day_profiles(history).select("volume_ratio", "pressure_ratio", "reject_share")
+    assert_rows(profiles, [(1.0, 0.85, 0.0)] * 40)
+    assert len(dealt) == 2 and dealt[1] >= 2400 / LIMIT
