@@ -77,3 +77,8 @@ def test_daily_medians_are_taken_in_small_tasks(history, dealt):
     profiles = day_profiles(history).select("volume_ratio", "pressure_ratio", "reject_share")
     assert_rows(profiles, [(1.0, 0.85, 0.0)] * 40)
     assert len(dealt) == 2 and dealt[1] >= 2400 / LIMIT
+
+
+def test_doser_days_are_summed_in_small_tasks(spark, history, dealt):
+    assert doser_day_examples(history, frame(spark, [], "malfunction_history")).count() == 40
+    assert len(dealt) == 1 and dealt[0] >= 1300 / LIMIT
