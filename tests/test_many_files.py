@@ -57,3 +57,12 @@ def test_a_refused_arrival_can_be_taken_away_before_the_next_run(spark, settings
     Path(settings.source, HOME, "MasterPrgLog4.txt").rename(tmp_path / "set aside")
     load_arrivals(spark, settings, strict=True)
     assert table_rows(settings) == ROWS
+
+
+def test_a_stopped_load_of_many_files_is_completed_once(spark, settings):
+    stopped = Load(spark, settings)
+    logs = stopped.waiting_logs()
+    assert not any("BALogFile" in path for path in logs.lines.inputFiles())
+    stopped.begin(logs).append_rows(MALFUNCTION)
+    load_tree(spark, settings)
+    assert_loaded_once(settings)
