@@ -7,6 +7,7 @@ from doselake.functions.cells import TOTAL, thousandths
 from doselake.functions.times import date_of
 from doselake.operators.joins import Lookup
 from doselake.operators.medians import exact_median, frequencies
+from doselake.operators.parts import PART, in_parts
 from doselake.operators.records import POSITION, PRESSURES, SEAMS, volume_ratios
 from doselake.sources.tables import read_table
 from doselake.workspace import store
@@ -80,7 +81,7 @@ def _baselines(seams: DataFrame, days: int) -> DataFrame:
     mean: ``centre``, the ``rest`` of the sum, and ``spread``, n times the squared deviations.
     """
     amount = F.col("amount").cast("decimal(13,0)")
-    daily = seams.groupBy(*POSITION, "run_date").agg(
+    daily = seams.groupBy(PART, *POSITION, "run_date").agg(
         F.count("*").alias("n"),
         F.sum(amount).alias("total"),
         F.sum(amount * amount).alias("squares"),
@@ -90,7 +91,7 @@ def _baselines(seams: DataFrame, days: int) -> DataFrame:
     around_centre = F.col("squares") - centre * (F.col("total") + rest).cast(EXACT)
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-        .groupBy(*POSITION, F.date_add("run_date", F.col("age")).alias("run_date"))
+        .groupBy(PART, *POSITION, F.date_add("run_date", F.col("age")).alias("run_date"))
         .agg(
             F.sum(F.when(~earlier, F.col("n"))).alias("n_that_day"),
             *(F.sum(F.when(earlier, F.col(m))).alias(m) for m in ("n", "total", "squares")),
@@ -111,7 +112,8 @@ def out_of_control(
     seams = store(typed).withColumns(
         {"run_date": date_of("run_time"), "amount": thousandths("actual_volume")}
     )
-    baselines = _baselines(seams, days).where(F.col("n") >= min_baseline)
+    moments = in_parts(seams, POSITION, lambda part: _baselines(part, days))
+    baselines = moments.where(F.col("n") >= min_baseline)
     n, rest, spread = F.col("n").cast("double"), F.col("rest"), F.col("spread")
     # The test is multiplied out, so that a volume exactly on a limit is not flagged by rounding.
     distance = n * (F.col("amount") - F.col("centre")) - rest

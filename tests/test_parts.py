@@ -82,3 +82,10 @@ def test_daily_medians_are_taken_in_small_tasks(history, dealt):
 def test_doser_days_are_summed_in_small_tasks(spark, history, dealt):
     assert doser_day_examples(history, frame(spark, [], "malfunction_history")).count() == 40
     assert len(dealt) == 1 and dealt[0] >= 1300 / LIMIT
+
+
+def test_baselines_are_summed_in_small_tasks(spark, history, dealt):
+    outlier = frame(spark, [seam(time=cell_time(days=1), actual=11)], "seam_history")
+    flagged = out_of_control(history.union(outlier))
+    assert_rows(flagged.select("doser", "actual_volume", "n_baseline"), [("1", 11, 30)])
+    assert len(dealt) == 2 and min(dealt) >= 1200 / LIMIT
