@@ -89,3 +89,8 @@ def test_baselines_are_summed_in_small_tasks(spark, history, dealt):
     flagged = out_of_control(history.union(outlier))
     assert_rows(flagged.select("doser", "actual_volume", "n_baseline"), [("1", 11, 30)])
     assert len(dealt) == 2 and min(dealt) >= 1200 / LIMIT
+
+
+def test_volume_spread_is_taken_in_small_tasks(history, dealt):
+    assert_rows(volume_spread(history).select("n_seams", "median_ratio"), [(60, 1.0)] * 20)
+    assert len(dealt) == 2 and dealt[0] >= 1300 / LIMIT
