@@ -6,6 +6,8 @@ duplicates looks at ids; the others treat every row by its text. No stage minds
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,31 @@ from doselake.llm.quality import fit_model, text_features
 from doselake.llm.queries import is_held_out, surrogate_key, tokenizer_path
 from doselake.llm.surrogates import replace_personal_data
 from doselake.llm.tables import one_row_per_id, read_table, without
-from doselake.session import build_session
+from doselake.session import build_session, defaults, set_defaults
 from doselake.workspace import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Spark sizes its batches for short rows. Thousands of whole texts take buffers of tens of megabytes
+# each, and an executor keeps the memory that they once needed.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * 1024 * 1024),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have a stage set ``SMALL_BATCHES``. They stay set, since its result is computed later."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        set_defaults(spark, SMALL_BATCHES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labels rejects, and null or blank texts."""
     features = text_features(read_table(spark, sf_dir, "documents"))
@@ -29,6 +52,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return fit_model(features, labels).passing(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the lowest id in each group of near duplicates.
 
@@ -38,11 +62,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return one_row_per_id(without(docs, groups.where("doc_id <> component_id")))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and blank texts hold none."""
     return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates, and recount ``n_chars`` where the text changed."""
     packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
@@ -54,6 +80,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return replaced.select(row.alias("row")).select("row.*")
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids``, their number, and a digest of the text that they decode to.
 
@@ -84,7 +111,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         target = f"{out_dir}/{name}"
         if not folders.exists(spark, target):
-            folders.publish(spark, target, stage(spark, docs, sf_dir).write.parquet)
+            with defaults(spark, SMALL_BATCHES):
+                folders.publish(spark, target, stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(folders.literal(target))
     return docs
 

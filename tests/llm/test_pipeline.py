@@ -67,3 +67,11 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, corpus_dir, tmp_pat
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_on_an_empty_table(spark, corpus_dir, name, stage):
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()
+
+
+def test_a_stage_asks_for_small_batches_unless_the_user_has_chosen(spark, corpus_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
+    corpus_pipeline.tokenize(session, documents(session, [(1, "a text")]), corpus_dir)
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(3 * 2**20)
