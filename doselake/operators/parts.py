@@ -17,12 +17,16 @@ ROWS_PER_TASK = 500_000
 
 
 def in_parts(
-    rows: DataFrame, together: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    together: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    ranges: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``aggregate``, which must group by the added column ``PART`` and by ``together``.
 
     A part that is too large for one task, such as a flood of one row, is aggregated before the
     shuffle as usual. ``rows`` is read again to be counted, so pass it stored if it is costly.
+    Each task gets a range of the columns in ``ranges``, if ``aggregate`` groups by any such.
     """
     numbered = rows.withColumn(PART, F.pmod(F.xxhash64(*together), F.lit(N_PARTS)))
     overfull = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.col(PART)))
@@ -30,7 +34,9 @@ def in_parts(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = cores * math.ceil((n_rows or 1) / (ROWS_PER_TASK * cores))
     is_crowded = F.col(PART).isin(crowded)
-    result = aggregate(numbered.where(~is_crowded).repartition(tasks, PART))
+    usual = numbered.where(~is_crowded)
+    deal = usual.repartitionByRange if ranges else usual.repartition
+    result = aggregate(deal(tasks, *ranges, PART))
     if crowded:
         result = result.unionByName(aggregate(numbered.where(is_crowded)))
     return result.drop(PART)

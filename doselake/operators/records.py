@@ -90,6 +90,17 @@ class TypedView:
             return self.rows(narrow.distinct(), need, keep)
         return self.rows(in_parts(narrow, self.together, lambda part: part.distinct()), need, keep)
 
+    def records_by(self, table: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
+        """The records, with those that agree in the field ``name`` in as few tasks as hold them.
+
+        The shuffle that drops the repeats thus also serves a table partitioned by that field.
+        """
+        narrow = self.narrowed(table, keep=[name, *keep, *self.together])
+        keyed = narrow.withColumn(name, self.field(name))
+        together = self.together or narrow.columns
+        distinct = in_parts(keyed, together, lambda part: part.distinct(), [name])
+        return self.rows(distinct, keep=keep)
+
 
 def _as_day(cell: str) -> Column:
     return date_of(as_time(cell))

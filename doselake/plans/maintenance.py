@@ -104,7 +104,7 @@ def without_reruns(history: DataFrame, kind: LogKind, loads: DataFrame) -> DataF
 
 def typed_seams(history: DataFrame) -> DataFrame:
     """The seam records, typed. Those with unreadable cells also keep their text as ``raw``."""
-    parsed = SEAMS.records(history, keep=[*TYPED_FIELDS, *SEAMS.cells])
+    parsed = SEAMS.records_by(history, "run_date", keep=[*TYPED_FIELDS, *SEAMS.cells])
     lost = (F.isnull(name) & F.isnotnull(SEAMS.cell_of(name)) for name in PARSED_FIELDS)
     return parsed.withColumn("n_unreadable", sum(cell.cast("int") for cell in lost)).select(
         "line_number",
@@ -157,12 +157,12 @@ def remove_rerun_loads(spark: SparkSession, data_dir: str, out_dir: str | None =
 def typed_seam_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the seam history into a ``typed`` table without repeats, partitioned by date.
 
-    The table is written once, with the mostly null ``raw`` text of records that have cells which
-    could not be read. Those are then picked from it and stored as ``unreadable``.
+    The table is shuffled and written once, with the mostly null ``raw`` text of records that have
+    cells which could not be read. Those are then picked from it and stored as ``unreadable``.
     """
     out_dir = out_dir or new_folder(spark, "seams")
     rows = typed_seams(read_table(spark, data_dir, "seam_history"))
-    typed = replace_table(rows, f"{out_dir}/typed", partition_by=["run_date"])
+    typed = replace_table(rows, f"{out_dir}/typed", partition_by=["run_date"], rebalance=False)
     replace_table(typed.where(F.col("n_unreadable") > 0).select("raw.*"), f"{out_dir}/unreadable")
     return typed.drop("raw")
 

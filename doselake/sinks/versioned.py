@@ -31,11 +31,16 @@ def read_latest(spark: SparkSession, table: str, schema: StructType | None = Non
     return reader.parquet(folders.literal(latest_version(spark, table)))
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the content of the table, and return it as read back."""
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
+    """Make ``rows`` the content of the table, and return it as read back.
+
+    Turn ``rebalance`` off if the rows of each partition lie in few tasks already.
+    """
     spark = rows.sparkSession
     # Rebalancing gathers each partition into few files and still splits a large one over tasks.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
     writer = arranged.write.partitionBy(*partition_by)
     folders.publish(spark, next_version(spark, table), writer.parquet)
     return read_latest(spark, table, rows.schema).select(*rows.columns)

@@ -1,7 +1,9 @@
 """More rows mean more tasks and not larger ones, and a flood of one key changes no result."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from doselake.learning.states import day_profiles
 from doselake.operators import parts
 from doselake.operators.merges import upsert
 from doselake.operators.records import SEAMS
-from doselake.plans.maintenance import typed_seams
-from tests.building import cell_time, frame, seam
+from doselake.plans.maintenance import typed_seam_table, typed_seams
+from doselake.sinks.versioned import latest_version
+from tests.building import cell_time, frame, seam, write_tables
 from tests.comparing import assert_rows, rows_of
 
 LIMIT = 40
@@ -94,3 +97,13 @@ def test_baselines_are_summed_in_small_tasks(spark, history, dealt):
 def test_volume_spread_is_taken_in_small_tasks(history, dealt):
     assert_rows(volume_spread(history).select("n_seams", "median_ratio"), [(60, 1.0)] * 20)
     assert len(dealt) == 2 and dealt[0] >= 1300 / LIMIT
+
+
+def test_dates_are_written_by_the_small_tasks_that_drop_their_repeats(spark, tmp_path):
+    rows = [seam(time=cell_time(n, days=n % 4)) for n in range(600)]
+    data_dir = write_tables(tmp_path / "in", seam_history=rows + rows[:50])
+    assert typed_seam_table(spark, data_dir, str(tmp_path)).count() == 600
+    files = list(Path(latest_version(spark, str(tmp_path / "typed"))).glob("*/part-*"))
+    assert max(pq.read_metadata(path).num_rows for path in files) <= 2 * LIMIT
+    writers = {path.name.split("-")[1] for path in files}
+    assert len(files) < len(writers) + 4
