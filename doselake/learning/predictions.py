@@ -96,7 +96,7 @@ def doser_day_examples(seam_rows: DataFrame, message_rows: DataFrame) -> DataFra
 
     readings = [*VOLUMES, "upper_limit", "peak_pressure"]
     levels = (
-        SEAMS.records(seam_rows, need=["doser", "run_date"], keep=readings)
+        SEAMS.records(seam_rows, ["doser", "run_date"], keep=readings, near=[*DOSER, "date_text"])
         .groupBy(*DOSER, F.col("run_date").alias("log_date"))
         .agg(
             level("peak_pressure", "upper_limit").alias("pressure"),

@@ -8,27 +8,46 @@ their number asks for. Rows that are alike travel side by side, so the shuffle c
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART = "_part"
 N_PARTS = 2**16
 ROWS_PER_TASK = 500_000
 
+# Parts fall to tasks by chance, so each task must get many of them for the tasks to be even.
+SLICES_PER_TASK = 32
+
+
+def _part_of(keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(N_PARTS))
+
+
+def sliced(rows: DataFrame, group: Sequence[Column], within: Sequence[str]) -> list[Column]:
+    """Keys for ``in_parts`` that keep each ``group`` whole, but cut large ones up by ``within``."""
+    part, limit = _part_of(group), math.ceil(ROWS_PER_TASK / SLICES_PER_TASK)
+    sizes = rows.groupBy(part.alias(PART)).count().where(F.col("count") > limit)
+    large, most = sizes.agg(F.collect_list(PART), F.max("count")).first()
+    n_slices = math.ceil((most or 1) / limit)
+    return [*group, F.when(part.isin(large), F.pmod(F.xxhash64(*within), F.lit(n_slices)))]
+
 
 def in_parts(
     rows: DataFrame,
-    together: Sequence[str],
+    together: Sequence[Column | str],
     aggregate: Callable[[DataFrame], DataFrame],
     ranges: Sequence[str] = (),
+    finer: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``aggregate``, which must group by the added column ``PART`` and by ``together``.
 
     A part that is too large for one task, such as a flood of one row, is aggregated before the
     shuffle as usual. ``rows`` is read again to be counted, so pass it stored if it is costly.
-    Each task gets a range of the columns in ``ranges``, if ``aggregate`` groups by any such.
+
+    ``ranges`` and ``finer`` name further columns that ``aggregate`` groups by. Each task gets a
+    range of the former. Parts that are too large are first dealt out again by the latter.
     """
-    numbered = rows.withColumn(PART, F.pmod(F.xxhash64(*together), F.lit(N_PARTS)))
+    numbered = rows.withColumn(PART, _part_of(together))
     overfull = F.collect_list(F.when(F.col("count") > ROWS_PER_TASK, F.col(PART)))
     n_rows, crowded = numbered.groupBy(PART).count().agg(F.sum("count"), overfull).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -36,7 +55,10 @@ def in_parts(
     is_crowded = F.col(PART).isin(crowded)
     usual = numbered.where(~is_crowded)
     deal = usual.repartitionByRange if ranges else usual.repartition
-    result = aggregate(deal(tasks, *ranges, PART))
-    if crowded:
-        result = result.unionByName(aggregate(numbered.where(is_crowded)))
-    return result.drop(PART)
+    result = aggregate(deal(tasks, *ranges, PART)).drop(PART)
+    if not crowded:
+        return result
+    rest = numbered.where(is_crowded)
+    if finer:
+        return result.unionByName(in_parts(rest.drop(PART), finer, aggregate, ranges))
+    return result.unionByName(aggregate(rest).drop(PART))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, PROGRAM_CELLS
 from doselake.functions.cells import as_code, as_number, as_time, as_verdict, packed, ratio
 from doselake.functions.times import date_of
-from doselake.operators.parts import in_parts
+from doselake.operators.parts import in_parts, sliced
 
 DOSER = ("line_number", "doser")
 POSITION = (*DOSER, "program", "seam")
@@ -82,13 +82,21 @@ class TypedView:
         return table.select(*(cell for cell in self.cells if cell in used), others)
 
     def records(
-        self, table: DataFrame, need: Sequence[str] = (), keep: Sequence[str] = ()
+        self,
+        table: DataFrame,
+        need: Sequence[str] = (),
+        keep: Sequence[str] = (),
+        near: Sequence[str] = (),
     ) -> DataFrame:
-        """Like ``rows``, but repeated rows count once."""
-        narrow = self.narrowed(table, need, [*keep, *self.together])
+        """Like ``rows``, but repeated rows count once.
+
+        In a large table, records that agree in the fields ``near`` meet in few tasks. A task that
+        goes on to aggregate by these then holds its own groups only, and not a bit of every group.
+        """
+        narrow = self.narrowed(table, need, [*keep, *near, *self.together])
         if not self.together:
             return self.rows(narrow.distinct(), need, keep)
-        return self.rows(in_parts(narrow, self.together, lambda part: part.distinct()), need, keep)
+        return self.rows(self._distinct(narrow, near), need, keep)
 
     def records_by(self, table: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
         """The records, with those that agree in the field ``name`` in as few tasks as hold them.
@@ -97,15 +105,26 @@ class TypedView:
         """
         narrow = self.narrowed(table, keep=[name, *keep, *self.together])
         keyed = narrow.withColumn(name, self.field(name))
-        together = self.together or narrow.columns
-        distinct = in_parts(keyed, together, lambda part: part.distinct(), [name])
-        return self.rows(distinct, keep=keep)
+        return self.rows(self._distinct(keyed, ranges=[name]), keep=keep)
+
+    def _distinct(
+        self, narrow: DataFrame, near: Sequence[str] = (), ranges: Sequence[str] = ()
+    ) -> DataFrame:
+        keys = self.together or narrow.columns
+        if near:
+            keys = sliced(narrow, [*map(self.field, near)], keys)
+        return in_parts(narrow, keys, lambda part: part.distinct(), ranges, narrow.columns)
 
 
 def _as_day(cell: str) -> Column:
     return date_of(as_time(cell))
 
 
+def _date_text(cell: str) -> Column:
+    """The date as it is spelt, which is much cheaper to get than the date itself."""
+    return F.substring_index(F.trim(cell), " ", 1)
+
+
 def _tiebreak(message_number: str, *later_cells: str) -> Column:
     """Orders records of equal time: by message number, then by the cells as text."""
     return F.struct(as_number(message_number).alias("number"), message_number, *later_cells)
@@ -126,6 +145,7 @@ RUNS = TypedView(
         "run_rejected": (as_verdict, "prod_seam_progm_stat"),
         "run_time": (as_time, "prod_seam_dt"),
         "run_date": (_as_day, "prod_seam_dt"),
+        "date_text": (_date_text, "prod_seam_dt"),
     },
 )
 

@@ -13,7 +13,7 @@ from doselake.learning.predictions import doser_day_examples
 from doselake.learning.states import day_profiles
 from doselake.operators import parts
 from doselake.operators.merges import upsert
-from doselake.operators.records import SEAMS
+from doselake.operators.records import DOSER, SEAMS
 from doselake.plans.maintenance import typed_seam_table, typed_seams
 from doselake.sinks.versioned import latest_version
 from tests.building import cell_time, frame, seam, write_tables
@@ -107,3 +107,21 @@ def test_dates_are_written_by_the_small_tasks_that_drop_their_repeats(spark, tmp
     assert max(pq.read_metadata(path).num_rows for path in files) <= 2 * LIMIT
     writers = {path.name.split("-")[1] for path in files}
     assert len(files) < len(writers) + 4
+
+
+def test_different_seams_under_a_stuck_clock_are_spread_over_small_tasks(spark):
+    rows = [seam(actual=n) for n in range(600)] + [seam(actual=0)] * 99
+    records = SEAMS.records(frame(spark, rows, "seam_history"), ["actual_volume"], near=DOSER)
+    assert_rows(records.select("actual_volume"), zip(range(600)))
+    assert largest_task(records) <= 2 * LIMIT
+
+
+def test_a_task_holds_whole_doser_days_and_slices_of_a_busy_one(spark, monkeypatch):
+    monkeypatch.setattr(parts, "SLICES_PER_TASK", 10)
+    quiet = [seam(doser=n % 100, time=cell_time(n)) for n in range(300)]
+    busy = [seam(doser="busy", time=cell_time(n)) for n in range(300)]
+    history = frame(spark, quiet + busy + busy[:50], "seam_history")
+    records = SEAMS.records(history, ["doser"], near=[*DOSER, "date_text"])
+    placed = rows_of(records.select("doser", F.spark_partition_id()))
+    n_tasks = Counter(doser for doser, _ in set(placed))
+    assert len(placed) == 600 and n_tasks.pop("busy") > 8 and set(n_tasks.values()) == {1}
