@@ -17,6 +17,9 @@ Plan = Callable[[], DataFrame]
 
 UNREADABLE = "unreadable"
 
+# What every line needs to know of its log's header. It is the bulk of a description.
+HEADER_TAGS = ("width", "programs", "header_bytes", "header_digest")
+
 
 def of_kinds(kind_name: Column, kinds: Sequence[LogKind]) -> Column:
     """Whether ``kind_name`` names one of the kinds."""
@@ -38,6 +41,10 @@ def _described(headers: DataFrame) -> DataFrame:
     return blocks.with_header_digest(laid_out).drop("program_positions")
 
 
+def _header_tags(headers: DataFrame) -> DataFrame:
+    return _described(headers).select("file_path", *HEADER_TAGS)
+
+
 def misfit_defect() -> Column:
     """What a block that does not fit the table of its ``kind`` is called."""
     return F.when(F.col("kind") == PRODUCTION.name, "cut_seam").otherwise("bad_width")
@@ -68,6 +75,7 @@ class LogSet:
 
     Attributes:
         lines: ``file_path``, ``place`` and ``line_text``; may hold files that are not in the set.
+            Those of very many files also carry the ``HEADER_TAGS``, which are then not looked up.
         kinds: The kinds of log that the set may hold.
         lookup: One row per log of the set.
     """
@@ -95,7 +103,7 @@ class LogSet:
     @classmethod
     def open(cls, spark: SparkSession, root: str, kinds: Sequence[LogKind] = KINDS) -> "LogSet":
         """Find the logs of these kinds in the files below ``root``."""
-        return cls.of(open_tree(spark, root, is_log_of(kinds)), kinds)
+        return cls.of(open_tree(spark, root, is_log_of(kinds), _header_tags), kinds)
 
     @classmethod
     def of(cls, tree: Tree, kinds: Sequence[LogKind] = KINDS) -> "LogSet":
@@ -114,11 +122,12 @@ class LogSet:
 
     def only(self, files: DataFrame) -> "LogSet":
         """The logs whose ``file_path`` is in ``files``."""
-        return self.described_by(self.logs.join(files, "file_path", "left_semi"))
+        # Paths compress so well that Spark would take any number of them for a small table.
+        return self.described_by(self.logs.join(files.hint("merge"), "file_path", "left_semi"))
 
     def without(self, files: DataFrame) -> "LogSet":
         """The logs whose ``file_path`` is not in ``files``."""
-        return self.described_by(self.logs.join(files, "file_path", "left_anti"))
+        return self.described_by(self.logs.join(files.hint("merge"), "file_path", "left_anti"))
 
     def sound(self) -> "LogSet":
         """The logs without a defect. This reads their lines once."""
@@ -132,7 +141,9 @@ class LogSet:
     def data_lines(self, kinds: Sequence[LogKind] = KINDS) -> DataFrame:
         """The lines that differ from their header, with ``cells`` and their log's description."""
         wanted = [kind for kind in kinds if kind in self.kinds]
-        described = self.lookup.attach(self.lines.where(paths.has_token(wanted)))
+        carried = (name for name in HEADER_TAGS if name in self.lines.columns)
+        lookup = self.lookup.holding(self.logs.drop(*carried))
+        described = lookup.attach(self.lines.where(paths.has_token(wanted)))
         is_data = of_kinds(F.col("kind"), wanted) & ~blocks.is_header()
         return blocks.with_cells(described.where(is_data))
 

@@ -79,7 +79,7 @@ class Inspection:
         is_sound = F.col("is_sound")
         reports = (F.col("kind") == PRODUCTION.name) | (F.col("n_empty") > 0)
         described = (
-            logs.logs.join(totals, "file_path", "left")
+            logs.logs.join(totals.hint("merge"), "file_path", "left")
             .withColumn("defects", defects(F.col("n_misfits")))
             .withColumn("is_sound", F.size("defects") == 0)
             .withColumns({name: F.zeroifnull(F.when(is_sound, F.col(name))) for name in COUNTS})

@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doselake import folders
 from doselake.files import require_reachable
@@ -114,7 +115,7 @@ class Load:
             planned = self.journal.outcomes(OPEN, [number])
             logs = self.waiting_logs().only(planned)
             inspection = Inspection.of(logs)
-            changed = planned.drop("batch").subtract(inspection.outcomes()).first()
+            changed = _changed_logs(planned, inspection.outcomes()).first()
             if changed:
                 raise RuntimeError(f"{changed.file_path} has changed since batch {number} began.")
             Batch(self, number, inspection).complete()
@@ -137,6 +138,13 @@ def load_tree(spark: SparkSession, settings: LoadSettings, strict: bool = False)
     return load.archive()
 
 
+def _changed_logs(planned: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``file_path`` of each planned log that was not found with the same outcome."""
+    outcome = F.struct(*found.columns).alias("outcome")
+    now = found.select(outcome).hint("merge")
+    return planned.select("file_path", outcome).join(now, "outcome", "left_anti").drop("outcome")
+
+
 def _check_folders(spark: SparkSession, settings: LoadSettings) -> None:
     """Refuse the arrangements that would lose rows without an error.
 

@@ -27,7 +27,7 @@ def archive_date_folders(handled: DataFrame, source: str, archive: str) -> None:
     date_dirs = folders.subfolders(spark, source)
 
     def with_waits(root: str, names: list[str]) -> DataFrame:
-        known = handled.select("file_path", F.lit(True).alias("handled"))
+        known = handled.select("file_path", F.lit(True).alias("handled")).hint("merge")
         present = list_files(spark, root, names).join(known, "file_path", "left")
         is_new_log = paths.is_log() & (F.col("n_bytes") > 0) & F.isnull("handled")
         return present.withColumn("waits", is_new_log)

@@ -10,7 +10,7 @@ import posixpath
 import re
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doselake import folders
 from doselake.files import connect, tuples
@@ -82,30 +83,33 @@ def first_lines(listing: DataFrame, root: str) -> DataFrame:
     )
 
 
-def unpack(packed: DataFrame, root: str) -> DataFrame:
+def unpack(packed: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
     """The text of files from ``first_lines`` as ``file_path``, ``split`` and some ``lines``.
 
-    A damaged file has a single null line.
+    A damaged file has a single null line. Every piece of a file gets its columns in ``keep``.
     """
     spark = packed.sparkSession
     top = folders.resolved(spark, root)
     types = {"file_path": pa.string(), "split": pa.int64(), "lines": pa.list_(pa.binary())}
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        file_system, base = connect(top)
-        for file_path, is_damaged in tuples(batches):
+    def pieces(file_system: fs.FileSystem, base: str, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for file_path, is_damaged, *kept in tuples([batch]):
             path = posixpath.join(base, file_path)
             chunks = _chunks(file_system, path, _codec_of(file_system, path))
             for split, lines in enumerate([[None]] if is_damaged else _lines(chunks)):
-                yield file_path, split, lines
+                yield file_path, split, lines, *kept
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in itertools.batched(pieces(batches), CHUNKS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), pa.schema(types))
+        file_system, base = connect(top)
+        for batch in batches:
+            schema = pa.schema([*types.items(), *batch.select(keep).schema])
+            for rows in itertools.batched(pieces(file_system, base, batch), CHUNKS_PER_BATCH):
+                yield pa.record_batch(list(zip(*rows)), schema)
 
     spread = packed.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    named = spread.select("file_path", F.isnull("header").alias("is_damaged"))
-    return named.mapInArrow(read, UNPACKED_SCHEMA)
+    named = spread.select("file_path", F.isnull("header").alias("is_damaged"), *keep)
+    returned = StructType([*StructType.fromDDL(UNPACKED_SCHEMA), *packed.select(*keep).schema])
+    return named.mapInArrow(read, returned)
 
 
 def _look_at(file_system: fs.FileSystem, path: str) -> tuple[bytes | None, bool]:

@@ -1,7 +1,7 @@
 """Reading a tree of text files as one DataFrame of lines, and laying such a tree out again."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -29,6 +29,9 @@ ANY_FILE_AGE = "36500d"
 MAX_SCANNED_FILES = 2000
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 
+# Given files with their ``header``: ``file_path`` and the columns that their lines are to carry.
+Tagger = Callable[[DataFrame], DataFrame]
+
 
 def coarse_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List paths with one task per core for a while; Spark's default is one task per path."""
@@ -85,7 +88,7 @@ def _visible(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
 
 
 def _unpacked_lines(unpacked: DataFrame) -> DataFrame:
-    lines = unpacked.select("file_path", "split", F.explode("lines").alias("line_text"))
+    lines = unpacked.withColumn("line_text", F.explode("lines")).drop("lines")
     return lines.withColumn("line_text", F.col("line_text").cast("string"))
 
 
@@ -106,23 +109,33 @@ def _looked_at(listing: DataFrame, root: str) -> tuple[DataFrame, dict]:
     )
 
 
-def _gathered(seen: DataFrame, root: str, large: Sequence[str]) -> Tree:
+def _gathered(seen: DataFrame, root: str, large: Sequence[str], tags_of: Tagger | None) -> Tree:
     """Tasks copy the lines of all but the ``large`` plain files into a few Parquet files."""
-    lines = with_place(_unpacked_lines(store(unpack(seen.where(~_is_large()), root))))
+    small = seen.where(~_is_large())
+    if tags_of:
+        small = small.join(tags_of(small).hint("merge"), "file_path")
+    tags = [name for name in small.columns if name not in seen.columns]
+    lines = with_place(_unpacked_lines(store(unpack(small, root, tags))))
     if large:
-        lines = lines.unionByName(with_place(scan_plain(seen.sparkSession, root, large)))
+        scanned = with_place(scan_plain(seen.sparkSession, root, large))
+        if tags_of:
+            scanned = scanned.join(F.broadcast(tags_of(seen.where(_is_large()))), "file_path")
+        lines = lines.unionByName(scanned)
     return Tree(seen.drop("is_packed"), lines)
 
 
-def open_tree(spark: SparkSession, root: str, wanted: Column | bool = True) -> Tree:
+def open_tree(
+    spark: SparkSession, root: str, wanted: Column | bool = True, tags_of: Tagger | None = None
+) -> Tree:
     """The files now below ``root`` whose ``file_path`` is ``wanted``, less hidden and empty ones.
 
     Packed files are unpacked once into the shared folder, where they can be read in splits. Small
-    files are gathered there too, if there are very many.
+    files are gathered there too, if there are very many. All lines then carry what ``tags_of``
+    gives for their file, so that it need not be broadcast for each pass over them.
     """
     seen, totals = _looked_at(_visible(spark, root, F.lit(wanted)), root)
     if totals["n_files"] > MAX_SCANNED_FILES:
-        return _gathered(seen, root, totals["large"])
+        return _gathered(seen, root, totals["large"], tags_of)
     lines = with_place(scan_plain(spark, root).where(F.lit(wanted)))
     if totals["n_packed"]:
         packed = seen.where("is_packed")
@@ -135,7 +148,7 @@ def open_files(listing: DataFrame, root: str) -> Tree:
     """Just the files below ``root`` that ``listing`` names by ``file_path`` and ``n_bytes``."""
     spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_path")
     seen, totals = _looked_at(spread, root)
-    return _gathered(seen, root, totals["large"])
+    return _gathered(seen, root, totals["large"], tags_of=None)
 
 
 def stream_files(

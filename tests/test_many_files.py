@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from doselake import folders
-from doselake.formats import MALFUNCTION
+from doselake.formats import MALFUNCTION, PRODUCTION
+from doselake.plans.journal import OPEN
 from doselake.plans.load import FaultyLogsError, Load, load_tree
 from doselake.plans.settings import LoadSettings
 from doselake.sinks.reports import list_reports
@@ -66,3 +67,14 @@ def test_a_stopped_load_of_many_files_is_completed_once(spark, settings):
     stopped.begin(logs).append_rows(MALFUNCTION)
     load_tree(spark, settings)
     assert_loaded_once(settings)
+
+
+def test_a_restart_broadcasts_neither_layouts_nor_the_journal(spark, settings, monkeypatch, capsys):
+    monkeypatch.setattr(tree, "LARGE_FILE_BYTES", 2**30)
+    load = Load(spark, settings)
+    logs = load.waiting_logs()
+    planned = load.journal.outcomes(OPEN, [load.begin(logs).number])
+    logs.only(planned).rows(PRODUCTION).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    (broadcast,) = (step for step in steps if ") BroadcastExchange" in step)
+    assert "programs" not in broadcast and "header_digest" not in broadcast
