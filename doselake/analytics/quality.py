@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doselake.functions.cells import TOTAL, thousandths
+from doselake.functions.cells import TOTAL, ratio, thousandths
 from doselake.functions.times import date_of
 from doselake.operators.joins import Lookup
-from doselake.operators.medians import exact_median, frequencies
+from doselake.operators.medians import exact_median
 from doselake.operators.parts import PART, in_parts
-from doselake.operators.records import POSITION, PRESSURES, SEAMS, volume_ratios
+from doselake.operators.records import DOSER, POSITION, PRESSURES, SEAMS, VOLUMES
 from doselake.sources.tables import read_table
-from doselake.workspace import store
+from doselake.workspace import materialize, store
 
 EXACT = "decimal(38,0)"
 
@@ -34,9 +34,24 @@ def limit_breaches(seam_rows: DataFrame) -> DataFrame:
     )
 
 
+def ratio_counts(seam_rows: DataFrame) -> DataFrame:
+    """Per position, each ``value`` of actual over set volume with its ``frequency``.
+
+    They are counted in the tasks of bounded size that drop repeated seams. A busy program is
+    spread over several of those, so that one value may have several rows.
+    """
+
+    def counted(seams: DataFrame) -> DataFrame:
+        value = ratio("actual_volume", "set_volume").alias("value")
+        groups = seams.where(F.col("set_volume") > 0).groupBy(PART, *POSITION, value)
+        return groups.agg(F.count("*").alias("frequency"))
+
+    return SEAMS.summaries(seam_rows, [*POSITION, *VOLUMES], [*DOSER, "program"], counted)
+
+
 def volume_spread(seam_rows: DataFrame) -> DataFrame:
     """Per position: mean, standard deviation and exact median of actual over set volume."""
-    counted = frequencies(volume_ratios(seam_rows, POSITION), POSITION, "ratio")
+    counted = materialize(ratio_counts(seam_rows))
     medians = Lookup.of(exact_median(counted, POSITION, "value", "frequency"), POSITION, "n_values")
     # Deviations from the median are small, so their sums lose no digits to cancellation.
     deviation = F.col("value") - F.col("median")

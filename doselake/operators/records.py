@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doselake.formats import CONFIG, MALFUNCTION, PRODUCTION, PROGRAM_CELLS
 from doselake.functions.cells import as_code, as_number, as_time, as_verdict, packed, ratio
 from doselake.functions.times import date_of
-from doselake.operators.parts import in_parts, sliced
+from doselake.operators.parts import PART, in_parts, sliced
 
 DOSER = ("line_number", "doser")
 POSITION = (*DOSER, "program", "seam")
@@ -28,6 +28,7 @@ WARNING = "WARNING"
 FAULT = "FAULT"
 
 Reader = Callable[..., Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class TypedView:
         fields = map(self.field, dict.fromkeys(["line_number", *need, *keep]))
         # Catalyst copies a projected expression into every filter on it and pushes that down.
         # No filter passes a generator, so behind one each cell is parsed exactly once.
-        typed = table.select(F.inline(F.array(F.struct(*fields))))
+        parsed = F.inline(F.array(F.struct(*fields)))
+        typed = table.select(parsed, PART) if PART in table.columns else table.select(parsed)
         return typed.dropna(subset=list(need)) if need else typed
 
     def narrowed(
@@ -107,13 +109,28 @@ class TypedView:
         keyed = narrow.withColumn(name, self.field(name))
         return self.rows(self._distinct(keyed, ranges=[name]), keep=keep)
 
+    def summaries(
+        self, table: DataFrame, need: Sequence[str], near: Sequence[str], summarise: Step
+    ) -> DataFrame:
+        """Apply ``summarise``, which must group by ``PART``, in the tasks that find the records.
+
+        That takes no further shuffle. Records that agree in the fields ``near`` are summarised
+        together, unless they are many: those give several partial summaries.
+        """
+        narrow = self.narrowed(table, need, [*near, *self.together])
+        return self._distinct(narrow, near, then=lambda part: summarise(self.rows(part, need)))
+
     def _distinct(
-        self, narrow: DataFrame, near: Sequence[str] = (), ranges: Sequence[str] = ()
+        self,
+        narrow: DataFrame,
+        near: Sequence[str] = (),
+        ranges: Sequence[str] = (),
+        then: Step = lambda part: part,
     ) -> DataFrame:
         keys = self.together or narrow.columns
         if near:
             keys = sliced(narrow, [*map(self.field, near)], keys)
-        return in_parts(narrow, keys, lambda part: part.distinct(), ranges, narrow.columns)
+        return in_parts(narrow, keys, lambda part: then(part.distinct()), ranges, narrow.columns)
 
 
 def _as_day(cell: str) -> Column:

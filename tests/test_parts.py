@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doselake.analytics.quality import out_of_control, volume_spread
+from doselake.analytics.quality import out_of_control, ratio_counts, volume_spread
 from doselake.learning.predictions import doser_day_examples
 from doselake.learning.states import day_profiles
 from doselake.operators import parts
@@ -125,3 +125,14 @@ def test_a_task_holds_whole_doser_days_and_slices_of_a_busy_one(spark, monkeypat
     placed = rows_of(records.select("doser", F.spark_partition_id()))
     n_tasks = Counter(doser for doser, _ in set(placed))
     assert len(placed) == 600 and n_tasks.pop("busy") > 8 and set(n_tasks.values()) == {1}
+
+
+def test_ratios_are_counted_in_small_tasks_after_a_single_shuffle(spark, capsys):
+    rows = [seam(time=cell_time(n), actual=n // 2) for n in range(600)]
+    history = frame(spark, [*rows, *rows[:50], seam(set=0)], "seam_history")
+    counted = ratio_counts(history)
+    counted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert largest_task(counted) <= 2 * LIMIT
+    spread = volume_spread(history).select("n_seams", "mean_ratio", "median_ratio")
+    assert_rows(spread, [(600, 14.95, 14.95)])
